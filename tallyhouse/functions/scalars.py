@@ -1,0 +1,52 @@
+"""Small functions on names, dates and exact amounts."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def string_sql(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def full_name(*parts: str) -> Column:
+    """The parts joined by single spaces. A null part counts as empty and keeps its space."""
+    return F.array_join(F.array(*parts), " ", "")
+
+
+def month_label(day: str) -> Column:
+    """A date or a timestamp without zone as `yyyyMM`."""
+    return F.date_format(F.to_date(day), "yyyyMM")
+
+
+def month_starts(first: date, last: date) -> Column:
+    """The first day of every month from that of `first` to that of `last`, as an array."""
+    first, last = first.replace(day=1), last.replace(day=1)
+    if first > last:
+        raise ValueError(f"the first month, {first:%Y-%m}, is after the last, {last:%Y-%m}")
+    return F.expr(f"sequence(DATE '{first}', DATE '{last}', INTERVAL 1 MONTH)")
+
+
+def mean(amount: str) -> Column:
+    """The mean as a double. The sum is exact, so that row order cannot change the result."""
+    return F.expr(f"try_divide(CAST(sum({amount}) AS double), count({amount}))")
+
+
+def minus_sql(left: str, right: str) -> str:
+    """The exact difference of two amounts. Spark's own drops a decimal place at full precision."""
+    return f"(CAST({left} AS decimal(37,9)) - CAST({right} AS decimal(37,9)))"
+
+
+def times_sql(amount: str, count: str) -> str:
+    """The exact product of an amount and a whole number.
+
+    Spark's own keeps six decimal places. Multiplying the whole and the fractional part
+    separately keeps all nine.
+    """
+    count = f"CAST({count} AS decimal(20,0))"
+    whole = f"CAST(floor({amount}) * {count} AS decimal(28,0))"
+    return f"({whole} + CAST(pmod({amount}, 1) AS decimal(10,9)) * {count})"

@@ -1,0 +1,144 @@
+"""Models of customers: segments, who buys from a category, and what to recommend."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.baskets import frequent_pairs
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.keyed import top_per_key
+from tallyhouse.operators.ordered import scan_in_order
+from tallyhouse.plans.models.classifier import with_probability
+from tallyhouse.plans.reports.products import product_baskets
+from tallyhouse.plans.warehouse import dimensions
+from tallyhouse.plans.warehouse.orders import current_orders
+from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, answer_columns, with_answers
+from tallyhouse.session import checkpoint, materialize, run_together
+from tallyhouse.sources.inputs import Sources
+
+# Segments are learned from the customers' mean in each grid cell this many standard deviations wide.
+_CELL_WIDTH = 0.05
+# A product with few orders gives its rules less confidence, as if it had this many more without them.
+_RULE_PRIOR_ORDERS = 10
+
+
+def segments(profiles: DataFrame, count: int = 5, starts: int = 6) -> DataFrame:
+    """Add a k-means `segment` to purchase profiles, on their standardised logarithms.
+
+    One pass condenses the customers into weighted grid cells, so the iterations do not grow with them.
+    Several starts run side by side, and the one with the least cost assigns every customer.
+    """
+    logs = [f"log1p(greatest(double({name}), 0))" for name in ("recency_days", "frequency", "monetary")]
+    moments = profiles.selectExpr(*(f"(avg({log}), if(min({log}) < max({log}), stddev_pop({log}), 0))" for log in logs))
+    axes = [f"({log} - {mean!r}D) / {sd!r}D" if sd else "0D" for log, (mean, sd) in zip(logs, moments.first())]
+    cells = checkpoint(
+        profiles.groupBy(F.array(*(F.expr(f"floor({axis} / {_CELL_WIDTH})") for axis in axes)).alias("cell")).agg(
+            array_to_vector(F.array(*(F.avg(F.expr(axis)) for axis in axes))).alias("features"),
+            F.expr("count(*) AS weight"),
+        )
+    )
+    if cells.isEmpty():
+        return profiles.withColumn("segment", F.lit(0))
+    fits = (
+        partial(KMeans(k=count, seed=seed, weightCol="weight", predictionCol="segment", maxIter=50, tol=0.01).fit, cells)
+        for seed in range(starts)
+    )
+    best = min(run_together(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    points = profiles.withColumn("features", array_to_vector(F.array(*map(F.expr, axes))))
+    return best.transform(points).drop("features")
+
+
+def category_buyers(source: Sources, category: str = "Boats") -> DataFrame:
+    """For each person who orders online, the chance from their survey that they buy from a category.
+
+    Every fifth id `is_test`: it is scored like the others, but not learned from.
+    """
+    in_category = dimensions.subcategories(source).where(F.col("categoria") == category)
+    products = source("Product").join(in_category, "productsubcategoryid", "left_semi")
+    hits = source("SalesOrderDetail").join(products, "productid", "left_semi").select("salesorderid").distinct()
+    labels = (
+        current_orders(source, "customerid", "onlineorderflag")
+        .where("onlineorderflag")
+        .join(hits.withColumn("hit", F.lit(True)), "salesorderid", "left")
+        .join(source("Customer"), "customerid")
+        .groupBy(F.expr("personid AS businessentityid"))
+        .agg(F.expr("count(hit) > 0 AS label"))
+    )
+    banded = {
+        "totalcomprasytd": F.expr("floor(log1p(greatest(totalcomprasytd, 0)))"),
+        "primerafechacompra": F.year("primerafechacompra"),
+        "fechanacimiento": F.expr("year(fechanacimiento) DIV 10"),
+        "is_test": F.expr("businessentityid % 5 = 0"),
+    }
+    features = answer_columns(PERSON_SURVEY)
+    persons = with_answers(source, PERSON_SURVEY).join(labels, "businessentityid").withColumns(banded)
+    persons = checkpoint(persons.select("businessentityid", "label", "is_test", *features))
+    return with_probability(persons, persons.where("NOT is_test"), features).drop(*features)
+
+
+def area_under_roc(scored: DataFrame) -> float:
+    """How well `probability` separates the two values of `label`: 0.5 is chance and 1 is perfect."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    return evaluator.evaluate(scored.selectExpr("probability", "double(label) AS label"))
+
+
+class Recommender:
+    """Recommends what is often ordered together with what a customer has bought.
+
+    The model keeps the `count` most confident rules "who orders this also orders that" per product.
+    A product scores the sum of the rules that lead to it; popular products fill the remaining places,
+    so every customer gets `count` new products while there are any.
+    """
+
+    def __init__(self, history: DataFrame, count: int = 10):
+        """`history` has a `salesorderid`, a `customerid` and a `productid` per order line."""
+        self._history, self._count = history, count
+        self._owned = materialize(history.select("customerid", "productid").distinct())
+        buyers = self._owned.groupBy("productid").agg(F.expr("-count(*) AS fewer_buyers"))
+        self._chart = scan_in_order(buyers, [], ["fewer_buyers", "productid"], sum_before={"rank": "1"})
+
+    def recommend(self) -> DataFrame:
+        """The `position`, `productid` and `score` of each customer's recommendations."""
+        pairs = frequent_pairs(product_baskets(self._history), min_shared=3)
+        rules = pairs.selectExpr("n_both", "stack(2, item, other, n_item, other, item, n_other) AS (productid, then, n)")
+        rules = rules.selectExpr("productid", "then", f"n_both / (n + {_RULE_PRIOR_ORDERS}) AS confidence")
+        rules = top_per_key(rules, ["productid"], [F.desc("confidence"), "then"], self._count)
+        # Decimals add up to the same in any order, so that ties fall the same way in every run.
+        votes = skew_join(self._owned, rules, "productid").selectExpr(
+            "customerid", "then AS productid", "CAST(confidence AS decimal(8,7)) AS vote"
+        )
+        return self._best(votes.unionByName(self._charted(), allowMissingColumns=True))
+
+    def popular(self) -> DataFrame:
+        """The baseline: for each customer, the products new to them that have the most buyers."""
+        return self._best(self._charted().withColumn("vote", F.expr("double(NULL)")))
+
+    def _charted(self) -> DataFrame:
+        """Enough of the chart's top for each customer that `count` of its products are new to them."""
+        depths = self._owned.groupBy("customerid").count()
+        ranks = depths.selectExpr("customerid", f"explode(sequence(0, count + {self._count - 1})) AS rank")
+        return skew_join(ranks, self._chart, "rank").select("customerid", "productid", "rank")
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        scored = (
+            candidates.unionByName(self._owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+            .groupBy("customerid", "productid")
+            .agg(F.expr("coalesce(double(sum(vote)), -1D - min(rank)) AS score"), F.expr("count(owned) AS owned"))
+            .where("owned = 0")
+        )
+        best = top_per_key(scored, ["customerid"], [F.desc("score"), "productid"], self._count)
+        return best.select("customerid", "position", "productid", "score")
+
+
+def hit_rate(recommendations: DataFrame, later: DataFrame) -> float | None:
+    """Of the advised customers with `later` lines, the share who order a recommended product in them."""
+    bought = later.selectExpr("customerid", "productid", "true AS hit").distinct()
+    advised = recommendations.join(bought, ["customerid", "productid"], "left")
+    returning = advised.join(later.select("customerid").distinct(), "customerid", "left_semi")
+    return returning.groupBy("customerid").agg(F.expr("sign(count(hit)) AS hit")).agg(F.avg("hit")).first()[0]

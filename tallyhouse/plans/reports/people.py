@@ -1,0 +1,133 @@
+"""Who the customers and the staff are, and how they hang together."""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.typed_text import DECIMAL
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.ordered import count_smaller
+from tallyhouse.operators.similarity import similar_pairs
+from tallyhouse.plans.warehouse.orders import current_orders
+from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, with_answers
+from tallyhouse.session import checkpoint
+from tallyhouse.sources.inputs import Sources
+
+RFM_GRADES = 5
+
+
+def demographics_cube(source: Sources) -> DataFrame:
+    """Buyers, orders and revenue for every combination of income, education and gender."""
+    totals = (F.expr("sum(n_orders) AS n_orders"), F.expr("sum(revenue) AS revenue"))
+    orders = current_orders(source, "customerid", "subtotal").selectExpr("*", "1 AS n_orders", "subtotal AS revenue")
+    by_customer = orders.groupBy("customerid").agg(*totals).join(source("Customer"), "customerid")
+    by_person = by_customer.groupBy("personid").agg(*totals)
+    persons = with_answers(source, PERSON_SURVEY).selectExpr(
+        "businessentityid AS personid", "ingresoanual AS income", "educacion AS education", "genero AS gender"
+    )
+    cube = by_person.join(persons, "personid").cube("income", "education", "gender")
+    cube = cube.agg(F.expr("int(grouping_id()) AS rolled_up"), F.expr("count(*) AS n_persons"), *totals)
+    return cube.selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+
+
+def purchase_profiles(source: Sources) -> DataFrame:
+    """How many days before the last order of all, how often and for how much each customer has ordered."""
+    customers = checkpoint(
+        current_orders(source, "customerid", "orderdate", "subtotal")
+        .groupBy("customerid")
+        .agg(F.expr("date(max(orderdate)) AS last"), F.expr("count(*) AS frequency"), F.expr("sum(subtotal) AS monetary"))
+    )
+    return customers.withColumn("today", customers.selectExpr("max(last)").scalar()).selectExpr(
+        "customerid", "bigint(datediff(today, last)) AS recency_days", "frequency", "monetary"
+    )
+
+
+def rfm_scores(profiles: DataFrame) -> DataFrame:
+    """Score recency, frequency and money from 1 to 5 by the share of customers who are strictly worse.
+
+    Distinct values are ranked across the cluster. Only the least value of each score comes back, 15
+    in all, so that scoring the customers takes no join.
+    """
+    merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
+    stacked = ", ".join(f"'{name}', CAST({merit} AS {DECIMAL})" for name, merit in merits.items())
+    ranked = count_smaller(profiles.selectExpr(f"stack({len(merits)}, {stacked}) AS (name, merit)"), ["name"], "merit")
+    graded = ranked.withColumn("n", profiles.selectExpr("count(*)").scalar())
+    graded = graded.selectExpr("name", "merit", f"{RFM_GRADES} * n_smaller DIV n + 1 AS score")
+    cuts = graded.groupBy("name", "score").agg(F.expr("min(merit) AS least")).collect()
+
+    def score(name: str) -> str:
+        reached = (f"if({merits[name]} >= {cut.least:f}BD, {cut.score}, 1)" for cut in cuts if cut.name == name)
+        return f"array_max(array({', '.join(['1', *reached])})) AS {name}"
+
+    return profiles.selectExpr("*", *map(score, merits))
+
+
+def cohorts(source: Sources) -> DataFrame:
+    """For the customers who first ordered in a month, how many order again in each later month."""
+    months = (
+        current_orders(source, "customerid", "orderdate", "subtotal")
+        .groupBy("customerid", F.expr("trunc(date(orderdate), 'month') AS month"))
+        .agg(F.expr("sum(subtotal) AS revenue"))
+        .selectExpr("*", "min(month) OVER (PARTITION BY customerid) AS first")
+    )
+    ages = months.groupBy("first", "month").agg(F.expr("count(*) AS n_active"), F.expr("sum(revenue) AS revenue"))
+    return ages.selectExpr("*", "max(n_active) OVER (PARTITION BY first) AS cohort_size").selectExpr(
+        "date_format(first, 'yyyyMM') AS cohort",
+        "12 * (year(month) - year(first)) + month(month) - month(first) AS age_months",
+        "cohort_size",
+        "n_active",
+        "n_active / cohort_size AS retention",
+        "revenue",
+    )
+
+
+def households(source: Sources) -> DataFrame:
+    """Group the persons who are connected by any chain of shared emails or phones.
+
+    The holders of a contact are tied to its smallest holder, not to each other, so a number that a
+    third of all persons share adds one link per person.
+    """
+    persons = source("Person").selectExpr("businessentityid AS node")
+    emails = source("EmailAddress").selectExpr("businessentityid", "'email'", "lower(trim(emailaddress))")
+    phones = source("PersonPhone").selectExpr("businessentityid", "'phone'", "regexp_replace(phonenumber, '[^0-9]', '')")
+    contacts = emails.union(phones).toDF("node", "kind", "value").where("value <> ''").join(persons, "node", "left_semi")
+    hubs = contacts.groupBy("kind", "value").agg(F.expr("min(node) AS hub"))
+    links = skew_join(contacts, hubs, ["kind", "value"]).selectExpr("node AS a", "hub AS b")
+
+    labels = connected_components(links)
+    groups = labels.groupBy("component").agg(F.expr("min(node) AS smallest"), F.expr("count(*) AS size"))
+    return persons.join(skew_join(labels, groups, "component"), "node", "left").selectExpr(
+        "node AS businessentityid", "coalesce(smallest, node) AS group_id", "coalesce(size, 1) AS group_size"
+    )
+
+
+def duplicate_addresses(source: Sources, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
+    """All pairs of addresses in one city whose first lines are alike, whatever their case and spacing."""
+    line = r"trim(regexp_replace(lower(addressline1), r'\s+', ' ')) AS text"
+    addresses = source("Address").selectExpr("addressid AS id", "stateprovinceid", "city", line)
+    return similar_pairs(addresses, ["stateprovinceid", "city"], threshold).toDF("address_a", "address_b", "similarity")
+
+
+def organisation(records: DataFrame) -> DataFrame:
+    """Each employee's direct reports, and the staff and leave hours under them at any depth.
+
+    A node is the manager's node and two more bytes. Each node reports its totals to all its proper
+    prefixes at once, so there is no recursion, and missing levels do no harm.
+    """
+    employees = latest_per_key(records, ["businessentityid"], ["file_id", "record_no"])
+    employees = checkpoint(employees.select("businessentityid", "organizationnode", "hiredate", "vacationhours"))
+    upwards = employees.where("length(organizationnode) > 0").selectExpr(
+        "organizationnode AS node", "vacationhours", "explode(sequence(0, length(organizationnode) - 1)) AS kept"
+    )
+    totals = upwards.groupBy(F.expr("substring(node, 1, kept) AS organizationnode")).agg(
+        F.expr("count_if(kept = length(node) - 2) AS n_direct"),
+        F.expr("count(*) AS n_under"),
+        F.expr("sum(vacationhours) AS vacation_hours_under"),
+    )
+    staffed = skew_join(employees, totals, "organizationnode", "left").fillna(0, totals.columns[1:])
+    return staffed.select("businessentityid", "organizationnode", "hiredate", *totals.columns[1:])

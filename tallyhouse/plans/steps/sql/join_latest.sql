@@ -1,0 +1,5 @@
+-- uses: address_history, snowflake_join
+SELECT businessentityid, name, addressid, ciudad, pais
+FROM raw_store
+LEFT JOIN (SELECT * FROM address_history WHERE is_current) USING (businessentityid)
+LEFT JOIN snowflake_join USING (addressid)

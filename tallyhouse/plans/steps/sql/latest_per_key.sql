@@ -1,0 +1,2 @@
+SELECT page_id, url, fetched_at FROM station_pages
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1

@@ -1,0 +1,2 @@
+-- uses: sales_with_products
+SELECT * FROM sales_with_products

@@ -1,0 +1,2 @@
+-- uses: hourly_readings
+SELECT * FROM hourly_readings

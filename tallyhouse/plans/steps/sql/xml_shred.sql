@@ -1,0 +1,2 @@
+-- uses: person_answers
+SELECT * FROM person_answers
