@@ -1,0 +1,265 @@
+"""The command line: one command per job. Run `python -m tallyhouse --help`."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date, datetime
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.catalog import all_queries
+from tallyhouse.errors import BadInputError
+from tallyhouse.functions import typed_text, xml_text
+from tallyhouse.plans.loading import changes, raw_zone
+from tallyhouse.plans.warehouse import build, facts
+from tallyhouse.plans.weather import backfill, crawl, export, ingest, pages, series
+from tallyhouse.session import build_session
+from tallyhouse.sources import web
+from tallyhouse.sources.inputs import Inputs, Sources
+from tallyhouse.sources.tables import Stamp, Warehouse
+from tallyhouse.streaming import csv_load, sales, weather
+
+_ZONES = ("raw_zone", "staging_zone", "analytics_zone", "quarantine_zone")
+_STREAMS = ("csv", "readings", "board", "alerts", "revenue", "orders")
+
+
+class Commands:
+    """The commands. Each reads the input folder if `--input` is given, and else the raw zone."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace):
+        self.spark, self.args = spark, args
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.warehouse, **{zone: getattr(self.args, zone) for zone in _ZONES})
+
+    @property
+    def inputs(self) -> Inputs:
+        return Inputs(self.spark, self.args.input)
+
+    @property
+    def source(self) -> Sources:
+        return self.inputs.source if self.args.input else self.warehouse.source
+
+    @property
+    def pages(self) -> DataFrame:
+        return self.inputs.pages() if self.args.input else self.warehouse.source(crawl.PAGES)
+
+    @property
+    def stations(self) -> DataFrame:
+        if self.args.stations.endswith(".json"):
+            return crawl.station_list(self.spark, json.loads(Path(self.args.stations).read_text(encoding="utf-8")))
+        return self.spark.read.parquet(self.args.stations)
+
+    @property
+    def months(self) -> crawl.Crawl:
+        return crawl.Crawl(self.args.first, self.args.last, self.args.site)
+
+    def deliver(self, rows: DataFrame) -> None:
+        if self.args.output:
+            rows.write.parquet(self.args.output)
+        else:
+            rows.show(self.args.rows, truncate=60)
+
+    def query(self) -> None:
+        """Run a named query on an input folder."""
+        self.deliver(all_queries()[self.args.name](self.spark, self.args.input))
+
+    def sql(self) -> None:
+        """Run a SQL statement over the warehouse's tables, named `zone.table`."""
+        for table in self.warehouse.tables():
+            table.publish()
+        xml_text.register_to_json(self.spark)
+        self.warehouse.create_zones()
+        typed_text.define_parsers(self.spark, self.warehouse.raw_zone)
+        self.deliver(self.spark.sql(self.args.statement))
+
+    def check_csv(self) -> None:
+        """Check CSV files against their schemas and quarantine the bad records, loading nothing."""
+        files = raw_zone.read_manifest(self.spark, self.args.manifest)
+        self.deliver(raw_zone.quarantine_bad_records(files, self.warehouse).read())
+
+    def load(self) -> None:
+        """Replace raw tables by their CSV files. A table with a bad record keeps what it held."""
+        loads = raw_zone.load_raw_zone(raw_zone.read_manifest(self.spark, self.args.manifest), self.warehouse)
+        print(*loads, sep="\n")
+        if refused := [load.source_table for load in loads if not load.replaced]:
+            raise BadInputError(f"not replaced: {', '.join(refused)}")
+
+    def build(self) -> None:
+        """Rebuild and audit the staging and analytics zones, or only the named tables."""
+        stamp = Stamp("build", self.args.run_id) if self.args.run_id else None
+        job = build.Build(self.warehouse, self.source, self.args.strict, stamp)
+        names = [name for name in build.TABLES if name in self.args.table]
+        job.rebuild(*names)
+        print(*(map(job.audit, names) if names else job.run()), sep="\n")
+
+    def run(self) -> None:
+        """Go from CSV files to the wide table. The same run id resumes a stopped run."""
+        files = raw_zone.read_manifest(self.spark, self.args.manifest)
+        print(*build.load_and_build(files, self.warehouse, self.args.run_id), sep="\n")
+
+    def refresh_fact(self) -> None:
+        """Rewrite the days of the sales fact that rows modified since a time touch."""
+        days = facts.refresh_days(self.warehouse.staging(build.FACT), self.source, self.args.since)
+        print(f"{len(days)} days rewritten")
+
+    def merge(self) -> None:
+        """Merge the change files of the delta feed into current orders, persons or the price history."""
+        records = self.inputs.csv_records("delta")
+        if self.args.target == "prices":
+            changes.update_price_history(self.source("Product"), records, self.warehouse)
+            return
+        current = changes.ORDERS if self.args.target == "orders" else changes.PERSONS
+        if not self.warehouse.raw(current.name).exists():
+            changes.merge_rows(current, self.source(current.source), self.warehouse)
+        changes.merge_changes(current, records, self.warehouse).groupBy("action").count().show()
+
+    def fetch(self) -> None:
+        """Fetch the station pages that the raw zone does not hold yet."""
+        fetch = partial(web.fetch_pages, connections=self.args.connections, pause=self.args.pause)
+        added = crawl.fetch_missing(crawl.requests(self.stations, self.months), self.warehouse.raw(crawl.PAGES), fetch)
+        added.selectExpr("count(html) AS fetched", "count_if(html IS NULL) AS failed").show()
+
+    def ingest(self) -> None:
+        """Append the readings of daily or hourly pages to their raw table."""
+        feed = ingest.FEEDS[self.args.kind]
+        marks = {mark: getattr(self.args, mark) for mark in (pages.NO_DATA, pages.TRACE) if mark in self.args}
+        feed = replace(feed, marks={**feed.marks, **marks})
+        ingest.ingest(feed, self.pages, self.warehouse, self.args.station, self.args.month)
+
+    def backfill(self) -> None:
+        """Load the daily readings of all listed stations and months, and show the coverage by month."""
+        if self.args.years_per_stage:
+            job = backfill.StagedBackfill(self.warehouse)
+            job.run(self.stations, self.pages, self.months, self.args.years_per_stage)
+            table = job.readings
+        else:
+            table = backfill.backfill(self.stations, self.pages, self.warehouse, self.months, self.args.strict)
+        self.deliver(backfill.coverage(table.read()))
+
+    def series(self) -> None:
+        """Merge pages into the clean daily or hourly series."""
+        chosen = series.DAILY_SERIES if self.args.kind == "daily" else series.HOURLY_SERIES
+        series.merge_pages(chosen, self.pages, self.warehouse)
+
+    def export(self) -> None:
+        """Write one CSV file per kind, station and month, and describe the files from reading them back."""
+        export.export_readings(self.pages, self.args.folder)
+        self.deliver(export.describe_export(self.spark, self.args.folder))
+
+    def stream(self) -> None:
+        """Run a streaming job on the files that land in an input folder."""
+        arriving = partial(self.inputs.stream, max_bytes_per_batch=self.args.batch_bytes)
+        target = self.warehouse, self.args.every
+        jobs = {
+            "csv": lambda: csv_load.CsvLoader(self.warehouse).start(arriving("csv_files"), self.args.every),
+            "readings": lambda: weather.ingest_daily(arriving("station_pages"), *target),
+            "board": lambda: weather.keep_board(arriving("station_pages"), *target),
+            "alerts": lambda: weather.raise_rain_alerts(arriving("station_pages"), *target),
+            "revenue": lambda: sales.keep_daily_revenue(arriving("raw_order_header"), *target),
+            "orders": lambda: sales.assemble_orders(
+                arriving("raw_order_header"), arriving("raw_order_detail"), self.source("Customer"), *target
+            ),
+        }
+        jobs[self.args.job]().awaitTermination()
+
+
+def _month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
+
+
+def _mark_value(text: str) -> float | None:
+    return None if text == "null" else float(text)
+
+
+def _parser() -> argparse.ArgumentParser:
+    def options() -> argparse.ArgumentParser:
+        return argparse.ArgumentParser(add_help=False)
+
+    stored, shown, months, folder, maybe_folder, manifest = (options() for _ in range(6))
+    stored.add_argument("--warehouse", required=True, help="the folder that holds the zones")
+    for zone in _ZONES:
+        stored.add_argument("--" + zone.replace("_", "-"), default=zone, metavar="NAME")
+    shown.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    shown.add_argument("--rows", type=int, default=100, help="how many rows to show")
+    months.add_argument("--stations", required=True, help="a Parquet table, or a JSON list of station_id and alt")
+    months.add_argument("--first", type=_month, default=crawl.Crawl.first_month, metavar="YYYY-MM")
+    months.add_argument("--last", type=_month, default=crawl.Crawl.last_month, metavar="YYYY-MM")
+    months.add_argument("--site", default=crawl.Crawl.site)
+    folder.add_argument("--input", required=True, help="the folder of input tables")
+    maybe_folder.add_argument("--input", help="read this folder of input tables instead of the raw zone")
+    manifest.add_argument("--manifest", required=True, help="a JSON list of tables with their files and schemas")
+
+    parser = argparse.ArgumentParser(prog="tallyhouse")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
+
+    def add(command: Callable[[Commands], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, text = command.__name__.replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, parents=list(parents), help=text, description=text)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add(Commands.query, folder, shown).add_argument("name", choices=all_queries(), metavar="name")
+    add(Commands.sql, stored, shown).add_argument("statement")
+    add(Commands.check_csv, manifest, stored, shown)
+    add(Commands.load, manifest, stored)
+    add(Commands.run, manifest, stored).add_argument("--run-id", required=True)
+
+    command = add(Commands.build, stored, maybe_folder)
+    command.add_argument("--table", action="append", default=[], choices=build.TABLES)
+    command.add_argument("--strict", action="store_true", help="stop at a broken survey or an unfit answer")
+    command.add_argument("--run-id", help="skip the tables that were finished under this id")
+
+    add(Commands.refresh_fact, stored, maybe_folder).add_argument("--since", required=True, metavar="YYYY-MM-DD")
+    add(Commands.merge, stored, folder).add_argument("target", choices=("orders", "persons", "prices"))
+
+    command = add(Commands.fetch, stored, months)
+    command.add_argument("--connections", type=int, default=8)
+    command.add_argument("--pause", type=float, default=0.5, help="seconds between the requests of a connection")
+
+    command = add(Commands.ingest, stored, maybe_folder)
+    command.add_argument("kind", choices=ingest.FEEDS)
+    command.add_argument("--station")
+    command.add_argument("--month", metavar="YYYYMM")
+    for option, mark in (("--no-data", pages.NO_DATA), ("--trace", pages.TRACE)):
+        text = f"the number that {mark} stands for, or null"
+        command.add_argument(option, dest=mark, type=_mark_value, default=argparse.SUPPRESS, metavar="VALUE", help=text)
+
+    mode = add(Commands.backfill, stored, maybe_folder, months, shown).add_mutually_exclusive_group()
+    mode.add_argument("--strict", action="store_true", help="stop at a missing or bad page")
+    mode.add_argument("--years-per-stage", type=int, help="run in stages that can be resumed")
+
+    add(Commands.series, stored, maybe_folder).add_argument("kind", choices=ingest.FEEDS)
+    add(Commands.export, stored, maybe_folder, shown).add_argument("folder")
+
+    command = add(Commands.stream, stored, folder)
+    command.add_argument("job", choices=_STREAMS)
+    command.add_argument("--every", help='keep running at an interval such as "1 minute"')
+    command.add_argument("--batch-bytes", type=int, help="the most input to take in one batch")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    if args.command is None:
+        for name, query in all_queries().items():
+            print(f"{name:26}{query.__doc__}")
+        return 0
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log = logging.getLogger(__package__)
+    log.setLevel(logging.INFO)
+    try:
+        args.command(Commands(build_session(args.master), args))
+    except BadInputError as error:
+        log.error("%s", error)
+        return 1
+    return 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import sys
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -26,24 +27,24 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 # The limits that the HTML standard puts on spans.
 _MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 
-_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
+# A tag ends before the next "<" outside quotes, which keeps half-written tags from being rescanned.
+_ATTRIBUTES = r"""[^<>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^<>=]*+)*+"""
 _TAG_END = rf"(?:>|[\s/]{_ATTRIBUTES}>)"
+_CONTENT = r"([^<]*+(?:<(?!/?t(?:[dhr]|head|body|foot)[\s/>])[^<]*+)*+)"
+
 _HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))", re.I | re.S | re.A)
 _TABLE_TAG = re.compile(rf"<(?:(table)|/table){_TAG_END}", re.I | re.A)
-_ROW_TAG = re.compile(rf"<(?:(tr)|/tr|/?t(?:head|body|foot)){_TAG_END}", re.I | re.A)
-_CONTENT = r"([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)"
+_ROW_START = re.compile(rf"<tr{_TAG_END}", re.I | re.A)
 _CELL = re.compile(rf"<t[dh]{_TAG_END}{_CONTENT}", re.I | re.A)
 _CELL_AND_TAG = re.compile(rf"<t[dh]({_TAG_END}){_CONTENT}", re.I | re.A)
-_ATTRIBUTE = re.compile(r"""([\w-]++)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""", re.A)
+_ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.A)
 _SPAN_VALUE = re.compile(r"""["']?\s*0*(\d{1,9})""", re.A)
 _ANY_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>", re.A)
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
-_NEEDS_CLEANING = re.compile(r"[<&\s]")
 
 
-def _sections(tag: re.Pattern, markup: str) -> list[str]:
-    """What follows each start tag, up to the next tag of the pattern."""
-    parts = tag.split(markup)
+def _tables(page: str) -> list[str]:
+    parts = _TABLE_TAG.split(_HIDDEN.sub("", page))
     return [content for is_start, content in zip(parts[1::2], parts[2::2]) if is_start]
 
 
@@ -58,24 +59,36 @@ def _span(tag: str, attribute: str) -> int:
     return 1
 
 
-def _grid(table: str) -> list[list[str]]:
-    grid = []
-    # The cells that hang down into the next row, as (column, text, rows still to cover).
-    hanging: list[tuple[int, str, int]] = []
-    for row in _sections(_ROW_TAG, table):
-        if hanging or "span" in row.lower():
-            places = []
-            for tag, markup in _CELL_AND_TAG.findall(row):
-                places += [(_text(markup), _span(tag, "rowspan"))] * _span(tag, "colspan")
+def _places(row: str) -> tuple[tuple[str, int], ...]:
+    """The text and height of a row's own cells, once for every column that they cover."""
+    places = []
+    for tag, markup in _CELL_AND_TAG.findall(row):
+        places += [(_text(markup), _span(tag, "rowspan"))] * _span(tag, "colspan")
+    return tuple(places)
+
+
+class _GridReader:
+    """Reads tables. Pages of one site repeat their headers and values, so it remembers recent ones."""
+
+    def __init__(self):
+        self._text = lru_cache(1 << 14)(_text)
+        self._places = lru_cache(1 << 8)(_places)
+
+    def __call__(self, table: str) -> list[list[str]]:
+        grid = []
+        # The cells that hang down into the next row, as (column, text, rows still to cover).
+        hanging = []
+        for row in _ROW_START.split(table)[1:]:
+            if not hanging and "span" not in row.lower():
+                grid.append(list(map(self._text, _CELL.findall(row))))
+                continue
+            places = list(self._places(row))
             for column, text, height in hanging:
                 places += [("", 1)] * (column - len(places))
                 places.insert(column, (text, height))
             hanging = [(column, text, height - 1) for column, (text, height) in enumerate(places) if height > 1]
             grid.append([text for text, _ in places])
-        else:
-            cells = _CELL.findall(row)
-            grid.append(list(map(_text, cells)) if _NEEDS_CLEANING.search("".join(cells)) else cells)
-    return grid
+        return grid
 
 
 def grids(html: str | Column, first: int = 0, last: int | None = None) -> Column:
@@ -87,7 +100,8 @@ def grids(html: str | Column, first: int = 0, last: int | None = None) -> Column
     wanted = slice(first, None if last is None else last + 1)
 
     def read_tables(pages: pa.Array) -> pa.Array:
-        tables = (_sections(_TABLE_TAG, _HIDDEN.sub("", page or ""))[wanted] for page in pages.to_pylist())
-        return pa.array((list(map(_grid, page)) for page in tables), pa.list_(pa.list_(pa.list_(pa.string()))))
+        read = _GridReader()
+        tables = [list(map(read, _tables(page or "")[wanted])) for page in pages.to_pylist()]
+        return pa.array(tables, pa.list_(pa.list_(pa.list_(pa.string()))))
 
     return F.arrow_udf(read_tables, "array<array<array<string>>>")(html)

@@ -23,6 +23,11 @@ def month_label(day: str) -> Column:
     return F.date_format(F.to_date(day), "yyyyMM")
 
 
+def month_start(day: str) -> Column:
+    """The first day of the month of a date or a timestamp without zone."""
+    return F.trunc(F.to_date(day), "month")
+
+
 def month_starts(first: date, last: date) -> Column:
     """The first day of every month from that of `first` to that of `last`, as an array."""
     first, last = first.replace(day=1), last.replace(day=1)

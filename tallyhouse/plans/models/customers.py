@@ -37,21 +37,26 @@ def segments(profiles: DataFrame, count: int = 5, starts: int = 6) -> DataFrame:
     logs = [f"log1p(greatest(double({name}), 0))" for name in ("recency_days", "frequency", "monetary")]
     moments = profiles.selectExpr(*(f"(avg({log}), if(min({log}) < max({log}), stddev_pop({log}), 0))" for log in logs))
     axes = [f"({log} - {mean!r}D) / {sd!r}D" if sd else "0D" for log, (mean, sd) in zip(logs, moments.first())]
-    cells = checkpoint(
-        profiles.groupBy(F.array(*(F.expr(f"floor({axis} / {_CELL_WIDTH})") for axis in axes)).alias("cell")).agg(
-            array_to_vector(F.array(*(F.avg(F.expr(axis)) for axis in axes))).alias("features"),
-            F.expr("count(*) AS weight"),
-        )
+    cells = profiles.groupBy(F.array(*(F.expr(f"floor({axis} / {_CELL_WIDTH})") for axis in axes)).alias("cell")).agg(
+        array_to_vector(F.array(*(F.avg(F.expr(axis)) for axis in axes))).alias("features"),
+        F.expr("count(*) AS weight"),
+    )
+    distances = ", ".join(
+        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre))
+        for centre in sorted(_centres(checkpoint(cells), count, starts))
     )
-    if cells.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    fits = (
-        partial(KMeans(k=count, seed=seed, weightCol="weight", predictionCol="segment", maxIter=50, tol=0.01).fit, cells)
-        for seed in range(starts)
+    return profiles.withColumn("distances", F.expr(f"array({distances or '0D'})")).selectExpr(
+        *profiles.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment"
     )
-    best = min(run_together(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost)
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(F.expr, axes))))
-    return best.transform(points).drop("features")
+
+
+def _centres(cells: DataFrame, count: int, starts: int) -> list[list[float]]:
+    few = cells.take(count + 1)
+    if len(few) <= count:
+        return [cell.features.toArray().tolist() for cell in few]
+    tries = (KMeans(k=count, seed=seed, weightCol="weight", maxIter=50, tol=0.01) for seed in range(starts))
+    models = run_together(cells.sparkSession, (partial(kmeans.fit, cells) for kmeans in tries))
+    return [centre.tolist() for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
 
 
 def category_buyers(source: Sources, category: str = "Boats") -> DataFrame:

@@ -60,7 +60,7 @@ def ctas_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 def sql_function(spark: SparkSession, folder: str) -> DataFrame:
     """When each product was last changed, read by the strict parser that SQL users get in the raw zone."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.raw("Product").create_zone()
+    warehouse.create_zones()
     define_parsers(spark, warehouse.raw_zone)
     products = Inputs(spark, folder).source("Product")
     return products.selectExpr("productid", "raw_zone.parse_timestamp_ntz(modifieddate) AS modified_at")

@@ -89,8 +89,9 @@ class StagedBackfill:
         unfinished = wanted.join(self.ledger.read(), "url", "left_anti") if self.ledger.exists() else wanted
         pending = sorted(partitions_of(unfinished, "year"))
         daily_pages = pages.identify(stored_pages, DAILY)
-        for start in range(0, len(pending), years_per_stage):
-            years = pending[start : start + years_per_stage]
+        stages = [pending[start : start + years_per_stage] for start in range(0, len(pending), years_per_stage)]
+        # A first run without any request still creates the two tables.
+        for years in stages if stages or self.ledger.exists() else [[]]:
             answered = _answer(
                 wanted.where(F.col("year").isin(years)), daily_pages.where(F.expr("left(month, 4)").isin(years))
             )

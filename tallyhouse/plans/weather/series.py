@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.scalars import month_label
+from tallyhouse.functions.scalars import month_start
 from tallyhouse.functions.typed_text import DECIMAL, parse_sql
 from tallyhouse.operators.keyed import latest_per_key, upsert
 from tallyhouse.plans.weather import pages
@@ -71,7 +71,7 @@ def merge_pages(series: Series, new_pages: DataFrame, warehouse: Warehouse) -> D
     time are quarantined.
     """
     checked = checkpoint(pages.check(pages.identify(new_pages, series.layout)))
-    readings = timed_readings(series, checked).withColumn("month", month_label(series.time))
+    readings = timed_readings(series, checked).withColumn("month", month_start(series.time))
     untimed = (
         pages.data_rows(checked)
         .where(f"({series.time_sql}) IS NULL")

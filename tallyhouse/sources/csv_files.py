@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from tallyhouse.functions import csv_text
 from tallyhouse.functions.scalars import string_sql
 from tallyhouse.functions.typed_text import SPELLINGS, convert_sql, parse_sql
 from tallyhouse.operators.evaluation import compute_once
-from tallyhouse.session import materialize
+from tallyhouse.sources.csv_blocks import records_from_lines
 
 GOOD = "record_no > 0 AND reason IS NULL"
 BAD = "reason IS NOT NULL"
@@ -46,74 +46,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], whole_file_bytes: in
     if files.where(is_large).isEmpty():
         return records
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return records.unionByName(_join_lines(_number_lines(lines)))
-
-
-def _quote_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Work out whether each row starts inside quotes, for both states that the first may start in.
-
-    `ends_open` holds a row's own effect: whether it ends inside quotes if it starts outside (element
-    0) or inside (element 1). So a row keeps the state, flips it or fixes it, and the state before
-    it is the last fixed one, flipped as often as there were flips since.
-    """
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    flipped = F.count_if(F.expr("ends_open[0] AND NOT ends_open[1]")).over(before) % 2 == 1
-    fixed = F.expr("CASE WHEN ends_open[0] = ends_open[1] THEN ends_open[0] <> flipped END")
-    starts_open = "array(coalesce(anchor, false) <> flipped, coalesce(anchor, true) <> flipped)"
-    return (
-        rows.withColumn("flipped", flipped)
-        .withColumn("anchor", F.last(fixed, ignorenulls=True).over(before))
-        .withColumn("starts_open", F.expr(starts_open))
-        .drop("flipped", "anchor")
-    )
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Give every line the number of its record, with no more than one block of a file in a task.
-
-    Each block counts its records twice, supposing that it starts outside and inside quotes. One
-    summary row per block then settles which supposition holds, and how many records came before.
-    """
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_id")
-    lines = text.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-        F.array(*map(csv_text.ends_inside_quotes, ("value", "concat('\"', value)"))).alias("ends_open"),
-    )
-    begun = [F.count_if(F.expr(rf"NOT starts_open[{case}] AND line NOT IN ('', '\r')")) for case in (0, 1)]
-    lines = materialize(_quote_state(lines, in_block).withColumn("begun", F.array(*(n.over(in_block) for n in begun))))
-
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.expr("max_by(transform(starts_open, open -> ends_open[int(open)]), line_id) AS ends_open"),
-        F.expr("max_by(begun, line_id) AS begun"),
-    )
-    own = F.expr("begun[int(starts_open[0])]")
-    blocks = _quote_state(blocks, in_file).select(
-        "file_path", "block", F.expr("int(starts_open[0]) AS actual"), (F.sum(own).over(in_file) - own).alias("earlier")
-    )
-    return lines.join(blocks, ["file_path", "block"]).selectExpr(
-        "file_path",
-        "earlier + begun[actual] - 1 AS record_no",
-        "struct(block, line_id, line) AS part",
-        "starts_open[actual] AS continues",
-        "ends_open[int(starts_open[actual])] AS is_continued",
-    )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put records together from their lines. Only those of several lines are shuffled."""
-    text = F.expr(r"if(is_continued, part.line, regexp_replace(part.line, r'\r\z', ''))")
-    lines = lines.withColumn("part", F.col("part").withField("line", text))
-    single = lines.where("NOT continues AND NOT is_continued AND part.line <> ''")
-    several = (
-        lines.where("continues OR is_continued")
-        .groupBy("file_path", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(part)).line, '\n') AS record"))
-    )
-    return several.union(single.select("file_path", "record_no", "part.line"))
+    return records.unionByName(records_from_lines(lines))
 
 
 def _declared_fields(schemas: Mapping[str, StructType]) -> Column:

@@ -43,7 +43,7 @@ _STACKED = {
         "ProductModel",
     ),
 }
-_TABLE_OF_SOURCE = {source: table for table, source in _SINGLE.items()} | {
+TABLE_OF_SOURCE = {source: table for table, source in _SINGLE.items()} | {
     source: table for table, sources in _STACKED.items() for source in sources
 }
 
@@ -80,7 +80,7 @@ class Inputs:
 
     def source(self, name: str) -> DataFrame:
         """The rows and columns of one source table, wherever it is delivered."""
-        table = _TABLE_OF_SOURCE[name]
+        table = TABLE_OF_SOURCE[name]
         if table in _SINGLE:
             return self.table(table)
         return self.table(table).where(f"source_table = '{name}'").selectExpr(*SOURCE_SCHEMAS[name].names)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.scalars import string_sql
 from tallyhouse.session import apply_defaults, scratch_folder
 from tallyhouse.sources.filesystem import Folder
 
@@ -46,9 +47,13 @@ def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _create_zone(spark: SparkSession, root: str, zone: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}` LOCATION {string_sql(f'{root}/{zone}')}")
+
+
 @dataclass(frozen=True)
 class Table:
-    """One stored table. It may be partitioned by a non-null date, number or month label."""
+    """One stored table. It may be partitioned by a non-null date, number or plain word."""
 
     spark: SparkSession
     root: str
@@ -105,10 +110,6 @@ class Table:
         used = {folder.partition("/")[0] for folder in self._version().folders} | {"versions"}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
-    def create_zone(self) -> None:
-        """Make the table's zone a database in the session's catalog, unless it is one already."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.zone}` LOCATION '{self.root}/{self.zone}'")
-
     def publish(self) -> None:
         """Show the current rows to SQL users as the view `zone.name`, creating the zone if absent."""
         version = self._version()
@@ -116,14 +117,15 @@ class Table:
         writes: dict[str, list[str]] = {}
         for folder in version.folders:
             writes.setdefault(folder.partition("/")[0], []).append(f"'{_partition(folder)}'")
-        columns = ", ".join(f"`{name}`" for name in schema.names)
+        # Spark guesses the type of a partition column from the folder names.
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
         selects = [
             f"SELECT {columns} FROM parquet.`{self.path}/{write}`"
-            + (f" WHERE string(`{version.partition_by}`) IN ({', '.join(values)})" if version.partition_by else "")
+            + (f" WHERE `{version.partition_by}` IN ({', '.join(values)})" if version.partition_by else "")
             for write, values in writes.items()
         ]
         no_rows = f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
-        self.create_zone()
+        _create_zone(self.spark, self.root, self.zone)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW `{self.zone}`.`{self.name}` AS {' UNION ALL '.join(selects) or no_rows}"
         )
@@ -183,6 +185,21 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @property
+    def zones(self) -> tuple[str, ...]:
+        return self.raw_zone, self.staging_zone, self.analytics_zone, self.quarantine_zone
+
+    def create_zones(self) -> None:
+        """Make each zone a database in the session's catalog, unless it is one already."""
+        for zone in self.zones:
+            _create_zone(self.spark, self.root, zone)
+
+    def tables(self) -> list[Table]:
+        """All tables that have been written."""
+        folders = {zone: Folder(self.spark, f"{self.root}/{zone}").names() for zone in self.zones}
+        found = (Table(self.spark, self.root, zone, name) for zone, names in folders.items() for name in names)
+        return list(filter(Table.exists, found))
+
     def raw(self, name: str) -> Table:
         return Table(self.spark, self.root, self.raw_zone, name)
 

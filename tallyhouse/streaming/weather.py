@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.scalars import month_label
+from tallyhouse.functions.scalars import month_start
 from tallyhouse.operators.keyed import overwrite_keys, partitions_of, upsert
 from tallyhouse.plans.weather import pages
 from tallyhouse.plans.weather.ingest import DAILY_FEED
@@ -85,7 +85,7 @@ def raise_rain_alerts(
         .where("precipitation IS NOT NULL")
         .withColumn("window", F.window("observed_at", length, step))
         .selectExpr("station_id", "window.start AS window_start", "observed_at", "precipitation")
-        .withColumn("month", month_label("window_start"))
+        .withColumn("month", month_start("window_start"))
     )
 
     def write(batch: DataFrame, _: Stamp) -> None:
