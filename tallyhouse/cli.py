@@ -22,7 +22,8 @@ from tallyhouse.plans.weather import backfill, crawl, export, ingest, pages, ser
 from tallyhouse.session import build_session
 from tallyhouse.sources import web
 from tallyhouse.sources.inputs import Inputs, Sources
-from tallyhouse.sources.tables import Stamp, Warehouse
+from tallyhouse.sources.tables import Stamp
+from tallyhouse.sources.zones import Warehouse
 from tallyhouse.streaming import csv_load, sales, weather
 
 _ZONES = ("raw_zone", "staging_zone", "analytics_zone", "quarantine_zone")

@@ -1,5 +1 @@
-"""Column functions.
-
-Each takes column names, or SQL expressions in their place. Those that end in `_sql` return SQL
-text, so that they can be used inside the lambdas of larger expressions; the others return a Column.
-"""
+"""Functions from columns to columns: reading CSV, HTML, XML and typed text, exact amounts, and months."""

@@ -1,4 +1,4 @@
-"""CSV text to records and fields.
+"""CSV text to records and fields, and back.
 
 A field that starts with a quote is quoted up to the next lone quote; inside, commas and line breaks
 are text and two quotes are one. Other quotes, backslashes and whatever follows a closing quote are
@@ -16,38 +16,41 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_IN_QUOTES}"?+)?+{_PLAIN}'
 
+# A field that does not leave a quote open, within a record that is already cut from its file.
+CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 
-def records(content: str) -> Column:
+
+def records(content: Column) -> Column:
     """The records of a text, header first, without their line ends. Empty lines are no records."""
-    pattern = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-    return F.expr(f"array_remove(regexp_extract_all({content}, r'{pattern}', 1), '')")
+    line_without_quotes = r'[^"\r\n]*+'
+    pattern = rf"({line_without_quotes}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+    return F.array_remove(F.regexp_extract_all(content, F.lit(pattern)), "")
 
 
-def ends_inside_quotes(record: str) -> Column:
+def ends_inside_quotes(record: Column) -> Column:
     """Whether the last field of a record opens a quote and never closes it."""
-    pattern = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
-    return F.expr(f"""contains({record}, '"') AND {record} RLIKE r'{pattern}'""")
+    return record.contains('"') & record.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')
 
 
-def fields(record: str) -> Column:
+def fields(record: Column) -> Column:
     """The texts of a record's fields: null where empty, the empty string where quoted and empty."""
-    return F.expr(rf"""
-        transform(
-          if(contains({record}, '"'),
-             regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1),
-             split({record}, ',')),
-          field -> CASE
-            WHEN startswith(field, '"') THEN concat(
-              replace(regexp_extract(field, r'\A"({_IN_QUOTES})', 1), '""', '"'),
-              regexp_replace(field, r'\A"{_IN_QUOTES}"?', ''))
-            WHEN field <> '' THEN field
-          END)""")
-
-
-def record_sql(texts: str) -> str:
-    """An array of texts as one record, quoted only where needed. The inverse of `fields`."""
-    return rf"""
-        array_join(
-          transform({texts}, text ->
-            if(text RLIKE r'[",\r\n]|\A\z', concat('"', replace(text, '"', '""'), '"'), text)),
-          ',', '')"""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    written = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    return F.transform(written, _unquote)
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_IN_QUOTES})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, rf'\A"{_IN_QUOTES}"?', "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).when(field != "", field)
+
+
+def quote(text: Column) -> Column:
+    """A text as a field, in quotes only where it would otherwise read back differently."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
+
+
+def join_fields(*written: Column) -> Column:
+    """One record of fields that are quoted as needed. A null is an empty field."""
+    return F.array_join(F.array(*written), ",", "")

@@ -3,105 +3,167 @@
 Tag case does not matter, end tags may be missing, and comments, scripts and styles hold no tables.
 Tables are taken to be flat: the start of a nested table ends the one around it.
 
-Spark has no function for entities or spans. Spelling them out in SQL expressions measured four
-times slower than this helper, which sees each page once, in Arrow batches.
+Spark has no function for entities or spans, so a helper flattens the tables of each Arrow batch. A
+table becomes a *grid*: one text in which a line break starts each row and a tab each cell. Cell texts
+hold neither, so checking, splitting and typing them are plain Spark expressions.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cache
 from html import unescape
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 # Executors receive these helpers with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
+# Building blocks for patterns over a grid.
+CELL_TEXT = r"[^\t\n]*+"
+CELL_END = r"(?![^\t\n])"
+
+# Marks that stand for tags while a table is read. The page's own white space is only spaces by then.
+_CELL, _ROW, _TABLE_END, _CLOSED, _SPAN = "\t", "\t\n", "\t\n\n", "\r", "\f"
+_CLOSING_TAGS = {"/td", "/th", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 # The limits that the HTML standard puts on spans.
 _MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
-
-# A tag ends before the next "<" outside quotes, which keeps half-written tags from being rescanned.
-_ATTRIBUTES = r"""[^<>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^<>=]*+)*+"""
-_TAG_END = rf"(?:>|[\s/]{_ATTRIBUTES}>)"
-_CONTENT = r"([^<]*+(?:<(?!/?t(?:[dhr]|head|body|foot)[\s/>])[^<]*+)*+)"
-
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))", re.I | re.S | re.A)
-_TABLE_TAG = re.compile(rf"<(?:(table)|/table){_TAG_END}", re.I | re.A)
-_ROW_START = re.compile(rf"<tr{_TAG_END}", re.I | re.A)
-_CELL = re.compile(rf"<t[dh]{_TAG_END}{_CONTENT}", re.I | re.A)
-_CELL_AND_TAG = re.compile(rf"<t[dh]({_TAG_END}){_CONTENT}", re.I | re.A)
+_PAGES_AT_ONCE = 256
+_TO_THE_END = 1 << 30
+
+# These two run in Arrow, whose patterns take linear time. Besides comments, scripts and styles, the
+# first drops an attribute with a "<" in its value, because the markup is cut at every "<" afterwards.
+_PLAIN_ATTRIBUTES = r"""(?:[^<>=]|=\s*(?:"[^"<]*"|'[^'<]*'|[^\s<>"']))*"""
+_HIDDEN = (
+    r"(?is)<!--.*?(?:-->|\z)|<script[\s/>].*?(?:</script\s*>|\z)|<style[\s/>].*?(?:</style\s*>|\z)"
+    rf"""|(<[a-z]{_PLAIN_ATTRIBUTES})=\s*(?:"[^"<]*<[^"]*"|'[^'<]*<[^']*')"""
+)
+_TABLE_START = r"(?i)<table[\s/>]"
+
+_TAG = re.compile(r"""(/?[A-Za-z][^\s/>]*+)([^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+)>""", re.A)
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.A)
 _SPAN_VALUE = re.compile(r"""["']?\s*0*(\d{1,9})""", re.A)
-_ANY_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>", re.A)
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
-def _tables(page: str) -> list[str]:
-    parts = _TABLE_TAG.split(_HIDDEN.sub("", page))
-    return [content for is_start, content in zip(parts[1::2], parts[2::2]) if is_start]
+def _span(attributes: str, wanted: str) -> int:
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted and (number := _SPAN_VALUE.match(value)):
+            return min(max(int(number[1]), 1), _MAX_SPAN[wanted])
+    return 1
 
 
-def _text(markup: str) -> str:
-    return _WHITE_SPACE.sub(" ", unescape(_ANY_TAG.sub("", markup))).strip(" " + NO_BREAK_SPACE)
+def _mark_tag(piece: str) -> str:
+    """In the markup from one "<" to the next, replace the tag by what it means for the grid."""
+    piece = _WHITE_SPACE.sub(" ", piece)
+    tag = _TAG.match(piece)
+    if not tag:
+        return "<" + piece
+    name, text = tag[1].lower(), piece[tag.end() :]
+    if name == "tr":
+        return _ROW
+    if name == "/table":
+        return _TABLE_END
+    if name in ("td", "th"):
+        width, height = _span(tag[2], "colspan"), _span(tag[2], "rowspan")
+        return _CELL + (text if width == height == 1 else f"{width}{_SPAN}{height}{_SPAN}{text}")
+    return _CLOSED if name in _CLOSING_TAGS else text
+
+
+def _clean_cell(piece: str) -> str:
+    """The marked text from one tab to the next, as it belongs in the grid."""
+    if f"\t{piece}".startswith(_TABLE_END):
+        return _CLOSED
+    if f"\t{piece}".startswith(_ROW):
+        return "\n"
+    *spans, text = piece.partition(_CLOSED)[0].split(_SPAN)
+    return "\t" + _SPAN.join([*spans, _WHITE_SPACE.sub(" ", unescape(text)).strip(" " + NO_BREAK_SPACE)])
+
+
+def _fill_spans(table: str) -> str:
+    """Repeat each cell in all places that it covers, and drop whatever lies outside the table's rows."""
+    table = table.partition(_CLOSED)[0]
+    table_rows = ["", *table.split("\n")[1:]]
+    last_with_span = table.count("\n", 0, table.rfind(_SPAN) + 1)
+    hanging: list[tuple[int, str, int]] = []
+    for index, row in enumerate(table_rows):
+        if index > last_with_span and not hanging:
+            break
+        places = []
+        for cell in row.split("\t")[1:]:
+            width, height, text = cell.split(_SPAN) if _SPAN in cell else (1, 1, cell)
+            places += [(text, int(height))] * int(width)
+        for column, text, height in hanging:
+            places += [("", 1)] * (column - len(places))
+            places.insert(column, (text, height))
+        hanging = [(column, text, height - 1) for column, (text, height) in enumerate(places) if height > 1]
+        table_rows[index] = "".join(["\t" + text for text, _ in places])
+    return "\n".join(table_rows)
+
+
+def _rewrite_pieces(texts: pa.Array, separator: str, rewrite: Callable[[str], str]) -> pa.Array:
+    """Rewrite what lies between separators. Pages repeat tags and values, so each distinct piece is done once."""
+    pieces = pc.split_pattern(texts, separator)
+    distinct = pieces.flatten().dictionary_encode()
+    rewritten = pa.array(map(rewrite, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, rewritten), "")
+
+
+def grids(html: Column | str, first: int = 0, last: int | None = None) -> Column:
+    """The grids of a page's tables from `first` to `last`, counted from 0, as an array.
 
+    A cell fills every place that it spans; short rows are not padded. A text has tags removed,
+    entities decoded, runs of ASCII white space made one space, and spaces and U+00A0 trimmed.
+    """
+    stop = None if last is None else last + 2
 
-def _span(tag: str, attribute: str) -> int:
-    for name, value in _ATTRIBUTE.findall(tag):
-        if name.lower() == attribute and (number := _SPAN_VALUE.match(value)):
-            return min(max(int(number[1]), 1), _MAX_SPAN[attribute])
-    return 1
+    def read_tables(pages: pa.Array) -> pa.Array:
+        mark_tag, clean_cell, found = cache(_mark_tag), cache(_clean_cell), []
+        for start in range(0, max(len(pages), 1), _PAGES_AT_ONCE):
+            visible = pc.replace_substring_regex(pages.slice(start, _PAGES_AT_ONCE).fill_null(""), _HIDDEN, r"\1")
+            tables = pc.list_slice(pc.split_pattern_regex(visible, _TABLE_START, max_splits=stop), first + 1, stop)
+            flat = _rewrite_pieces(_rewrite_pieces(tables.flatten(), "<", mark_tag), "\t", clean_cell)
+            filled = pa.array(map(_fill_spans, flat.to_pylist()), pa.string())
+            found.append(pa.ListArray.from_arrays(tables.offsets, filled))
+        return pa.concat_arrays(found)
 
+    return F.arrow_udf(read_tables, ArrayType(StringType()))(html)
 
-def _places(row: str) -> tuple[tuple[str, int], ...]:
-    """The text and height of a row's own cells, once for every column that they cover."""
-    places = []
-    for tag, markup in _CELL_AND_TAG.findall(row):
-        places += [(_text(markup), _span(tag, "rowspan"))] * _span(tag, "colspan")
-    return tuple(places)
 
+def grid(html: Column | str, position: int) -> Column:
+    """The grid of one table of a page; null if the page has no such table."""
+    return F.get(grids(html, position, position), 0)
 
-class _GridReader:
-    """Reads tables. Pages of one site repeat their headers and values, so it remembers recent ones."""
 
-    def __init__(self):
-        self._text = lru_cache(1 << 14)(_text)
-        self._places = lru_cache(1 << 8)(_places)
+def rows(table: Column | str) -> Column:
+    """The rows of a grid, as an array."""
+    return F.slice(F.split(table, "\n"), 2, _TO_THE_END)
 
-    def __call__(self, table: str) -> list[list[str]]:
-        grid = []
-        # The cells that hang down into the next row, as (column, text, rows still to cover).
-        hanging = []
-        for row in _ROW_START.split(table)[1:]:
-            if not hanging and "span" not in row.lower():
-                grid.append(list(map(self._text, _CELL.findall(row))))
-                continue
-            places = list(self._places(row))
-            for column, text, height in hanging:
-                places += [("", 1)] * (column - len(places))
-                places.insert(column, (text, height))
-            hanging = [(column, text, height - 1) for column, (text, height) in enumerate(places) if height > 1]
-            grid.append([text for text, _ in places])
-        return grid
 
+def cells(row: Column | str) -> Column:
+    """The cell texts of one row of a grid, as an array."""
+    return F.slice(F.split(row, "\t"), 2, _TO_THE_END)
 
-def grids(html: str | Column, first: int = 0, last: int | None = None) -> Column:
-    """The tables of a page from `first` to `last`, counted from 0, as arrays of rows of cell texts.
 
-    A cell fills every place that it spans; short rows are not padded. A text has tags removed,
-    entities decoded, runs of ASCII white space made one space, and spaces and U+00A0 trimmed.
-    """
-    wanted = slice(first, None if last is None else last + 1)
+def leading_cells(row: Column | str, count: int) -> Column:
+    """The first `count` cells of one row of a grid, with tabs between them."""
+    return F.substring(F.substring_index(row, "\t", count + 1), 2, _TO_THE_END)
+
+
+def skip_rows(table: Column | str, count: int) -> Column:
+    """A grid without its first `count` rows."""
+    return F.regexp_replace(table, rf"\A(?:\n[^\n]*+){{0,{count}}}+", "")
 
-    def read_tables(pages: pa.Array) -> pa.Array:
-        read = _GridReader()
-        tables = [list(map(read, _tables(page or "")[wanted])) for page in pages.to_pylist()]
-        return pa.array(tables, pa.list_(pa.list_(pa.list_(pa.string()))))
 
-    return F.arrow_udf(read_tables, "array<array<array<string>>>")(html)
+def skip_matching_rows(table: Column | str, cells_pattern: str) -> Column:
+    """A grid from the first row on whose cells do not match a pattern; empty if all rows match."""
+    return F.regexp_replace(table, rf"\A(?:\n{cells_pattern}(?![^\n]))*+", "")

@@ -9,45 +9,52 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-DECIMAL = "decimal(38,9)"
+from tallyhouse.functions.amounts import DECIMAL
 
-NUMBER = r"-?[0-9]{1,29}(?:\.[0-9]+)?"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+NUMBER = r"-?[0-9]{1,29}+(?:\.[0-9]++)?+"
+
+_YEAR = r"(?!0000)[0-9]{4}"
+_DAY = _YEAR + r"-[0-9]{2}-[0-9]{2}"
+_DAY_OF_EVERY_YEAR = _YEAR + r"-(?!02-(?:29|30)|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 
 # How each Spark type is spelled. Every text fits a string.
 SPELLINGS = {
-    "bigint": r"-?[0-9]{1,29}",
+    "bigint": r"-?[0-9]{1,29}+",
     DECIMAL: NUMBER,
     "double": NUMBER,
     "boolean": r"(?i:true|false|1|0)",
     "date": _DAY,
-    "timestamp_ntz": _DAY + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?",
+    "timestamp_ntz": f"{_DAY} {_TIME}",
     "binary": r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?",
 }
 
-
-def convert_sql(text: str, data_type: str) -> str:
-    """The value of a text that is already known to be spelled right."""
-    if data_type == "binary":
-        return f"try_to_binary({text}, 'base64')"
-    return f"try_cast({text} AS {data_type})"
+# Narrower spellings that are sure to fit without a cast: no overflow and no impossible day.
+SURE_SPELLINGS = SPELLINGS | {
+    "bigint": r"-?[0-9]{1,18}+",
+    DECIMAL: r"-?[0-9]{1,28}+(?:\.[0-9]++)?+",
+    "date": _DAY_OF_EVERY_YEAR,
+    "timestamp_ntz": f"{_DAY_OF_EVERY_YEAR} {_TIME}",
+}
 
 
-def parse_sql(text: str, data_type: str) -> str:
+def parse(text: Column, data_type: str) -> Column:
     """The value of a text, or null if it is unfit for the type."""
     if data_type == "string":
         return text
-    return rf"CASE WHEN {text} RLIKE r'\A{SPELLINGS[data_type]}\z' THEN {convert_sql(text, data_type)} END"
+    value = F.try_to_binary(text, F.lit("base64")) if data_type == "binary" else text.try_cast(data_type)
+    return F.when(text.rlike(rf"\A{SPELLINGS[data_type]}\z"), value)
 
 
-def parse(text: str, data_type: str) -> Column:
-    """The value of a text, or null if it is unfit for the type."""
-    return F.expr(parse_sql(text, data_type))
+def conversion_sql(text: str, data_type: str) -> str:
+    """SQL for the value of a text that is already known to be spelled right."""
+    return f"try_to_binary({text}, 'base64')" if data_type == "binary" else f"try_cast({text} AS {data_type})"
 
 
 def define_parsers(spark: SparkSession, database: str) -> None:
     """Give SQL users `parse_date(text)` and its like in a database, replacing older definitions."""
-    for data_type in SPELLINGS:
+    for data_type, spelling in SPELLINGS.items():
         name = f"`{database}`.parse_{data_type.partition('(')[0]}"
+        body = rf"CASE WHEN text RLIKE r'\A{spelling}\z' THEN {conversion_sql('text', data_type)} END"
         spark.sql(f"DROP FUNCTION IF EXISTS {name}")
-        spark.sql(f"CREATE FUNCTION {name}(text STRING) RETURNS {data_type} RETURN {parse_sql('text', data_type)}")
+        spark.sql(f"CREATE FUNCTION {name}(text STRING) RETURNS {data_type} RETURN {body}")

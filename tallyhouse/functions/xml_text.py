@@ -82,7 +82,7 @@ def _per_document(convert: Callable[[Element], object], result: pa.DataType) ->
     return F.arrow_udf(read_xml, from_arrow_type(result))
 
 
-def children(document: str, names: Sequence[str]) -> Column:
+def children(document: Column | str, names: Sequence[str]) -> Column:
     """The root's name and the trimmed own text of its children of the given names.
 
     Names are case-sensitive and without namespace. Of a repeated child the last counts; a missing
@@ -92,13 +92,13 @@ def children(document: str, names: Sequence[str]) -> Column:
     return _per_document(partial(_children, names=tuple(names)), result)(document)
 
 
-def leaves(document: str) -> Column:
+def leaves(document: Column | str) -> Column:
     """Every element without children: its `path`, its trimmed `value`, and whether it `is_first` of that path."""
     leaf = pa.struct([("path", pa.string()), ("value", pa.string()), ("is_first", pa.bool_())])
     return _per_document(_leaves, pa.list_(leaf))(document)
 
 
-def to_json(document: str) -> Column:
+def to_json(document: Column | str) -> Column:
     """The document as JSON: elements are objects, repeats are arrays, text is under `_text`."""
     return _per_document(_json, pa.string())(document)
 

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import string_sql
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.literal import literal_table
 
 
 def key_counts(rows: DataFrame, key: str, *more: Column) -> DataFrame:
     """`n_rows` beside `n_keys`, the distinct non-null keys, and any further aggregates."""
-    return rows.agg(F.expr("count(*) AS n_rows"), F.expr(f"count(DISTINCT {key}) AS n_keys"), *more)
-
-
-def _row_per_audit(counts: DataFrame, names: Mapping[str, object]) -> DataFrame:
-    """An audit of an empty table counts zeros."""
-    audits = literal_table(counts.sparkSession, ({"audit": name} for name in names), "audit string")
-    return audits.join(counts, "audit", "left").fillna(0)
+    return rows.agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_keys"), *more)
 
 
 def key_profiles(keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -28,21 +21,21 @@ def key_profiles(keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
     Rows are compared by a 64-bit fingerprint, so that no wide row is shuffled.
     """
-
-    def fingerprinted(name: str, rows: DataFrame, key: str) -> DataFrame:
-        # The hash skips nulls, so each column also says whether it is one.
-        values = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
-        return rows.selectExpr(f"{string_sql(name)} AS audit", f"string({key}) AS key", f"xxhash64({values}) AS row")
-
-    rows = union_all(fingerprinted(name, *audited) for name, audited in keys.items())
-    per_key = rows.groupBy("audit", "key").agg(F.expr("count(*) AS n"), F.expr("min(row) <> max(row) AS differ"))
+    stacked = union_all(
+        rows.select(F.lit(name).alias("audit"), F.col(column).cast("string").alias("key"), _fingerprint(rows))
+        for name, (rows, column) in keys.items()
+    )
+    per_key = stacked.groupBy("audit", "key").agg(
+        F.count("*").alias("n"), (F.min("fingerprint") != F.max("fingerprint")).alias("rows_differ")
+    )
+    n, has_key = F.col("n"), F.col("key").isNotNull()
     counts = per_key.groupBy("audit").agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr("sum(n) FILTER (WHERE key IS NULL) AS n_null"),
-        F.expr("count(key) AS n_keys"),
-        F.expr("count(key) FILTER (WHERE n > 1) AS n_repeated_keys"),
-        F.expr("count(key) FILTER (WHERE differ) AS n_conflicting_keys"),
-        F.expr("max(n) FILTER (WHERE key IS NOT NULL) AS max_rows"),
+        F.sum(n).alias("n_rows"),
+        F.sum(F.when(~has_key, n)).alias("n_null"),
+        F.count("key").alias("n_keys"),
+        F.count_if(has_key & (n > 1)).alias("n_repeated_keys"),
+        F.count_if(has_key & F.col("rows_differ")).alias("n_conflicting_keys"),
+        F.max(F.when(has_key, n)).alias("max_rows"),
     )
     return _row_per_audit(counts, keys)
 
@@ -53,17 +46,30 @@ def orphan_counts(foreign_keys: Mapping[str, tuple[DataFrame, DataFrame]]) -> Da
     Both frames have one column. They are stacked and grouped, so all audits share one shuffle.
     """
     stacked = union_all(
-        side.toDF("value").selectExpr(f"{string_sql(name)} AS audit", "value", f"{is_parent} AS is_parent")
+        side.select("*", F.lit(name), F.lit(is_parent)).toDF("value", "audit", "is_parent")
         for name, sides in foreign_keys.items()
         for side, is_parent in zip(sides, (False, True))
     )
     values = stacked.groupBy("audit", "value").agg(
-        F.expr("count_if(NOT is_parent) AS n"), F.expr("max(is_parent) AS known")
+        F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("is_known")
     )
+    n, is_null = F.col("n"), F.col("value").isNull()
+    is_orphan = ~is_null & ~F.col("is_known")
     counts = values.groupBy("audit").agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr("sum(n) FILTER (WHERE value IS NULL) AS n_null"),
-        F.expr("sum(n) FILTER (WHERE value IS NOT NULL AND NOT known) AS n_orphans"),
-        F.expr("count(value) FILTER (WHERE NOT known) AS n_orphan_keys"),
+        F.sum(n).alias("n_rows"),
+        F.sum(F.when(is_null, n)).alias("n_null"),
+        F.sum(F.when(is_orphan, n)).alias("n_orphans"),
+        F.count_if(is_orphan).alias("n_orphan_keys"),
     )
     return _row_per_audit(counts, foreign_keys)
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    # The hash skips nulls, so each column also says whether it is one.
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("fingerprint")
+
+
+def _row_per_audit(counts: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Give an audit of an empty table its row of zeros."""
+    audits = literal_table(counts.sparkSession, ({"audit": name} for name in names), "audit string")
+    return audits.join(counts, "audit", "left").fillna(0)

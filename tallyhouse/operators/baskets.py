@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join, union_all
@@ -22,34 +22,35 @@ TILE = 256
 
 def sized(members: DataFrame) -> DataFrame:
     """The members with the `size` of their basket, stored for the several passes that follow."""
-    return materialize(skew_join(members, members.groupBy("basket").agg(F.expr("count(*) AS size")), "basket"))
+    return materialize(skew_join(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
 
 
-def tiled_pairs(members: DataFrame, leads: str = "true", tile: int = TILE) -> DataFrame:
+def tiled_pairs(members: DataFrame, leads: Column | None = None, tile: int = TILE) -> DataFrame:
     """A row for each `item` that satisfies `leads` and each `other` member of the same sized basket.
 
     A large basket is hashed into pieces of about `tile` items, and every two pieces meet in a group
     of their own, so its work is spread over the cluster.
     """
-    pieces = members.selectExpr("*", f"ceil(size / {tile}) AS n", f"{leads} AS leads").selectExpr(
-        "basket", "item", "leads", "sequence(0, n - 1) AS pieces", "pmod(xxhash64(item), n) AS piece"
+    n_pieces = F.ceil(F.col("size") / tile)
+    cut = members.select(
+        "basket",
+        "item",
+        (F.lit(True) if leads is None else leads).alias("leads"),
+        F.pmod(F.xxhash64("item"), n_pieces).alias("piece"),
+        F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("met"),
     )
-    meetings = pieces.selectExpr(
-        "* EXCEPT (pieces)",
-        """inline(array_union(
-             transform(filter(pieces, j -> leads), j -> named_struct('i', piece, 'j', j)),
-             transform(pieces, i -> named_struct('i', i, 'j', piece))))""",
+    item, piece, met = F.col("item"), F.col("piece"), F.col("met")
+    meetings = cut.withColumn("meeting", F.explode(F.array_distinct(F.array(F.array(piece, met), F.array(met, piece)))))
+    leading, following = F.get("meeting", 0), F.get("meeting", 1)
+    tiles = meetings.groupBy("basket", leading, following).agg(
+        F.collect_list(F.when(F.col("leads") & (piece == leading), item)).alias("items"),
+        F.collect_list(F.when(piece == following, item)).alias("others"),
     )
-    tiles = meetings.groupBy("basket", "i", "j").agg(
-        F.expr("collect_list(item) FILTER (WHERE leads AND piece = i) AS items"),
-        F.expr("collect_list(item) FILTER (WHERE piece = j) AS others"),
+    return (
+        tiles.select(F.explode("items").alias("item"), "others")
+        .select("item", F.explode("others").alias("other"))
+        .where("item <> other")
     )
-    pairs = tiles.selectExpr("explode(items) AS item", "others").selectExpr("item", "explode(others) AS other")
-    return pairs.where("item <> other")
-
-
-def _largest_baskets(large: DataFrame, count: int) -> DataFrame:
-    return top_per_key(large, ["item"], [F.desc("size"), F.desc("basket")], count).drop("position")
 
 
 def frequent_pairs(members: DataFrame, min_shared: int, tile: int = TILE) -> DataFrame:
@@ -59,36 +60,21 @@ def frequent_pairs(members: DataFrame, min_shared: int, tile: int = TILE) -> Dat
     baskets aside, if they are large. A frequent pair still meets in the smallest basket it shares,
     and only pairs that have met are then looked up in the baskets that were set aside.
     """
-    large = members.where(f"size > {tile}")
-    counts = members.groupBy("item").agg(F.expr("count(*) AS n"))
-    has_large = not large.isEmpty()
-    if has_large:
-        aside = checkpoint(_largest_baskets(large, min_shared - 1))
-        members = members.where(f"size <= {tile}").unionByName(large.join(aside, ["basket", "item"], "left_anti"))
-    pairs = tiled_pairs(members, tile=tile).where("item < other").groupBy("item", "other")
-    pairs = pairs.agg(F.expr("count(*) AS n_both"))
-    if has_large:
-        pairs = _add_shared_aside(pairs, aside, large)
-    pairs = skew_join(pairs.where(f"n_both >= {min_shared}"), counts.toDF("item", "n_item"), "item")
-    return skew_join(pairs, counts.toDF("other", "n_other"), "other")
-
 
-def _add_shared_aside(pairs: DataFrame, aside: DataFrame, large: DataFrame) -> DataFrame:
-    """Add to `n_both` the baskets that one of a pair set aside and that hold the other too."""
-    lists = aside.groupBy("item").agg(F.collect_list("basket"))
-    pairs = skew_join(pairs, lists.toDF("item", "of_item"), "item", "left")
-    pairs = skew_join(pairs, lists.toDF("other", "of_other"), "other", "left")
-    probes = pairs.selectExpr(
-        "item",
-        "other",
-        "n_both",
-        """inline_outer(concat(
-             transform(coalesce(of_item, array()), basket -> named_struct('basket', basket, 'sought', other)),
-             transform(array_except(coalesce(of_other, array()), coalesce(of_item, array())),
-                       basket -> named_struct('basket', basket, 'sought', item))))""",
-    )
-    found = probes.join(large.selectExpr("basket", "item AS sought", "size"), ["basket", "sought"], "left")
-    return found.groupBy("item", "other").agg(F.expr("max(n_both) + count(size) AS n_both"))
+    def count_pairs(among: DataFrame) -> DataFrame:
+        met = tiled_pairs(among, tile=tile).where("item < other")
+        return met.groupBy("item", "other").agg(F.count("*").alias("n_both"))
+
+    small, large = _by_size(members, tile)
+    if large.isEmpty():
+        pairs = count_pairs(small)
+    else:
+        aside = materialize(_largest_baskets(large, min_shared - 1))
+        remaining = small.unionByName(large.join(aside, ["basket", "item"], "left_anti"))
+        pairs = _add_shared_aside(count_pairs(remaining), aside, large)
+    counts = members.groupBy("item").count()
+    pairs = skew_join(pairs.where(F.col("n_both") >= min_shared), counts.toDF("item", "n_item"), "item")
+    return skew_join(pairs, counts.toDF("other", "n_other"), "other")
 
 
 def neighbour_counts(members: DataFrame, tile: int = TILE) -> DataFrame:
@@ -97,18 +83,21 @@ def neighbour_counts(members: DataFrame, tile: int = TILE) -> DataFrame:
     If an item's largest basket is large, that one counts by its size. Only the neighbours from its
     other baskets are listed, and counted unless they are in the largest too.
     """
-    small, large = members.where(f"size <= {tile}"), members.where(f"size > {tile}")
-    listed, parts = tiled_pairs(small, tile=tile), [members.selectExpr("item", "0 AS n")]
+    small, large = _by_size(members, tile)
+    listed, counted = tiled_pairs(small, tile=tile), members.select("item", F.lit(0).alias("n"))
     if not large.isEmpty():
-        largest = checkpoint(_largest_baskets(large, 1))
-        marked = large.join(largest.selectExpr("basket", "item", "true AS counted"), ["basket", "item"], "left")
-        needed = marked.where("counted IS NULL").select("basket").distinct()
-        listed = listed.union(tiled_pairs(skew_join(marked, needed, "basket", "left_semi"), "counted IS NULL", tile))
-        listed = skew_join(listed.distinct(), largest, "item", "left")
-        listed = listed.join(large.selectExpr("basket", "item AS other"), ["basket", "other"], "left_anti")
-        parts.append(largest.selectExpr("item", "size - 1 AS n"))
-    parts.append(listed.select("item", "other").distinct().selectExpr("item", "1 AS n"))
-    return union_all(parts).groupBy("item").agg(F.expr("sum(n) AS n_neighbours"))
+        largest = materialize(_largest_baskets(large, 1))
+        marked = large.join(largest.withColumnRenamed("size", "counted_size"), ["basket", "item"], "left")
+        is_uncounted = F.col("counted_size").isNull()
+        needed = skew_join(marked, marked.where(is_uncounted).select("basket").distinct(), "basket", "left_semi")
+        listed = listed.unionByName(tiled_pairs(needed, is_uncounted, tile)).distinct()
+        in_large = large.select("basket", F.col("item").alias("other"))
+        listed = skew_join(listed, largest, "item", "left").join(in_large, ["basket", "other"], "left_anti")
+        counted = counted.unionByName(largest.select("item", (F.col("size") - 1).alias("n")))
+    else:
+        listed = listed.distinct()
+    counted = counted.unionByName(listed.select("item", F.lit(1).alias("n")))
+    return counted.groupBy("item").agg(F.sum("n").alias("n_neighbours"))
 
 
 def frequent_itemsets(members: DataFrame, min_support: Fraction, min_baskets: int, max_size: int) -> DataFrame:
@@ -118,23 +107,59 @@ def frequent_itemsets(members: DataFrame, min_support: Fraction, min_baskets: in
     a few baskets that hold everything would make it list every subset.
     """
     members = checkpoint(members)
-    total = members.selectExpr("count(DISTINCT basket)").first()[0]
-    is_frequent = f"n_baskets >= {max(min_baskets, math.ceil(min_support * total))}"
+    total = members.select("basket").distinct().count()
+    is_frequent = F.col("n_baskets") >= max(min_baskets, math.ceil(min_support * total))
 
-    common = checkpoint(members.groupBy("item").agg(F.expr("count(*) AS n_baskets")).where(is_frequent))
+    common = materialize(members.groupBy("item").agg(F.count("*").alias("n_baskets")).where(is_frequent))
     # The number of frequent items bounds a basket from here on, and equal baskets are merged.
-    contents = members.join(common, "item", "left_semi").groupBy("basket")
-    contents = contents.agg(F.expr("sort_array(collect_list(item)) AS rest")).groupBy("rest").count()
-
-    def grow(sets: DataFrame) -> DataFrame:
-        return sets.selectExpr("*", "posexplode(rest) AS (i, item)").selectExpr(
-            "array_append(items, item) AS items", "slice(rest, i + 2, size(rest)) AS rest", "count"
-        )
-
-    sets = grow(checkpoint(contents).selectExpr("slice(rest, 1, 0) AS items", "rest", "count"))
-    levels = [common.selectExpr("array(item) AS items", "n_baskets")]
+    contents = checkpoint(
+        members.join(common, "item", "left_semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .groupBy("rest")
+        .count()
+    )
+    sets = _extend_sets(contents.withColumn("items", F.slice("rest", 1, 0)))
+    levels = [common.select(F.array("item").alias("items"), "n_baskets")]
     for _ in range(max_size - 1):
-        sets = grow(sets)
-        levels.append(materialize(sets.groupBy("items").agg(F.expr("sum(count) AS n_baskets")).where(is_frequent)))
+        sets = _extend_sets(sets)
+        levels.append(materialize(sets.groupBy("items").agg(F.sum("count").alias("n_baskets")).where(is_frequent)))
         sets = sets.join(levels[-1], "items", "left_semi")
-    return union_all(levels).selectExpr("*", f"n_baskets / {max(total, 1)} AS support")
+    return union_all(levels).withColumn("support", F.col("n_baskets") / max(total, 1))
+
+
+def _extend_sets(sets: DataFrame) -> DataFrame:
+    """Extend the `items` of each row by each item in the `rest` of its basket, keeping the later ones."""
+    return sets.select("*", F.posexplode("rest").alias("index", "item")).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        "count",
+    )
+
+
+def _by_size(members: DataFrame, tile: int) -> tuple[DataFrame, DataFrame]:
+    is_large = F.col("size") > tile
+    return members.where(~is_large), members.where(is_large)
+
+
+def _largest_baskets(large: DataFrame, count: int) -> DataFrame:
+    return top_per_key(large, ["item"], [F.desc("size"), F.desc("basket")], count).drop("position")
+
+
+def _add_shared_aside(pairs: DataFrame, aside: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to `n_both` the baskets that one of a pair set aside and that hold the other too."""
+
+    def probes(baskets: Column, sought: str) -> Column:
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), F.col(sought).alias("sought")))
+
+    lists = aside.groupBy("item").agg(F.collect_list("basket"))
+    pairs = skew_join(pairs, lists.toDF("item", "of_item"), "item", "left")
+    pairs = skew_join(pairs, lists.toDF("other", "of_other"), "other", "left")
+    of_item, of_other = F.coalesce("of_item", F.array()), F.coalesce("of_other", F.array())
+    both = F.concat(probes(of_item, "other"), probes(F.array_except(of_other, of_item), "item"))
+    return (
+        pairs.select("item", "other", "n_both", F.inline_outer(both))
+        .join(large.withColumnRenamed("item", "sought"), ["basket", "sought"], "left")
+        .groupBy("item", "other")
+        .agg((F.max("n_both") + F.count("size")).alias("n_both"))
+    )

@@ -58,14 +58,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     for seed in count():
-        edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        undirected = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = materialize(undirected.distinct())
         if edges.isEmpty():
             break
         # Rebalancing brings a node's edges together, but bounds a task's share and splits a hub.
-        around = edges.selectExpr("inline(array((a, b), (b AS a, a AS b)))").hint("rebalance", "a")
-        hashed = around.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        both_ways = edges.union(edges.select("b", "a")).hint("rebalance", "a")
+        hashed = both_ways.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
         proposals = hashed.mapInArrow(_local_leaders, "node bigint, leader bigint, hash bigint")
-        leaders = materialize(proposals.groupBy("node").agg(F.expr("min_by(leader, hash) AS component")))
+        leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("component")))
         edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
         passes.append(leaders)
 

@@ -1,15 +1,10 @@
-"""Control over where and how often costly expressions run."""
+"""Control over how often costly expressions run."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A compressed input below this size per core is too small for Spark to split among all cores.
-_SPLIT_BYTES = 32 << 20
-# This much compressed text is enough parsing to be worth a task.
-_TASK_BYTES = 128 << 10
-
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later filters and projections reuse.
@@ -18,14 +13,3 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     would parse a text once per mention. It does not do that with the output of a generator.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
-def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a small scan out to all cores by its unique `key`. A large one is left unshuffled.
-
-    A stream has no size of its own, and takes that of `sized_like`.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int((sized_like or rows)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // _TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SPLIT_BYTES else rows

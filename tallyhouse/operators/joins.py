@@ -22,7 +22,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def left_join_all(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
     """Left-join each lookup in turn on its first column, which an earlier lookup may have added."""
-    return reduce(lambda joined, lookup: joined.join(lookup, lookup.columns[0], "left"), lookups, rows)
+    for lookup in lookups:
+        rows = rows.join(lookup, lookup.columns[0], "left")
+    return rows
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,12 +38,22 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.coalesce(_ALL_PARTITIONS).join(other.coalesce(_ALL_PARTITIONS), keys, how)
 
 
+def fan_out(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join in which one parent may have very many children.
+
+    Spark cannot split a hot key on the right side of a left join, but it can in an inner join. So the
+    parents without children are found separately. `parents` is read twice and should be cheap.
+    """
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return skew_join(parents, children, key).unionByName(childless, allowMissingColumns=True)
+
+
 def embed(rows: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
     """Replace a key by the struct `name`, holding the dimension row with that key in its first column.
 
     An unmatched key gives a struct of nulls, and a key that the dimension repeats gives several rows.
     """
     key = dimension.columns[0]
-    joined = rows.alias("fact").join(dimension.alias("dim"), F.expr(f"fact.{key} = dim.{key}"), "left")
+    joined = rows.alias("fact").join(dimension.alias("dim"), F.col(f"fact.{key}") == F.col(f"dim.{key}"), "left")
     kept = (f"fact.{column}" for column in rows.columns if column != key)
-    return joined.selectExpr(*kept, f"struct(dim.*) AS {name}")
+    return joined.select(*kept, F.struct("dim.*").alias(name))

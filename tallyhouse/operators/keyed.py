@@ -1,18 +1,12 @@
-"""One row per key: picking the latest, and merging changes into a stored table."""
+"""The first rows of each key."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint
-from tallyhouse.sources.tables import Stamp, Table
-
-IDS_PER_STRIPE = 1 << 20
-STRIPES = 4096
-
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each key in `order`, with their `position` from 1.
@@ -20,71 +14,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     Spark plans this as a partial limit before the shuffle, so a hot key sends `count` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.select("*", position.alias("position")).where(f"position <= {count}")
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest values in `order`; nulls lose."""
     return top_per_key(rows, keys, [F.desc(column) for column in order], 1).drop("position")
-
-
-def stripe(key: str) -> Column:
-    """A partition for a numeric id, from a fixed number of them.
-
-    Neighbouring ids share a stripe. Changes mostly concern recent ids and then touch few stripes,
-    where a hash would touch them all.
-    """
-    return F.expr(f"int(pmod({key} DIV {IDS_PER_STRIPE}, {STRIPES}))")
-
-
-def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:
-    """The partitions that `rows` fall in. There are no more of them than a table has folders."""
-    return {row[0] for row in rows.selectExpr(f"string({partition_by})").distinct().collect()}
-
-
-def merge_into(
-    table: Table,
-    changes: DataFrame,
-    partition_by: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    stamp: Stamp | None = None,
-) -> None:
-    """Rewrite the partitions that `changes` touch as `merge(stored rows, changes)`.
-
-    All rows of a key must fall in one partition. Other partitions are neither read nor written, and
-    a failed run leaves the table as it was.
-    """
-    if not table.exists():
-        table.replace(merge(changes.limit(0), changes), partition_by, stamp)
-        return
-    changes = checkpoint(changes)
-    touched = partitions_of(changes, partition_by)
-    if touched:
-        stored = table.read(touched.__contains__)
-        table.replace_partitions(merge(stored, changes), partition_by, touched, stamp)
-
-
-def upsert(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str],
-    partition_by: str,
-    stamp: Stamp | None = None,
-) -> None:
-    """Keep the row with the greatest `version` of each key; a tie keeps the stored row."""
-
-    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.withColumn("_stored", F.lit(True)).unionByName(new.withColumn("_stored", F.lit(False)))
-        return latest_per_key(both, keys, [*version, "_stored"]).drop("_stored")
-
-    merge_into(table, changes, partition_by, keep_latest, stamp)
-
-
-def overwrite_keys(table: Table, changes: DataFrame, keys: Sequence[str], partition_by: str) -> None:
-    """Put `changes`, which has one row per key, in the place of the stored rows of those keys."""
-
-    def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return new.unionByName(stored.join(new, list(keys), "left_anti"))
-
-    merge_into(table, changes, partition_by, prefer_new)

@@ -8,7 +8,7 @@ within that radius, in a grid of matching size. Dense regions thus use fine cell
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
@@ -24,26 +24,6 @@ _FINEST_LEVEL = 26
 # About 6 mm, so that a search includes every point that ties after rounding.
 _SLACK = 1e-9
 
-_DISTANCE_KM = f"""
-    2 * {EARTH_RADIUS_KM} * asin(least(1, sqrt(
-      pow(sin(radians(other.latitude - latitude) / 2), 2)
-      + cos(radians(latitude)) * cos(radians(other.latitude)) * pow(sin(radians(other.longitude - longitude) / 2), 2)
-    )))"""
-
-
-def _cell_sql(coordinate: str) -> str:
-    """At level 0, one cell of edge 4 holds the globe. Each further level halves the edge."""
-    return f"floor(({coordinate} + 2) * pow(2, level - 2))"
-
-
-def _search_radii(index: DataFrame, wanted: int) -> DataFrame:
-    """For each place, a `radius` within which there are `wanted` points, or all if there are fewer."""
-    bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    cells = index.groupBy(*_CELL).agg(F.expr("sum(size(ids)) AS n"), *bounds).where(f"n >= {wanted} OR level = 0")
-    far_corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
-    places = skew_join(index, cells, _CELL).groupBy(*_PLACE, *_AXES)
-    return places.agg(F.expr(f"sqrt(min({far_corner})) + {_SLACK} AS radius"))
-
 
 def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     """For each point's `id`, the `count` nearest others: `position`, `neighbour` and `distance_km`.
@@ -51,34 +31,73 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     Points have a unique `id`, a `latitude` and a `longitude`. Distances are along great circles; they
     rank by the millimetre, and ties go to the smaller id. Points at the same place search only once.
     """
+    # A point finds itself too. No more than this many points of one place can be anyone's nearest.
     wanted = count + 1
-    places = top_per_key(points, _PLACE, ["id"], wanted).groupBy(*_PLACE).agg(F.expr("collect_list(id) AS ids"))
-    places = places.selectExpr(
-        "*",
-        "cos(radians(latitude)) * cos(radians(longitude)) AS x",
-        "cos(radians(latitude)) * sin(radians(longitude)) AS y",
-        "sin(radians(latitude)) AS z",
+    places = top_per_key(points, _PLACE, ["id"], wanted).groupBy(*_PLACE).agg(F.collect_list("id").alias("ids"))
+    index = _in_cells(checkpoint(places))
+    candidates = (
+        _cells_within_radius(_search_radii(index, wanted))
+        .join(index.select(*_CELL, F.struct(*_PLACE, "ids").alias("other")), _CELL)
+        .select(*_PLACE, _distance_km(F.col("other")).alias("distance_km"), F.explode("other.ids").alias("neighbour"))
     )
-    index = (
-        checkpoint(places)
-        .selectExpr("*", f"explode(sequence(0, {_FINEST_LEVEL})) AS level")
-        .selectExpr("*", *(f"{_cell_sql(axis)} AS cell_{axis}" for axis in _AXES))
+    closest = (
+        top_per_key(candidates, _PLACE, [F.round("distance_km", 6), "neighbour"], wanted)
+        .groupBy(*_PLACE)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "neighbour", "distance_km"))).alias("closest"))
     )
-
-    level = f"int(greatest(0, least({_FINEST_LEVEL}, floor(2 - log2(radius))))) AS level"
-    probes = _search_radii(index, wanted).selectExpr("*", level)
-    for axis in _AXES:
-        cells = f"sequence({_cell_sql(f'{axis} - radius')}, {_cell_sql(f'{axis} + radius')})"
-        probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    candidates = probes.join(index.selectExpr(*_CELL, "struct(latitude, longitude, ids) AS other"), _CELL).selectExpr(
-        *_PLACE, f"{_DISTANCE_KM} AS distance_km", "explode(other.ids) AS neighbour"
+    others = F.slice(F.filter("closest", lambda point: point["neighbour"] != F.col("id")), 1, count)
+    return (
+        skew_join(points, closest, _PLACE)
+        .select("id", F.posexplode(others).alias("index", "point"))
+        .select("id", (F.col("index") + 1).alias("position"), "point.neighbour", "point.distance_km")
     )
 
-    closest = top_per_key(candidates, _PLACE, [F.round("distance_km", 6), "neighbour"], wanted).groupBy(*_PLACE)
-    closest = closest.agg(F.expr("sort_array(collect_list((position, neighbour, distance_km))) AS closest"))
-    others = f"slice(filter(closest, point -> point.neighbour <> id), 1, {count})"
+
+def _distance_km(other: Column) -> Column:
+    """The great-circle distance from a row's place to another, by the haversine formula."""
+    north, east = (F.sin(F.radians(other[name] - F.col(name)) / 2) ** 2 for name in _PLACE)
+    haversine = north + F.cos(F.radians("latitude")) * F.cos(F.radians(other["latitude"])) * east
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(haversine)))
+
+
+def _cell(coordinate: Column) -> Column:
+    """At level 0, one cell of edge 4 holds the globe. Each further level halves the edge."""
+    return F.floor((coordinate + 2) * F.pow(2, F.col("level") - 2))
+
+
+def _in_cells(places: DataFrame) -> DataFrame:
+    """Every place as a unit vector, once per level with the cell that it lies in."""
+    latitude, longitude = map(F.radians, _PLACE)
+    vector = {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
     return (
-        skew_join(points, closest, _PLACE)
-        .selectExpr("id", f"posexplode({others}) AS (i, point)")
-        .selectExpr("id", "i + 1 AS position", "point.neighbour", "point.distance_km")
+        places.withColumns(vector)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL))))
+        .withColumns({f"cell_{axis}": _cell(F.col(axis)) for axis in _AXES})
     )
+
+
+def _search_radii(index: DataFrame, wanted: int) -> DataFrame:
+    """For each place, a `radius` within which there are `wanted` points, or all if there are fewer."""
+    boxes = (
+        index.groupBy(*_CELL)
+        .agg(
+            F.sum(F.size("ids")).alias("n"),
+            *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
+            *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+        )
+        .where((F.col("n") >= wanted) | (F.col("level") == 0))
+    )
+    x, y, z = (F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis)) for axis in _AXES)
+    far_corner = F.sqrt(x * x + y * y + z * z)
+    return skew_join(index, boxes, _CELL).groupBy(*_PLACE, *_AXES).agg((F.min(far_corner) + _SLACK).alias("radius"))
+
+
+def _cells_within_radius(places: DataFrame) -> DataFrame:
+    """Every place with each cell that its radius reaches, at the level where that is 27 cells at most."""
+    radius = F.col("radius")
+    level = F.greatest(F.lit(0), F.least(F.lit(_FINEST_LEVEL), F.floor(2 - F.log2(radius))))
+    probes = places.withColumn("level", level.cast("int"))
+    for axis in _AXES:
+        reached = F.sequence(_cell(F.col(axis) - radius), _cell(F.col(axis) + radius))
+        probes = probes.withColumn(f"cell_{axis}", F.explode(reached))
+    return probes

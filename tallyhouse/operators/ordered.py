@@ -9,24 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import checkpoint
 
+Values = Mapping[str, Column]
+
 
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    sum_before: Mapping[str, str] | None = None,
-    last_before: Mapping[str, str] | None = None,
-    next_value: Mapping[str, str] | None = None,
+    sum_before: Values | None = None,
+    last_before: Values | None = None,
+    next_value: Values | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group, ascending by `order` with nulls first.
 
-    Each mapping goes from a new column to a SQL expression. `sum_before` adds it up over the earlier
+    Each mapping goes from a new column's name to a value. `sum_before` adds it up over the earlier
     rows, from 0. `last_before` is its last non-null value among them. `next_value` is its value in
     the next row, null for the last. Without `keys`, all rows are one group.
     """
@@ -37,46 +39,56 @@ def scan_in_order(
         rows.withColumn("_slice", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_part", F.struct("_slice", *keys))
-
-    place = f"struct({', '.join(order)})"
-    summaries = sliced.groupBy("_slice", *keys).agg(
-        *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
-        *(F.expr(f"max_by({v}, {place}) FILTER (WHERE {v} IS NOT NULL) AS {name}") for name, v in lasts.items()),
-        *(F.expr(f"min_by({value}, {place}) AS {name}") for name, value in nexts.items()),
-    )
-    group = Window.partitionBy(*keys or [F.expr("_slice < 0")])
-    across = group.orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        F.struct("_slice", *keys).alias("_part"),
-        F.count("*").over(group).alias("_slices"),
-        F.struct(
-            *(F.sum(name).over(earlier).alias(name) for name in sums),
-            *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in lasts),
-            *(F.lead(name).over(across).alias(name) for name in nexts),
-        ).alias("_carried"),
-    ).where("_slices > 1")
+    ).withColumn("_group", F.struct(*keys or [F.col("_slice").isNull()]))
 
     within = Window.partitionBy("_slice", *keys).orderBy(*order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     columns = {}
     for name, value in sums.items():
-        columns[name] = F.zeroifnull(F.sum(F.expr(value)).over(before)) + F.zeroifnull(f"_carried.{name}")
+        columns[name] = F.zeroifnull(F.sum(value).over(before)) + F.zeroifnull(f"_carried.{name}")
     for name, value in lasts.items():
-        columns[name] = F.coalesce(F.last(F.expr(value), ignorenulls=True).over(before), f"_carried.{name}")
+        columns[name] = F.coalesce(F.last(value, ignorenulls=True).over(before), f"_carried.{name}")
     for name, value in nexts.items():
-        columns[name] = F.coalesce(F.lead(F.array(F.expr(value))).over(within), F.array(f"_carried.{name}"))[0]
+        # In an array, a next value that is null differs from no next row.
+        columns[name] = F.coalesce(F.lead(F.array(value)).over(within), F.array(f"_carried.{name}"))[0]
 
     # Only the first and the last group of a slice can be cut: at most two carried rows per slice.
-    joined = sliced.join(F.broadcast(carried), "_part", "left")
+    carried = F.broadcast(_carried_across_slices(sliced, order, sums, lasts, nexts))
+    joined = sliced.join(carried, ["_slice", "_group"], "left")
     return joined.select(*rows.columns, *(column.alias(name) for name, column in columns.items()))
 
 
+def _carried_across_slices(
+    sliced: DataFrame, order: Sequence[str], sums: Values, lasts: Values, nexts: Values
+) -> DataFrame:
+    """For each slice of a group that was cut, what the group's other slices contribute."""
+    place = F.struct(*order)
+    summaries = sliced.groupBy("_slice", "_group").agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in lasts.items()),
+        *(F.min_by(value, place).alias(name) for name, value in nexts.items()),
+    )
+    group = Window.partitionBy("_group")
+    across = group.orderBy("_slice")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in sums),
+        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in lasts),
+        *(F.lead(name).over(across).alias(name) for name in nexts),
+    )
+    is_cut = F.count("*").over(group) > 1
+    return summaries.select("_slice", "_group", carried.alias("_carried"), is_cut.alias("_is_cut")).where("_is_cut")
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 in `order`, without bringing them together in one task."""
+    return scan_in_order(rows, [], order, sum_before={name: F.lit(1)})
+
+
 def count_smaller(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct `value` of a group, with the number `n_smaller` of the group's rows below it."""
-    counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS _n"))
-    return scan_in_order(counts, keys, [value], sum_before={"n_smaller": "_n"}).drop("_n")
+    counts = rows.groupBy(*keys, value).count()
+    return scan_in_order(counts, keys, [value], sum_before={"n_smaller": F.col("count")}).drop("count")
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, since: str) -> DataFrame:
@@ -85,10 +97,10 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, since:
     Ties go to the greatest values in the other columns of `history`, in their order. Rows without
     such a history row get nulls. The two tables are merged in time order; no pairs are formed.
     """
-    payload = [column for column in history.columns if column != key]
-    facts = history.dropna(subset=[key, since]).selectExpr(
-        key, f"{since} AS {time}", "false AS _asks", f"struct({', '.join(payload)}) AS _fact"
+    payload = F.struct(*(column for column in history.columns if column != key))
+    facts = history.dropna(subset=[key, since]).select(
+        key, F.col(since).alias(time), F.lit(False).alias("_asks"), payload.alias("_fact")
     )
     timeline = rows.withColumn("_asks", F.lit(True)).unionByName(facts, allowMissingColumns=True)
-    known = scan_in_order(timeline, [key], [time, "_asks", "_fact"], last_before={"_known": "_fact"})
+    known = scan_in_order(timeline, [key], [time, "_asks", "_fact"], last_before={"_known": F.col("_fact")})
     return known.where("_asks").select(*rows.columns, "_known.*")

@@ -1,8 +1,14 @@
-"""Weighted PageRank of items that occur together in baskets."""
+"""Weighted PageRank of items that occur together in baskets.
+
+The weights are never built: items send values to their baskets and get the baskets' totals back, so a
+step is linear in the members, however large a basket is. As the weights W are symmetric, the scores
+per unit of strength S solve the positive definite system (S - damping W) y = 1. Conjugate gradients
+get there in a fraction of the steps of power iteration.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
@@ -12,59 +18,60 @@ _MAX_STEPS = 200
 
 
 def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The `score` of each `item` of sized baskets, where two items weigh the baskets they share.
-
-    The weights are never built: items send values to their baskets and get the baskets' totals back,
-    so a step is linear in the members. As the weights W are symmetric, the scores per unit of
-    `strength` S solve the positive definite system (S - damping W) y = 1. Conjugate gradients get
-    there in a fraction of the steps of power iteration.
-    """
+    """The `score` of each `item` of sized baskets, where two items weigh the baskets they share."""
     items = materialize(
-        members.groupBy("item").agg(F.expr("count(*) AS n_baskets"), F.expr("double(sum(size - 1)) AS strength"))
+        members.groupBy("item").agg(
+            F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).cast("double").alias("strength")
+        )
     )
-    n_items, n_alone = items.selectExpr("count(*)", "count_if(strength = 0)").first()
-    state = items.where("strength > 0").selectExpr("*", "0D AS y", "1D AS residual", "1 / strength AS direction")
-    if n_alone < n_items:
-        state = _solve(state, members.select("basket", "item"), damping, tolerance)
+    is_alone = F.col("strength") == 0
+    n_items, n_alone = items.agg(F.count("*"), F.count_if(is_alone)).first()
     # Every item gets this much from random jumps and from the items without neighbours.
     base = (1 - damping) / (max(n_items, 1) - damping * n_alone)
-    alone = items.where("strength = 0").selectExpr("item", f"{base!r}D AS score")
-    return state.selectExpr("item", f"{base!r}D * strength * y AS score").union(alone)
-
-
-def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
-    """Add (S - damping W) times `direction`, as `image`."""
-    sent = members.join(state.select("item", "direction"), "item")
-    totals = sent.groupBy("basket").agg(F.expr("sum(direction) AS total"))
-    received = skew_join(members, totals, "basket").groupBy("item").agg(F.expr("sum(total) AS received"))
-    image = f"strength * direction - {damping!r}D * (received - n_baskets * direction) AS image"
-    return state.join(received, "item").selectExpr("* EXCEPT (received)", image)
+    scores = items.where(is_alone).select("item", F.lit(base).alias("score"))
+    if n_alone == n_items:
+        return scores
+    solved = _solve(items.where(~is_alone), members.select("basket", "item"), damping, tolerance)
+    return scores.unionByName(solved.select("item", (base * F.col("strength") * F.col("y")).alias("score")))
 
 
-def _solve(state: DataFrame, members: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    goal = None
+def _solve(items: DataFrame, members: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Conjugate gradients, preconditioned by the strengths. Each step is stored, and sums up as it is written."""
+    y, residual, direction, image, strength = map(F.col, ("y", "residual", "direction", "image", "strength"))
+    inner_products = (
+        F.sum(residual * residual / strength).alias("error"),
+        F.sum(residual * image / strength).alias("overlap"),
+        F.sum(image * image / strength).alias("image_norm"),
+        F.sum(direction * image).alias("curvature"),
+    )
+    state, goal = items.withColumns({"y": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / strength}), None
     for _ in range(_MAX_STEPS):
-        state = materialize(_with_image(state, members, damping))
-        sums = state.selectExpr(
-            "sum(residual * residual / strength) AS error",
-            "sum(residual * image / strength) AS overlap",
-            "sum(image * image / strength) AS image_norm",
-            "sum(direction * image) AS curvature",
-        ).first()
+        observation = Observation()
+        state = materialize(_with_image(state, members, damping).observe(observation, *inner_products))
+        sums = observation.get
         goal = goal or sums["error"] * tolerance**2
         if sums["error"] <= goal:
             return state
         step = sums["error"] / sums["curvature"]
-        error = sums["error"] - 2 * step * sums["overlap"] + step**2 * sums["image_norm"]
-        residual = f"(residual - {step!r}D * image)"
-        state = state.selectExpr(
-            "item",
-            "n_baskets",
-            "strength",
-            f"y + {step!r}D * direction AS y",
-            f"{residual} AS residual",
-            f"{residual} / strength + {error / sums['error']!r}D * direction AS direction",
-        )
-        if abs(error) <= goal:
+        next_error = sums["error"] - 2 * step * sums["overlap"] + step**2 * sums["image_norm"]
+        next_residual = residual - step * image
+        state = state.withColumns(
+            {
+                "y": y + step * direction,
+                "residual": next_residual,
+                "direction": next_residual / strength + next_error / sums["error"] * direction,
+            }
+        ).drop("image")
+        if abs(next_error) <= goal:
             return state
     raise ArithmeticError(f"PageRank did not converge in {_MAX_STEPS} steps")
+
+
+def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+    """Add (S - damping W) times `direction`, as `image`."""
+    sent = members.join(state.select("item", "direction"), "item")
+    totals = sent.groupBy("basket").agg(F.sum("direction").alias("total"))
+    received = skew_join(members, totals, "basket").groupBy("item").agg(F.sum("total").alias("received"))
+    from_others = F.expr("received - n_baskets * direction")
+    image = F.expr("strength * direction") - damping * from_others
+    return state.join(received, "item").select(*state.columns, image.alias("image"))

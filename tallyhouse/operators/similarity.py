@@ -3,6 +3,7 @@
 With trigrams ordered from rare to common, two similar texts share two among their first few (Wang,
 Li and Feng, "Can we beat the prefix filtering?", 2012). Texts meet only on such a pair of rare
 trigrams, so a block of any size is spread over the cluster and never compared with itself in full.
+Every candidate is then verified on all its trigrams.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import tiled_pairs
@@ -21,74 +22,81 @@ from tallyhouse.session import checkpoint
 _MAX_PAIRED = 64
 
 
-def _trigrams_sql(text: str) -> str:
-    return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).', 1))"
-
-
-def _share_sql(share: Fraction) -> str:
-    """That share of `size`, rounded up."""
-    return f"int((size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator})"
+def similar_pairs(rows: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
+    """All pairs `id_a` < `id_b` of rows with equal `block` columns whose `text` is similar enough.
 
+    Each row has a unique `id`. Equal texts are compared once and only expanded in the result. A text
+    shorter than a trigram matches nothing.
+    """
+    keys = [*block, "text"]
+    rows = rows.dropna(subset=keys).where(F.length("text") >= 3)
+    texts = checkpoint(rows.groupBy(*keys).agg(F.min("id").alias("text_id"), F.count("*").alias("size")))
+    copies = checkpoint(skew_join(rows, texts.where("size > 1"), keys).select("text_id", "id", "size"))
 
-def _signatures(texts: DataFrame, shared: Fraction, smallest_partner: str) -> DataFrame:
-    """The keys under which a text meets any other that has at least the `shared` part of its trigrams."""
-    pairs = "flatten(transform(rare, (a, i) -> transform(slice(rare, 1, i), b -> xxhash64(block, a, b))))"
-    singles = "transform(rare, a -> xxhash64(block, a))"
-    return texts.selectExpr("*", f"slice(grams, 1, size - {_share_sql(shared)} + 2) AS rare").selectExpr(
-        f"""explode(concat(
-              if({smallest_partner} <= {_MAX_PAIRED}, {pairs}, array()),
-              if(size = 1 OR size > {_MAX_PAIRED}, {singles}, array()))) AS signature""",
-        "text_id",
-        "size",
-    )
+    equal = tiled_pairs(copies.toDF("basket", "item", "size")).where("item < other").select("*", F.lit(1.0))
+    similar = _similar_texts(texts.withColumn("block", F.struct(*block)), threshold)
+    for side in ("text_a", "text_b"):
+        similar = skew_join(similar, copies.select(F.col("text_id").alias(side), "id"), side, "left")
+        similar = similar.withColumn(side, F.coalesce("id", side)).drop("id")
+    ordered = similar.select(F.least("text_a", "text_b"), F.greatest("text_a", "text_b"), "similarity")
+    return ordered.union(equal).toDF("id_a", "id_b", "similarity")
 
 
 def _similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The `similarity` of all similar pairs (`text_a`, `text_b`) among distinct texts."""
-    grams = texts.selectExpr("text_id", "block", f"explode({_trigrams_sql('text')}) AS gram")
-    ordered = checkpoint(
-        skew_join(grams, grams.groupBy("gram").count(), "gram")
-        .groupBy("text_id", "block")
-        .agg(F.expr("sort_array(collect_list((count, gram))).gram AS grams"), F.expr("int(count(*)) AS size"))
-    )
+    ordered = checkpoint(_trigrams_by_rarity(texts))
     # The smaller text of a similar pair shares a greater part of its trigrams than the larger one.
-    larger = _signatures(ordered, threshold, _share_sql(threshold)).toDF("signature", "text_a", "size_a")
-    smaller = _signatures(ordered, 2 * threshold / (1 + threshold), "size").toDF("signature", "text_b", "size_b")
-    numerator, denominator = threshold.as_integer_ratio()
+    larger = _signatures(ordered, threshold, _share_of_size(threshold)).toDF("signature", "text_a", "size_a")
+    smaller = _signatures(ordered, 2 * threshold / (1 + threshold), F.col("size")).toDF("signature", "text_b", "size_b")
+    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
     candidates = (
         larger.join(smaller, "signature")
         .where("size_a > size_b OR (size_a = size_b AND text_a > text_b)")
-        .where(f"size_b * {denominator} >= size_a * {numerator}")
+        .where(size_b * threshold.denominator >= size_a * threshold.numerator)
         .drop("signature")
         .distinct()
     )
-    for side in "ab":
-        grams_of_side = ordered.drop("size").toDF(f"text_{side}", f"block_{side}", f"grams_{side}")
-        candidates = skew_join(candidates, grams_of_side, f"text_{side}")
+    grams = ordered.drop("size")
+    candidates = skew_join(candidates, grams.toDF("text_a", "block_a", "grams_a"), "text_a")
+    candidates = skew_join(candidates, grams.toDF("text_b", "block_b", "grams_b"), "text_b")
+    either = size_a + size_b - shared
     return (
         candidates.where("block_a = block_b")
-        .selectExpr("*", "size(array_intersect(grams_a, grams_b)) AS shared")
-        .where(f"shared * {denominator} >= (size_a + size_b - shared) * {numerator}")
-        .selectExpr("text_a", "text_b", "shared / (size_a + size_b - shared) AS similarity")
+        .withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("text_a", "text_b", (shared / either).alias("similarity"))
     )
 
 
-def similar_pairs(rows: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
-    """All pairs `id_a` < `id_b` of rows with equal `block` columns whose `text` is similar enough.
+def _trigrams_by_rarity(texts: DataFrame) -> DataFrame:
+    """Each text's distinct trigrams as `grams`, the rarest first, and their number as `size`."""
+    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...)).")))
+    grams = texts.select("text_id", "block", F.explode(trigrams).alias("gram"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    return (
+        skew_join(grams, grams.groupBy("gram").count(), "gram")
+        .groupBy("text_id", "block")
+        .agg(rarest_first.alias("grams"), F.count("*").cast("int").alias("size"))
+    )
 
-    Each row has a unique `id`. Equal texts are compared once and only expanded in the result. A text
-    shorter than a trigram matches nothing.
-    """
-    keys = [*block, "text"]
-    rows = rows.dropna(subset=keys).where("length(text) >= 3")
-    texts = checkpoint(rows.groupBy(*keys).agg(F.expr("min(id) AS text_id"), F.expr("count(*) AS size")))
-    copies = checkpoint(skew_join(rows, texts.where("size > 1"), keys).select("text_id", "id", "size"))
 
-    equal = tiled_pairs(copies.toDF("basket", "item", "size")).where("item < other")
-    similar = _similar_texts(texts.withColumn("block", F.struct(*block)), threshold)
-    for side in "ab":
-        similar = skew_join(similar, copies.selectExpr(f"text_id AS text_{side}", "id"), f"text_{side}", "left")
-        similar = similar.selectExpr("* EXCEPT (id)", f"coalesce(id, text_{side}) AS {side}")
-    return similar.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity").union(
-        equal.selectExpr("item", "other", "1D")
+def _signatures(texts: DataFrame, shared: Fraction, smallest_partner: Column) -> DataFrame:
+    """The keys under which a text meets any other that has at least the `shared` part of its trigrams."""
+
+    def with_earlier(gram: Column, index: Column) -> Column:
+        return F.transform(F.slice("rare", 1, index), lambda earlier: F.xxhash64("block", gram, earlier))
+
+    size = F.col("size")
+    pairs = F.flatten(F.transform("rare", with_earlier))
+    singles = F.transform("rare", lambda gram: F.xxhash64("block", gram))
+    signatures = F.concat(
+        F.when(smallest_partner <= _MAX_PAIRED, pairs).otherwise(F.array()),
+        F.when((size == 1) | (size > _MAX_PAIRED), singles).otherwise(F.array()),
     )
+    rare = F.slice("grams", 1, size - _share_of_size(shared) + 2)
+    return texts.withColumn("rare", rare).select(F.explode(signatures), "text_id", "size")
+
+
+def _share_of_size(share: Fraction) -> Column:
+    """That share of `size`, rounded up."""
+    return F.ceil(F.col("size") * share.numerator / share.denominator).cast("int")

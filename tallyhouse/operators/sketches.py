@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
@@ -16,16 +16,14 @@ LOG_REGISTERS = 14
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """For every column, from one scan: `n_rows`, `n_null` and the estimated `n_distinct`."""
+    n_rows = F.count("*")
 
-    def profile(column: str) -> str:
-        sketch = f"hll_sketch_agg(if(`{column}` IS NULL, NULL, xxhash64(`{column}`)), {LOG_REGISTERS})"
-        return f"""named_struct(
-            'column_name', '{column}',
-            'n_rows', count(*),
-            'n_null', count(*) - count(`{column}`),
-            'n_distinct', hll_sketch_estimate({sketch}))"""
+    def profile(column: str) -> Column:
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), LOG_REGISTERS)
+        return F.struct(F.lit(column), n_rows, n_rows - F.count(column), F.hll_sketch_estimate(sketch))
 
-    return rows.selectExpr(f"array({', '.join(map(profile, rows.columns))}) AS columns").select(F.inline("columns"))
+    profiles = rows.agg(F.array(*map(profile, rows.columns)).alias("columns"))
+    return profiles.select(F.inline("columns")).toDF("column_name", "n_rows", "n_null", "n_distinct")
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
@@ -33,14 +31,14 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
 
     `n_rows` is off by less than a quarter of `share`; `n_total` is exact.
     """
-    cut = 0.75 * share
     # The sketch errs by at most 3.5 times the total over the number of values it tracks.
-    top = f"approx_top_k({column}, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
+    reported, tracked = math.ceil(2 / share), math.ceil(100 / share)
+    top = F.call_function("approx_top_k", F.col(column), F.lit(reported), F.lit(tracked))
     return (
-        rows.where(f"{column} IS NOT NULL")
-        .selectExpr(f"{top} AS top", "count(*) AS n_total")
-        .selectExpr("inline(top) AS (key_value, n_rows)", "n_total")
-        .where(f"n_rows >= {cut} * n_total")
+        rows.where(F.isnotnull(column))
+        .agg(top.alias("top"), F.count("*").alias("n_total"))
+        .select(F.inline("top").alias("key_value", "n_rows"), "n_total")
+        .where(F.col("n_rows") >= 0.75 * share * F.col("n_total"))
     )
 
 
@@ -50,20 +48,20 @@ def quantiles(rows: DataFrame, key: str, value: str, levels: Mapping[str, float]
     Each estimate is a value that occurs. The sketch holds doubles, so the rare decimals that a double
     cannot hold are looked up again afterwards.
     """
-    data_type = rows.schema[value].dataType.simpleString()
-    estimates = F.percentile_approx(F.expr(f"double({value})"), list(levels.values()), accuracy)
-    sketched = rows.groupBy(key).agg(F.expr("count(*) AS n"), estimates.alias("estimates"))
-    long_values = (
-        rows.where(f"NOT try_cast(double({value}) AS {data_type}) <=> {value}")
-        .groupBy(key, F.expr(f"double({value}) AS estimate"))
-        .agg(F.expr(f"min({value}) AS exact"))
+    data_type, as_double = rows.schema[value].dataType, F.col(value).cast("double")
+    estimates = (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("n"), F.percentile_approx(as_double, list(levels.values()), accuracy).alias("all"))
+        .select(key, "n", F.posexplode("all").alias("level", "estimate"))
     )
-    each = sketched.selectExpr(key, "n", "posexplode(estimates) AS (level, estimate)")
-    picks = (
-        F.expr(f"max(coalesce(exact, try_cast(estimate AS {data_type}))) FILTER (WHERE level = {level}) AS {name}")
-        for level, name in enumerate(levels)
+    long_values = (
+        rows.where(~as_double.try_cast(data_type).eqNullSafe(F.col(value)))
+        .groupBy(key, as_double.alias("estimate"))
+        .agg(F.min(value).alias("exact"))
     )
-    return skew_join(each, long_values, [key, "estimate"], "left").groupBy(key, "n").agg(*picks)
+    restored = F.coalesce("exact", F.col("estimate").try_cast(data_type))
+    by_level = (F.max(F.when(F.col("level") == level, restored)).alias(name) for level, name in enumerate(levels))
+    return skew_join(estimates, long_values, [key, "estimate"], "left").groupBy(key, "n").agg(*by_level)
 
 
 def trailing_distinct(rows: DataFrame, key: str, day: str, value: str, days: int) -> DataFrame:
@@ -71,8 +69,7 @@ def trailing_distinct(rows: DataFrame, key: str, day: str, value: str, days: int
 
     Rows are condensed to a sketch per day first, so the window holds at most one row per calendar day.
     """
-    daily = rows.groupBy(key, day).agg(F.expr("count(*) AS n"), F.hll_sketch_agg(value, LOG_REGISTERS).alias("sketch"))
-    trailing = f"OVER (PARTITION BY {key} ORDER BY unix_date({day}) RANGE {days - 1} PRECEDING)"
-    return daily.selectExpr(
-        key, day, f"sum(n) {trailing} AS n_rows", f"hll_sketch_estimate(hll_union_agg(sketch) {trailing}) AS n_distinct"
-    )
+    daily = rows.groupBy(key, day).agg(F.count("*").alias("n"), F.hll_sketch_agg(value, LOG_REGISTERS).alias("sketch"))
+    trailing = Window.partitionBy(key).orderBy(F.unix_date(day)).rangeBetween(1 - days, 0)
+    n_distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing))
+    return daily.select(key, day, F.sum("n").over(trailing).alias("n_rows"), n_distinct.alias("n_distinct"))

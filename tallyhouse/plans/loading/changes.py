@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.typed_text import parse
-from tallyhouse.operators.keyed import latest_per_key, stripe, upsert
+from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.merge import KeyedTable
 from tallyhouse.operators.ordered import scan_in_order
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, materialize
 from tallyhouse.sources.csv_files import bad_records, check_records, typed_rows
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.zones import Warehouse
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,9 @@ class CurrentTable:
     key: str
     version: str
 
+    def stored_in(self, warehouse: Warehouse) -> KeyedTable:
+        return KeyedTable(warehouse.raw(self.name), [self.key])
+
 
 ORDERS = CurrentTable("CurrentOrders", "SalesOrderHeader", "salesorderid", "revisionnumber")
 PERSONS = CurrentTable("CurrentPersons", "Person", "businessentityid", "modifieddate")
@@ -46,9 +51,9 @@ def good_changes(records: DataFrame, source: str, warehouse: Warehouse) -> DataF
 
 def merge_rows(current: CurrentTable, rows: DataFrame, warehouse: Warehouse) -> Table:
     """Insert unknown keys and replace rows by strictly newer ones. Nothing is deleted."""
-    table = warehouse.raw(current.name)
-    upsert(table, rows.withColumn("stripe", stripe(current.key)), [current.key], [current.version], "stripe")
-    return table
+    stored = current.stored_in(warehouse)
+    stored.upsert(rows, [current.version])
+    return stored.table
 
 
 def merge_changes(current: CurrentTable, records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -58,33 +63,40 @@ def merge_changes(current: CurrentTable, records: DataFrame, warehouse: Warehous
     row that have another value now, except for the version.
     """
     changes = good_changes(records, current.source, warehouse)
-    changes = latest_per_key(changes, [current.key], [current.version, *_DELIVERY]).drop(*_DELIVERY)
-    table = warehouse.raw(current.name)
-    before = table.read() if table.exists() else changes.limit(0)
-    after = merge_rows(current, changes, warehouse).read().drop("stripe")
-
-    action = f"""
-        CASE WHEN old.{current.key} IS NULL THEN 'inserted'
-             WHEN old.{current.version} < new.{current.version} THEN 'updated'
-             ELSE 'kept' END"""
-    names = (f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in after.columns if name != current.version)
-    changed = f"if(action = 'updated', array_compact(array({', '.join(names)})), array())"
+    changes = materialize(latest_per_key(changes, [current.key], [current.version, *_DELIVERY]).drop(*_DELIVERY))
+    effects = _effects(current, changes, current.stored_in(warehouse).rows_for(changes))
+    merged = merge_rows(current, changes, warehouse).read()
+    return merged.join(effects, current.key, "left").withColumns(
+        {"action": F.coalesce("action", F.lit("kept")), "changed_columns": F.coalesce("changed_columns", F.array())}
+    )
+
+
+def _effects(current: CurrentTable, changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each change does to the stored row of its key; null where it does nothing."""
+    old_version = F.col(f"old.{current.version}")
+    is_update = old_version < F.col(f"new.{current.version}")
+    differing = (
+        F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in changes.columns if name != current.version
+    )
     return (
-        after.alias("new")
-        .join(before.alias("old"), F.expr(f"old.{current.key} = new.{current.key}"), "left")
-        .selectExpr("new.*", f"{action} AS action", f"{changed} AS changed_columns")
+        changes.alias("new")
+        .join(stored.alias("old"), current.key, "left")
+        .select(
+            current.key,
+            F.when(old_version.isNull(), "inserted").when(is_update, "updated").alias("action"),
+            F.when(is_update, F.array_compact(F.array(*differing))).alias("changed_columns"),
+        )
     )
 
 
 def price_ranges(versions: DataFrame) -> DataFrame:
     """Validity ranges from one version per product and start. Versions that change nothing are merged."""
-    prices = "struct(listprice, standardcost)"
+    key, order, prices = ["productid"], ["valid_from"], F.struct("listprice", "standardcost")
     versions = versions.select("productid", "valid_from", "listprice", "standardcost")
-    changes = scan_in_order(versions, ["productid"], ["valid_from"], last_before={"previous": prices})
-    changes = changes.where(f"NOT previous <=> {prices}").drop("previous")
-    ranges = scan_in_order(changes, ["productid"], ["valid_from"], next_value={"valid_to": "valid_from"})
-    return ranges.selectExpr(
-        "productid", "valid_from", "valid_to", "listprice", "standardcost", "valid_to IS NULL AS is_current"
+    compared = scan_in_order(versions, key, order, last_before={"previous": prices})
+    changes = compared.where(~F.col("previous").eqNullSafe(prices)).drop("previous")
+    return scan_in_order(changes, key, order, next_value={"valid_to": F.col("valid_from")}).select(
+        "productid", "valid_from", "valid_to", "listprice", "standardcost", F.isnull("valid_to").alias("is_current")
     )
 
 
@@ -93,14 +105,15 @@ def update_price_history(products: DataFrame, records: DataFrame, warehouse: War
 
     All versions are kept, also those that changed no price, because a late change may land between two.
     """
-    changes = good_changes(records, "Product", warehouse)
     versions = (
-        changes.unionByName(products, allowMissingColumns=True)
-        .withColumns({"valid_from": parse("modifieddate", "timestamp_ntz"), "stripe": stripe("productid")})
+        good_changes(records, "Product", warehouse)
+        .unionByName(products, allowMissingColumns=True)
+        .withColumn("valid_from", parse(F.col("modifieddate"), "timestamp_ntz"))
         .where("valid_from IS NOT NULL")
-        .select("productid", "valid_from", "listprice", "standardcost", *_DELIVERY, "stripe")
+        .select("productid", "valid_from", "listprice", "standardcost", *_DELIVERY)
     )
-    known, history = warehouse.raw("ProductVersions"), warehouse.staging("ProductPriceHistory")
-    upsert(known, versions, ["productid", "valid_from"], _DELIVERY, "stripe")
-    history.replace(price_ranges(known.read()))
+    known = KeyedTable(warehouse.raw("ProductVersions"), ["productid", "valid_from"])
+    known.upsert(versions, _DELIVERY)
+    history = warehouse.staging("ProductPriceHistory")
+    history.replace(price_ranges(known.table.read()))
     return history

@@ -10,7 +10,7 @@ from tallyhouse.plans.loading import changes, raw_zone
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.zones import Warehouse
 
 
 def _merge(spark: SparkSession, folder: str, current: changes.CurrentTable) -> DataFrame:

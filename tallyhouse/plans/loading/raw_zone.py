@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import materialize, run_together
-from tallyhouse.sources.csv_files import BAD, bad_records, check_records, read_records, typed_rows
+from tallyhouse.sources.csv_files import BAD, as_table, bad_records, check_records, good_fields, read_records
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS, read_schema
-from tallyhouse.sources.tables import Stamp, Table, Warehouse
+from tallyhouse.sources.tables import Stamp, Table
+from tallyhouse.sources.zones import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -69,37 +70,37 @@ def quarantine_bad_records(export: Export, warehouse: Warehouse) -> Table:
     return table
 
 
+def _stage(export: Export) -> DataFrame:
+    """Cut and check all files in one pass. Each table then reads only its own partition."""
+    return materialize(check_records(export.records, export.schemas), "source_table")
+
+
 def _tally(checked: DataFrame) -> dict[str, Load]:
-    example = "concat_ws(' ', file_path, 'record', record_no || ':', reason, field)"
+    is_header = F.col("record_no") == 0
+    fault = F.format_string("%s record %s: %s", "file_path", "record_no", F.concat_ws(" ", "reason", "field"))
     counts = checked.groupBy("source_table").agg(
-        F.expr("count_if(record_no = 0) AS n_files"),
-        F.expr("count_if(record_no > 0) AS n_records"),
-        F.expr("count(reason) AS n_bad"),
-        F.expr(f"min({example}) FILTER (WHERE {BAD}) AS first_bad"),
+        F.count_if(is_header).alias("n_files"),
+        F.count_if(~is_header).alias("n_records"),
+        F.count("reason").alias("n_bad"),
+        F.min(F.when(F.expr(BAD), fault)).alias("first_bad"),
     )
     return {row.source_table: Load(**row.asDict()) for row in counts.collect()}
 
 
-def _stage(export: Export) -> DataFrame:
-    """Parse and check all files in one pass. Each table then reads only its own partition."""
-    checked = check_records(export.records, export.schemas)
-    return materialize(checked.withColumn("record", F.expr(f"if({BAD}, record, NULL)")), "source_table")
-
-
-def _good_rows(checked: DataFrame, export: Export, name: str) -> DataFrame:
-    return typed_rows(checked.where(F.col("source_table") == name), export.schemas[name])
+def _rows_of(name: str, split: DataFrame, export: Export) -> DataFrame:
+    return as_table(split.where(F.col("source_table") == name), export.schemas[name])
 
 
 def load_raw_zone(export: Export, warehouse: Warehouse) -> list[Load]:
     """Replace each table that has files and no bad record. The others keep what they held."""
     checked = _stage(export)
-    tally = _tally(checked)
+    tally, split = _tally(checked), good_fields(checked)
 
     def load(name: str) -> Load:
         outcome = tally.get(name, Load(name))
         if outcome.n_files and not outcome.n_bad:
             table = warehouse.raw(name)
-            table.replace(_good_rows(checked, export, name))
+            table.replace(_rows_of(name, split, export))
             outcome.replaced, outcome.n_loaded = True, table.read().count()
         else:
             log.warning("%s is not replaced: %s", name, outcome.first_bad or "it has no files")
@@ -123,9 +124,10 @@ def load_good_records(
     if not pending:
         return
     checked = _stage(export)
+    split = good_fields(checked)
 
     def load(table: Table) -> None:
-        rows = bad_records(checked) if table == quarantine else _good_rows(checked, export, table.name)
+        rows = bad_records(checked) if table == quarantine else _rows_of(table.name, split, export)
         table.replace(rows, stamp=stamp)
         if on_table:
             on_table(table)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import checkpoint
@@ -23,10 +24,11 @@ def with_probability(examples: DataFrame, training: DataFrame, features: Sequenc
     Values are hashed, so there is no vocabulary to collect, and a null adds nothing. Equal training
     examples are merged into one weighted row before the optimiser passes over them.
     """
-    cells = checkpoint(training.groupBy(*features, F.expr("double(label) AS target")).count())
-    total, positive = cells.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * target), 0)").first()
-    if positive in (0, total):
-        return examples.withColumn("probability", F.lit((positive + 1) / (total + 2)))
+    cells = checkpoint(training.groupBy(*features, F.col("label").cast("double").alias("target")).count())
+    by_label = dict(cells.groupBy("target").agg(F.sum("count")).collect())
+    total = sum(by_label.values())
+    if len(by_label) < 2:
+        return examples.withColumn("probability", F.lit((by_label.get(1.0, 0) + 1) / (total + 2)))
 
     hasher = FeatureHasher(
         inputCols=list(features), categoricalCols=list(features), numFeatures=_HASH_BUCKETS, outputCol="features"
@@ -39,10 +41,20 @@ def with_probability(examples: DataFrame, training: DataFrame, features: Sequenc
         maxIter=30,
         tol=1e-4,
     ).fit(hasher.transform(cells))
-
-    # Scored as an expression, so that the fitted model and its training summary are not sent to tasks.
-    coefficients = f"from_json('{json.dumps(model.coefficients.toArray().tolist())}', 'array<double>')"
-    terms = f"zip_with(features.indices, features.values, (i, value) -> {coefficients}[i] * value)"
-    margin = f"aggregate({terms}, {model.intercept!r}D, (total, term) -> total + term)"
     hashed = hasher.transform(examples).withColumn("features", F.unwrap_udt("features"))
-    return hashed.selectExpr(*examples.columns, f"1 / (1 + exp(-{margin})) AS probability")
+    return hashed.select(*examples.columns, _probability(model, F.col("features")).alias("probability"))
+
+
+def _probability(model: LogisticRegressionModel, features: Column) -> Column:
+    """The model as an expression over a sparse vector, so that its training summary is not sent to tasks."""
+    # As one JSON text, the coefficients reach the JVM in a single call.
+    coefficients = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    terms = F.zip_with(features["indices"], features["values"], lambda index, value: coefficients[index] * value)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-margin))
+
+
+def area_under_roc(scored: DataFrame) -> float:
+    """How well `probability` separates the two values of `label`: 0.5 is chance and 1 is perfect."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    return evaluator.evaluate(scored.select("probability", F.col("label").cast("double")))

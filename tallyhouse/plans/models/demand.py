@@ -1,17 +1,20 @@
-"""A forecast of each territory's daily orders."""
+"""A forecast of each territory's daily orders.
+
+A single territory's days are too noisy to learn much from. So the company's last four weeks are scaled
+by how the same weeks went on last year, shaped by weekday, and shared out by each territory's part in
+the last year's orders.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.reports.revenue import TRAILING_DAYS, YEAR_DAYS
 from tallyhouse.session import checkpoint
 
-RECENT_DAYS = 28
-# Whole weeks, so that last year's days fall on the same weekdays.
-YEAR_DAYS = 364
 # A ratio of counts is pulled towards 1 as if both had this many more orders.
 _PRIOR_ORDERS = 50
 
@@ -19,36 +22,47 @@ _PRIOR_ORDERS = 50
 def forecast_orders(territory_days: DataFrame, start: date, days: int) -> DataFrame:
     """The `forecast` for the days from `start` on, beside the `actual` orders and a flat `baseline`.
 
-    A single territory's days are too noisy to learn much from. So the company's last four weeks are
-    scaled by how the same weeks went on last year, shaped by weekday, and shared out by each
-    territory's part in the last year. Only orders before `start` enter the forecast.
+    Only orders before `start` enter the forecast.
     """
-    dated = territory_days.where("territoryid IS NOT NULL")
-    dated = checkpoint(dated.selectExpr("*", f"datediff(sale_date, DATE '{start}') AS day").drop("revenue"))
-
-    def orders_sql(first: int, length: int, condition: str = "true") -> str:
-        return f"coalesce(sum(n_orders) FILTER (WHERE day >= {first} AND day < {first + length} AND {condition}), 0)"
-
-    recent, before, after, first_day, *by_weekday = dated.where("day < 0").selectExpr(
-        orders_sql(-RECENT_DAYS, RECENT_DAYS),
-        orders_sql(-YEAR_DAYS - RECENT_DAYS, RECENT_DAYS),
-        orders_sql(-YEAR_DAYS, RECENT_DAYS),
-        "coalesce(min(day), 0)",
-        *(orders_sql(-YEAR_DAYS, YEAR_DAYS, f"weekday(sale_date) = {weekday}") for weekday in range(7)),
-    ).first()
-    yearly = sum(by_weekday)
-    season = (after + _PRIOR_ORDERS) / (before + _PRIOR_ORDERS) if first_day <= -YEAR_DAYS - RECENT_DAYS else 1
-    level = recent / RECENT_DAYS * season / max(yearly, 1)
-    rates = F.lit([level * (orders + _PRIOR_ORDERS) / (yearly / 7 + _PRIOR_ORDERS) for orders in by_weekday])
-
-    territories = dated.where("day < 0").groupBy("territoryid")
-    territories = territories.agg(
-        F.expr(f"{orders_sql(-RECENT_DAYS, RECENT_DAYS)} / {RECENT_DAYS} AS baseline"),
-        F.expr(f"{orders_sql(-YEAR_DAYS, YEAR_DAYS)} AS yearly"),
+    known = territory_days.where("territoryid IS NOT NULL").select("territoryid", "sale_date", "n_orders")
+    known = checkpoint(known.withColumn("day", F.datediff("sale_date", F.lit(start))))
+    history = known.where("day < 0")
+    territories = history.groupBy("territoryid").agg(
+        (_orders(-TRAILING_DAYS, TRAILING_DAYS) / TRAILING_DAYS).alias("baseline"),
+        _orders(-YEAR_DAYS, YEAR_DAYS).alias("yearly_orders"),
     )
-    ahead = territories.selectExpr("*", f"explode(sequence(DATE '{start}', DATE '{start}' + {days - 1})) AS sale_date")
+    calendar = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
+    forecast = F.col("yearly_orders") * F.get(F.lit(_weekday_rates(history)), F.weekday("sale_date"))
     return (
-        ahead.join(dated, ["territoryid", "sale_date"], "left")
-        .withColumn("rate", F.get(rates, F.weekday("sale_date")))
-        .selectExpr("territoryid", "sale_date", "coalesce(n_orders, 0) AS actual", "baseline", "yearly * rate AS forecast")
+        territories.withColumn("sale_date", F.explode(calendar))
+        .join(known, ["territoryid", "sale_date"], "left")
+        .withColumns({"actual": F.zeroifnull("n_orders"), "forecast": forecast})
+        .select("territoryid", "sale_date", "actual", "baseline", "forecast")
     )
+
+
+def _orders(first_day: int, length: int, weekday: int | None = None) -> Column:
+    """An aggregate: the orders of `length` days from `first_day` on, counted from the forecast's start."""
+    counts = F.col("day").between(first_day, first_day + length - 1)
+    if weekday is not None:
+        counts &= F.weekday("sale_date") == weekday
+    return F.zeroifnull(F.sum(F.when(counts, F.col("n_orders"))))
+
+
+def _ratio(orders: float, usual: float) -> float:
+    return (orders + _PRIOR_ORDERS) / (usual + _PRIOR_ORDERS)
+
+
+def _weekday_rates(history: DataFrame) -> list[float]:
+    """For Monday to Sunday, a coming day's orders as a share of the last year's."""
+    recent, before, after, first_day, *by_weekday = history.agg(
+        _orders(-TRAILING_DAYS, TRAILING_DAYS),
+        _orders(-YEAR_DAYS - TRAILING_DAYS, TRAILING_DAYS),
+        _orders(-YEAR_DAYS, TRAILING_DAYS),
+        F.zeroifnull(F.min("day")),
+        *(_orders(-YEAR_DAYS, YEAR_DAYS, weekday) for weekday in range(7)),
+    ).first()
+    yearly = sum(by_weekday)
+    season = _ratio(after, before) if first_day <= -YEAR_DAYS - TRAILING_DAYS else 1
+    level = recent / TRAILING_DAYS * season / max(yearly, 1)
+    return [level * _ratio(orders, yearly / 7) for orders in by_weekday]

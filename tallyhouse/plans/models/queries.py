@@ -7,14 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.models import customers, demand, weather
-from tallyhouse.plans.reports.people import purchase_profiles
+from tallyhouse.plans.models import buyers, demand, recommender, segments, weather
+from tallyhouse.plans.models.classifier import area_under_roc
+from tallyhouse.plans.reports.customers import purchase_profiles
 from tallyhouse.plans.reports.revenue import territory_days
-from tallyhouse.plans.warehouse.orders import current_orders
 from tallyhouse.plans.weather.series import DAILY_SERIES, from_pages
 from tallyhouse.plans.weather.stations import station_dimension
-from tallyhouse.session import checkpoint, materialize, run_together
+from tallyhouse.session import checkpoint, run_together
 from tallyhouse.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -22,26 +21,24 @@ log = logging.getLogger(__name__)
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five customer segments by how recently, how often and for how much they order."""
-    return customers.segments(purchase_profiles(Inputs(spark, folder).source))
+    return segments.assign_segments(purchase_profiles(Inputs(spark, folder).source))
 
 
 def category_buyer_model(spark: SparkSession, folder: str) -> DataFrame:
     """From their surveys, which private customers buy from the most expensive category."""
-    scored = customers.category_buyers(Inputs(spark, folder).source)
-    log.info("area under the ROC curve on test persons: %.3f", customers.area_under_roc(scored.where("is_test")))
+    scored = buyers.category_buyers(Inputs(spark, folder).source)
+    log.info("area under the ROC curve on test persons: %.3f", area_under_roc(scored.where("is_test")))
     return scored
 
 
 def product_recommendations(spark: SparkSession, folder: str, today: date = date(2022, 4, 1)) -> DataFrame:
     """Ten products for each customer that they have not bought, learned from the orders before `today`."""
-    source = Inputs(spark, folder).source
-    lines = skew_join(source("SalesOrderDetail"), current_orders(source, "customerid", "orderdate"), "salesorderid")
-    lines = materialize(lines.selectExpr("salesorderid", "customerid", "productid", f"orderdate < DATE '{today}' AS past"))
-    recommender, later = customers.Recommender(lines.where("past")), lines.where("NOT past")
+    history, later = recommender.split_purchases(Inputs(spark, folder).source, today)
+    model = recommender.Recommender(history)
     advice, baseline = run_together(
-        spark, [lambda: checkpoint(recommender.recommend()), lambda: customers.hit_rate(recommender.popular(), later)]
+        spark, [lambda: checkpoint(model.recommend()), lambda: recommender.hit_rate(model.popular(), later)]
     )
-    log.info("hit rate: %s; of the popular products: %s", customers.hit_rate(advice, later), baseline)
+    log.info("hit rate: %s; of the popular products: %s", recommender.hit_rate(advice, later), baseline)
     return advice
 
 

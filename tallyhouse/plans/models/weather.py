@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import amounts
 from tallyhouse.plans.models.classifier import with_probability
 from tallyhouse.plans.weather.climate import WET_DAY_MM
 from tallyhouse.session import checkpoint
@@ -14,43 +15,40 @@ from tallyhouse.session import checkpoint
 
 def lapse_rates(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """For each calendar month, the least-squares line of the daily maximum on altitude in kilometres."""
-    heights = stations.where("altitude IS NOT NULL").selectExpr("station_id", "altitude / 1000 AS km")
+    heights = stations.where("altitude IS NOT NULL").select("station_id", (F.col("altitude") / 1000).alias("km"))
     # A station's readings all have one altitude, so their count, mean and variance stand in for them.
-    points = (
-        daily.where("temperature_max IS NOT NULL")
-        .groupBy("station_id", F.expr("month(date) AS calendar_month"))
+    points = checkpoint(
+        daily.groupBy("station_id", F.month("date").alias("calendar_month"))
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("double(sum(temperature_max)) / count(*) AS mean"),
-            F.expr("var_pop(temperature_max) AS variance"),
+            F.count("temperature_max").alias("n"),
+            amounts.mean("temperature_max").alias("degrees"),
+            F.var_pop("temperature_max").alias("variance"),
         )
+        .where("n > 0")
         .join(heights, "station_id")
     )
-    points = checkpoint(points)
+    km, degrees, slope = map(F.col, ("km", "degrees", "slope"))
+    x, y = km - F.col("mean_km"), degrees - F.col("mean_degrees")
 
-    def weighted(value: str) -> str:
-        return f"sum(n * ({value})) / sum(n)"
+    def weighted(value: Column) -> Column:
+        return F.sum(F.col("n") * value) / F.sum("n")
 
-    # Centring first, and summing the residuals themselves, keeps the precision of doubles. Each step
-    # has one row per calendar month.
-    centres = points.groupBy("calendar_month").agg(
-        F.expr(f"{weighted('km')} AS mean_km"), F.expr(f"{weighted('mean')} AS mean_max")
-    )
-    centred = points.join(F.broadcast(centres), "calendar_month").selectExpr(
-        "*", "km - mean_km AS x", "mean - mean_max AS y"
-    )
-    slopes = centred.groupBy("calendar_month").agg(
-        F.expr("if(min(km) < max(km), try_divide(sum(n * x * y), sum(n * x * x)), NULL) AS slope")
-    )
+    def with_monthly(rows: DataFrame, *figures: Column) -> DataFrame:
+        # At most twelve rows are broadcast.
+        return rows.join(F.broadcast(rows.groupBy("calendar_month").agg(*figures)), "calendar_month")
+
+    # Centring first, and summing the residuals themselves, keeps the precision of doubles.
+    centred = with_monthly(points, weighted(km).alias("mean_km"), weighted(degrees).alias("mean_degrees"))
+    fitted_slope = F.when(F.min(km) < F.max(km), F.try_divide(weighted(x * y), weighted(x * x)))
     return (
-        centred.join(F.broadcast(slopes), "calendar_month")
+        with_monthly(centred, fitted_slope.alias("slope"))
         .groupBy("calendar_month")
         .agg(
-            F.expr("sum(n) AS n_points"),
-            F.expr("count(*) AS n_stations"),
-            F.expr("max(mean_max - slope * mean_km) AS intercept"),
-            F.expr("max(slope) AS slope_per_km"),
-            F.expr(f"sqrt({weighted('variance + pow(y - slope * x, 2)')}) AS rmse"),
+            F.sum("n").alias("n_points"),
+            F.count("*").alias("n_stations"),
+            F.max(F.col("mean_degrees") - slope * F.col("mean_km")).alias("intercept"),
+            F.max(slope).alias("slope_per_km"),
+            F.sqrt(weighted(F.col("variance") + (y - slope * x) ** 2)).alias("rmse"),
         )
     )
 
@@ -61,23 +59,21 @@ def rain_chances(daily: DataFrame, first_test_day: date) -> DataFrame:
     It follows from the month, the two days before and how often the station was wet so far. Days
     from `first_test_day` on are marked `is_test` and are not learned from.
     """
-    earlier = "PARTITION BY station_id ORDER BY date"
+    in_order = Window.partitionBy("station_id").orderBy("date")
+    wet_share = F.avg(F.col("label").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    def wet_before(days: int) -> str:
-        return f"if(lag(date, {days}) OVER ({earlier}) = date - {days}, lag(label, {days}) OVER ({earlier}), NULL)"
+    def wet_before(days: int) -> Column:
+        is_that_day = F.lag("date", days).over(in_order) == F.date_sub("date", days)
+        return F.when(is_that_day, F.lag("label", days).over(in_order))
 
-    days = daily.where("precipitation IS NOT NULL").selectExpr(
-        "station_id", "date", f"precipitation >= {WET_DAY_MM} AS label", f"date >= DATE '{first_test_day}' AS is_test"
-    )
     examples = checkpoint(
-        days.selectExpr(
-            "*",
-            f"{wet_before(1)} AS wet_yesterday",
-            f"{wet_before(2)} AS wet_day_before",
-            f"int(10 * avg(int(label)) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS wetness",
+        daily.select("station_id", "date", (F.col("precipitation") >= WET_DAY_MM).alias("label"))
+        .withColumns(
+            {"wet_yesterday": wet_before(1), "wet_day_before": wet_before(2), "wetness": F.floor(10 * wet_share)}
         )
-        .where("wet_yesterday IS NOT NULL")
-        .selectExpr("*", "concat(month(date), wet_yesterday) AS season")
+        .dropna(subset=["label", "wet_yesterday"])
+        .withColumn("season", F.format_string("%s/%s", F.month("date"), "wet_yesterday"))
+        .withColumn("is_test", F.col("date") >= first_test_day)
     )
     features = ["wet_yesterday", "wet_day_before", "wetness", "season"]
     scored = with_probability(examples, examples.where("NOT is_test"), features)
@@ -86,11 +82,7 @@ def rain_chances(daily: DataFrame, first_test_day: date) -> DataFrame:
 
 def squared_errors(chances: DataFrame) -> tuple[float | None, float | None]:
     """On the test days, the mean squared error of the model and that of the training days' wet share."""
-    model, share, constant = chances.selectExpr(
-        "avg(pow(probability - int(label), 2)) FILTER (WHERE is_test)",
-        "avg(int(label)) FILTER (WHERE is_test)",
-        "avg(int(label)) FILTER (WHERE NOT is_test)",
-    ).first()
-    if share is None or constant is None:
-        return model, None
-    return model, share * (1 - constant) ** 2 + (1 - share) * constant**2
+    outcome = F.col("label").cast("double")
+    wet_share = chances.where("NOT is_test").agg(F.avg(outcome)).first()[0]
+    errors = (F.avg((guess - outcome) ** 2) for guess in (F.col("probability"), F.lit(wet_share)))
+    return tuple(chances.where("is_test").agg(*errors).first())

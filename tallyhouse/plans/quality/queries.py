@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import audits, sketches
-from tallyhouse.operators.evaluation import spread
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.quality import sales, weather
 from tallyhouse.plans.weather.series import DAILY_SERIES, from_pages
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.zones import Warehouse
 
 # Each foreign key of the input tables, and the source table whose first field it points to.
 FOREIGN_KEYS = {
@@ -53,9 +53,8 @@ def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
             for column, parent in parents.items()
         }
     )
-    return counts.selectExpr(
-        "split_part(audit, '.', 1) AS child_table", "split_part(audit, '.', 2) AS child_column", "* EXCEPT (audit)"
-    )
+    table, column = (F.substring_index("audit", ".", end) for end in (1, -1))
+    return counts.select(table.alias("child_table"), column.alias("child_column"), "*").drop("audit")
 
 
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,17 +77,17 @@ def survey_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def xml_path_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The element paths that the XML columns really hold, to spot what the dimensions miss."""
     inputs = Inputs(spark, folder)
-    persons = spread(inputs.source("Person"), "businessentityid").selectExpr(
-        "stack(2, 'person', demographics, 'contact', additionalcontactinfo) AS (source, document)"
-    )
-    return sales.path_profile(persons.union(inputs.source("Store").selectExpr("'store'", "demographics")))
+    persons = inputs.source("Person").selectExpr("demographics AS person", "additionalcontactinfo AS contact")
+    stores = inputs.source("Store").selectExpr("demographics AS store")
+    documents = union_all(table.unpivot([], table.columns, "source", "document") for table in (persons, stores))
+    return sales.path_profile(documents)
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and estimated distinct values in every column of the large raw tables."""
     inputs = Inputs(spark, folder)
     return union_all(
-        sketches.column_profile(inputs.table(table)).selectExpr(f"'{table}' AS table_name", "*")
+        sketches.column_profile(inputs.table(table)).select(F.lit(table).alias("table_name"), "*")
         for table in ("raw_order_header", "raw_order_detail", "raw_person")
     )
 
@@ -98,7 +97,7 @@ def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     columns = {"productid": "raw_order_detail", "customerid": "raw_order_header", "salespersonid": "raw_order_header"}
     return union_all(
-        sketches.heavy_hitters(inputs.table(table), column, share=0.01).selectExpr(f"'{column}' AS column_name", "*")
+        sketches.heavy_hitters(inputs.table(table), column, share=0.01).select(F.lit(column).alias("column_name"), "*")
         for column, table in columns.items()
     )
 

@@ -2,99 +2,117 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import xml_text
-from tallyhouse.functions.scalars import minus_sql, month_label, times_sql
-from tallyhouse.functions.typed_text import DECIMAL
+from tallyhouse.functions import amounts, xml_text
+from tallyhouse.functions.months import month_label
 from tallyhouse.operators.joins import skew_join, union_all
 from tallyhouse.plans.warehouse import dimensions, facts
 from tallyhouse.plans.warehouse.orders import current_orders, distinct_lines
 from tallyhouse.plans.warehouse.surveys import SURVEYS, with_answers
+from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import Sources
 
-TOLERANCE = "0.01"
-
 
 def _line_totals(source: Sources) -> DataFrame:
     lines = distinct_lines(source, "salesorderid", "linetotal")
-    return lines.groupBy("salesorderid").agg(F.expr("count(*) AS n_lines"), F.expr("sum(linetotal) AS lines_total"))
+    return lines.groupBy("salesorderid").agg(F.count("*").alias("n_lines"), F.sum("linetotal").alias("lines_total"))
 
 
-def unreconciled_orders(source: Sources) -> DataFrame:
+def unreconciled_orders(source: Sources, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """The orders that lack their header or their lines, or whose subtotal is not the sum of their lines."""
-    difference = minus_sql("subtotal", "lines_total")
-    issue = f"""
-        CASE WHEN subtotal IS NULL THEN 'no_header'
-             WHEN n_lines IS NULL THEN 'no_lines'
-             WHEN abs({difference}) > {TOLERANCE} THEN 'amount' END"""
+    difference = amounts.minus(F.col("subtotal"), F.col("lines_total"))
+    issue = (
+        F.when(F.isnull("subtotal"), "no_header")
+        .when(F.isnull("n_lines"), "no_lines")
+        .when(F.abs(difference) > tolerance, "amount")
+    )
     return (
         current_orders(source, "subtotal")
         .join(_line_totals(source), "salesorderid", "full")
-        .selectExpr(
+        .select(
             "salesorderid",
-            f"{issue} AS issue",
-            "coalesce(n_lines, 0) AS n_lines",
+            issue.alias("issue"),
+            F.zeroifnull("n_lines").alias("n_lines"),
             "subtotal",
             "lines_total",
-            f"{difference} AS difference",
+            difference.alias("difference"),
         )
         .where("issue IS NOT NULL")
     )
 
 
 def overcount(source: Sources) -> DataFrame:
-    """Per month, the true revenue beside what the fact and the wide table add up to.
+    """Per month, the true revenue beside what the fact and the wide table add up to."""
+    true = (
+        current_orders(source, "orderdate")
+        .join(_line_totals(source), "salesorderid", "left")
+        .groupBy(month_label("orderdate").alias("month"))
+        .agg(F.count("*").alias("n_orders"), F.sum("lines_total").alias("true_amount"))
+    )
+    inflated = (
+        _with_wide_rows(facts.sales(source), source)
+        .groupBy(month_label("fechaventa").alias("month"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            amounts.or_zero(F.sum("montototal")).alias("fact_amount"),
+            F.sum("wide_rows").alias("wide_rows"),
+            amounts.or_zero(F.sum(amounts.times(F.col("montototal"), F.col("wide_rows")))).alias("wide_amount"),
+        )
+    )
+    # A month may hold nothing but revisions that a later one has moved elsewhere.
+    return true.join(inflated, "month", "right").withColumns(
+        {"n_orders": F.zeroifnull("n_orders"), "true_amount": amounts.or_zero("true_amount")}
+    )
+
 
-    The wide table is not built: a fact row appears in it once per combination of its dimension rows,
-    so counting those per key is enough, and neither XML nor nested lines are touched.
+def _with_wide_rows(fact: DataFrame, source: Sources) -> DataFrame:
+    """Add to each fact row the number of `wide_rows` that it becomes, without building the wide table.
+
+    A fact row appears there once per combination of its dimension rows, so counting those per key is
+    enough, and neither XML nor nested lines are touched.
     """
-    persons = dimensions.persons(source)
-    fact, factors = facts.sales(source), []
-    for dimension in (
+    persons = materialize(dimensions.persons(source).select("personaid"))
+    embedded = (
         dimensions.customers(source, persons),
         dimensions.stores(source),
         dimensions.territories(source),
         dimensions.salespersons(source, persons),
-    ):
-        key = dimension.columns[0]
-        fact = skew_join(fact, dimension.groupBy(key).agg(F.expr(f"count(*) AS n_{key}")), key, "left")
-        factors.append(f"coalesce(n_{key}, 1)")
-    inflated = fact.selectExpr("*", f"{' * '.join(factors)} AS wide_rows").selectExpr(
-        "fechaventa AS orderdate",
-        "1 AS fact_rows",
-        "montototal AS fact_amount",
-        "wide_rows",
-        f"{times_sql('montototal', 'wide_rows')} AS wide_amount",
     )
-    orders = current_orders(source, "orderdate").join(_line_totals(source), "salesorderid", "left")
-    true = orders.selectExpr("orderdate", "1 AS n_orders", "lines_total AS true_amount")
-    both = true.unionByName(inflated, allowMissingColumns=True)
-    totals = (
-        F.expr(f"CAST(coalesce(sum({name}), 0) AS {DECIMAL if name.endswith('amount') else 'bigint'}) AS {name}")
-        for name in both.columns[1:]
-    )
-    return both.groupBy(month_label("orderdate").alias("month")).agg(*totals)
+    wide_rows = F.lit(1)
+    for dimension in embedded:
+        key = dimension.columns[0]
+        fact = skew_join(fact, dimension.groupBy(key).agg(F.count("*").alias(f"n_{key}")), key, "left")
+        wide_rows *= F.coalesce(f"n_{key}", F.lit(1))
+    return fact.withColumn("wide_rows", wide_rows)
 
 
 def survey_problems(source: Sources) -> DataFrame:
     """Every survey that is broken or has another root, and every answer that is unfit for its type."""
-    return union_all(
-        with_answers(source, survey).selectExpr(
-            f"'{survey.label}' AS source", "businessentityid", "inline_outer(problems)"
+    # For a plain `inline`, Spark would parse each document a second time to skip those without problems.
+    problems = union_all(
+        with_answers(source, survey).select(
+            F.lit(survey.label).alias("source"), "businessentityid", F.inline_outer("problems")
         )
         for survey in SURVEYS
-    ).where("reason IS NOT NULL")
+    )
+    return problems.where("reason IS NOT NULL")
 
 
 def path_profile(documents: DataFrame) -> DataFrame:
     """Per `source` and path, what the leaves of the well-formed XML in `document` hold."""
-    leaves = documents.select("source", F.inline(xml_text.leaves("document")))
-    return leaves.groupBy("source", "path").agg(
-        F.expr("count_if(is_first) AS n_documents"),
-        F.expr("count(*) AS n_leaves"),
-        F.expr("count_if(value = '') AS n_empty"),
-        F.expr("count(DISTINCT nullif(value, '')) AS n_distinct"),
-        F.expr("bigint(max(length(value))) AS max_length"),
+    value = F.col("value")
+    return (
+        documents.select("source", F.inline(xml_text.leaves("document")))
+        .groupBy("source", "path")
+        .agg(
+            F.count_if("is_first").alias("n_documents"),
+            F.count("*").alias("n_leaves"),
+            F.count_if(value == "").alias("n_empty"),
+            F.count_distinct(F.when(value != "", value)).alias("n_distinct"),
+            F.max(F.length(value)).cast("bigint").alias("max_length"),
+        )
     )

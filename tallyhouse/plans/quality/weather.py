@@ -2,81 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import minus_sql
+from tallyhouse.functions import amounts, html_text
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.operators.ordered import scan_in_order
-from tallyhouse.plans.weather import pages
+from tallyhouse.plans.weather import pages, series
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER
-from tallyhouse.plans.weather.series import DAILY_SERIES, timed_readings
+from tallyhouse.plans.weather.series import DAILY_SERIES
 from tallyhouse.session import checkpoint
 
-SPIKE_DEGREES = 10
-
 
 def bad_pages(stored_pages: DataFrame) -> DataFrame:
     """The pages that cannot be ingested, why, and whether a later good fetch of the url has `healed` them."""
     checked = pages.check(pages.identify(stored_pages))
-    verdicts = checkpoint(checked.select("page_id", "url", "reason", "row_idx", "cell", F.struct(*FETCH_ORDER).alias("at")))
-    last_good = verdicts.where("reason IS NULL").groupBy("url").agg(F.expr("max(at) AS last_good"))
-    return skew_join(verdicts.where("reason IS NOT NULL"), last_good, "url", "left").selectExpr(
-        "page_id", "url", "reason", "row_idx", "cell", "coalesce(last_good > at, false) AS healed"
-    )
+    verdicts = checkpoint(checked.select(*pages.REFUSAL, F.struct(*FETCH_ORDER).alias("fetch")))
+    last_good = verdicts.where("reason IS NULL").groupBy("url").agg(F.max("fetch").alias("last_good_fetch"))
+    healed = (F.col("last_good_fetch") > F.col("fetch")).eqNullSafe(True)
+    bad = verdicts.where("reason IS NOT NULL")
+    return skew_join(bad, last_good, "url", "left").select(*pages.REFUSAL, healed.alias("healed"))
 
 
 def revisions(stored_pages: DataFrame) -> DataFrame:
     """Every daily measure that differs from what the fetch before said about the same day."""
-    key, values = list(DAILY_SERIES.key), f"struct({', '.join(DAILY.measures)})"
-    readings = timed_readings(DAILY_SERIES, checkpoint(pages.check(pages.identify(stored_pages, DAILY))))
-    # Few days were ever revised, and only their readings need to be put in order.
-    varies = " OR ".join(f"min({m}) <> max({m}) OR count({m}) NOT IN (0, count(*))" for m in DAILY.measures)
-    revised = readings.groupBy(*key).agg(F.expr(f"{varies} AS varies")).where("varies")
-    fetches = skew_join(readings, revised, key, "left_semi").groupBy(*key, *FETCH_ORDER)
-    fetches = fetches.agg(F.expr(f"max_by({values}, row_no) AS new"))
-    compared = scan_in_order(fetches, key, FETCH_ORDER, last_before={"before": "struct(page_id, new AS old)"})
-    changes = ", ".join(f"('{m}' AS measure, before.old.{m} AS old_value, new.{m} AS new_value)" for m in DAILY.measures)
+    key = DAILY_SERIES.key
+    rows = series.timed_rows(DAILY_SERIES, checkpoint(pages.check(pages.identify(stored_pages, DAILY))))
+    # Most days were fetched once, and only the others need to be put in order.
+    repeated = skew_join(rows, rows.groupBy(*key).count().where("count > 1"), key, "left_semi")
+    fetches = latest_per_key(repeated, [*key, "page_id"], ["row_no"])
+    compared = scan_in_order(fetches, key, FETCH_ORDER, last_before={"old": F.struct("page_id", "row")})
+
+    def change(measure: str) -> Column:
+        old, new = (DAILY.text(measure, series.MARKS, cells) for cells in ("old_cells", "cells"))
+        return F.struct(F.lit(measure), old.try_cast(amounts.DECIMAL), new.try_cast(amounts.DECIMAL))
+
     return (
-        compared.where("before IS NOT NULL")
-        .selectExpr("*", f"inline(array({changes}))")
-        .where("NOT old_value <=> new_value")
-        .selectExpr(*key, "measure", "page_id", "before.page_id AS old_page_id", "old_value", "new_value")
+        compared.where("old.row <> row")
+        .withColumns({"old_cells": html_text.cells("old.row"), "cells": html_text.cells("row")})
+        .select("*", F.inline(F.array(*map(change, DAILY.measures))).alias("measure", "old_value", "new_value"))
+        .where("old_value IS DISTINCT FROM new_value")
+        .select(*key, "measure", "page_id", F.col("old.page_id").alias("old_page_id"), "old_value", "new_value")
     )
 
 
-def outliers(daily: DataFrame) -> DataFrame:
+def outliers(daily: DataFrame, spike_degrees: int = 10) -> DataFrame:
     """The readings that are impossible, or far from the station's median maximum in that calendar month."""
-    same_month = "PARTITION BY station_id, month(date) ORDER BY temperature_max NULLS LAST"
-    whole = f"OVER ({same_month} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    # Twice the distance from the middle of the sorted values: -1, 0 or 1 for the middle ones.
-    ranked = daily.selectExpr("*", f"2 * row_number() OVER ({same_month}) - count(temperature_max) {whole} - 1 AS off")
-    middle = "if(abs(off) <= 1, temperature_max, NULL)"
-    ranked = ranked.selectExpr("*", f"min({middle}) {whole} AS low", f"max({middle}) {whole} AS high")
-    twice_from_median = minus_sql(minus_sql("temperature_max", "low"), minus_sql("high", "temperature_max"))
-    rules = {
-        "min_above_max": ("temperature_min > temperature_max", "temperature_min"),
-        "humidity_range": ("humidity NOT BETWEEN 0 AND 100", "humidity"),
-        "negative_rain": ("precipitation < 0", "precipitation"),
-        "temperature_spike": (f"abs({twice_from_median}) > {2 * SPIKE_DEGREES}", "temperature_max"),
+    highest, lowest, humidity, rain = map(F.col, DAILY.measures)
+    # The median is the mean of the two middle values; doubling both sides keeps the comparison exact.
+    twice_from_median = amounts.minus(amounts.minus(highest, F.col("lower")), amounts.minus(F.col("upper"), highest))
+    offending_values = {
+        "min_above_max": F.when(lowest > highest, lowest),
+        "humidity_range": F.when(~humidity.between(0, 100), humidity),
+        "negative_rain": F.when(rain < 0, rain),
+        "temperature_spike": F.when(F.abs(twice_from_median) > 2 * spike_degrees, highest),
     }
-    broken = ", ".join(f"('{rule}' AS rule, if({test}, {value}, NULL) AS value)" for rule, (test, value) in rules.items())
-    return ranked.selectExpr("station_id", "date", f"inline(array({broken}))").where("value IS NOT NULL")
+    by_rule = F.array(*(F.struct(F.lit(rule), value) for rule, value in offending_values.items()))
+    return (
+        _with_middle_values(daily, "temperature_max")
+        .select("station_id", "date", F.inline(by_rule).alias("rule", "value"))
+        .where("value IS NOT NULL")
+    )
+
+
+def _with_middle_values(daily: DataFrame, measure: str) -> DataFrame:
+    """Add the `lower` and `upper` middle value of a measure over the station's calendar month in all years."""
+    ascending = Window.partitionBy("station_id", "calendar_month").orderBy(F.asc_nulls_last(measure))
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_middle = F.abs(2 * F.row_number().over(ascending) - F.count(measure).over(whole) - 1) <= 1
+    return (
+        daily.withColumn("calendar_month", F.month("date"))
+        .withColumn("middle", F.when(is_middle, F.col(measure)))
+        .withColumns({"lower": F.min("middle").over(whole), "upper": F.max("middle").over(whole)})
+    )
 
 
 def gaps(daily: DataFrame) -> DataFrame:
     """The runs of days without any measure between two observed days. `n_absent` have no row at all."""
-    in_order = "OVER (PARTITION BY station_id ORDER BY date)"
+    in_order = Window.partitionBy("station_id").orderBy("date")
+    n_days = (F.datediff("gap_end", "gap_start") + 1).cast("bigint")
     return (
-        daily.selectExpr("*", f"row_number() {in_order} AS row_no")
-        .where(f"coalesce({', '.join(DAILY.measures)}) IS NOT NULL")
-        .selectExpr(
+        daily.select("station_id", "date", F.coalesce(*DAILY.measures).isNotNull().alias("is_observed"))
+        .withColumn("row_no", F.row_number().over(in_order))
+        .where("is_observed")
+        .select(
             "station_id",
-            f"lag(date) {in_order} + 1 AS gap_start",
-            "date - 1 AS gap_end",
-            f"row_no - lag(row_no) {in_order} - 1 AS n_empty",
+            (F.lag("date").over(in_order) + 1).alias("gap_start"),
+            (F.col("date") - 1).alias("gap_end"),
+            (F.col("row_no") - F.lag("row_no").over(in_order) - 1).alias("n_empty"),
         )
         .where("gap_start <= gap_end")
-        .withColumn("n_days", F.expr("bigint(datediff(gap_end, gap_start) + 1)"))
-        .selectExpr("* EXCEPT (n_empty)", "n_days - n_empty AS n_absent")
+        .withColumns({"n_days": n_days, "n_absent": n_days - F.col("n_empty")})
+        .drop("n_empty")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import baskets
 from tallyhouse.operators.pagerank import basket_pagerank
@@ -18,14 +19,12 @@ def product_baskets(lines: DataFrame) -> DataFrame:
 def bought_together(lines: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of products that share enough orders, and how much more often than by chance they do."""
     members = product_baskets(lines)
-    pairs = baskets.frequent_pairs(members, min_shared)
-    return pairs.withColumn("n_orders", members.selectExpr("count(DISTINCT basket)").scalar()).selectExpr(
-        "item AS product_a",
-        "other AS product_b",
-        "n_both",
-        "n_item AS n_a",
-        "n_other AS n_b",
-        "double(n_both) * n_orders / (double(n_item) * n_other) AS lift",
+    n_orders = members.agg(F.count_distinct("basket")).scalar()
+    lift = F.col("n_both").cast("double") * n_orders / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (
+        baskets.frequent_pairs(members, min_shared)
+        .selectExpr("item AS product_a", "other AS product_b", "n_both", "n_item AS n_a", "n_other AS n_b")
+        .withColumn("lift", lift)
     )
 
 
@@ -47,4 +46,5 @@ def frequent_subcategories(
     known = products.where("productsubcategoryid IS NOT NULL")
     members = lines.join(known, "productid").selectExpr("salesorderid AS basket", "productsubcategoryid AS item")
     itemsets = baskets.frequent_itemsets(members.distinct(), min_support, min_baskets, max_size)
-    return itemsets.selectExpr("array_join(CAST(items AS array<string>), ',') AS subcategories", "n_baskets", "support")
+    listed = F.array_join(F.col("items").cast("array<string>"), ",")
+    return itemsets.select(listed.alias("subcategories"), "n_baskets", "support")

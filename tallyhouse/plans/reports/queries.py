@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import sketches
-from tallyhouse.plans.reports import people, products, revenue
+from tallyhouse.plans.reports import customers, duplicates, products, revenue, staff
 from tallyhouse.plans.warehouse.orders import current_orders, distinct_lines
 from tallyhouse.plans.weather.series import DAILY_SERIES, from_pages
 from tallyhouse.plans.weather.stations import station_dimension
@@ -51,40 +52,40 @@ def sales_weather_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by the buyers' income, education and gender, in every combination."""
-    return people.demographics_cube(Inputs(spark, folder).source)
+    return customers.demographics_cube(Inputs(spark, folder).source)
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's scores for how recently, how often and for how much they order."""
-    return people.rfm_scores(people.purchase_profiles(Inputs(spark, folder).source))
+    return customers.rfm_scores(customers.purchase_profiles(Inputs(spark, folder).source))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers order again in later months."""
-    return people.cohorts(Inputs(spark, folder).source)
+    return customers.cohorts(Inputs(spark, folder).source)
 
 
 def approx_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
     """For every territory and day, about how many different customers ordered in the last 90 days."""
     orders = current_orders(Inputs(spark, folder).source, "territoryid", "orderdate", "customerid")
-    dated = orders.selectExpr("*", "date(orderdate) AS sale_date")
+    dated = orders.withColumn("sale_date", F.to_date("orderdate"))
     reach = sketches.trailing_distinct(dated, "territoryid", "sale_date", "customerid", days=90)
     return reach.withColumnsRenamed({"n_rows": "n_orders", "n_distinct": "n_customers"})
 
 
 def linked_persons(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of persons connected by shared emails or phones: households and repeated sign-ups."""
-    return people.households(Inputs(spark, folder).source)
+    return duplicates.households(Inputs(spark, folder).source)
 
 
 def similar_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses that were entered more than once with small differences."""
-    return people.duplicate_addresses(Inputs(spark, folder).source)
+    return duplicates.duplicate_addresses(Inputs(spark, folder).source)
 
 
 def employee_org_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The staff and leave hours under each employee of the full CSV export."""
-    return people.organisation(Inputs(spark, folder).csv_rows("Employee", "full"))
+    return staff.organisation(Inputs(spark, folder).csv_rows("Employee", "full"))
 
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,71 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import mean, minus_sql, month_label, times_sql
-from tallyhouse.functions.typed_text import DECIMAL
+from tallyhouse.functions import amounts
+from tallyhouse.functions.months import month_label
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.keyed import top_per_key
 from tallyhouse.operators.ordered import count_smaller
 from tallyhouse.plans.warehouse import dimensions
-from tallyhouse.plans.warehouse.orders import current_orders, ordered_lines
+from tallyhouse.plans.warehouse.orders import current_orders, customer_totals, ordered_lines
 from tallyhouse.plans.warehouse.surveys import STORE_SURVEY, with_answers
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.inputs import Sources
 
-_ZERO = f"CAST(0 AS {DECIMAL})"
+TRAILING_DAYS = 28
+# Whole weeks, so that last year's day falls on the same weekday.
+YEAR_DAYS = 364
 
 
 def territory_rollup(source: Sources) -> DataFrame:
     """Orders, buyers and revenue by territory group, territory and month. `level` counts the keys in use."""
-    groups = source("SalesTerritory").groupBy("territoryid").agg(F.expr("min(territorygroup) AS territorygroup"))
+    keys = ["territorygroup", "territoryid", "month"]
+    groups = source("SalesTerritory").groupBy("territoryid").agg(F.min("territorygroup").alias("territorygroup"))
     orders = current_orders(source, "territoryid", "orderdate", "customerid", "onlineorderflag", "subtotal")
     return (
         skew_join(orders.withColumn("month", month_label("orderdate")), groups, "territoryid", "left")
-        .rollup("territorygroup", "territoryid", "month")
+        .rollup(*keys)
         .agg(
-            F.expr("3 - bit_count(grouping_id()) AS level"),
-            F.expr("count(*) AS n_orders"),
-            F.expr("count_if(onlineorderflag) AS n_online"),
-            F.expr("count(DISTINCT customerid) AS n_customers"),
-            F.expr("sum(subtotal) AS revenue"),
+            (len(keys) - F.bit_count(F.grouping_id())).alias("level"),
+            F.count("*").alias("n_orders"),
+            F.count_if("onlineorderflag").alias("n_online"),
+            F.count_distinct("customerid").alias("n_customers"),
+            F.sum("subtotal").alias("revenue"),
         )
-        .selectExpr("level", "* EXCEPT (level)")
+        .select("level", *keys, "n_orders", "n_online", "n_customers", "revenue")
     )
 
 
 def margins(source: Sources) -> DataFrame:
     """Monthly units, revenue, cost and margin by category. Lines of unknown goods have no cost or margin."""
-    lines = ordered_lines(source, "orderdate").join(dimensions.products(source), F.expr("productid = productoid"), "left")
+    orders = current_orders(source, "orderdate").withColumn("month", month_label("orderdate"))
+    costed_revenue = F.sum(F.when(F.isnotnull("cost"), F.col("linetotal")))
     return (
-        lines.withColumn("cost", F.expr(times_sql("costoestandar", "orderqty")))
-        .groupBy(month_label("orderdate").alias("month"), "categoria", "subcategoria")
+        ordered_lines(source, orders)
+        .join(dimensions.products(source), F.col("productid") == F.col("productoid"), "left")
+        .withColumn("cost", amounts.times(F.col("costoestandar"), F.col("orderqty")))
+        .groupBy("month", "categoria", "subcategoria")
         .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("sum(orderqty) AS units"),
-            F.expr("sum(linetotal) AS revenue"),
-            F.expr("sum(cost) AS cost"),
-            F.expr(minus_sql("sum(linetotal) FILTER (WHERE cost IS NOT NULL)", "sum(cost)") + " AS margin"),
+            F.count("*").alias("n_lines"),
+            F.sum("orderqty").alias("units"),
+            F.sum("linetotal").alias("revenue"),
+            F.sum("cost").alias("cost"),
+            amounts.minus(costed_revenue, F.sum("cost")).alias("margin"),
         )
     )
 
 
 def best_sellers(source: Sources, count: int = 10) -> DataFrame:
     """The products with the most revenue in each territory and year; ties go to the smaller id."""
+    orders = current_orders(source, "territoryid", "orderdate").withColumn("year", F.year("orderdate"))
     sales = (
-        ordered_lines(source, "territoryid", "orderdate")
-        .groupBy("territoryid", F.expr("year(orderdate) AS year"), "productid")
+        ordered_lines(source, orders)
+        .groupBy("territoryid", "year", "productid")
         .agg(
-            F.expr("sum(linetotal) AS revenue"),
-            F.expr("sum(orderqty) AS units"),
-            F.expr("count(DISTINCT salesorderid) AS n_orders"),
+            F.sum("linetotal").alias("revenue"),
+            F.sum("orderqty").alias("units"),
+            F.count_distinct("salesorderid").alias("n_orders"),
         )
     )
-    best = top_per_key(sales, ["territoryid", "year"], [F.desc("revenue"), "productid"], count)
-    return best.join(source("Product"), "productid", "left").select(
-        "territoryid", "year", "position", "productid", "name", "revenue", "units", "n_orders"
+    return (
+        top_per_key(sales, ["territoryid", "year"], [F.desc("revenue"), "productid"], count)
+        .join(source("Product"), "productid", "left")
+        .select("territoryid", "year", "position", "productid", "name", "revenue", "units", "n_orders")
     )
 
 
@@ -75,54 +83,63 @@ def commissions(source: Sources) -> DataFrame:
     quarters = checkpoint(
         current_orders(source, "salespersonid", "orderdate", "subtotal")
         .where("salespersonid IS NOT NULL")
-        .groupBy("salespersonid", F.expr("trunc(date(orderdate), 'quarter') AS quarter"))
-        .agg(F.expr("count(*) AS n_orders"), F.expr("sum(subtotal) AS revenue"), F.expr("-sum(subtotal) AS shortfall"))
+        .groupBy("salespersonid", F.trunc(F.to_date("orderdate"), "quarter").alias("quarter"))
+        .agg(F.count("*").alias("n_orders"), F.sum("subtotal").alias("revenue"))
+        .withColumn("negated_revenue", -F.col("revenue"))
     )
-    terms = source("SalesPerson").groupBy(F.expr("businessentityid AS salespersonid"))
-    terms = terms.agg(F.expr("max(commissionpct) AS rate"), F.expr("max(salesquota) AS quota"))
-    ranked = skew_join(quarters, count_smaller(quarters, ["quarter"], "shortfall"), ["quarter", "shortfall"])
-    # In billionths the rate is a whole number, so the product is exact and is rounded only once.
-    billionths = times_sql("revenue", "rate * 1000000000")
-    return ranked.join(terms, "salespersonid", "left").selectExpr(
-        "salespersonid",
-        "quarter",
-        "n_orders",
-        "revenue",
-        f"CAST(round({billionths}, -7) / 1000000000 AS decimal(38,2)) AS commission",
-        "revenue >= quota AS quota_met",
-        "n_smaller + 1 AS position",
+    ahead = count_smaller(quarters, ["quarter"], "negated_revenue")
+    terms = (
+        source("SalesPerson")
+        .groupBy(F.col("businessentityid").alias("salespersonid"))
+        .agg(F.max("commissionpct").alias("rate"), F.max("salesquota").alias("quota"))
     )
+    return (
+        skew_join(quarters, ahead, ["quarter", "negated_revenue"])
+        .join(terms, "salespersonid", "left")
+        .select(
+            "salespersonid",
+            "quarter",
+            "n_orders",
+            "revenue",
+            _commission(F.col("revenue"), F.col("rate")).alias("commission"),
+            (F.col("revenue") >= F.col("quota")).alias("quota_met"),
+            (F.col("n_smaller") + 1).alias("position"),
+        )
+    )
+
+
+def _commission(revenue: Column, rate: Column) -> Column:
+    """The product, rounded once to cents. In billionths the rate is a whole number, so nothing is lost before."""
+    billion = 10**9
+    return (F.round(amounts.times(revenue, rate * billion), -7) / billion).cast("decimal(38,2)")
 
 
 def store_scorecard(source: Sources) -> DataFrame:
     """What every store says about itself in its survey, beside what its accounts really buy."""
-    by_customer = (
-        current_orders(source, "customerid", "orderdate", "subtotal")
-        .groupBy("customerid")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(subtotal) AS amount"), F.expr("max(orderdate) AS last"))
-    )
     bought = (
-        by_customer.join(source("Customer").where("storeid IS NOT NULL"), "customerid")
+        customer_totals(source)
+        .join(source("Customer").where("storeid IS NOT NULL"), "customerid")
         .groupBy("storeid")
         .agg(
-            F.expr("sum(n) AS n_orders"),
-            F.expr("count(*) AS n_buyers"),
-            F.expr("sum(amount) AS amount"),
-            F.expr("max(last) AS last_order"),
+            F.sum("n_orders").alias("n_orders"),
+            F.count("*").alias("n_buyers"),
+            F.sum("revenue").alias("revenue"),
+            F.max("last_order").alias("last_order"),
         )
     )
-    stores = with_answers(source, STORE_SURVEY).withColumnRenamed("businessentityid", "storeid")
-    return stores.join(bought, "storeid", "left").selectExpr(
-        "storeid",
+    stores = with_answers(source, STORE_SURVEY).selectExpr(
+        "businessentityid AS storeid",
         "name",
         "especialidad AS specialty",
         "ventasanuales AS annual_sales",
         "numeroempleados AS employees",
-        "coalesce(n_orders, 0) AS n_orders",
-        "coalesce(n_buyers, 0) AS n_buyers",
-        f"coalesce(amount, {_ZERO}) AS revenue",
-        "last_order",
-        "if(ventasanuales > 0, coalesce(double(amount), 0) / ventasanuales, NULL) AS purchase_share",
+    )
+    annual_sales = F.col("annual_sales")
+    return (
+        stores.join(bought, "storeid", "left")
+        .fillna({"n_orders": 0, "n_buyers": 0})
+        .withColumn("revenue", amounts.or_zero("revenue"))
+        .withColumn("purchase_share", F.when(annual_sales > 0, F.col("revenue").cast("double") / annual_sales))
     )
 
 
@@ -130,8 +147,8 @@ def territory_days(source: Sources) -> DataFrame:
     """The orders and revenue of each territory on each day on which it has any."""
     return (
         current_orders(source, "territoryid", "orderdate", "subtotal")
-        .groupBy("territoryid", F.expr("date(orderdate) AS sale_date"))
-        .agg(F.expr("count(*) AS n_orders"), F.expr("sum(subtotal) AS revenue"))
+        .groupBy("territoryid", F.to_date("orderdate").alias("sale_date"))
+        .agg(F.count("*").alias("n_orders"), F.sum("subtotal").alias("revenue"))
     )
 
 
@@ -141,16 +158,22 @@ def daily_trend(source: Sources) -> DataFrame:
     Orders are summed per day first, so the calendar bounds every window.
     """
     days = checkpoint(territory_days(source))
-    calendar = days.selectExpr("sequence(min(sale_date), max(sale_date))").scalar()
-    zeros = days.select("territoryid").distinct().withColumn("calendar", calendar)
-    zeros = zeros.selectExpr("territoryid", "explode(calendar)", "0L", _ZERO)
-    gapless = days.union(zeros).groupBy("territoryid", "sale_date")
-    gapless = gapless.agg(F.expr("sum(n_orders) AS n_orders"), F.expr("sum(revenue) AS revenue"))
-    return gapless.selectExpr(
-        "*",
-        "sum(revenue) OVER (PARTITION BY territoryid ORDER BY sale_date ROWS 27 PRECEDING) AS revenue_28d",
-        "sum(revenue) OVER (PARTITION BY territoryid, year(sale_date) ORDER BY sale_date) AS revenue_ytd",
-        "lag(revenue, 364) OVER (PARTITION BY territoryid ORDER BY sale_date) AS revenue_last_year",
+    calendar = days.agg(F.sequence(F.min("sale_date"), F.max("sale_date"))).scalar()
+    territories = days.select("territoryid").distinct().withColumn("calendar", calendar)
+    all_days = territories.select("territoryid", F.explode("calendar").alias("sale_date"))
+    gapless = (
+        days.unionByName(all_days, allowMissingColumns=True)
+        .groupBy("territoryid", "sale_date")
+        .agg(F.zeroifnull(F.sum("n_orders")).alias("n_orders"), amounts.or_zero(F.sum("revenue")).alias("revenue"))
+    )
+    in_order = Window.partitionBy("territoryid").orderBy("sale_date")
+    in_year = Window.partitionBy("territoryid", F.year("sale_date")).orderBy("sale_date")
+    return gapless.withColumns(
+        {
+            "revenue_28d": F.sum("revenue").over(in_order.rowsBetween(1 - TRAILING_DAYS, 0)),
+            "revenue_ytd": F.sum("revenue").over(in_year),
+            "revenue_last_year": F.lag("revenue", YEAR_DAYS).over(in_order),
+        }
     )
 
 
@@ -160,11 +183,11 @@ def with_weather(source: Sources, stations: DataFrame, daily: DataFrame) -> Data
     located = skew_join(stations, provinces, "department").select("station_id", "territoryid")
     weather = (
         daily.join(located, "station_id")
-        .groupBy("territoryid", F.expr("date AS sale_date"))
+        .groupBy("territoryid", F.col("date").alias("sale_date"))
         .agg(
-            F.expr("count(*) AS n_stations"),
-            mean("temperature_max").alias("mean_max"),
-            mean("precipitation").alias("mean_precipitation"),
+            F.count("*").alias("n_stations"),
+            amounts.mean("temperature_max").alias("mean_max"),
+            amounts.mean("precipitation").alias("mean_precipitation"),
         )
     )
     days = territory_days(source).where("territoryid IS NOT NULL")

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import xml_text
-from tallyhouse.functions.scalars import month_label, month_starts
+from tallyhouse.functions.months import month_label, month_starts
 from tallyhouse.functions.typed_text import define_parsers
 from tallyhouse.operators import joins, keyed
 from tallyhouse.operators.audits import key_counts
 from tallyhouse.plans.warehouse import dimensions, facts
 from tallyhouse.plans.warehouse.orders import current_orders
-from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, STORE_SURVEY, answer_columns, with_answers
+from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, STORE_SURVEY, with_answers
 from tallyhouse.plans.weather import ingest, pages, series
 from tallyhouse.plans.weather.crawl import Crawl
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS, conform
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.zones import Warehouse
 
 
 def load_replace(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,21 +77,24 @@ def key_audit(spark: SparkSession, folder: str) -> DataFrame:
         "FactVentas": facts.sales(source),
     }
     return joins.union_all(
-        key_counts(rows, rows.columns[0]).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()
+        key_counts(rows, rows.columns[0]).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
     )
 
 
 def xml_shred(spark: SparkSession, folder: str) -> DataFrame:
     """Every person's 13 typed survey answers, in one row however many emails and phones they have."""
     persons = with_answers(Inputs(spark, folder).source, PERSON_SURVEY)
-    return persons.select("businessentityid", *answer_columns(PERSON_SURVEY))
+    return persons.select("businessentityid", *PERSON_SURVEY.columns)
 
 
 def json_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Every store's survey answers as written, unfit ones included, read by their JSON paths."""
     stores = Inputs(spark, folder).source("Store").withColumn("json", xml_text.to_json("demographics"))
-    paths = {answer.column: f"$.{STORE_SURVEY.root}.{answer.element}._text" for answer in STORE_SURVEY.answers}
-    return stores.select("businessentityid", *(F.get_json_object("json", path).alias(name) for name, path in paths.items()))
+    answers = (
+        F.get_json_object("json", STORE_SURVEY.json_path(answer)).alias(answer.column)
+        for answer in STORE_SURVEY.answers
+    )
+    return stores.select("businessentityid", *answers)
 
 
 def snowflake_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,9 +104,7 @@ def snowflake_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def left_fanout_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every combination of a person's emails and phones: the rows by which the person dimension multiplies."""
-    source = Inputs(spark, folder).source
-    persons = source("Person").select("businessentityid")
-    return joins.left_join_all(persons, [dimensions.emails(source), dimensions.phones(source)])
+    return dimensions.contacts(Inputs(spark, folder).source)
 
 
 def join_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +155,7 @@ def month_series(spark: SparkSession, folder: str, crawl: Crawl = Crawl()) -> Da
     """Every month of the crawl with the number of pages fetched for it, also where there are none."""
     months = spark.range(1).select(F.explode(month_starts(crawl.first_month, crawl.last_month)).alias("start"))
     fetched = pages.identify(Inputs(spark, folder).table("station_pages")).groupBy("month")
-    counts = fetched.agg(F.expr("count(*) AS n_pages"))
+    counts = fetched.agg(F.count("*").alias("n_pages"))
     return months.select(month_label("start").alias("month")).join(counts, "month", "left").fillna(0)
 
 
@@ -164,8 +165,8 @@ def _checked(spark: SparkSession, folder: str, feed: ingest.Feed) -> DataFrame:
 
 def name_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the good daily pages under their column names, as written, marks included."""
-    texts = (f"{pages.DAILY.text_sql(column)} AS {column}" for column in pages.DAILY.columns)
-    return pages.data_rows(_checked(spark, folder, ingest.DAILY_FEED)).selectExpr("page_id", "row_no", *texts)
+    texts = (pages.DAILY.text(column).alias(column) for column in pages.DAILY.columns)
+    return pages.data_rows(_checked(spark, folder, ingest.DAILY_FEED)).select("page_id", "row_no", *texts)
 
 
 def tag_and_reorder(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.typed_text import parse_sql
+from tallyhouse.functions.typed_text import parse
 from tallyhouse.operators.ordered import as_of_join, scan_in_order
 from tallyhouse.plans.warehouse.dimensions import LINK_ORDER
 from tallyhouse.plans.warehouse.orders import current_orders
@@ -13,18 +14,21 @@ from tallyhouse.sources.inputs import Sources
 
 def address_ranges(source: Sources) -> DataFrame:
     """Every address link of a person or store as a numbered validity range; the last is current."""
-    links = source("BusinessEntityAddress").select("businessentityid", *LINK_ORDER)
     ranges = scan_in_order(
-        links, ["businessentityid"], LINK_ORDER, sum_before={"earlier": "1"}, next_value={"valid_to": "modifieddate"}
+        source("BusinessEntityAddress").select("businessentityid", *LINK_ORDER),
+        ["businessentityid"],
+        LINK_ORDER,
+        sum_before={"n_earlier": F.lit(1)},
+        next_value={"valid_to": F.col("modifieddate")},
     )
-    return ranges.join(source("Address").select("addressid", "city", "postalcode"), "addressid", "left").selectExpr(
+    return ranges.join(source("Address").select("addressid", "city", "postalcode"), "addressid", "left").select(
         "businessentityid",
-        "earlier + 1 AS version",
+        (F.col("n_earlier") + 1).alias("version"),
         "addressid",
         "addresstypeid",
-        "modifieddate AS valid_from",
+        F.col("modifieddate").alias("valid_from"),
         "valid_to",
-        "valid_to IS NULL AS is_current",
+        F.isnull("valid_to").alias("is_current"),
         "city",
         "postalcode",
     )
@@ -37,9 +41,9 @@ def addresses_when_ordering(source: Sources) -> DataFrame:
     moves = (
         source("BusinessEntityAddress")
         .where("addressid IS NOT NULL")
-        .selectExpr(
-            "businessentityid AS personid",
-            f"{parse_sql('modifieddate', 'timestamp_ntz')} AS address_since",
+        .select(
+            F.col("businessentityid").alias("personid"),
+            parse(F.col("modifieddate"), "timestamp_ntz").alias("address_since"),
             "addressid",
         )
     )

@@ -18,7 +18,8 @@ from tallyhouse.plans.warehouse import dimensions, facts
 from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, STORE_SURVEY, Survey, with_answers
 from tallyhouse.session import cached, run_together
 from tallyhouse.sources.inputs import Sources
-from tallyhouse.sources.tables import Stamp, Table, Warehouse
+from tallyhouse.sources.tables import Stamp, Table
+from tallyhouse.sources.zones import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -66,9 +67,11 @@ class Build:
     unreadable_surveys: dict[str, int] = field(default_factory=dict, init=False)
 
     def table(self, name: str) -> Table:
+        """One of the eight tables, in its zone."""
         return self.warehouse.analytics(name) if name == WIDE else self.warehouse.staging(name)
 
     def read(self, name: str) -> DataFrame:
+        """The stored rows of a table, without its partition column."""
         return self.table(name).read().drop(facts.DAY)
 
     def rebuild(self, *names: str) -> None:
@@ -97,7 +100,7 @@ class Build:
     def audit(self, name: str) -> Audit:
         """Count what is stored. The fact and the wide table also give their total amount."""
         rows = self.read(name)
-        amount = [F.expr("sum(montototal) AS amount")] if name in (FACT, WIDE) else []
+        amount = [F.sum("montototal").alias("amount")] if name in (FACT, WIDE) else []
         audit = Audit(name, self.table(name).zone, **key_counts(rows, rows.columns[0], *amount).first().asDict())
         log.info("%s", audit)
         return audit
@@ -127,8 +130,8 @@ class Build:
 
     def _write_surveyed(self, table: Table, survey: Survey, build: Callable[[Sources, DataFrame], DataFrame]) -> None:
         with cached(with_answers(self.source, survey)) as answered:
-            unreadable = answered.where("exists(problems, problem -> problem.reason <> 'wrong_root')")
-            count, example = unreadable.selectExpr("count(*)", "min(businessentityid)").first()
+            unreadable = answered.where(F.exists("problems.reason", lambda reason: reason != "wrong_root"))
+            count, example = unreadable.agg(F.count("*"), F.min("businessentityid")).first()
             if count and self.strict:
                 raise BadInputError(f"{count} {survey.label} surveys are broken or unfit, such as that of {example}")
             self.unreadable_surveys[table.name] = count

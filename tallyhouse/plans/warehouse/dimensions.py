@@ -6,19 +6,23 @@ multiply rows, which the audit after each build shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import full_name
-from tallyhouse.operators.joins import left_join_all
+from tallyhouse.operators.joins import fan_out, left_join_all, skew_join
 from tallyhouse.operators.keyed import latest_per_key
-from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, STORE_SURVEY, answer_columns, with_answers
+from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, STORE_SURVEY, with_answers
 from tallyhouse.sources.inputs import Sources
 
 # Orders an entity's address links from old to new. The time of the change compares as text.
 LINK_ORDER = ("modifieddate", "addressid", "addresstypeid")
 
 
+def full_name(*parts: str) -> Column:
+    """The parts joined by single spaces. A null part counts as empty and keeps its space."""
+    return F.array_join(F.array(*parts), " ", "")
+
+
 def latest_links(source: Sources) -> DataFrame:
     """The newest address link of every person and store."""
     links = latest_per_key(source("BusinessEntityAddress"), ["businessentityid"], LINK_ORDER)
@@ -49,9 +53,17 @@ def phones(source: Sources) -> DataFrame:
 
 
 def emails(source: Sources) -> DataFrame:
+    """Every email address."""
     return source("EmailAddress").selectExpr("businessentityid", "emailaddress AS correo")
 
 
+def contacts(source: Sources) -> DataFrame:
+    """For every person, each combination of an email and a phone; null stands in where they have none."""
+    key = "businessentityid"
+    everybody = source("Person").select(key).distinct()
+    return skew_join(fan_out(everybody, emails(source), key), fan_out(everybody, phones(source), key), key)
+
+
 def persons(source: Sources, answered: DataFrame | None = None) -> DataFrame:
     """One row per person, email and phone, with the latest address and the survey answers.
 
@@ -59,9 +71,9 @@ def persons(source: Sources, answered: DataFrame | None = None) -> DataFrame:
     """
     answered = with_answers(source, PERSON_SURVEY) if answered is None else answered
     address_types = source("AddressType").selectExpr("addresstypeid", "name AS tipodireccion")
-    # The narrow sides are resolved first, so that the wide person rows are shuffled only once.
+    # The narrow sides are resolved first, so that the wide person rows are shuffled by one key only.
     homes = left_join_all(latest_links(source), [address_types, places(source)])
-    joined = left_join_all(answered.join(homes, "businessentityid", "left"), [emails(source), phones(source)])
+    joined = skew_join(answered.join(homes, "businessentityid", "left"), contacts(source), "businessentityid")
     return joined.withColumn("nombrecompleto", full_name("title", "firstname", "middlename", "lastname")).selectExpr(
         "businessentityid AS personaid",
         "nombrecompleto",
@@ -81,12 +93,12 @@ def persons(source: Sources, answered: DataFrame | None = None) -> DataFrame:
         "provincia",
         "codigopostal",
         "pais",
-        *answer_columns(PERSON_SURVEY),
+        *PERSON_SURVEY.columns,
     )
 
 
 def _with_person(roles: DataFrame, person_rows: DataFrame) -> DataFrame:
-    return roles.join(person_rows, F.expr("person = personaid"), "left").drop("person")
+    return fan_out(roles, person_rows.withColumn("person", F.col("personaid")), "person").drop("person")
 
 
 def customers(source: Sources, person_rows: DataFrame) -> DataFrame:
@@ -106,9 +118,9 @@ def stores(source: Sources, answered: DataFrame | None = None) -> DataFrame:
     answered = with_answers(source, STORE_SURVEY) if answered is None else answered
     own_accounts = source("Customer").where("personid IS NULL").groupBy("storeid").count()
     return (
-        answered.join(own_accounts, F.expr("storeid = businessentityid"), "left")
-        .withColumn("account", F.expr("explode_outer(sequence(1, count))"))
-        .selectExpr("businessentityid AS distribuidorid", "name AS distribuidor", *answer_columns(STORE_SURVEY))
+        answered.join(own_accounts, F.col("storeid") == F.col("businessentityid"), "left")
+        .withColumn("account", F.explode_outer(F.sequence(F.lit(1), "count")))
+        .selectExpr("businessentityid AS distribuidorid", "name AS distribuidor", *STORE_SURVEY.columns)
     )
 
 

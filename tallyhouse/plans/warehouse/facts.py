@@ -8,17 +8,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import times_sql
+from tallyhouse.functions import amounts
 from tallyhouse.operators.joins import embed
-from tallyhouse.operators.keyed import partitions_of
+from tallyhouse.operators.merge import partitions_of
 from tallyhouse.sources.inputs import Sources
 from tallyhouse.sources.tables import Table
 
 DAY = "sale_date"
 
-# An order line as an element of `detalle`.
-LINE = "named_struct('productoid', productid, 'cantidad', orderqty, 'monto', linetotal)"
-_NO_LINE = "named_struct('productoid', NULL, 'cantidad', NULL, 'monto', NULL)"
+_LINE_TYPE = f"struct<productoid: bigint, cantidad: bigint, monto: {amounts.DECIMAL}>"
+
+
+def line_element() -> Column:
+    """An order line as an element of `detalle`."""
+    return F.struct("productid", "orderqty", "linetotal").cast(_LINE_TYPE)
 
 
 def order_variants(headers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -33,13 +36,13 @@ def order_variants(headers: DataFrame, customers: DataFrame) -> DataFrame:
         "salespersonid AS vendedorid",
         "territoryid AS territorioid",
     )
-    return described.groupBy(*described.columns).agg(F.expr("count(*) AS copies"))
+    return described.groupBy(*described.columns).agg(F.count("*").alias("copies"))
 
 
 def nested_lines(lines: DataFrame) -> DataFrame:
     """Each order's lines in ascending order, and their exact total."""
-    return lines.groupBy(F.expr("salesorderid AS ventaid")).agg(
-        F.expr("sum(linetotal) AS total"), F.expr(f"sort_array(collect_list({LINE})) AS lines")
+    return lines.groupBy(F.col("salesorderid").alias("ventaid")).agg(
+        F.sum("linetotal").alias("total"), F.sort_array(F.collect_list(line_element())).alias("lines")
     )
 
 
@@ -50,15 +53,21 @@ def nest_orders(headers: DataFrame, lines: DataFrame, customers: DataFrame) -> D
     lines counts one line of nulls. Both sides are grouped before they meet, so repeated headers
     never multiply what is shuffled.
     """
-    orders = order_variants(headers, customers).join(nested_lines(lines), "ventaid", "left")
-    return orders.selectExpr(
-        "* EXCEPT (copies, total, lines)",
-        "copies * coalesce(array_size(lines), 1) AS items",
-        f"if(copies = 1, total, {times_sql('total', 'copies')}) AS montototal",
-        f"""CASE WHEN lines IS NULL THEN array_repeat({_NO_LINE}, int(copies))
-                 WHEN copies = 1 THEN lines
-                 ELSE sort_array(flatten(array_repeat(lines, int(copies))))
-            END AS detalle""",
+    copies, own_lines = F.col("copies"), F.col("lines")
+    null_line = F.struct(*[F.lit(None)] * 3).cast(_LINE_TYPE)
+    repeated_lines = F.sort_array(F.flatten(F.array_repeat(own_lines, copies.cast("int"))))
+    return (
+        order_variants(headers, customers)
+        .join(nested_lines(lines), "ventaid", "left")
+        .withColumn("lines", F.coalesce(own_lines, F.array(null_line)))
+        .withColumns(
+            {
+                "items": copies * F.array_size(own_lines),
+                "montototal": amounts.times(F.col("total"), copies),
+                "detalle": F.when(copies == 1, own_lines).otherwise(repeated_lines),
+            }
+        )
+        .drop("copies", "total", "lines")
     )
 
 
@@ -72,11 +81,20 @@ def unnest(fact: DataFrame) -> DataFrame:
     return fact.select("*", F.inline("detalle")).drop("detalle")
 
 
+def flat_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line of the fact with its product's names, which are null unless it is a finished good."""
+    lines = unnest(fact).join(products, "productoid", "left")
+    return lines.select(
+        "ventaid", "fechaventa", "estado", "productoid", "cantidad", "monto", "producto", "subcategoria", "categoria"
+    )
+
+
 def with_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The fact with the whole product, as the struct `producto`, inside each of its lines."""
     order = [column for column in fact.columns if column != "detalle"]
     lines = embed(unnest(fact), products, "producto")
-    return lines.groupBy(*order).agg(F.expr("sort_array(collect_list(struct(producto, cantidad, monto))) AS detalle"))
+    element = F.struct("producto", "cantidad", "monto")
+    return lines.groupBy(*order).agg(F.sort_array(F.collect_list(element)).alias("detalle"))
 
 
 def widen(fact: DataFrame, products: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,16 +111,24 @@ def by_day(fact: DataFrame) -> DataFrame:
 
 
 def on_days(days: Collection[str]) -> Column:
-    """Whether a row's day is one of the given ones."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{DAY} IN ({listed})" if days else "false")
+    """Whether a row's day is one of the given ones, written as `yyyy-MM-dd`."""
+    return F.col(DAY).cast("string").isin(sorted(days))
+
+
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """The rows, items and amount of each day of the stored fact."""
+    return fact.groupBy(DAY).agg(
+        F.count("*").alias("n_rows"), F.sum("items").alias("n_items"), F.sum("montototal").alias("amount")
+    )
 
 
 def read_range(table: Table, start: datetime, end: datetime) -> DataFrame:
     """The stored sales from `start` up to but not including `end`. Other days are not even listed."""
-    first, last = start.date().isoformat(), (end - timedelta.resolution).date().isoformat()
-    days = table.read(lambda day: first <= day <= last)
-    return days.where(f"fechaventa >= TIMESTAMP_NTZ '{start}' AND fechaventa < TIMESTAMP_NTZ '{end}'").drop(DAY)
+    first, last = start.date(), (end - timedelta.resolution).date()
+    days = {str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)}
+    # A datetime literal would be shifted by the local time zone.
+    since, until = (F.lit(str(moment)).cast("timestamp_ntz") for moment in (start, end))
+    return table.read(days).where((F.col("fechaventa") >= since) & (F.col("fechaventa") < until)).drop(DAY)
 
 
 def refresh_days(table: Table, source: Sources, since: str) -> set[str]:
@@ -117,6 +143,6 @@ def refresh_days(table: Table, source: Sources, since: str) -> set[str]:
     days = partitions_of(headers.where(is_new).unionByName(with_new_lines), DAY)
     if days:
         headers = headers.where(on_days(days))
-        lines = lines.join(headers.select("salesorderid"), "salesorderid", "left_semi")
-        table.replace_partitions(by_day(nest_orders(headers, lines, source("Customer"))), DAY, days)
+        lines = lines.join(headers.select("salesorderid").distinct(), "salesorderid", "left_semi")
+        table.replace_parts(by_day(nest_orders(headers, lines, source("Customer"))), days, DAY)
     return days

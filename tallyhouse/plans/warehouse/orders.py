@@ -15,7 +15,7 @@ def current_orders(source: Sources, *columns: str) -> DataFrame:
     Rows of the same revision are copies, so each column can be picked on its own. That keeps this a
     hash aggregate, without a sort.
     """
-    latest = (F.expr(f"max_by({column}, revisionnumber) AS {column}") for column in columns)
+    latest = (F.max_by(column, "revisionnumber").alias(column) for column in columns)
     return source("SalesOrderHeader").groupBy("salesorderid").agg(*latest)
 
 
@@ -24,7 +24,15 @@ def distinct_lines(source: Sources, *columns: str) -> DataFrame:
     return source("SalesOrderDetail").select("salesorderdetailid", *columns).distinct().drop("salesorderdetailid")
 
 
-def ordered_lines(source: Sources, *order_columns: str) -> DataFrame:
-    """The lines that have an order, each with the given columns of that order."""
+def ordered_lines(source: Sources, orders: DataFrame) -> DataFrame:
+    """The distinct lines of the given current orders, each with the columns of its order."""
     lines = distinct_lines(source, "salesorderid", "productid", "orderqty", "linetotal")
-    return skew_join(lines, current_orders(source, *order_columns), "salesorderid")
+    return skew_join(lines, orders, "salesorderid")
+
+
+def customer_totals(source: Sources) -> DataFrame:
+    """The `n_orders`, `revenue` and `last_order` of each `customerid` that has orders."""
+    orders = current_orders(source, "customerid", "orderdate", "subtotal")
+    return orders.groupBy("customerid").agg(
+        F.count("*").alias("n_orders"), F.sum("subtotal").alias("revenue"), F.max("orderdate").alias("last_order")
+    )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import xml_text
-from tallyhouse.operators.evaluation import spread
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.loading.raw_zone import Export
 from tallyhouse.plans.warehouse import addresses, build, dimensions, facts
@@ -17,7 +16,7 @@ from tallyhouse.plans.warehouse.surveys import SURVEYS
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.zones import Warehouse
 
 
 def _new_build(spark: SparkSession, folder: str) -> build.Build:
@@ -104,10 +103,7 @@ def sales_lines_unnest(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sales fact as one row per line and product, for tools that cannot read nested data."""
     job = _new_build(spark, folder)
     job.rebuild(build.FACT)
-    lines = facts.unnest(job.read(build.FACT)).join(dimensions.products(job.source), "productoid", "left")
-    return lines.select(
-        "ventaid", "fechaventa", "estado", "productoid", "cantidad", "monto", "producto", "subcategoria", "categoria"
-    )
+    return facts.flat_lines(job.read(build.FACT), dimensions.products(job.source))
 
 
 def fact_sales_incremental(spark: SparkSession, folder: str, since: str = "2022-06-01") -> DataFrame:
@@ -118,10 +114,7 @@ def fact_sales_incremental(spark: SparkSession, folder: str, since: str = "2022-
     table.replace(facts.by_day(facts.nest_orders(headers, lines, source("Customer"))), facts.DAY)
 
     touched = facts.refresh_days(table, source, since)
-    days = table.read().groupBy(facts.DAY).agg(
-        F.expr("count(*) AS n_rows"), F.expr("sum(items) AS n_items"), F.expr("sum(montototal) AS amount")
-    )
-    return days.withColumn("touched", facts.on_days(touched))
+    return facts.daily_totals(table.read()).withColumn("touched", facts.on_days(touched))
 
 
 def address_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,14 +134,14 @@ def xml_to_json(spark: SparkSession, folder: str) -> DataFrame:
     xml_text.register_to_json(spark, "xml_to_json")
     source = Inputs(spark, folder).source
     return union_all(
-        spread(source(survey.source), "businessentityid")
-        .withColumn("json", F.expr("xml_to_json(demographics)"))
-        .selectExpr(
-            f"'{survey.label}' AS source",
+        source(survey.source)
+        .withColumn("json", F.call_function("xml_to_json", "demographics"))
+        .select(
+            F.lit(survey.label).alias("source"),
             "businessentityid",
-            """regexp_extract(json, '"([^"]*)"', 1) AS root""",
+            F.regexp_extract("json", '"([^"]*)"', 1).alias("root"),
             "json",
-            f"get_json_object(json, '$.{survey.root}.{survey.answers[0].element}._text') AS first_answer",
+            F.get_json_object("json", survey.json_path(survey.answers[0])).alias("first_answer"),
         )
         for survey in SURVEYS
     )

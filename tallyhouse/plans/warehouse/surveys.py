@@ -4,26 +4,39 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import xml_text
-from tallyhouse.functions.typed_text import DECIMAL, parse_sql
-from tallyhouse.operators.evaluation import spread
+from tallyhouse.functions.amounts import DECIMAL
+from tallyhouse.functions.typed_text import parse
 from tallyhouse.sources.inputs import Sources
 
 
 class Answer(NamedTuple):
+    """An element of a questionnaire, and the column that it becomes."""
+
     element: str
     column: str
     data_type: str
 
 
 class Survey(NamedTuple):
+    """A questionnaire in the `demographics` column of a source table."""
+
     label: str
     source: str
     root: str
     answers: tuple[Answer, ...]
 
+    @property
+    def columns(self) -> list[str]:
+        return [answer.column for answer in self.answers]
+
+    def json_path(self, answer: Answer) -> str:
+        """Where an answer's text is once the document has been converted to JSON."""
+        return f"$.{self.root}.{answer.element}._text"
+
 
 # The elements of each questionnaire, with the dimension column and the type that each becomes.
 PERSON_SURVEY = Survey(
@@ -66,10 +79,6 @@ STORE_SURVEY = Survey(
 SURVEYS = (PERSON_SURVEY, STORE_SURVEY)
 
 
-def answer_columns(survey: Survey) -> list[str]:
-    return [answer.column for answer in survey.answers]
-
-
 def with_answers(source: Sources, survey: Survey) -> DataFrame:
     """The rows of the survey's source table, with a typed column per answer in the place of the XML.
 
@@ -77,26 +86,31 @@ def with_answers(source: Sources, survey: Survey) -> DataFrame:
     another root. `problems` lists what could not be read, as (answer, reason, value). The XML is
     parsed once per row, and not at all if no answer is used.
     """
-    rows = spread(source(survey.source), "businessentityid").drop("additionalcontactinfo")
-    parsed = rows.withColumn("xml", xml_text.children("demographics", [answer.element for answer in survey.answers]))
-
-    values, unfit = [], []
+    values, unfit_answers = {}, []
     for position, (element, column, data_type) in enumerate(survey.answers):
-        text = f"get(texts, {position})"
+        text = F.get("texts", position)
         # Dates carry a zone mark that says nothing about the day.
-        plain = f"replace({text}, 'Z')" if data_type == "date" else text
-        values.append(f"{parse_sql(plain, data_type)} AS {column}")
+        values[column] = parse(F.replace(text, F.lit("Z")) if data_type == "date" else text, data_type)
         if data_type != "string":
-            unfit.append(f"if({column} IS NULL AND {text} IS NOT NULL, ('{element}', 'unfit', {text}), NULL)")
-    problems = f"""
-        CAST(CASE WHEN demographics IS NULL THEN array()
-                  WHEN xml.root IS NULL THEN array(('', 'broken', NULL))
-                  WHEN xml.root <> '{survey.root}' THEN array(('', 'wrong_root', NULL))
-                  ELSE array_compact(array({", ".join(unfit)}))
-             END AS array<struct<answer: string, reason: string, value: string>>)"""
+            unfit_answers.append(F.when(F.isnull(column) & F.isnotnull(text), _problem("unfit", element, text)))
+
+    root = F.col("xml.root")
+    problems = (
+        F.when(F.isnull("demographics"), F.array())
+        .when(root.isNull(), F.array(_problem("broken")))
+        .when(root != survey.root, F.array(_problem("wrong_root")))
+        .otherwise(F.array_compact(F.array(*unfit_answers)))
+    )
     return (
-        parsed.selectExpr("*", f"if(xml.root = '{survey.root}', xml.texts, NULL) AS texts")
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{problems} AS problems")
-        .drop("demographics", "xml", "texts")
+        source(survey.source)
+        .withColumn("xml", xml_text.children("demographics", [answer.element for answer in survey.answers]))
+        .withColumn("texts", F.when(root == survey.root, F.col("xml.texts")))
+        .withColumns(values)
+        .withColumn("problems", problems)
+        .drop("demographics", "additionalcontactinfo", "xml", "texts")
     )
+
+
+def _problem(reason: str, answer: str = "", value: Column | None = None) -> Column:
+    problem = F.struct(F.lit(answer), F.lit(reason), F.lit(value))
+    return problem.cast("struct<answer: string, reason: string, value: string>")

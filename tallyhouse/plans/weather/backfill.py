@@ -5,29 +5,34 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import BadInputError
+from tallyhouse.functions.months import month_label
 from tallyhouse.functions.typed_text import parse
-from tallyhouse.operators.keyed import latest_per_key, partitions_of
+from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.merge import partitions_of
 from tallyhouse.plans.weather import ingest, pages
 from tallyhouse.plans.weather.crawl import Crawl, requests
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, NO_DATA, TRACE
 from tallyhouse.session import checkpoint
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.zones import Warehouse
 
 # Unlike the running feed, a backfill counts a trace as a tenth of a millimetre.
 BACKFILL_FEED = replace(ingest.DAILY_FEED, marks={NO_DATA: 0, TRACE: 0.1})
 
 GAPS = "backfill_gaps"
 
-_YEAR = "int(left(month, 4)) AS year"
+
+def _year() -> Column:
+    return F.substring("month", 1, 4)
 
 
 def _daily_requests(stations: DataFrame, crawl: Crawl) -> DataFrame:
-    wanted = requests(stations.where(f"category = '{DAILY.category}'"), crawl)
-    return wanted.selectExpr("url", "station_id", _YEAR, f"'{DAILY.kind}' AS kind")
+    wanted = requests(stations.where(F.col("category") == DAILY.category), crawl)
+    return wanted.select("url", "station_id", _year().cast("int").alias("year"), F.lit(DAILY.kind).alias("kind"))
 
 
 def _answer(wanted: DataFrame, stored_pages: DataFrame) -> DataFrame:
@@ -37,7 +42,8 @@ def _answer(wanted: DataFrame, stored_pages: DataFrame) -> DataFrame:
     """
     latest = latest_per_key(stored_pages.select("url", *FETCH_ORDER, "html"), ["url"], FETCH_ORDER)
     checked = pages.check(wanted.join(latest, "url", "left"))
-    return checkpoint(checked.withColumn("reason", F.expr("if(page_id IS NULL, 'missing', reason)")))
+    reason = F.when(F.isnull("page_id"), "missing").otherwise(F.col("reason"))
+    return checkpoint(checked.withColumn("reason", reason))
 
 
 def backfill(
@@ -60,8 +66,8 @@ def backfill(
 
 def coverage(readings: DataFrame) -> DataFrame:
     """The number `n` of readings in each month `m`, ascending. Unreadable dates count under null."""
-    month = F.date_format(parse("date", "date"), "yyyyMM")
-    return readings.groupBy(month.alias("m")).agg(F.expr("count(*) AS n")).orderBy("m")
+    month = month_label(parse(F.col("date"), "date"))
+    return readings.groupBy(month.alias("m")).agg(F.count("*").alias("n")).orderBy("m")
 
 
 class StagedBackfill:
@@ -88,24 +94,29 @@ class StagedBackfill:
         wanted = _daily_requests(stations, crawl)
         unfinished = wanted.join(self.ledger.read(), "url", "left_anti") if self.ledger.exists() else wanted
         pending = sorted(partitions_of(unfinished, "year"))
-        daily_pages = pages.identify(stored_pages, DAILY)
         stages = [pending[start : start + years_per_stage] for start in range(0, len(pending), years_per_stage)]
-        # A first run without any request still creates the two tables.
-        for years in stages if stages or self.ledger.exists() else [[]]:
-            answered = _answer(
-                wanted.where(F.col("year").isin(years)), daily_pages.where(F.expr("left(month, 4)").isin(years))
-            )
-            rows = pages.data_rows(answered).selectExpr(*BACKFILL_FEED.columns_sql(), "year")
-            self.readings.replace_partitions(rows, "year", years)
+        if not stages and not self.ledger.exists():
+            # A first run without any request still creates the two tables.
+            stages = [[]]
+        daily_pages = pages.identify(stored_pages, DAILY)
+        for years in stages:
+            answered = _answer(wanted.where(F.col("year").isin(years)), daily_pages.where(_year().isin(years)))
+            rows = pages.data_rows(answered).select(*BACKFILL_FEED.columns(), "year")
+            self.readings.replace_parts(rows, years, "year")
             if on_written:
                 on_written(years)
-            status = "CASE WHEN reason IS NULL THEN 'loaded' WHEN reason = 'missing' THEN reason ELSE 'bad' END"
-            finished = answered.selectExpr("url", "station_id", "page_id", f"{status} AS status", "reason", "year")
-            self.ledger.replace_partitions(finished, "year", years)
+            self.ledger.replace_parts(_ledger_entries(answered), years, "year")
 
     def progress(self) -> DataFrame:
         """Per station and year, the finished requests by status, and the rows that are stored."""
-        entries = self.ledger.read().select("station_id", "year", "status")
-        rows = self.readings.read().selectExpr("station_id", "year", "'rows' AS status")
-        counts = (F.expr(f"count_if(status = '{name}') AS n_{name}") for name in ("loaded", "missing", "bad", "rows"))
-        return entries.union(rows).groupBy("station_id", "year").agg(*counts)
+        key = ["station_id", "year"]
+        by_status = (F.count_if(F.col("status") == name).alias(f"n_{name}") for name in ("loaded", "missing", "bad"))
+        finished = self.ledger.read().groupBy(*key).agg(*by_status)
+        stored = self.readings.read().groupBy(*key).agg(F.count("*").alias("n_rows"))
+        return finished.join(stored, key, "left").fillna({"n_rows": 0})
+
+
+def _ledger_entries(answered: DataFrame) -> DataFrame:
+    reason = F.col("reason")
+    status = F.when(reason.isNull(), "loaded").when(reason == "missing", "missing").otherwise("bad")
+    return answered.select("url", "station_id", "page_id", status.alias("status"), "reason", "year")

@@ -6,84 +6,89 @@ however often a station's pages were fetched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import mean, times_sql
-from tallyhouse.functions.typed_text import DECIMAL
+from tallyhouse.functions import amounts
+from tallyhouse.functions.months import month_label, month_start
 
 # A day with at least this many millimetres of rain is wet.
 WET_DAY_MM = 1
 
 COMPASS_SECTORS = 8
 
+# The measures that are interpolated, each with the flag that says where.
+_FILLED_FLAGS = {"temperature_max": "max_filled", "temperature_min": "min_filled"}
+
 
 def monthly_summary(daily: DataFrame) -> DataFrame:
     """Each station's months, beside its mean maximum in that calendar month of all years."""
-    months = daily.groupBy("station_id", F.trunc("date", "month").alias("start")).agg(
-        F.expr("count(*) AS n_days"),
-        F.expr("count(precipitation) AS n_rain_readings"),
-        F.expr(f"count_if(precipitation >= {WET_DAY_MM}) AS n_wet_days"),
-        mean("temperature_max").alias("mean_max"),
-        mean("temperature_min").alias("mean_min"),
-        mean("humidity").alias("mean_humidity"),
-        F.expr("sum(precipitation) AS precipitation"),
-        F.expr("sum(temperature_max) AS max_total"),
-        F.expr("count(temperature_max) AS max_count"),
+    months = daily.groupBy("station_id", month_start("date").alias("month")).agg(
+        F.count("*").alias("n_days"),
+        F.count("precipitation").alias("n_rain_readings"),
+        F.count_if(F.col("precipitation") >= WET_DAY_MM).alias("n_wet_days"),
+        amounts.mean("temperature_max").alias("mean_max"),
+        amounts.mean("temperature_min").alias("mean_min"),
+        amounts.mean("humidity").alias("mean_humidity"),
+        F.sum("precipitation").alias("precipitation"),
+        F.sum("temperature_max").alias("max_total"),
+        F.count("temperature_max").alias("max_count"),
     )
-    all_years = "OVER (PARTITION BY station_id, month(start))"
-    return months.selectExpr(
-        "station_id",
-        "date_format(start, 'yyyyMM') AS month",
-        "* EXCEPT (station_id, start, max_total, max_count)",
-        f"try_divide(double(sum(max_total) {all_years}), sum(max_count) {all_years}) AS normal_max",
+    all_years = Window.partitionBy("station_id", F.month("month"))
+    normal = F.try_divide(F.sum("max_total").over(all_years).cast("double"), F.sum("max_count").over(all_years))
+    return (
+        months.withColumn("normal_max", normal).withColumn("month", month_label("month")).drop("max_total", "max_count")
     )
 
 
 def days_from_hours(hourly: DataFrame) -> DataFrame:
     """The hourly series condensed to days. `wind_sector` is the most frequent one; 0 is north."""
-    sector = f"""
-        CASE WHEN wind_direction BETWEEN 0 AND 360 AND wind_velocity > 0
-             THEN (CAST(wind_direction AS decimal(12,9)) * {COMPASS_SECTORS} + 180) DIV 360 % {COMPASS_SECTORS}
-        END"""
-    hours_by_sector = ", ".join(f"count_if(sector = {number})" for number in range(COMPASS_SECTORS))
+    direction = F.col("wind_direction")
+    # Narrowed first, so that the division keeps enough places to round down exactly.
+    sector = F.floor((direction.cast("decimal(12,9)") * COMPASS_SECTORS + 180) / 360) % COMPASS_SECTORS
+    has_wind = direction.between(0, 360) & (F.col("wind_velocity") > 0)
     days = (
-        hourly.selectExpr("*", "date(observed_at) AS date", f"{sector} AS sector")
-        .groupBy("station_id", "date")
+        hourly.withColumn("sector", F.when(has_wind, sector.cast("int")))
+        .groupBy("station_id", F.to_date("observed_at").alias("date"))
         .agg(
-            F.expr("count(*) AS n_readings"),
-            F.expr("max(temperature) AS temperature_max"),
-            F.expr("min(temperature) AS temperature_min"),
-            mean("humidity").alias("humidity"),
-            F.expr("sum(precipitation) AS precipitation"),
-            mean("wind_velocity").alias("wind_velocity"),
-            F.expr(f"array({hours_by_sector}) AS winds"),
+            F.count("*").alias("n_readings"),
+            F.max("temperature").alias("temperature_max"),
+            F.min("temperature").alias("temperature_min"),
+            amounts.mean("humidity").alias("humidity"),
+            F.sum("precipitation").alias("precipitation"),
+            amounts.mean("wind_velocity").alias("wind_velocity"),
+            F.array(*(F.count_if(F.col("sector") == n) for n in range(COMPASS_SECTORS))).alias("hours_by_sector"),
         )
     )
-    prevailing = "if(array_max(winds) > 0, int(array_position(winds, array_max(winds))) - 1, NULL)"
-    return days.selectExpr("* EXCEPT (winds)", f"{prevailing} AS wind_sector")
+    most_hours = F.array_max("hours_by_sector")
+    prevailing = F.when(most_hours > 0, F.array_position("hours_by_sector", most_hours) - 1)
+    return days.withColumn("wind_sector", prevailing.cast("int")).drop("hours_by_sector")
 
 
 def extremes(daily: DataFrame) -> DataFrame:
     """Each station's frost days, heaviest rain in one and in five days, and longest dry spell, by year."""
-    in_year = "PARTITION BY station_id, year ORDER BY day"
-    five_days = f"OVER ({in_year} RANGE 4 PRECEDING)"
-    days = daily.selectExpr(
-        "*", "year(date) AS year", "unix_date(date) AS day", f"if(precipitation < {WET_DAY_MM}, date, NULL) AS dry_date"
-    )
-    days = days.selectExpr(
-        "*",
-        f"if(count(precipitation) {five_days} = 5, sum(precipitation) {five_days}, NULL) AS rain_5d",
-        f"if(lag(dry_date) OVER ({in_year}) <=> date - 1, NULL, dry_date) AS dry_since",
+    day, rain, dry_day, dry_days = map(F.col, ("day", "precipitation", "dry_day", "dry_days"))
+    in_year = Window.partitionBy("station_id", "year").orderBy("day")
+    five_days = in_year.rangeBetween(-4, 0)
+    continues_spell = F.lag(dry_day).over(in_year).eqNullSafe(day - 1)
+    days = (
+        daily.withColumns({"year": F.year("date"), "day": F.unix_date("date")})
+        .withColumn("dry_day", F.when(rain < WET_DAY_MM, day))
+        .withColumns(
+            {
+                "rain_5d": F.when(F.count(rain).over(five_days) == 5, F.sum(rain).over(five_days)),
+                "spell_start": F.when(~continues_spell, dry_day),
+            }
+        )
+        .withColumn("dry_days", dry_day - F.max("spell_start").over(in_year) + 1)
     )
-    days = days.selectExpr("*", f"datediff(dry_date, max(dry_since) OVER ({in_year})) + 1 AS dry_days")
     return days.groupBy("station_id", "year").agg(
-        F.expr("count(*) AS n_days"),
-        F.expr("count_if(temperature_min < 0) AS frost_days"),
-        F.expr("max(precipitation) AS max_rain_1d"),
-        F.expr("max(rain_5d) AS max_rain_5d"),
-        F.expr("bigint(coalesce(max(dry_days), 0)) AS dry_spell_days"),
-        F.expr("max_by(date - (dry_days - 1), (dry_days, -day)) AS dry_spell_start"),
+        F.count("*").alias("n_days"),
+        F.count_if(F.col("temperature_min") < 0).alias("frost_days"),
+        F.max(rain).alias("max_rain_1d"),
+        F.max("rain_5d").alias("max_rain_5d"),
+        F.zeroifnull(F.max(dry_days)).cast("bigint").alias("dry_spell_days"),
+        F.date_from_unix_date(F.max_by(day - dry_days + 1, F.struct(dry_days, -day))).alias("dry_spell_start"),
     )
 
 
@@ -93,27 +98,32 @@ def fill_gaps(daily: DataFrame, longest_gap: int = 7) -> DataFrame:
     Each stored day first learns the known values around it, and is then expanded to the days up to
     the next stored one. So the missing days are never shuffled or sorted.
     """
-    measures = {"temperature_max": "max_filled", "temperature_min": "min_filled"}
-    forwards = Window.partitionBy("station_id").orderBy("date")
-    later = Window.partitionBy("station_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    around = {"next_date": F.lead("date").over(forwards)}
-    values, flags = [], []
-    for name, flag in measures.items():
-        known = F.expr(f"if({name} IS NULL, NULL, struct(date, {name} AS value))")
-        low, high = f"{name}_before", f"{name}_after"
-        around[low] = F.last(known, ignorenulls=True).over(forwards)
-        around[high] = F.last(known, ignorenulls=True).over(later)
-
-        span = f"datediff({high}.date, {low}.date)"
-        weighted = " + ".join(
-            f"CAST({times_sql(f'{near}.value', f'abs(datediff({far}.date, day))')} AS decimal(33,9))"
-            for near, far in ((low, high), (high, low))
-        )
-        filled = f"coalesce({low}.date < day AND {span} <= {longest_gap + 1}, false)"
-        values.append(
-            f"CASE WHEN {low}.date = day THEN {name} "
-            f"WHEN {filled} THEN CAST(round(({weighted}) / {span}, 4) AS {DECIMAL}) END AS {name}"
-        )
-        flags.append(f"{filled} AS {flag}")
-    days = daily.withColumns(around).selectExpr("*", "explode(sequence(date, coalesce(next_date - 1, date))) AS day")
-    return days.selectExpr("station_id", "day AS date", *values, *flags)
+    station = Window.partitionBy("station_id")
+    up_to_here = station.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    later = station.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    around = {"last_day": F.coalesce(F.lead("date").over(station.orderBy("date")) - 1, "date")}
+    day, values, flags = F.col("day"), [], []
+    for name, flag in _FILLED_FLAGS.items():
+        known = F.when(F.isnotnull(name), F.struct("date", F.col(name).alias("value")))
+        around[f"{name}_before"] = F.last(known, ignorenulls=True).over(up_to_here)
+        around[f"{name}_after"] = F.last(known, ignorenulls=True).over(later)
+
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+        is_filled = (before["date"] < day) & (F.datediff(after["date"], before["date"]) <= longest_gap + 1)
+        value = F.when(before["date"] == day, F.col(name)).when(is_filled, _interpolate(before, after, day))
+        values.append(value.alias(name))
+        flags.append(is_filled.eqNullSafe(True).alias(flag))
+    return (
+        daily.withColumns(around)
+        .withColumn("day", F.explode(F.sequence("date", "last_day")))
+        .select("station_id", day.alias("date"), *values, *flags)
+    )
+
+
+def _interpolate(before: Column, after: Column, day: Column) -> Column:
+    """The value on the straight line between two known ones, exact up to the final rounding to four places."""
+    elapsed, remaining = F.datediff(day, before["date"]), F.datediff(after["date"], day)
+    # At full precision, the division would keep only six places.
+    from_before = amounts.times(before["value"], remaining).cast("decimal(33,9)")
+    from_after = amounts.times(after["value"], elapsed).cast("decimal(33,9)")
+    return F.round((from_before + from_after) / (elapsed + remaining), 4).cast(amounts.DECIMAL)

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import month_label, month_starts
-from tallyhouse.operators.ordered import scan_in_order
+from tallyhouse.functions.months import month_label, month_starts
+from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.weather.pages import DAILY, LAYOUTS
 from tallyhouse.session import materialize
 from tallyhouse.sources import web
@@ -40,8 +40,7 @@ def station_list(spark: SparkSession, stations: Iterable[Mapping[str, str]]) ->
 
 def requests(stations: DataFrame, crawl: Crawl = Crawl()) -> DataFrame:
     """The `month` and `url` of every distinct station of a known category in every month."""
-    states = " ".join(f"WHEN '{layout.category}' THEN '{layout.state}'" for layout in LAYOUTS)
-    state = F.expr(f"CASE category {states} END")
+    state = F.coalesce(*(F.when(F.col("category") == layout.category, layout.state) for layout in LAYOUTS))
     query = F.format_string(_QUERY, "station_id", "month", state, "category", "alt")
     return (
         stations.where(state.isNotNull())
@@ -55,10 +54,10 @@ def requests(stations: DataFrame, crawl: Crawl = Crawl()) -> DataFrame:
 
 def fetch_status(wanted: DataFrame, stored_pages: DataFrame) -> DataFrame:
     """Add to each request how often its url was fetched, failures included, and when last."""
-    fetches = stored_pages.groupBy("url").agg(F.expr("count(*) AS n"), F.expr("max(fetched_at) AS last_fetched_at"))
-    return wanted.join(fetches, "url", "left").selectExpr(
-        *wanted.columns, "coalesce(n, 0) AS n_fetches", "last_fetched_at"
+    fetches = stored_pages.groupBy("url").agg(
+        F.count("*").alias("n_fetches"), F.max("fetched_at").alias("last_fetched_at")
     )
+    return wanted.join(fetches, "url", "left").fillna({"n_fetches": 0}).select(*wanted.columns, *fetches.columns[1:])
 
 
 def fetch_missing(
@@ -74,11 +73,7 @@ def fetch_missing(
         stored = table.read()
         missing = missing.join(stored.where("html IS NOT NULL").select("url").distinct(), "url", "left_anti")
         last_id = stored.agg(F.max("page_id")).first()[0] or 0
-    numbered = scan_in_order(missing, [], ["url"], sum_before={"earlier": "1"})
-    new_pages = materialize(
-        fetch(missing)
-        .join(numbered, "url")
-        .selectExpr(f"earlier + {last_id + 1} AS page_id", "url", "fetched_at", "html")
-    )
+    numbered = number_rows(missing, ["url"], "offset").select((F.col("offset") + last_id + 1).alias("page_id"), "url")
+    new_pages = materialize(fetch(numbered))
     table.append(new_pages)
     return new_pages

@@ -6,20 +6,24 @@ A page stays one row until it has been judged, so that refusing it whole takes n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import html_text
-from tallyhouse.functions.scalars import string_sql
-from tallyhouse.functions.typed_text import NUMBER, convert_sql, parse_sql
+from tallyhouse.functions.html_text import CELL_END, CELL_TEXT
+from tallyhouse.functions.typed_text import NUMBER, parse
 from tallyhouse.operators.evaluation import compute_once
 
+DESCRIPTION_TABLE, READINGS_TABLE = 0, 1
+
 # The site's marks for a measure without data and for a trace of rain.
 NO_DATA = "S/D"
 TRACE = "T"
+ALL_MARKS = (NO_DATA, TRACE)
 
 # The number that each mark stands for; None is null.
 Marks = Mapping[str, float | None]
@@ -27,6 +31,9 @@ Marks = Mapping[str, float | None]
 # Orders fetches from old to new.
 FETCH_ORDER = ("fetched_at", "page_id")
 
+# What is kept of a refused page.
+REFUSAL = ("page_id", "url", "reason", "row_idx", "cell")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -44,24 +51,28 @@ class Layout:
     def columns(self) -> tuple[str, ...]:
         return self.labels + self.measures
 
-    def text_sql(self, column: str, marks: Marks | None = None) -> str:
-        """A column's text in a data row's `cells`, null if empty. In a measure, marks are replaced."""
-        cell = f"get(cells, {self.columns.index(column)})"
-        cases = "".join(
-            f" WHEN {string_sql(mark)} THEN {'NULL' if value is None else string_sql(str(value))}"
-            for mark, value in (marks or {}).items()
-            if column in self.measures
-        )
-        return f"CASE {cell} WHEN '' THEN NULL{cases} ELSE {cell} END"
+    def text(self, column: str, marks: Marks | None = None, cells: Column | str = "cells") -> Column:
+        """A column's text among the cells of a data row, null if empty. In a measure, marks are replaced."""
+        cell = F.get(cells, self.columns.index(column))
+        text = F.when(cell == "", None)
+        if marks and column in self.measures:
+            for mark, value in marks.items():
+                text = text.when(cell == mark, None if value is None else str(value))
+        return text.otherwise(cell)
+
+    def typed_measures(self, data_type: str, marks: Marks) -> list[Column]:
+        """The measures in the `cells` of a good page's data row."""
+        return [self.text(name, marks).try_cast(data_type).alias(name) for name in self.measures]
 
-    def measures_sql(self, data_type: str, marks: Marks) -> list[str]:
-        """The typed measures in the `cells` of a good page."""
-        return [f"{convert_sql(self.text_sql(name, marks), data_type)} AS {name}" for name in self.measures]
+    def day(self, text: Column) -> Column:
+        """The day in a date cell; null unless it is a real day in this layout's spelling."""
+        if self.date_separator != "-":
+            text = F.translate(text, self.date_separator + "-", "-" + self.date_separator)
+        return parse(text, "date")
 
-    def day_sql(self) -> str:
-        """The day in a data row's `cells`; null unless it is a real day in this layout's spelling."""
-        separator = self.date_separator
-        return parse_sql(f"translate(get(cells, 0), '{separator}-', '-{separator}')", "date")
+    def row_pattern(self, measure: str) -> str:
+        """A pattern for a data row of the right width whose measures all match `measure`."""
+        return rf"\t{CELL_TEXT}" * len(self.labels) + rf"\t{measure}" * len(self.measures)
 
 
 DAILY = Layout(
@@ -85,74 +96,80 @@ HOURLY = Layout(
 LAYOUTS = (DAILY, HOURLY)
 
 
-def by_kind_sql(value: Callable[[Layout], object]) -> str:
-    """An expression that depends on the layout of each row's `kind`."""
-    return "CASE kind " + " ".join(f"WHEN '{layout.kind}' THEN {value(layout)}" for layout in LAYOUTS) + " END"
+def measure_pattern(marks: Iterable[str] = ALL_MARKS) -> str:
+    """A pattern for a measure that is a number, one of the marks or empty."""
+    return f"(?:{'|'.join([NUMBER, *map(re.escape, marks)])})?+"
+
+
+def by_kind(value: Callable[[Layout], Column | int]) -> Column:
+    """A column that depends on the layout of each row's `kind`."""
+    kind = F.col("kind")
+    return F.when(kind == DAILY.kind, value(DAILY)).when(kind == HOURLY.kind, value(HOURLY))
 
 
 def identify(pages: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Add the `station_id`, `month` and `kind` that a page's url asks for; `layout` keeps one kind."""
     station, month, state = (
-        f"regexp_extract(url, '[?&]{name}=([^&]*)', 1)" for name in ("estaciones", "CBOFiltro", "estado")
+        F.regexp_extract("url", f"[?&]{parameter}=([^&]*)", 1) for parameter in ("estaciones", "CBOFiltro", "estado")
     )
-    kinds = " ".join(f"WHEN '{known.state}' THEN '{known.kind}'" for known in LAYOUTS)
-    identified = pages.selectExpr(
-        "*",
-        f"{station} AS station_id",
-        f"{month} AS month",
-        f"if({station} <> '' AND {month} <> '', CASE {state} {kinds} END, NULL) AS kind",
-    )
-    return identified.where(f"kind = '{layout.kind}'") if layout else identified
+    kind = F.when((station == "") | (month == ""), None)
+    for known in LAYOUTS:
+        kind = kind.when(state == known.state, known.kind)
+    identified = pages.withColumns({"station_id": station, "month": month, "kind": kind})
+    return identified.where(F.col("kind") == layout.kind) if layout else identified
 
 
 def check(pages: DataFrame) -> DataFrame:
-    """Replace the `html` of identified pages by their `data_rows`, and say why a page is bad.
+    """Replace the `html` of identified pages by `data`, the grid of their data rows, and say why a page is bad.
 
     `reason` is null for a good page, and else the first of `unknown_url`, `no_html`, `no_table`,
     `width` and `value` that applies. The last two give the `row_idx` of the first such row in the
     table, and `value` also the offending `cell`.
     """
-    header_rows = by_kind_sql(lambda layout: layout.header_rows)
-    width = by_kind_sql(lambda layout: len(layout.columns))
-    labels = by_kind_sql(lambda layout: len(layout.labels))
-    measure = f"(?:{NUMBER}|{NO_DATA}|{TRACE})?+"
-
-    tables = pages.withColumn("tables", html_text.grids("html", first=1, last=1))
-    rows = compute_once(
-        tables,
-        fetched=F.expr("html IS NOT NULL"),
-        width=F.expr(width),
-        labels=F.expr(labels),
-        data_rows=F.expr(f"slice(get(tables, 0), {header_rows} + 1, array_size(get(tables, 0)))"),
+
+    def data(layout: Layout) -> Column:
+        return html_text.skip_rows("grid", layout.header_rows)
+
+    def first_unfit_cell(layout: Layout) -> Column:
+        before = rf"(?:\t{CELL_TEXT}){{{len(layout.labels)}}}(?:\t{measure_pattern()}{CELL_END})*+"
+        return F.regexp_extract("from_fault", rf"\A\n{before}\t({CELL_TEXT})", 1)
+
+    # Skipping the rows that are in order leaves nothing of a good page, and else starts at its first fault.
+    judged = compute_once(
+        pages.withColumn("grid", html_text.grid("html", READINGS_TABLE)),
+        is_fetched=F.isnotnull("html"),
+        data=by_kind(data),
+        from_fault=by_kind(lambda kind: html_text.skip_matching_rows(data(kind), kind.row_pattern(measure_pattern()))),
     )
-    # Cells hold no line breaks, so one match over the joined measures checks a whole row.
-    unfit_row = rf"array_join(slice(cells, labels + 1, width), '\n') NOT RLIKE r'\A{measure}(?:\n{measure})*+\z'"
-    faults = compute_once(
-        rows,
-        misshapen=F.expr("int(array_position(transform(data_rows, cells -> size(cells) <> width), true))"),
-        unfit=F.expr(f"int(array_position(transform(data_rows, cells -> {unfit_row}), true))"),
+    from_misshapen = by_kind(lambda layout: html_text.skip_matching_rows("from_fault", layout.row_pattern(CELL_TEXT)))
+    is_misshapen, is_faulty = from_misshapen != "", F.col("from_fault") != ""
+    reason = (
+        F.when(F.isnull("kind"), "unknown_url")
+        .when(~F.col("is_fetched"), "no_html")
+        .when(F.isnull("data"), "no_table")
+        .when(is_misshapen, "width")
+        .when(is_faulty, "value")
     )
-    return faults.selectExpr(
+    reported = F.when(is_misshapen, from_misshapen).otherwise(F.col("from_fault"))
+    return judged.select(
         *(column for column in pages.columns if column != "html"),
-        "data_rows",
-        """CASE WHEN kind IS NULL THEN 'unknown_url'
-                WHEN NOT fetched THEN 'no_html'
-                WHEN misshapen IS NULL THEN 'no_table'
-                WHEN misshapen > 0 THEN 'width'
-                WHEN unfit > 0 THEN 'value'
-           END AS reason""",
-        f"coalesce(nullif(misshapen, 0), nullif(unfit, 0)) - 1 + {header_rows} AS row_idx",
-        rf"""CASE WHEN misshapen = 0 AND unfit > 0 THEN
-               get(filter(slice(data_rows[unfit - 1], labels + 1, width), text -> text NOT RLIKE r'\A{measure}\z'), 0)
-             END AS cell""",
+        "data",
+        reason.alias("reason"),
+        F.when(is_faulty, F.size(html_text.rows("grid")) - F.size(html_text.rows(reported))).alias("row_idx"),
+        F.when(is_faulty & ~is_misshapen, by_kind(first_unfit_cell)).alias("cell"),
     )
 
 
 def data_rows(checked: DataFrame) -> DataFrame:
-    """One row per data row of the good pages, with its `row_no` and its `cells`."""
-    return checked.where("reason IS NULL").selectExpr("* EXCEPT (data_rows)", "posexplode(data_rows) AS (row_no, cells)")
+    """One row per data row of the good pages: its `row_no`, the `row` as in the grid, and its `cells`."""
+    return (
+        checked.where("reason IS NULL")
+        .select("*", F.posexplode(html_text.rows("data")).alias("row_no", "row"))
+        .withColumn("cells", html_text.cells("row"))
+        .drop("data")
+    )
 
 
 def refused(checked: DataFrame) -> DataFrame:
     """The bad pages, as they are quarantined."""
-    return checked.where("reason IS NOT NULL").select("page_id", "url", "reason", "row_idx", "cell")
+    return checked.where("reason IS NOT NULL").select(*REFUSAL)

@@ -12,7 +12,7 @@ from tallyhouse.functions import html_text
 from tallyhouse.plans.weather import backfill, climate, crawl, export, ingest, series, stations
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.zones import Warehouse
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,9 +22,12 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 def html_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The cell grid of every table in every page, a row per table row."""
     pages = Inputs(spark, folder).pages()
-    tables = pages.select("page_id", F.posexplode(html_text.grids("html")).alias("table_idx", "grid"))
-    rows = tables.withColumn("n_rows", F.size("grid")).selectExpr("*", "posexplode(grid) AS (row_idx, cells)")
-    return rows.select("page_id", "table_idx", "row_idx", "n_rows", "cells")
+    return (
+        pages.select("page_id", F.posexplode(html_text.grids("html")).alias("table_idx", "grid"))
+        .withColumn("n_rows", F.size(html_text.rows("grid")))
+        .select("*", F.posexplode(html_text.rows("grid")).alias("row_idx", "row"))
+        .select("page_id", "table_idx", "row_idx", "n_rows", html_text.cells("row").alias("cells"))
+    )
 
 
 def station_metadata(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,9 +37,7 @@ def station_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_station(spark: SparkSession, folder: str) -> DataFrame:
     """The station dimension: place, coordinates and altitude."""
-    table = Warehouse.scratch(spark).staging("DimStation")
-    table.replace(stations.station_dimension(Inputs(spark, folder).pages()))
-    return table.read()
+    return stations.rebuild_dimension(Inputs(spark, folder).pages(), Warehouse.scratch(spark)).read()
 
 
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,66 +2,85 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.scalars import month_start
-from tallyhouse.functions.typed_text import DECIMAL, parse_sql
-from tallyhouse.operators.keyed import latest_per_key, upsert
+from tallyhouse.functions import html_text
+from tallyhouse.functions.amounts import DECIMAL
+from tallyhouse.functions.months import month_start
+from tallyhouse.functions.typed_text import parse
+from tallyhouse.operators.evaluation import compute_once
+from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.merge import KeyedTable
 from tallyhouse.plans.weather import pages
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, HOURLY, NO_DATA, TRACE, Layout
 from tallyhouse.session import checkpoint, run_together
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.zones import Warehouse
 
 # Missing data stays missing, so that it cannot pull a mean towards zero.
 MARKS = {NO_DATA: None, TRACE: 0.1}
 
 # Of the readings of one time, the last row of the latest page counts.
-_PRECEDENCE = (*FETCH_ORDER, "row_no")
+PRECEDENCE = (*FETCH_ORDER, "row_no")
 
 
 @dataclass(frozen=True)
 class Series:
-    """A series: its table, its pages, and its time column as an expression over a data row's `cells`."""
+    """A series: its table, its pages, its time column, and how that is read from a row's label cells."""
 
     table: str
     layout: Layout
     time: str
-    time_sql: str
+    read_time: Callable[[Column], Column]
 
     @property
-    def key(self) -> tuple[str, str]:
-        return "station_id", self.time
+    def key(self) -> list[str]:
+        return ["station_id", self.time]
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return *self.key, *self.layout.measures, "page_id"
-
-
-DAILY_SERIES = Series("DailySeries", DAILY, "date", parse_sql("get(cells, 0)", "date"))
-HOURLY_SERIES = Series(
-    "HourlySeries",
-    HOURLY,
-    "observed_at",
-    "CASE WHEN length(get(cells, 0)) = 10 AND length(get(cells, 1)) = 5 THEN "
-    + parse_sql("concat(translate(get(cells, 0), '/-', '-/'), ' ', get(cells, 1), ':00')", "timestamp_ntz")
-    + " END",
-)
-
-
-def timed_readings(series: Series, checked: DataFrame) -> DataFrame:
-    """Every reading of the good pages that has a real time, with the fetch and row it comes from."""
-    readings = pages.data_rows(checked).selectExpr("*", f"explode(array({series.time_sql})) AS {series.time}")
-    return readings.where(f"{series.time} IS NOT NULL").selectExpr(
-        *series.key, *series.layout.measures_sql(DECIMAL, MARKS), *_PRECEDENCE
-    )
+
+def _day_and_hour(labels: Column) -> Column:
+    """A day as `yyyy/MM/dd`, a tab and a time as `HH:mm`; null if either is written otherwise."""
+    return parse(F.concat(F.translate(labels, "/-\t ", "-/ \t"), F.lit(":00")), "timestamp_ntz")
+
+
+DAILY_SERIES = Series("DailySeries", DAILY, "date", DAILY.day)
+HOURLY_SERIES = Series("HourlySeries", HOURLY, "observed_at", _day_and_hour)
+SERIES = {series.layout.kind: series for series in (DAILY_SERIES, HOURLY_SERIES)}
+
+
+def _with_time(series: Series, checked: DataFrame) -> DataFrame:
+    labels = html_text.leading_cells("row", len(series.layout.labels))
+    rows = pages.data_rows(checked).withColumn("labels", labels)
+    return compute_once(rows, **{series.time: series.read_time(F.col("labels"))})
+
+
+def timed_rows(series: Series, checked: DataFrame) -> DataFrame:
+    """Every data `row` of the good pages that has a real time, with the fetch that it comes from.
+
+    The measures are still text, which is several times cheaper to sort and shuffle than decimals.
+    """
+    return _with_time(series, checked).where(F.isnotnull(series.time)).select(*series.key, "row", *PRECEDENCE)
+
+
+def with_measures(series: Series, rows: DataFrame) -> DataFrame:
+    """Replace `row` by its measures as exact decimals."""
+    others = (column for column in rows.columns if column not in (*series.key, "row"))
+    measures = series.layout.typed_measures(DECIMAL, MARKS)
+    return rows.withColumn("cells", html_text.cells("row")).select(*series.key, *measures, *others)
 
 
 def from_pages(series: Series, stored_pages: DataFrame) -> DataFrame:
     """The series that the pages give, without storing it."""
-    readings = timed_readings(series, pages.check(pages.identify(stored_pages, series.layout)))
-    return latest_per_key(readings, series.key, _PRECEDENCE).select(*series.columns)
+    rows = timed_rows(series, pages.check(pages.identify(stored_pages, series.layout)))
+    return with_measures(series, latest_per_key(rows, series.key, PRECEDENCE)).drop("fetched_at", "row_no")
+
+
+def read_stored(series: Series, warehouse: Warehouse) -> DataFrame:
+    """The series as `merge_pages` has stored it, with the same columns as `from_pages`."""
+    return warehouse.staging(series.table).read().drop("fetched_at", "row_no", "month")
 
 
 def merge_pages(series: Series, new_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -71,24 +90,24 @@ def merge_pages(series: Series, new_pages: DataFrame, warehouse: Warehouse) -> D
     time are quarantined.
     """
     checked = checkpoint(pages.check(pages.identify(new_pages, series.layout)))
-    readings = timed_readings(series, checked).withColumn("month", month_start(series.time))
-    untimed = (
-        pages.data_rows(checked)
-        .where(f"({series.time_sql}) IS NULL")
-        .selectExpr(
-            "page_id",
-            "url",
-            "'time' AS reason",
-            f"row_no + {series.layout.header_rows} AS row_idx",
-            f"array_join(slice(cells, 1, {len(series.layout.labels)}), ' ') AS cell",
-        )
-    )
-    table, quarantine = warehouse.staging(series.table), warehouse.quarantine(series.table)
-    run_together(
-        warehouse.spark,
-        [
-            lambda: upsert(table, readings, series.key, _PRECEDENCE, "month"),
-            lambda: quarantine.append(pages.refused(checked).union(untimed)),
-        ],
+
+    def merge() -> None:
+        readings = with_measures(series, timed_rows(series, checked)).withColumn("month", month_start(series.time))
+        KeyedTable(warehouse.staging(series.table), series.key, "month").upsert(readings, PRECEDENCE)
+
+    def quarantine() -> None:
+        warehouse.quarantine(series.table).append(pages.refused(checked).unionByName(_untimed_rows(series, checked)))
+
+    run_together(warehouse.spark, [merge, quarantine])
+    return read_stored(series, warehouse)
+
+
+def _untimed_rows(series: Series, checked: DataFrame) -> DataFrame:
+    untimed = _with_time(series, checked).where(F.isnull(series.time))
+    return untimed.select(
+        "page_id",
+        "url",
+        F.lit("time").alias("reason"),
+        (F.col("row_no") + series.layout.header_rows).alias("row_idx"),
+        F.translate("labels", "\t", " ").alias("cell"),
     )
-    return table.read().select(*series.columns)

@@ -2,75 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import html_text
-from tallyhouse.functions.typed_text import parse_sql
+from tallyhouse.functions.typed_text import parse
 from tallyhouse.operators.evaluation import compute_once
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.operators.nearest import nearest_neighbours
 from tallyhouse.plans.weather import pages
 from tallyhouse.session import materialize
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.zones import Warehouse
+
+STATIONS = "DimStation"
 
 PAIRS_PER_ROW = 3
 
 
 def _with_description(stored_pages: DataFrame) -> DataFrame:
-    """Add the rows of table 0 below its title, as `description`."""
-    tables = stored_pages.withColumn("tables", html_text.grids("html", last=0))
-    return compute_once(tables, description=F.expr("slice(get(tables, 0), 2, array_size(get(tables, 0)))"))
-
-
-# Each row holds labels and values side by side. In the last row, the second value spans the third pair.
-_PAIRS = f"""
-    filter(
-      flatten(transform(description, (cells, i) -> transform(
-        sequence(0, {PAIRS_PER_ROW} - if(i = size(description) - 1, 2, 1)),
-        pair -> named_struct(
-          'row_idx', i + 1,
-          'pair_idx', pair,
-          'key', replace(get(cells, 2 * pair), '{html_text.NO_BREAK_SPACE}:'),
-          'value', if(get(cells, 2 * pair + 1) = '', NULL, get(cells, 2 * pair + 1)))))),
-      pair -> pair.key IS NOT NULL)"""
+    """Replace `html` by `description`, the grid of the description table below its title."""
+    description = html_text.skip_rows(html_text.grid("html", pages.DESCRIPTION_TABLE), 1)
+    return compute_once(stored_pages, description=description).drop("html")
+
+
+def _pairs(described: DataFrame) -> DataFrame:
+    """A row per `key` and `value` of each description, whose rows hold them side by side."""
+    row_idx, pair_idx = F.col("row_idx"), F.col("pair_idx")
+    # In the last row, the second value spans the place of the third pair.
+    last_pair = F.when(row_idx < F.size("rows"), PAIRS_PER_ROW - 1).otherwise(PAIRS_PER_ROW - 2)
+    label, value = F.get("cells", 2 * pair_idx), F.get("cells", 2 * pair_idx + 1)
+    return (
+        described.withColumn("rows", html_text.rows("description"))
+        .select("*", F.posexplode("rows").alias("below_title", "row"))
+        .withColumns({"row_idx": F.col("below_title") + 1, "cells": html_text.cells("row")})
+        .withColumn("pair_idx", F.explode(F.sequence(F.lit(0), last_pair)))
+        .where(label.isNotNull())
+        .withColumn("key", F.replace(label, F.lit(html_text.NO_BREAK_SPACE + ":")))
+        .withColumn("value", F.when(value != "", value))
+    )
 
 
 def metadata_pairs(stored_pages: DataFrame) -> DataFrame:
     """The description of every page as clean key/value pairs."""
-    return _with_description(stored_pages).selectExpr("page_id", f"inline({_PAIRS})")
+    return _pairs(_with_description(stored_pages)).select("page_id", "row_idx", "pair_idx", "key", "value")
 
 
 def station_dimension(stored_pages: DataFrame) -> DataFrame:
     """One row per station with its place, coordinates and altitude, from its latest description."""
 
-    def value(key: str) -> str:
-        return f"get(filter(pairs, pair -> pair.key = '{key}'), 0).value"
+    def first_value(key: str) -> Column:
+        return F.min_by("value", F.when(F.col("key") == key, F.struct("row_idx", "pair_idx")))
 
     described = _with_description(pages.identify(stored_pages).where("kind IS NOT NULL"))
-    described = described.where("exists(description, cells -> size(cells) > 0)")
-    latest = latest_per_key(described, ["station_id"], pages.FETCH_ORDER).withColumn("pairs", F.expr(_PAIRS))
-    metres = rf"regexp_replace({value('Altitud')}, r' m\z', '')"
-    return latest.selectExpr(
-        "station_id",
-        "kind",
-        f"{value('Departamento')} AS department",
-        f"{value('Provincia')} AS province",
-        f"{value('Distrito')} AS district",
-        f"{parse_sql(value('Latitud'), 'double')} AS latitude",
-        f"{parse_sql(value('Longitud'), 'double')} AS longitude",
-        f"{parse_sql(metres, 'double')} AS altitude",
-        "page_id",
+    with_cells = described.where(F.col("description").contains("\t"))
+    return (
+        _pairs(latest_per_key(with_cells, ["station_id"], pages.FETCH_ORDER))
+        .groupBy("station_id", "kind")
+        .agg(
+            first_value("Departamento").alias("department"),
+            first_value("Provincia").alias("province"),
+            first_value("Distrito").alias("district"),
+            parse(first_value("Latitud"), "double").alias("latitude"),
+            parse(first_value("Longitud"), "double").alias("longitude"),
+            parse(F.regexp_replace(first_value("Altitud"), r" m\z", ""), "double").alias("altitude"),
+            F.max("page_id").alias("page_id"),
+        )
     )
 
 
+def rebuild_dimension(stored_pages: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the stored station dimension."""
+    table = warehouse.staging(STATIONS)
+    table.replace(station_dimension(stored_pages))
+    return table
+
+
 def neighbouring_stations(stations: DataFrame, count: int = 3) -> DataFrame:
     """The nearest other stations of each station with valid coordinates, and how much higher they lie."""
     located = stations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-    located = materialize(located.selectExpr("struct(station_id, altitude) AS id", "latitude", "longitude"))
-    return nearest_neighbours(located, count).selectExpr(
+    points = materialize(located.select(F.struct("station_id", "altitude").alias("id"), "latitude", "longitude"))
+    return nearest_neighbours(points, count).select(
         "id.station_id",
         "position",
-        "neighbour.station_id AS neighbour_id",
+        F.col("neighbour.station_id").alias("neighbour_id"),
         "distance_km",
-        "neighbour.altitude - id.altitude AS altitude_difference",
+        (F.col("neighbour.altitude") - F.col("id.altitude")).alias("altitude_difference"),
     )

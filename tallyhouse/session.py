@@ -22,6 +22,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream checkpoints in every batch; Spark drops each checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -41,6 +43,10 @@ def apply_defaults(spark: SparkSession) -> None:
     defaults = {
         # Split a hot join key even if the next step then has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Few shuffled bytes can be much work, such as a file per day, so keep them on all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Exports come as very many small files, of which Spark would give a task no more than 32.
+        "spark.sql.files.openCostInBytes": "512k",
         # List a partitioned table with a task per core instead of a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
@@ -58,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="tallyhouse-")
         context.setCheckpointDir(folder)

@@ -11,14 +11,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions import csv_text
-from tallyhouse.functions.scalars import string_sql
-from tallyhouse.functions.typed_text import SPELLINGS, convert_sql, parse_sql
+from tallyhouse.functions.typed_text import SURE_SPELLINGS, conversion_sql, parse
 from tallyhouse.operators.evaluation import compute_once
 from tallyhouse.sources.csv_blocks import records_from_lines
 
+# Conditions on checked records.
 GOOD = "record_no > 0 AND reason IS NULL"
 BAD = "reason IS NOT NULL"
 
@@ -28,8 +28,8 @@ WHOLE_FILE_BYTES = 32 << 20
 def split_records(files: DataFrame) -> DataFrame:
     """Replace the column `content`, a whole file, by a row per `record_no` and `record`."""
     return (
-        files.select("*", F.posexplode_outer(csv_text.records("content")).alias("record_no", "record"))
-        .withColumn("record_no", F.expr("bigint(coalesce(record_no, 0))"))
+        files.select("*", F.posexplode_outer(csv_text.records(F.col("content"))).alias("record_no", "record"))
+        .withColumn("record_no", F.zeroifnull("record_no").cast("bigint"))
         .drop("content")
     )
 
@@ -42,15 +42,15 @@ def read_records(spark: SparkSession, paths: Sequence[str], whole_file_bytes: in
     """
     files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    records = split_records(files.where(~is_large).selectExpr("_metadata.file_path", "string(content) AS content"))
+    records = split_records(files.where(~is_large).select("_metadata.file_path", F.col("content").cast("string")))
     if files.where(is_large).isEmpty():
         return records
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(is_large)
     return records.unionByName(records_from_lines(lines))
 
 
-def _declared_fields(schemas: Mapping[str, StructType]) -> Column:
-    """The fields of each row's `source_table`, so that one scan checks files of all sources."""
+def declared_fields(schemas: Mapping[str, StructType]) -> Column:
+    """The `name`, `type` and `required` of the fields of each row's `source_table`; null if it has no schema."""
     declared = {
         table: [{"name": f.name, "type": f.dataType.simpleString(), "required": not f.nullable} for f in schema]
         for table, schema in schemas.items()
@@ -62,39 +62,76 @@ def _declared_fields(schemas: Mapping[str, StructType]) -> Column:
 def check_records(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     """Hold each record against the schema of its `source_table`; records of other sources are dropped.
 
-    Adds the fields' `texts` and, for a bad record, the first `reason` that applies: `open_quote`,
-    `field_count`, or else `required` or `type`, with the name of the first failing `field`.
+    A bad record gets the first `reason` that applies: `open_quote`, `field_count`, or else `required`
+    or `type`, with the name of the first failing `field`. One pattern per source clears nearly all
+    records at a glance, and only the rest are taken apart.
     """
-    unfit = " ".join(f"WHEN '{kind}' THEN {parse_sql('text', kind)} IS NULL" for kind in SPELLINGS)
-    fault = f"""
-        CASE
-          WHEN record_no = 0 THEN NULL
-          WHEN open_quote THEN named_struct('reason', 'open_quote', 'field', string(NULL))
-          WHEN size(texts) <> size(declared) THEN named_struct('reason', 'field_count', 'field', string(NULL))
-          ELSE get(array_compact(zip_with(texts, declared, (text, field) -> CASE
-            WHEN text IS NULL OR (text = '' AND field.type <> 'string')
-              THEN if(field.required, named_struct('reason', 'required', 'field', field.name), NULL)
-            WHEN CASE field.type {unfit} END
-              THEN named_struct('reason', 'type', 'field', field.name)
-          END)), 0)
-        END"""
-    known = records.where(f"source_table IN ({', '.join(map(string_sql, schemas))})")
-    split = compute_once(known, texts=csv_text.fields("record"), open_quote=csv_text.ends_inside_quotes("record"))
-    checked = compute_once(split.withColumn("declared", _declared_fields(schemas)), fault=F.expr(fault))
-    return checked.selectExpr(*records.columns, "texts", "fault.reason", "fault.field")
+    source, record = F.col("source_table"), F.col("record")
+    is_clear = F.when(F.col("record_no") == 0, True)
+    for name, schema in schemas.items():
+        is_clear = is_clear.when(source == name, record.rlike(rf"\A{','.join(map(_sure_pattern, schema))}\z"))
+    fault = F.when(~is_clear, _first_fault(record, schemas))
+    checked = compute_once(records.where(source.isin(*schemas)), fault=fault)
+    return checked.select(*records.columns, "fault.reason", "fault.field")
+
+
+def _sure_pattern(field: StructField) -> str:
+    """A pattern that only matches where the field is good."""
+    data_type = field.dataType.simpleString()
+    if data_type == "string":
+        return csv_text.CLOSED_FIELD if field.nullable else f"(?=[^,]){csv_text.CLOSED_FIELD}"
+    spelling = SURE_SPELLINGS[data_type]
+    value = f'(?:{spelling}|"(?!"){spelling}")'
+    return f"{value}?" if field.nullable else f"(?=[^,]){value}"
+
+
+def _first_fault(record: Column, schemas: Mapping[str, StructType]) -> Column:
+    """The `reason` and `field` of a record's first fault, or null."""
+    types = sorted({field.dataType.simpleString() for schema in schemas.values() for field in schema} - {"string"})
+    no_field = F.lit(None).cast("string")
+
+    def fault(reason: str, field: Column = no_field) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), field.alias("field"))
+
+    def field_fault(text: Column, field: Column) -> Column:
+        data_type = field["type"]
+        is_string = data_type == "string"
+        fits = F.when(is_string, True)
+        for name in types:
+            fits = fits.when(data_type == name, parse(text, name).isNotNull())
+        is_missing = text.isNull() | ((text == "") & ~is_string)
+        missing = F.when(field["required"], fault("required", field["name"]))
+        return F.when(is_missing, missing).when(~fits, fault("type", field["name"]))
+
+    texts, declared = csv_text.fields(record), declared_fields(schemas)
+    return (
+        F.when(csv_text.ends_inside_quotes(record), fault("open_quote"))
+        .when(F.size(texts) != F.size(declared), fault("field_count"))
+        .otherwise(F.get(F.array_compact(F.zip_with(texts, declared, field_fault)), 0))
+    )
 
 
-def typed_rows(checked: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """The good ones among the checked records of one source: the columns in `keep`, then its fields."""
+def good_fields(checked: DataFrame) -> DataFrame:
+    """The good ones among checked records, with the array `texts` of their fields."""
+    return checked.where(GOOD).withColumn("texts", csv_text.fields(F.col("record")))
+
 
-    def column(position: int, name: str, kind: str) -> str:
-        text = f"get(texts, {position})"
-        return (text if kind == "string" else convert_sql(f"nullif({text}, '')", kind)) + f" AS `{name}`"
+def as_table(split: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The `good_fields` of one source as typed columns, after the columns in `keep`."""
 
-    columns = (column(position, f.name, f.dataType.simpleString()) for position, f in enumerate(schema))
-    return checked.where(GOOD).selectExpr(*keep, *columns)
+    def column(position: int, field: StructField) -> str:
+        text, data_type = f"get(texts, {position})", field.dataType.simpleString()
+        value = text if data_type == "string" else conversion_sql(f"nullif({text}, '')", data_type)
+        return f"{value} AS `{field.name}`"
+
+    return split.selectExpr(*keep, *(column(position, field) for position, field in enumerate(schema)))
+
+
+def typed_rows(checked: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The good ones among the checked records of one source: the columns in `keep`, then its fields."""
+    return as_table(good_fields(checked), schema, keep)
 
 
 def bad_records(checked: DataFrame) -> DataFrame:
     """The bad ones among checked records, with their origin, raw text and reason."""
-    return checked.where(BAD).drop("texts")
+    return checked.where(BAD)

@@ -8,19 +8,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store."""
+    """A folder on local disk, HDFS or an object store, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
         self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _java(self, name: str):
-        return getattr(self._jvm, name)
-
-    def _child(self, name: str):
-        return self._path.suffix(f"/{name}")
-
     def names(self) -> list[str]:
         """The visible entries in order; none if the folder does not exist."""
         if not self._system.exists(self._path):
@@ -31,6 +25,10 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path; 0 if there is nothing."""
+        return self._system.getContentSummary(self._path).getLength() if self._system.exists(self._path) else 0
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._child(name))
@@ -49,3 +47,9 @@ class Folder:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def _java(self, name: str):
+        return getattr(self._jvm, name)
+
+    def _child(self, name: str):
+        return self._path.suffix(f"/{name}")

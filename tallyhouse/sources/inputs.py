@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.operators.evaluation import spread
 from tallyhouse.session import apply_defaults
 from tallyhouse.sources.csv_files import check_records, split_records, typed_rows
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 
 # Gives the rows of a source table by its name: `Inputs.source` or `Warehouse.source`.
@@ -47,6 +47,18 @@ TABLE_OF_SOURCE = {source: table for table, source in _SINGLE.items()} | {
     source: table for table, sources in _STACKED.items() for source in sources
 }
 
+# The tables whose text is costly to parse, each with a unique key to deal its rows out by.
+_PARSED = {
+    "station_pages": "page_id",
+    "csv_files": "file_id",
+    "raw_person": "businessentityid",
+    "raw_store": "businessentityid",
+}
+# A compressed table below this size per core may have too few row groups to occupy all cores.
+_SPLIT_BYTES = 32 << 20
+# This much compressed text is enough parsing to be worth a task.
+_TASK_BYTES = 128 << 10
+
 
 def _stacked_schema(sources: tuple[str, ...]) -> StructType:
     fields = {field.name: field for source in sources for field in SOURCE_SCHEMAS[source]}
@@ -76,22 +88,24 @@ class Inputs:
         apply_defaults(self.spark)
 
     def table(self, name: str) -> DataFrame:
+        """The rows of one table, as delivered."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def source(self, name: str) -> DataFrame:
         """The rows and columns of one source table, wherever it is delivered."""
         table = TABLE_OF_SOURCE[name]
         if table in _SINGLE:
-            return self.table(table)
-        return self.table(table).where(f"source_table = '{name}'").selectExpr(*SOURCE_SCHEMAS[name].names)
+            return self._spread(table, self.table(table))
+        stacked = self.table(table)
+        return stacked.where(stacked.source_table == name).select(*SOURCE_SCHEMAS[name].names)
 
     def pages(self) -> DataFrame:
-        """The fetched weather pages, spread for parsing."""
-        return spread(self.table("station_pages"), "page_id")
+        """The fetched weather pages."""
+        return self._spread("station_pages", self.table("station_pages"))
 
     def csv_records(self, feed: str | None = None) -> DataFrame:
         """The numbered records of the delivered CSV files, of one feed or of all."""
-        files = spread(self.table("csv_files"), "file_id").drop("arrived_at")
+        files = self._spread("csv_files", self.table("csv_files")).drop("arrived_at")
         return split_records(files.where(files.feed == feed) if feed else files)
 
     def csv_rows(self, source: str, feed: str | None = None) -> DataFrame:
@@ -105,8 +119,13 @@ class Inputs:
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-
-    def page_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The weather pages as they are fetched, spread for parsing."""
-        return spread(self.stream("station_pages", max_bytes_per_batch), "page_id", self.table("station_pages"))
+        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal a small table out to all cores for parsing. A large one splits by itself and is not shuffled."""
+        if name not in _PARSED:
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        size = Folder(self.spark, f"{self.folder}/{name}.parquet").size()
+        tasks = min(cores, size // _TASK_BYTES)
+        return rows.repartition(tasks, _PARSED[name]) if tasks > 1 and size < cores * _SPLIT_BYTES else rows

@@ -7,7 +7,8 @@ from collections.abc import Iterable, Mapping
 from importlib import resources
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The type names of schema files and the Spark types they stand for.
@@ -46,13 +47,13 @@ def read_schema(path: str | Path, table: str | None = None) -> T.StructType:
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The schema's columns in its order and types. A null in a required field fails the job."""
 
-    def column(field: T.StructField) -> str:
-        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
+    def column(field: T.StructField) -> Column:
+        value = F.col(field.name).cast(field.dataType.simpleString())
         if not field.nullable:
-            value = f"coalesce({value}, raise_error('required field {field.name} is null'))"
-        return f"{value} AS `{field.name}`"
+            value = F.coalesce(value, F.raise_error(f"required field {field.name} is null"))
+        return value.alias(field.name)
 
-    return rows.selectExpr(*map(column, schema))
+    return rows.select(*map(column, schema))
 
 
 def _source_schemas() -> dict[str, T.StructType]:

@@ -1,4 +1,4 @@
-"""Parquet tables that change whole or not at all, and the zones that hold them.
+"""Parquet tables that change whole or not at all.
 
 Spark's overwrite mode deletes the old rows before it writes the new ones, so a failed run loses the
 table. Here Spark writes every change to a fresh folder. Only when that has succeeded, a small
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Container, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.scalars import string_sql
-from tallyhouse.session import apply_defaults, scratch_folder
 from tallyhouse.sources.filesystem import Folder
 
 
@@ -34,26 +32,50 @@ class Stamp(NamedTuple):
     step: str
 
 
+@dataclass(frozen=True)
+class _Write:
+    """The folder of one write, with those of its partitions or files that still belong to the table."""
+
+    folder: str
+    entries: list[str]
+    is_whole: bool = True
+
+    def parts(self) -> list[str]:
+        return [entry.rpartition("=")[2] for entry in self.entries]
+
+    def only(self, parts: Container[str]) -> _Write:
+        entries = [entry for entry, part in zip(self.entries, self.parts()) if part in parts]
+        return _Write(self.folder, entries, self.is_whole and entries == self.entries)
+
+    def paths(self) -> list[str]:
+        return [self.folder] if self.is_whole else [f"{self.folder}/{entry}" for entry in self.entries]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
+    writes: list[_Write] = field(default_factory=list)
     stamps: dict[str, str] = field(default_factory=dict)
 
 
-def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _create_zone(spark: SparkSession, root: str, zone: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}` LOCATION {string_sql(f'{root}/{zone}')}")
+def create_zone(spark: SparkSession, root: str, zone: str) -> None:
+    """Make a zone a database in the session's catalog, unless it is one already."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}` LOCATION {_quoted(f'{root}/{zone}')}")
 
 
 @dataclass(frozen=True)
 class Table:
-    """One stored table. It may be partitioned by a non-null date, number or plain word."""
+    """One stored table. It may be partitioned by a non-null date, number or plain word.
+
+    A table can be read and replaced in *parts*: its partitions, named by their value as text, or else
+    its files, named by their file name.
+    """
 
     spark: SparkSession
     root: str
@@ -65,153 +87,107 @@ class Table:
         return f"{self.root}/{self.zone}/{self.name}"
 
     def exists(self) -> bool:
-        return self._version().number > 0
+        """Whether any write to the table has finished."""
+        return bool(self._versions().names())
 
     def has(self, stamp: Stamp | None) -> bool:
         """Whether the write with this stamp is already in the table."""
-        return stamp is not None and self._version().stamps.get(stamp.job) == stamp.step
-
-    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
-        """The rows. `partitions` picks partitions by their value as text; others are not even listed."""
-        version = self._version()
-        if version.schema is None:
-            raise FileNotFoundError(f"table {self.zone}.{self.name} does not exist in {self.root}")
-        schema = StructType.fromJson(version.schema)
-        folders = [folder for folder in version.folders if not partitions or partitions(_partition(folder))]
-        if not folders:
+        return stamp is not None and self._current().stamps.get(stamp.job) == stamp.step
+
+    def read(self, parts: Container[str] | None = None) -> DataFrame:
+        """The current rows, or those of the given parts. Other parts are not even listed."""
+        version = self._current()
+        schema = self._schema(version)
+        writes = version.writes if parts is None else [write.only(parts) for write in version.writes]
+        paths = [f"{self.path}/{path}" for write in writes for path in write.paths()]
+        if not paths:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(
-            *(f"`{name}`" for name in schema.names)
-        )
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, stamp: Stamp | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, partition_by, stamp, keeps=None)
+        self._commit(self._current(), [], rows, partition_by, stamp)
 
     def append(self, rows: DataFrame, partition_by: str | None = None, stamp: Stamp | None = None) -> None:
         """Add `rows`, which must have the table's columns and types."""
-        self._write(rows, partition_by, stamp, keeps=lambda folder: True)
+        self.replace_parts(rows, (), partition_by, stamp)
 
-    def replace_partitions(
-        self, rows: DataFrame, partition_by: str, partitions: Iterable[str], stamp: Stamp | None = None
+    def replace_parts(
+        self, rows: DataFrame, parts: Iterable[str], partition_by: str | None = None, stamp: Stamp | None = None
     ) -> None:
-        """Put `rows` in the place of the given partitions. The files of all others stay as they are."""
-        replaced = set(partitions)
-        self._write(rows, partition_by, stamp, keeps=lambda folder: _partition(folder) not in replaced)
+        """Put `rows` in the place of the given parts. The files of all others stay as they are."""
+        old, replaced = self._current(), set(parts)
+        if old.schema:
+            stored = self._schema(old).simpleString(), old.partition_by
+            given = rows.schema.simpleString(), partition_by
+            if stored != given:
+                raise ValueError(f"{self.zone}.{self.name} holds {stored}, not {given}")
+        kept = [write.only(set(write.parts()) - replaced) for write in old.writes]
+        self._commit(old, kept, rows, partition_by, stamp)
 
-    def compact(self) -> None:
-        """Rewrite the table in files of a good size, after many small appends."""
-        partition_by = self._version().partition_by
-        self.replace(self.read() if partition_by else self.read().hint("rebalance"), partition_by)
+    def compact(self, order_by: str | None = None) -> None:
+        """Rewrite the table in files of a good size, after many small changes.
+
+        An unpartitioned table that is merged by a key should give it as `order_by`.
+        """
+        rows, partition_by = self.read(), self._current().partition_by
+        if not partition_by:
+            rows = rows.repartitionByRange(order_by) if order_by else rows.hint("rebalance")
+        self.replace(rows, partition_by)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and unfinished writes, for a retention policy to expire."""
-        used = {folder.partition("/")[0] for folder in self._version().folders} | {"versions"}
+        used = {"versions", *(write.folder for write in self._current().writes)}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
     def publish(self) -> None:
         """Show the current rows to SQL users as the view `zone.name`, creating the zone if absent."""
-        version = self._version()
-        schema = StructType.fromJson(version.schema)
-        writes: dict[str, list[str]] = {}
-        for folder in version.folders:
-            writes.setdefault(folder.partition("/")[0], []).append(f"'{_partition(folder)}'")
+        version = self._current()
+        schema = self._schema(version)
         # Spark guesses the type of a partition column from the folder names.
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        part = f"`{version.partition_by}`" if version.partition_by else "_metadata.file_name"
         selects = [
-            f"SELECT {columns} FROM parquet.`{self.path}/{write}`"
-            + (f" WHERE `{version.partition_by}` IN ({', '.join(values)})" if version.partition_by else "")
-            for write, values in writes.items()
+            f"SELECT {columns} FROM parquet.`{self.path}/{write.folder}`"
+            + ("" if write.is_whole else f" WHERE {part} IN ({', '.join(map(_quoted, write.parts()))})")
+            for write in version.writes
         ]
-        no_rows = f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
-        _create_zone(self.spark, self.root, self.zone)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{self.zone}`.`{self.name}` AS {' UNION ALL '.join(selects) or no_rows}"
-        )
+        query = " UNION ALL ".join(selects) or f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
+        create_zone(self.spark, self.root, self.zone)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.zone}`.`{self.name}` AS {query}")
 
-    def _version(self) -> _Version:
-        versions = Folder(self.spark, f"{self.path}/versions")
+    def _versions(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/versions")
+
+    def _current(self) -> _Version:
+        versions = self._versions()
         names = versions.names()
-        return _Version(**json.loads(versions.read(names[-1]))) if names else _Version()
+        if not names:
+            return _Version()
+        stored = json.loads(versions.read(names[-1]))
+        return _Version(**stored | {"writes": [_Write(**write) for write in stored["writes"]]})
 
-    def _write(
-        self, rows: DataFrame, partition_by: str | None, stamp: Stamp | None, keeps: Callable[[str], bool] | None
+    def _schema(self, version: _Version) -> StructType:
+        if version.schema is None:
+            raise FileNotFoundError(f"table {self.zone}.{self.name} does not exist in {self.root}")
+        return StructType.fromJson(version.schema)
+
+    def _commit(
+        self, old: _Version, kept: list[_Write], rows: DataFrame, partition_by: str | None, stamp: Stamp | None
     ) -> None:
-        old = self._version()
         if stamp and old.stamps.get(stamp.job) == stamp.step:
             return
-        if keeps and old.schema:
-            stored = (StructType.fromJson(old.schema).simpleString(), old.partition_by)
-            given = (rows.schema.simpleString(), partition_by)
-            if stored != given:
-                raise ValueError(f"{self.zone}.{self.name} holds {stored}, not {given}")
-
-        write = f"write={uuid.uuid4().hex}"
-        if partition_by:
-            # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(f"{self.path}/{write}")
-            written = [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]
-        else:
-            rows.write.parquet(f"{self.path}/{write}")
-            written = [write]
-
+        folder = f"write={uuid.uuid4().hex}"
+        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer.parquet(f"{self.path}/{folder}")
+        written = _Write(folder, Folder(self.spark, f"{self.path}/{folder}").names())
         new = _Version(
             number=old.number + 1,
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=partition_by,
-            folders=[folder for folder in old.folders if keeps and keeps(folder)] + written,
+            writes=[write for write in (*kept, written) if write.entries],
             stamps=old.stamps | ({stamp.job: stamp.step} if stamp else {}),
         )
-        Folder(self.spark, f"{self.path}/versions").create(f"{new.number:010}.json", json.dumps(asdict(new)))
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """The location of the warehouse and the names of its zones."""
-
-    spark: SparkSession
-    root: str
-    raw_zone: str = "raw_zone"
-    staging_zone: str = "staging_zone"
-    analytics_zone: str = "analytics_zone"
-    quarantine_zone: str = "quarantine_zone"
-
-    def __post_init__(self) -> None:
-        apply_defaults(self.spark)
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
-
-    @property
-    def zones(self) -> tuple[str, ...]:
-        return self.raw_zone, self.staging_zone, self.analytics_zone, self.quarantine_zone
-
-    def create_zones(self) -> None:
-        """Make each zone a database in the session's catalog, unless it is one already."""
-        for zone in self.zones:
-            _create_zone(self.spark, self.root, zone)
-
-    def tables(self) -> list[Table]:
-        """All tables that have been written."""
-        folders = {zone: Folder(self.spark, f"{self.root}/{zone}").names() for zone in self.zones}
-        found = (Table(self.spark, self.root, zone, name) for zone, names in folders.items() for name in names)
-        return list(filter(Table.exists, found))
-
-    def raw(self, name: str) -> Table:
-        return Table(self.spark, self.root, self.raw_zone, name)
-
-    def staging(self, name: str) -> Table:
-        return Table(self.spark, self.root, self.staging_zone, name)
-
-    def analytics(self, name: str) -> Table:
-        return Table(self.spark, self.root, self.analytics_zone, name)
-
-    def quarantine(self, name: str) -> Table:
-        return Table(self.spark, self.root, self.quarantine_zone, name)
-
-    def source(self, name: str) -> DataFrame:
-        """The rows of a source table in the raw zone."""
-        return self.raw(name).read()
+        self._versions().create(f"{new.number:010}.json", json.dumps(asdict(new)))

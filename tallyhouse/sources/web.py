@@ -13,6 +13,7 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Executors receive these helpers with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,25 +39,28 @@ def download(url: str, timeout: float = 30, attempts: int = 3, backoff: float =
 
 
 def fetch_pages(
-    urls: DataFrame, get: Callable[[str], str | None] = download, connections: int = 8, pause: float = 0.5
+    requests: DataFrame, get: Callable[[str], str | None] = download, connections: int = 8, pause: float = 0.5
 ) -> DataFrame:
-    """The `fetched_at` time in UTC and the `html` of each `url`; a failed fetch has null html.
+    """Add to each row the `fetched_at` time in UTC and the `html` of its `url`; a failed fetch has null html.
 
     At most `connections` tasks fetch at once, and each waits `pause` seconds after a request. Every
     action on the result fetches again, so write it once and read it back.
     """
-    schema = pa.schema([("url", pa.string()), ("fetched_at", pa.timestamp("us")), ("html", pa.string())])
+    answer = pa.schema([("fetched_at", pa.timestamp("us")), ("html", pa.string())])
 
     def fetch(url: str) -> dict[str, object]:
-        page = {"url": url, "html": get(url), "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
-        time.sleep(pause)
+        page = {"html": get(url), "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+        if pause:
+            time.sleep(pause)
         return page
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _PAGES_PER_BATCH):
-                some = batch["url"].slice(start, _PAGES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(map(fetch, some)), schema)
+                asked = batch.slice(start, _PAGES_PER_BATCH)
+                pages = pa.RecordBatch.from_pylist([fetch(url) for url in asked["url"].to_pylist()], answer)
+                yield pa.record_batch(asked.columns + pages.columns, asked.column_names + pages.column_names)
 
-    tasks = urls.select("url").repartition(connections, "url")
-    return tasks.mapInArrow(fetch_all, "url string, fetched_at timestamp_ntz, html string")
+    # Partitioned by the url itself, Spark could reuse an earlier shuffle with another number of tasks.
+    tasks = requests.repartition(connections, F.xxhash64("url"))
+    return tasks.mapInArrow(fetch_all, f"{requests.schema.toDDL()}, fetched_at timestamp_ntz, html string")

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import checkpoint, materialize, run_together
-from tallyhouse.sources.csv_files import bad_records, check_records, split_records, typed_rows
+from tallyhouse.sources.csv_files import as_table, bad_records, check_records, good_fields, split_records
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
-from tallyhouse.sources.tables import Stamp, Table, Warehouse
+from tallyhouse.sources.tables import Stamp, Table
+from tallyhouse.sources.zones import Warehouse
 from tallyhouse.streaming import runner
 
 _TARGET = ["feed", "source_table"]
@@ -36,43 +37,57 @@ class CsvLoader:
         return self.warehouse.raw(f"{source}_" + re.sub("[^a-z0-9]", lambda match: f"_{ord(match[0]):x}_", feed))
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start loading a stream of files. Those of unknown sources are ignored."""
         known = files.where(F.col("source_table").isin(*SOURCE_SCHEMAS)).drop("arrived_at")
         return runner.start(known, self.warehouse, "csv_load", self._load, every)
 
     def summary(self) -> DataFrame:
         """Per feed and source: the files loaded and skipped, and the rows stored and quarantined."""
-        ledger = self.ledger.read()
-        stored = [
-            self.table(feed, source).read().select(F.lit(feed), F.lit(source), *map(F.lit, (0, 0, 1, 0)))
-            for feed, source in self._targets(ledger)
+        ledger, is_loaded = self.ledger.read(), F.col("loaded").cast("int")
+        parts = [
+            ledger.select(*_TARGET, F.lit("n_files"), is_loaded),
+            ledger.select(*_TARGET, F.lit("n_resent"), F.col("copies") - is_loaded),
+            self.quarantine.read().select(*_TARGET, F.lit("n_bad"), F.lit(1)),
         ]
-        files = ledger.selectExpr(*_TARGET, "int(loaded)", "copies - int(loaded)", "0", "0")
-        bad = self.quarantine.read().selectExpr(*_TARGET, "0", "0", "0", "1")
-        counts = ("n_files", "n_resent", "n_loaded", "n_bad")
-        parts = union_all(part.toDF(*_TARGET, *counts) for part in (files, bad, *stored))
-        return parts.groupBy(*_TARGET).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
-
-    @staticmethod
-    def _targets(files: DataFrame) -> list[tuple[str, str]]:
-        return files.select(*_TARGET).distinct().collect()
+        for feed, source in _targets(ledger):
+            parts.append(self.table(feed, source).read().select(*map(F.lit, (feed, source, "n_loaded", 1))))
+        return (
+            union_all(part.toDF(*_TARGET, "figure", "n") for part in parts)
+            .groupBy(*_TARGET)
+            .pivot("figure", ["n_files", "n_resent", "n_loaded", "n_bad"])
+            .sum("n")
+            .fillna(0)
+        )
 
     def _load(self, files: DataFrame, stamp: Stamp) -> None:
         # The ledger is written last, so a repeated batch sees the same files as new.
         if self.ledger.has(stamp):
             return
-        entries = files.withColumn("digest", F.sha2("content", 256)).groupBy(*_IDENTITY)
-        entries = entries.agg(F.expr("min(file_id) AS file_id"), F.expr("count(*) AS copies"))
-        earlier = self.ledger.read().where("loaded") if self.ledger.exists() else entries.limit(0)
-        entries = entries.join(earlier.selectExpr(*_IDENTITY, "false AS loaded"), _IDENTITY, "left")
-        entries = checkpoint(entries.fillna({"loaded": True}))
-
+        entries = checkpoint(self._ledger_entries(files))
         new_files = files.join(entries.where("loaded"), "file_id", "left_semi")
         checked = materialize(check_records(split_records(new_files), SOURCE_SCHEMAS), "source_table")
+        split = good_fields(checked)
 
         def append(feed: str, source: str) -> None:
-            records = checked.where((F.col("feed") == feed) & (F.col("source_table") == source))
-            self.table(feed, source).append(typed_rows(records, SOURCE_SCHEMAS[source]), stamp=stamp)
+            records = split.where((F.col("feed") == feed) & (F.col("source_table") == source))
+            self.table(feed, source).append(as_table(records, SOURCE_SCHEMAS[source]), stamp=stamp)
 
-        writes = [partial(append, *target) for target in self._targets(entries.where("loaded"))]
+        writes = [partial(append, feed, source) for feed, source in _targets(entries.where("loaded"))]
         run_together(files.sparkSession, [partial(self.quarantine.append, bad_records(checked), stamp=stamp), *writes])
         self.ledger.append(entries, stamp=stamp)
+
+    def _ledger_entries(self, files: DataFrame) -> DataFrame:
+        """Each distinct file of a batch with its `copies`. It is `loaded` unless an earlier batch had it."""
+        entries = (
+            files.withColumn("digest", F.sha2("content", 256))
+            .groupBy(*_IDENTITY)
+            .agg(F.min("file_id").alias("file_id"), F.count("*").alias("copies"))
+        )
+        earlier = self.ledger.read().where("loaded") if self.ledger.exists() else entries.limit(0)
+        skipped = earlier.select(*_IDENTITY, F.lit(False).alias("loaded"))
+        return entries.join(skipped, _IDENTITY, "left").fillna({"loaded": True})
+
+
+def _targets(files: DataFrame) -> list[tuple[str, str]]:
+    """The feed and source of each table that the files belong to."""
+    return files.select(*_TARGET).distinct().collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.zones import Warehouse
 from tallyhouse.streaming import sales, weather
 from tallyhouse.streaming.csv_load import CsvLoader
 
@@ -20,21 +20,21 @@ def stream_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct daily reading, appended once as its page is fetched."""
     warehouse = Warehouse.scratch(spark)
-    weather.ingest_daily(Inputs(spark, folder).page_stream(), warehouse).awaitTermination()
+    weather.ingest_daily(Inputs(spark, folder).stream("station_pages"), warehouse).awaitTermination()
     return warehouse.raw(weather.DISTINCT_READINGS).read()
 
 
 def stream_station_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The live board of each station's fetch health and newest reading day."""
     warehouse = Warehouse.scratch(spark)
-    weather.keep_board(Inputs(spark, folder).page_stream(), warehouse).awaitTermination()
+    weather.keep_board(Inputs(spark, folder).stream("station_pages"), warehouse).awaitTermination()
     return warehouse.analytics(weather.BOARD).read()
 
 
 def stream_rain_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The six-hour windows with at least 15 mm of rain, raised as hourly pages arrive."""
     warehouse = Warehouse.scratch(spark)
-    weather.raise_rain_alerts(Inputs(spark, folder).page_stream(), warehouse).awaitTermination()
+    weather.raise_rain_alerts(Inputs(spark, folder).stream("station_pages"), warehouse).awaitTermination()
     return warehouse.analytics(weather.ALERTS).read().drop("month")
 
 
@@ -50,4 +50,4 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     headers, lines = inputs.stream("raw_order_header"), inputs.stream("raw_order_detail")
     sales.assemble_orders(headers, lines, inputs.source("Customer"), warehouse).awaitTermination()
-    return warehouse.staging(sales.ORDERS).read().drop("stripe")
+    return warehouse.staging(sales.ORDERS).read()

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.keyed import latest_per_key, merge_into, overwrite_keys, partitions_of, stripe, upsert
-from tallyhouse.plans.warehouse.facts import LINE
+from tallyhouse.functions import amounts
+from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.merge import KeyedTable
+from tallyhouse.plans.warehouse.facts import line_element
 from tallyhouse.session import checkpoint
-from tallyhouse.sources.tables import Stamp, Warehouse
+from tallyhouse.sources.tables import Stamp
+from tallyhouse.sources.zones import Warehouse
 from tallyhouse.streaming import runner
 
 REVENUE = "DailyRevenue"
@@ -17,22 +20,7 @@ ORDERS = "NestedOrders"
 
 SHIPPED = 5
 
-
-def _contribution(orders: DataFrame, sign: str) -> DataFrame:
-    return orders.selectExpr(
-        "sale_date",
-        "territoryid",
-        f"{sign}1L AS n_orders",
-        f"{sign}bigint(status = {SHIPPED}) AS n_shipped",
-        f"{sign}subtotal AS revenue",
-        "year(sale_date) AS year",
-    )
-
-
-def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    totals = (F.expr(f"sum({name}) AS {name}") for name in ("n_orders", "n_shipped", "revenue"))
-    days = stored.unionByName(changes).groupBy("sale_date", "territoryid", "year").agg(*totals)
-    return days.where("n_orders > 0")
+_FIGURES = ("n_orders", "n_shipped", "revenue")
 
 
 def keep_daily_revenue(headers: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -40,21 +28,39 @@ def keep_daily_revenue(headers: DataFrame, warehouse: Warehouse, every: str | No
 
     A table remembers what each order has added, so that a higher revision can take it back.
     """
-    counted, totals = warehouse.staging("CountedOrders"), warehouse.analytics(REVENUE)
     key, version = ["salesorderid"], ["revisionnumber"]
-    orders = headers.selectExpr(*key, *version, "date(orderdate) AS sale_date", "territoryid", "status", "subtotal")
+    counted = KeyedTable(warehouse.staging("CountedOrders"), key)
+    totals = KeyedTable(warehouse.analytics(REVENUE), ["sale_date", "territoryid"], "year")
+    contributions = headers.select(
+        *key,
+        *version,
+        F.to_date("orderdate").alias("sale_date"),
+        "territoryid",
+        F.year("orderdate").alias("year"),
+        F.lit(1).cast("bigint").alias("n_orders"),
+        (F.col("status") == SHIPPED).cast("bigint").alias("n_shipped"),
+        F.col("subtotal").alias("revenue"),
+    )
 
     def write(batch: DataFrame, stamp: Stamp) -> None:
         new = checkpoint(latest_per_key(batch, key, version))
-        old = new.limit(0)
-        if counted.exists():
-            old = counted.read(partitions_of(new, "stripe").__contains__).join(new, key, "left_semi")
-        current = latest_per_key(new.unionByName(old), key, version)
+        old = counted.rows_for(new)
+        taken_back = old.withColumns({figure: -F.col(figure) for figure in _FIGURES})
+        differences = latest_per_key(new.unionByName(old), key, version).unionByName(taken_back)
         # The totals go first and carry the stamp: a repeated batch skips them and only renews `counted`.
-        merge_into(totals, _contribution(current, "+").union(_contribution(old, "-")), "year", _add_up, stamp)
-        upsert(counted, new, key, version, "stripe")
+        totals.merge(differences.drop(*key, *version), _add_up, stamp)
+        counted.upsert(new, version)
 
-    return runner.start(orders.withColumn("stripe", stripe("salesorderid")), warehouse, "daily_revenue", write, every)
+    return runner.start(contributions, warehouse, "daily_revenue", write, every)
+
+
+def _add_up(stored: DataFrame, differences: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(differences)
+        .groupBy("sale_date", "territoryid", "year")
+        .agg(*(F.sum(figure).alias(figure) for figure in _FIGURES))
+        .where("n_orders > 0")
+    )
 
 
 def assemble_orders(
@@ -65,30 +71,32 @@ def assemble_orders(
     Both streams feed one state per order, so neither has to come first. An order is stored as soon as
     it has a header, and again whenever more of it arrives.
     """
-    header = "struct(revisionnumber, orderdate, status, customerid) AS header"
-    parts = headers.selectExpr("salesorderid", header).unionByName(
-        lines.selectExpr("salesorderid", f"struct({LINE} AS element, salesorderdetailid) AS line"),
-        allowMissingColumns=True,
+    table = KeyedTable(warehouse.staging(ORDERS), ["ventaid"])
+    header = F.struct("revisionnumber", "orderdate", "status", "customerid").alias("header")
+    line = F.struct(line_element().alias("element"), "salesorderdetailid").alias("line")
+    states = (
+        headers.select("salesorderid", header)
+        .unionByName(lines.select("salesorderid", line), allowMissingColumns=True)
+        .groupBy("salesorderid")
+        .agg(F.max("header").alias("header"), F.collect_set("line").alias("lines"))
     )
-    states = parts.groupBy("salesorderid").agg(F.expr("max(header) AS header"), F.expr("collect_set(line) AS lines"))
 
     def write(changed: DataFrame, _: Stamp) -> None:
-        # Adding at full precision would cost a decimal place, so the running total is a digit narrower.
-        narrow = "decimal(37,9)"
-        total = f"""
-            aggregate(lines.element.monto, CAST(0 AS {narrow}),
-                      (total, amount) -> CAST(total + CAST(amount AS {narrow}) AS {narrow}))"""
-        orders = changed.where("header IS NOT NULL").select("salesorderid", "header.*", "lines")
-        orders = orders.join(customers.select("customerid", "storeid"), "customerid", "left").selectExpr(
-            "salesorderid AS ventaid",
-            "orderdate AS fechaventa",
-            "status AS estado",
-            "customerid AS clienteid",
-            "storeid AS distribuidorid",
-            "bigint(size(lines)) AS items",
-            f"if(size(lines) > 0, CAST({total} AS decimal(38,9)), NULL) AS montototal",
-            "sort_array(lines.element) AS detalle",
-        )
-        overwrite_keys(warehouse.staging(ORDERS), orders.withColumn("stripe", stripe("ventaid")), ["ventaid"], "stripe")
+        # Every further pass over a batch would update the stream's state again.
+        table.overwrite(_nested_orders(checkpoint(changed.where("header IS NOT NULL")), customers))
 
     return runner.start(states, warehouse, "nested_orders", write, every, "update")
+
+
+def _nested_orders(states: DataFrame, customers: DataFrame) -> DataFrame:
+    orders = states.select("salesorderid", "header.*", F.sort_array("lines.element").alias("detalle"))
+    return orders.join(customers.select("customerid", "storeid"), "customerid", "left").select(
+        F.col("salesorderid").alias("ventaid"),
+        F.col("orderdate").alias("fechaventa"),
+        F.col("status").alias("estado"),
+        F.col("customerid").alias("clienteid"),
+        F.col("storeid").alias("distribuidorid"),
+        F.size("detalle").cast("bigint").alias("items"),
+        amounts.array_total(F.col("detalle.monto")).alias("montototal"),
+        "detalle",
+    )

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.scalars import month_start
-from tallyhouse.operators.keyed import overwrite_keys, partitions_of, upsert
-from tallyhouse.plans.weather import pages
+from tallyhouse.functions import html_text
+from tallyhouse.functions.months import month_start
+from tallyhouse.operators.merge import KeyedTable, partitions_of
+from tallyhouse.plans.weather import pages, series
 from tallyhouse.plans.weather.ingest import DAILY_FEED
-from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, HOURLY, NO_DATA, Layout, by_kind_sql
-from tallyhouse.plans.weather.series import HOURLY_SERIES, timed_readings
+from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, HOURLY, NO_DATA, Layout
+from tallyhouse.plans.weather.series import HOURLY_SERIES
 from tallyhouse.session import checkpoint
-from tallyhouse.sources.tables import Stamp, Warehouse
+from tallyhouse.sources.tables import Stamp
+from tallyhouse.sources.zones import Warehouse
 from tallyhouse.streaming import runner
 
 DISTINCT_READINGS = "distinct_daily_readings"
@@ -24,16 +26,16 @@ ALERTS = "RainAlerts"
 def ingest_daily(new_pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each distinct daily reading once; a revised one stands beside the old. Bad pages are quarantined."""
     table, quarantine = warehouse.raw(DISTINCT_READINGS), warehouse.quarantine(DISTINCT_READINGS)
+    is_good = F.isnull("reason")
     # A bad page travels as one row without cells, so that both tables are fed from a single parse.
-    rows = pages.check(pages.identify(new_pages, DAILY)).selectExpr(
+    rows = pages.check(pages.identify(new_pages, DAILY)).select(
         "station_id",
-        "if(reason IS NULL, NULL, struct(page_id, url, reason, row_idx, cell)) AS refusal",
-        "explode(if(reason IS NULL, data_rows, array(NULL))) AS cells",
+        F.when(~is_good, F.struct(*pages.REFUSAL)).alias("refusal"),
+        F.explode(F.when(is_good, html_text.rows("data")).otherwise(F.array(F.lit("")))).alias("row"),
     )
+    readings = rows.withColumn("cells", html_text.cells("row")).select(*DAILY_FEED.columns(), "refusal")
     # State compares bytes, and adding 0 turns -0.0 into 0.0.
-    readings = rows.selectExpr(*DAILY_FEED.columns_sql(), "refusal").withColumns(
-        {measure: F.expr(f"{measure} + 0") for measure in DAILY.measures}
-    )
+    readings = readings.withColumns({measure: F.col(measure) + 0 for measure in DAILY.measures})
 
     def write(batch: DataFrame, stamp: Stamp) -> None:
         batch = checkpoint(batch)
@@ -43,29 +45,35 @@ def ingest_daily(new_pages: DataFrame, warehouse: Warehouse, every: str | None =
     return runner.start(readings.dropDuplicates(), warehouse, "daily_ingest", write, every)
 
 
-def _last_reading_sql(layout: Layout) -> str:
-    measures = f"slice(cells, {len(layout.labels) + 1}, {len(layout.measures)})"
-    observed = f"exists({measures}, text -> text NOT IN ('', '{NO_DATA}'))"
-    return f"array_max(transform(filter(data_rows, cells -> {observed}), cells -> {layout.day_sql()}))"
-
-
 def keep_board(new_pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a board of each station's fetch health and newest day with a reading."""
-    checked = pages.check(pages.identify(new_pages).where("kind IS NOT NULL"))
-    board = checked.groupBy("station_id", "kind").agg(
-        F.expr("count(*) AS n_pages"),
-        F.expr("count(reason) AS n_bad"),
-        F.expr("max(fetched_at) AS last_fetched_at"),
-        F.expr(f"max_by(reason IS NULL, ({', '.join(FETCH_ORDER)})) AS last_page_good"),
-        F.expr(f"max(if(reason IS NULL, {by_kind_sql(_last_reading_sql)}, NULL)) AS last_reading_date"),
+    table, is_good = KeyedTable(warehouse.analytics(BOARD), ["station_id", "kind"]), F.isnull("reason")
+    board = (
+        pages.check(pages.identify(new_pages).where("kind IS NOT NULL"))
+        .withColumn("last_reading_date", F.when(is_good, pages.by_kind(_last_reading_date)))
+        .groupBy(*table.keys)
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.count("reason").alias("n_bad"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.max_by(is_good, F.struct(*FETCH_ORDER)).alias("last_page_good"),
+            F.max("last_reading_date").alias("last_reading_date"),
+        )
     )
 
     def write(changed: DataFrame, _: Stamp) -> None:
-        overwrite_keys(warehouse.analytics(BOARD), changed, ["station_id", "kind"], "kind")
+        table.overwrite(checkpoint(changed))
 
     return runner.start(board, warehouse, "station_board", write, every, "update")
 
 
+def _last_reading_date(layout: Layout) -> Column:
+    """The greatest real day among a good page's rows that have at least one measure."""
+    without_data = layout.row_pattern(f"(?:{NO_DATA})?") + html_text.CELL_END
+    dates = F.regexp_extract_all("data", F.lit(rf"\n(?!{without_data})\t({html_text.CELL_TEXT})"))
+    return F.array_max(F.transform(dates, layout.day))
+
+
 def raise_rain_alerts(
     new_pages: DataFrame,
     warehouse: Warehouse,
@@ -79,23 +87,29 @@ def raise_rain_alerts(
     The rain at a time is the most that any page reports for it. It is stored with each of its windows,
     by the month in which the window starts, and a batch renews the alerts of the months it touches.
     """
-    rain, alerts = warehouse.staging("WindowedRain"), warehouse.analytics(ALERTS)
+    rain = KeyedTable(warehouse.staging("WindowedRain"), ["station_id", "window_start", "observed_at"], "month")
+    alerts = warehouse.analytics(ALERTS)
+    rows = series.timed_rows(HOURLY_SERIES, pages.check(pages.identify(new_pages, HOURLY)))
     readings = (
-        timed_readings(HOURLY_SERIES, pages.check(pages.identify(new_pages, HOURLY)))
+        series.with_measures(HOURLY_SERIES, rows)
+        .select("station_id", "observed_at", "precipitation")
         .where("precipitation IS NOT NULL")
-        .withColumn("window", F.window("observed_at", length, step))
-        .selectExpr("station_id", "window.start AS window_start", "observed_at", "precipitation")
-        .withColumn("month", month_start("window_start"))
     )
 
     def write(batch: DataFrame, _: Stamp) -> None:
-        batch = checkpoint(batch)
-        months = partitions_of(batch, "month")
-        upsert(rain, batch, ["station_id", "window_start", "observed_at"], ["precipitation"], "month")
-        windows = rain.read(months.__contains__).groupBy("station_id", "window_start", "month")
-        windows = windows.agg(
-            F.expr("count(*) AS n_readings"), F.expr("sum(precipitation) AS total"), F.expr("max(precipitation) AS peak")
+        windowed = (
+            checkpoint(batch)
+            .withColumn("window_start", F.window("observed_at", length, step)["start"])
+            .withColumn("month", month_start("window_start"))
+        )
+        months = partitions_of(windowed, "month")
+        rain.upsert(windowed, ["precipitation"])
+        windows = rain.table.read(months).groupBy("station_id", "window_start", "month")
+        totals = windows.agg(
+            F.count("*").alias("n_readings"),
+            F.sum("precipitation").alias("total"),
+            F.max("precipitation").alias("peak"),
         )
-        alerts.replace_partitions(windows.where(f"total >= {millimetres}"), "month", months)
+        alerts.replace_parts(totals.where(F.col("total") >= millimetres), months, "month")
 
     return runner.start(readings, warehouse, "rain_alerts", write, every)

@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.sources.csv_files import bad_records, check_records, read_records, split_records, typed_rows
@@ -29,7 +30,7 @@ def noise(seed: int, length: int) -> str:
 
 
 def parsed(records, origin):
-    fields, open_quote = csv_text.fields("record"), csv_text.ends_inside_quotes("record")
+    fields, open_quote = csv_text.fields(F.col("record")), csv_text.ends_inside_quotes(F.col("record"))
     return records.where("record IS NOT NULL").select(origin, "record_no", fields.alias("texts"), open_quote)
 
 
@@ -95,8 +96,9 @@ def test_a_bad_record_names_its_first_fault_and_disturbs_no_other(spark):
 
 def test_written_records_read_back_unchanged(spark):
     samples = [([noise(seed, seed % 5), None, noise(-seed, 3)],) for seed in range(300)]
-    written = frame(spark, samples, "texts array<string>").selectExpr(f"{csv_text.record_sql('texts')} AS content")
-    assert_same_rows(split_records(written).select(csv_text.fields("record")), samples)
+    record = csv_text.join_fields(*(csv_text.quote(F.get("texts", position)) for position in range(3)))
+    written = frame(spark, samples, "texts array<string>").select(record.alias("content"))
+    assert_same_rows(split_records(written).select(csv_text.fields(F.col("record"))), samples)
 
 
 def test_conforming_casts_and_refuses_nulls_in_required_fields(spark):

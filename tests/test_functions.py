@@ -1,11 +1,14 @@
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import scalars
-from tallyhouse.functions.typed_text import DECIMAL, parse
+from tallyhouse.functions import amounts, months
+from tallyhouse.functions.amounts import DECIMAL
+from tallyhouse.functions.typed_text import SURE_SPELLINGS, parse
+from tallyhouse.plans.warehouse.dimensions import full_name
 from tests.samples import frame
 
 FIT = {
@@ -38,36 +41,42 @@ UNFIT = {
 def test_only_the_strict_spelling_fits_a_type(spark, data_type):
     expected = FIT[data_type] | dict.fromkeys([*UNFIT[data_type], None])
     texts = frame(spark, [(text,) for text in expected], "text string")
-    assert dict(texts.select("text", parse("text", data_type)).collect()) == expected
+    assert dict(texts.select("text", parse(texts.text, data_type)).collect()) == expected
+
+
+@pytest.mark.parametrize("data_type", UNFIT)
+def test_no_unfit_text_has_a_sure_spelling(data_type):
+    assert not [text for text in UNFIT[data_type] if re.fullmatch(SURE_SPELLINGS[data_type], text)]
+
+
+def test_the_sure_days_are_those_of_a_common_year():
+    written = (f"2021-{month:02}-{day:02}" for month in range(100) for day in range(100))
+    sure = [text for text in written if re.fullmatch(SURE_SPELLINGS["date"], text)]
+    assert len(list(map(date.fromisoformat, sure))) == 365
 
 
 def test_missing_name_parts_keep_their_spaces(spark):
     names = frame(spark, [(None, "Ana", None, "Paz ")], "a string, b string, c string, d string")
-    assert names.select(scalars.full_name("a", "b", "c", "d")).first()[0] == " Ana  Paz "
+    assert names.select(full_name("a", "b", "c", "d")).first()[0] == " Ana  Paz "
 
 
 @pytest.mark.parametrize("amount", ["1234567890123.123456789", "-0.000000001", "-7.999999999"])
 def test_amounts_keep_all_nine_places(spark, amount):
     amount, other = Decimal(amount), Decimal("0.000000007")
     row = frame(spark, [(amount, other, -1001)], f"a {DECIMAL}, b {DECIMAL}, n bigint")
-    result = row.selectExpr(scalars.times_sql("a", "n"), scalars.minus_sql("a", "b"))
-    assert [kind for _, kind in result.dtypes] == [DECIMAL, DECIMAL]
-    assert tuple(result.first()) == (amount * -1001, amount - other)
+    result = row.select(amounts.times(row.a, row.n), amounts.minus(row.a, row.b), amounts.array_total(F.array("a", "b")))
+    assert [kind for _, kind in result.dtypes] == [DECIMAL] * 3
+    assert tuple(result.first()) == (amount * -1001, amount - other, amount + other)
 
 
 def test_values_that_cancel_have_a_mean_of_exactly_zero(spark):
     values = frame(spark, [(Decimal("0.1"),), (Decimal("0.2"),), (Decimal("-0.3"),), (None,)], f"x {DECIMAL}")
-    assert values.agg(scalars.mean("x")).first()[0] == 0
-    assert values.where("x IS NULL").agg(scalars.mean("x")).first()[0] is None
+    assert values.agg(amounts.mean("x")).first()[0] == 0
+    assert values.where("x IS NULL").agg(amounts.mean("x")).first()[0] is None
 
 
 def test_month_series_includes_both_ends(spark):
-    months = spark.range(1).select(scalars.month_starts(date(2017, 1, 31), date(2022, 6, 1))).first()[0]
-    assert (len(months), months[0], months[-1]) == (66, date(2017, 1, 1), date(2022, 6, 1))
+    starts = spark.range(1).select(months.month_starts(date(2017, 1, 31), date(2022, 6, 1))).first()[0]
+    assert (len(starts), starts[0], starts[-1]) == (66, date(2017, 1, 1), date(2022, 6, 1))
     with pytest.raises(ValueError):
-        scalars.month_starts(date(2020, 2, 1), date(2020, 1, 1))
-
-
-def test_any_text_can_be_a_sql_literal(spark):
-    text = "it's a \\ 'test' \\n"
-    assert spark.range(1).select(F.expr(scalars.string_sql(text))).first()[0] == text
+        months.month_starts(date(2020, 2, 1), date(2020, 1, 1))

@@ -3,8 +3,9 @@
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.html_text import grids
+from tallyhouse.functions import html_text
 from tallyhouse.plans.weather.queries import html_table_scan
 from tests.brute_force import read_html
 from tests.samples import frame
@@ -25,10 +26,17 @@ CASES = {
         [["a", "a", "b", "c"], ["a", "a", "d", "c"], ["e", "f", "g", "c"]]
     ],
     "<table><tr><td>a<td>b<td rowspan=2>c<tr><td>d</table>": [[["a", "b", "c"], ["d", "", "c"]]],
+    """<table><caption>x<td>y<tr><td title="a<b" colspan=2><a href="?q=">z</a><td class='c'>""": [[["z", "z", ""]]],
+    "<table><tr><td>a&#10;&Tab;b\f\rc&#13;<td>&amp;nbsp;</table><tr><td>outside": [[["a b c", "&nbsp;"]]],
     "<table><tr><td><span>a</span><td>2020-0": [[["a", "2020-0"]]],
 }
 
 
+def grids(html, *positions):
+    """The tables of a page as nested arrays of cell texts."""
+    return F.transform(html_text.grids(html, *positions), lambda grid: F.transform(html_text.rows(grid), html_text.cells))
+
+
 def test_loose_markup(spark):
     pages = frame(spark, [(html,) for html in CASES], "html string")
     assert dict(pages.select("html", grids("html")).collect()) == CASES

@@ -46,11 +46,11 @@ def order(key, revision, comment):
     return {"salesorderid": key, "revisionnumber": revision, "comment": comment}
 
 
-def test_orders_take_only_higher_revisions_and_ignore_replays(spark, warehouse):
+def test_orders_take_only_higher_revisions_and_ignore_replays(spark, warehouse, like_a_cluster):
     far = 5_000_000_000
     stored = sources(spark, SalesOrderHeader=[order(1, 1, "first"), order(1, 2, "stored"), order(2, 1, "stored"), order(far, 1, "far")])
     table = changes.merge_rows(changes.ORDERS, stored("SalesOrderHeader"), warehouse)
-    far_files = table.read(lambda stripe: stripe != "0").inputFiles()
+    far_file = table.read().where(f"salesorderid = {far}").selectExpr("input_file_name()").first()[0]
     delivered = csv_records(
         spark,
         "SalesOrderHeader",
@@ -60,7 +60,7 @@ def test_orders_take_only_higher_revisions_and_ignore_replays(spark, warehouse):
     merged = changes.merge_changes(changes.ORDERS, delivered, warehouse)
     expected = [(1, "stored", "kept"), (2, None, "updated"), (3, "wins", "inserted"), (far, "far", "kept")]
     assert rows(merged.select("salesorderid", "comment", "action")) == expected
-    assert set(far_files) < set(table.read().inputFiles())
+    assert far_file in table.read().inputFiles()
     assert rows(warehouse.quarantine("SalesOrderHeader_changes").read().select("record")) == [("cut,short",)]
 
     again = changes.merge_changes(changes.ORDERS, delivered, warehouse)
@@ -70,7 +70,7 @@ def test_orders_take_only_higher_revisions_and_ignore_replays(spark, warehouse):
 def test_a_failed_merge_leaves_the_table_readable(spark, warehouse):
     stored = sources(spark, SalesOrderHeader=[order(1, 1, "stored")])("SalesOrderHeader")
     table = changes.merge_rows(changes.ORDERS, stored, warehouse)
-    failing = table.read().selectExpr("* EXCEPT (stripe, modifieddate)", "string(raise_error('lost')) AS modifieddate")
+    failing = table.read().selectExpr("* EXCEPT (modifieddate)", "string(raise_error('lost')) AS modifieddate")
     with pytest.raises(Exception, match="lost"):
         changes.merge_rows(changes.ORDERS, failing, warehouse)
     assert rows(table.read().select("comment")) == [("stored",)]

@@ -7,7 +7,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tallyhouse.plans.models import customers, demand, queries, weather
+from tallyhouse.plans.models import demand, queries, weather
+from tallyhouse.plans.models.buyers import category_buyers
+from tallyhouse.plans.models.recommender import Recommender
+from tallyhouse.plans.models.segments import assign_segments
 from tests.samples import frame, sources
 from tests.support import assert_same_rows, defined, duck, rows
 
@@ -51,7 +54,7 @@ def test_segments_are_about_as_tight_as_the_best_of_many_tries(spark, data_dir,
 def test_equal_customers_share_one_segment(spark):
     shape = "customerid bigint, recency_days bigint, frequency bigint, monetary decimal(38,9)"
     profiles = frame(spark, [(n, 3, 1, Decimal(-n)) for n in range(9)], shape)
-    assert customers.segments(profiles).select("segment").distinct().count() == 1
+    assert assign_segments(profiles).select("segment").distinct().count() == 1
 
 
 def test_buyers_are_told_apart_on_test_persons(spark, large):
@@ -86,7 +89,7 @@ def test_test_labels_do_not_reach_the_buyer_model(spark):
             ProductSubcategory=[{}],
             ProductCategory=[{"name": "Boats"}],
         )
-        return rows(customers.category_buyers(source).select("businessentityid", "probability"))
+        return rows(category_buyers(source).select("businessentityid", "probability"))
 
     learned = probabilities([1, 3, 7, 9])
     assert_same_rows(learned, probabilities([1, 3, 7, 9, 10, 20]))
@@ -120,7 +123,7 @@ def test_recommendations_are_new_and_beat_the_popular_products(spark, large):
 
 def test_few_products_are_all_recommended(spark):
     history = frame(spark, [(1, 1, 7), (1, 1, 8), (1, 1, 9), (2, 2, 9), (3, 3, 8)], "salesorderid long, customerid long, productid long")
-    recommender = customers.Recommender(history)
+    recommender = Recommender(history)
     for advice in (recommender.recommend(), recommender.popular()):
         assert rows(advice.drop("score")) == [(2, 1, 8), (2, 2, 7), (3, 1, 9), (3, 2, 7)]
 

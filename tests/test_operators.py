@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import baskets
 from tallyhouse.operators.components import connected_components
@@ -31,8 +32,9 @@ def dice():
 def test_scan_agrees_with_windows_when_groups_are_cut(spark, like_a_cluster, dice, keys):
     samples = [(dice.choice([1, 1, 1, None, dice.randrange(30)]), dice.choice([None, 5, n])) for n in range(600)]
     data = frame(spark, samples, "key int, at int").repartition(5).selectExpr(*keys, "at", "nullif(at % 3, 0) AS value")
+    value = F.col("value")
     scanned = scan_in_order(
-        data, keys, ["at"], sum_before={"n": "1"}, last_before={"last": "value"}, next_value={"next": "value"}
+        data, keys, ["at"], sum_before={"n": F.lit(1)}, last_before={"last": value}, next_value={"next": value}
     )
     window = f"{'PARTITION BY key' if keys else ''} ORDER BY at"
     expected = data.selectExpr(

@@ -59,19 +59,19 @@ def feed(folder, tmp_path, crash):
 
 
 def test_distinct_readings(folder, warehouse, landing, feed):
-    feed(lambda: weather.ingest_daily(landing.page_stream(), warehouse), "station_pages")
+    feed(lambda: weather.ingest_daily(landing.stream("station_pages"), warehouse), "station_pages")
     assert_same_rows(warehouse.raw(weather.DISTINCT_READINGS).read(), defined(folder, "stream_daily_ingest"))
     bad_daily_pages = [row[:5] for row in rows(defined(folder, "page_rejects")) if "=REAL&" in row[1]]
     assert_same_rows(warehouse.quarantine(weather.DISTINCT_READINGS).read(), bad_daily_pages)
 
 
 def test_station_board(folder, warehouse, landing, feed):
-    feed(lambda: weather.keep_board(landing.page_stream(), warehouse), "station_pages")
+    feed(lambda: weather.keep_board(landing.stream("station_pages"), warehouse), "station_pages")
     assert_same_rows(warehouse.analytics(weather.BOARD).read(), defined(folder, "stream_station_latest"))
 
 
 def test_rain_alerts(folder, warehouse, landing, feed):
-    feed(lambda: weather.raise_rain_alerts(landing.page_stream(), warehouse), "station_pages")
+    feed(lambda: weather.raise_rain_alerts(landing.stream("station_pages"), warehouse), "station_pages")
     assert_same_rows(warehouse.analytics(weather.ALERTS).read().drop("month"), defined(folder, "stream_rain_alerts"))
 
 
@@ -83,7 +83,7 @@ def test_daily_revenue(folder, warehouse, landing, feed):
 def test_nested_orders(spark, folder, warehouse, landing, feed):
     tables, customers = ("raw_order_header", "raw_order_detail"), Inputs(spark, folder).source("Customer")
     feed(lambda: sales.assemble_orders(*map(landing.stream, tables), customers, warehouse), *tables)
-    assert_same_rows(warehouse.staging(sales.ORDERS).read().drop("stripe"), defined(folder, "stream_fact_sales"))
+    assert_same_rows(warehouse.staging(sales.ORDERS).read(), defined(folder, "stream_fact_sales"))
 
 
 def test_a_revision_moves_its_order_out_of_another_year(warehouse, landing, tmp_path):
@@ -97,7 +97,7 @@ def test_a_revision_moves_its_order_out_of_another_year(warehouse, landing, tmp_
 def test_an_alert_spans_two_pages_and_can_be_withdrawn(warehouse, landing, tmp_path):
     def alerts_after(page_id, time, rain):
         land(tmp_path, "station_pages", [page(page_id, f"{time}|1|{rain}|1|1|1", kind="hourly")])
-        weather.raise_rain_alerts(landing.page_stream(), warehouse).awaitTermination()
+        weather.raise_rain_alerts(landing.stream("station_pages"), warehouse).awaitTermination()
         return rows(warehouse.analytics(weather.ALERTS).read().select("window_start", "total"))
 
     assert alerts_after(1, "2020/02/01|02:59", 7) == []

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse import Warehouse
-from tallyhouse.operators.keyed import upsert
+from tallyhouse.operators.merge import KeyedTable
 from tallyhouse.session import shared_folder
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.tables import Stamp
@@ -61,31 +61,48 @@ def test_a_missing_table_is_named_and_an_empty_one_keeps_its_schema(spark, table
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, table):
     table.replace(months(spark, ("020101", 1), ("202002", 2), ("202003", 3)), "month")
-    untouched = table.read(lambda month: month == "020101").inputFiles()
-    table.replace_partitions(months(spark, ("202002", 20)), "month", ["202002", "202003"])
+    untouched = table.read({"020101"}).inputFiles()
+    table.replace_parts(months(spark, ("202002", 20)), ["202002", "202003"], "month")
     assert rows(table.read()) == [("020101", 1), ("202002", 20)]
     assert len(untouched) == 1 and set(untouched) < set(table.read().inputFiles())
 
 
 def test_sql_users_see_the_current_rows_under_zone_and_name(spark, tmp_path):
-    table = Warehouse(spark, str(tmp_path), staging_zone="renamed_zone").staging("Months")
+    table = Warehouse(spark, f"{tmp_path}/it's here", staging_zone="renamed_zone").staging("Months")
     table.replace(months(spark), "month")
     table.publish()
     assert spark.table("renamed_zone.Months").count() == 0
     table.replace(months(spark, ("202001", 1), ("202002", 2)), "month")
-    table.replace_partitions(months(spark, ("202002", 20)), "month", ["202002"])
+    table.replace_parts(months(spark, ("202002", 20)), ["202002"], "month")
     table.publish()
     assert rows(spark.sql("SELECT * FROM renamed_zone.Months")) == [("202001", 1), ("202002", 20)]
 
 
-def test_an_upsert_takes_only_strictly_newer_rows(spark, table):
-    shape = "key int, version int, note string, part int"
-    upsert(table, frame(spark, [(1, 5, "old", 0), (2, 5, "old", 0), (9, 1, "old", 1)], shape), ["key"], ["version"], "part")
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_an_upsert_takes_only_strictly_newer_rows(spark, table, partition_by):
+    shape, keyed = "key int, version int, note string, part int", KeyedTable(table, ["key"], partition_by)
+    keyed.upsert(frame(spark, [(1, 5, "old", 0), (2, 5, "old", 0), (9, 1, "old", 1)], shape), ["version"])
     changes = frame(spark, [(1, 5, "tie", 0), (2, 6, "new", 0), (2, None, "null", 0), (3, 0, "new", 0)], shape)
-    upsert(table, changes, ["key"], ["version"], "part")
+    keyed.upsert(changes, ["version"])
     assert rows(table.read().select("key", "note")) == [(1, "old"), (2, "new"), (3, "new"), (9, "old")]
 
 
+def test_a_merge_rewrites_only_the_files_of_its_keys_however_sparse_they_are(spark, table, like_a_cluster):
+    def cubes(first, end, note):
+        return spark.range(first, end).selectExpr("id * id * id * 1000003 AS key", f"'{note}' AS note")
+
+    keyed = KeyedTable(table, ["key"])
+    keyed.overwrite(cubes(0, 800, "old"))
+    before = set(table.read().inputFiles())
+    keyed.overwrite(cubes(790, 810, "new"))
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (8, 1)
+
+    table.publish()
+    table.compact("key")
+    for stored in (table.read(), spark.table("raw_zone.numbers")):
+        assert rows(stored.groupBy("note").count()) == [("new", 20), ("old", 790)]
+
+
 def test_two_writers_cannot_claim_the_same_version(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create("1.json", "first")

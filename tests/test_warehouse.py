@@ -114,7 +114,7 @@ def test_new_rows_rewrite_only_the_days_they_touch(spark, warehouse):
     job = build.Build(warehouse, sources(spark, SalesOrderHeader=headers, SalesOrderDetail=lines))
     job.rebuild(build.FACT)
     table = job.table(build.FACT)
-    first_day = table.read(lambda day: day == "2021-01-01").inputFiles()
+    first_day = table.read({"2021-01-01"}).inputFiles()
 
     source = sources(spark, SalesOrderHeader=[*headers, header(4, 3, **new)], SalesOrderDetail=[*lines, line(2, 8, 5, **new)])
     for _ in range(2):
