@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 _ALL_PARTITIONS = (1 << 31) - 1
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; repeats stay."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, matched by column name; repeats stay. Missing columns may be filled with null."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)
 
 
 def left_join_all(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:

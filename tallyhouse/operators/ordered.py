@@ -91,6 +91,18 @@ def count_smaller(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return scan_in_order(counts, keys, [value], sum_before={"n_smaller": F.col("count")}).drop("count")
 
 
+def validity_ranges(versions: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The versions of each key that change one of `values`, each valid until the next such version.
+
+    Adds `valid_from`, which is the first column of `order`, `valid_to` and `is_current`.
+    """
+    state, start = F.struct(*values), F.col(order[0])
+    compared = scan_in_order(versions, keys, order, last_before={"_previous": state})
+    changes = compared.where(~F.col("_previous").eqNullSafe(state)).drop("_previous")
+    ranges = scan_in_order(changes, keys, order, next_value={"valid_to": start})
+    return ranges.withColumns({"valid_from": start, "is_current": F.isnull("valid_to")})
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, since: str) -> DataFrame:
     """Give each row the `history` row of its key with the latest `since` at or before its `time`.
 

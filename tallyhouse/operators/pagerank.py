@@ -8,7 +8,7 @@ get there in a fraction of the steps of power iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
@@ -36,7 +36,7 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
 
 
 def _solve(items: DataFrame, members: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by the strengths. Each step is stored, and sums up as it is written."""
+    """Conjugate gradients, preconditioned by the strengths. Each step is stored; only four sums come back."""
     y, residual, direction, image, strength = map(F.col, ("y", "residual", "direction", "image", "strength"))
     inner_products = (
         F.sum(residual * residual / strength).alias("error"),
@@ -44,12 +44,14 @@ def _solve(items: DataFrame, members: DataFrame, damping: float, tolerance: floa
         F.sum(image * image / strength).alias("image_norm"),
         F.sum(direction * image).alias("curvature"),
     )
-    state, goal = items.withColumns({"y": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / strength}), None
+    mean_strength, goal = items.agg(F.avg(strength), F.sum(1 / strength) * tolerance**2).first()
+    # The best constant y is known outright. It is the part of the solution that would converge last.
+    state = items.withColumns(
+        {"y": F.lit(1 / ((1 - damping) * mean_strength)), "residual": 1 - strength / mean_strength}
+    ).withColumn("direction", residual / strength)
     for _ in range(_MAX_STEPS):
-        observation = Observation()
-        state = materialize(_with_image(state, members, damping).observe(observation, *inner_products))
-        sums = observation.get
-        goal = goal or sums["error"] * tolerance**2
+        state = materialize(_with_image(state, members, damping))
+        sums = state.agg(*inner_products).first()
         if sums["error"] <= goal:
             return state
         step = sums["error"] / sums["curvature"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import tiled_pairs
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, materialize
 
 # Above this many trigrams a text has too many pairs of them, and is found by single ones.
 _MAX_PAIRED = 64
@@ -49,8 +49,9 @@ def _similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     larger = _signatures(ordered, threshold, _share_of_size(threshold)).toDF("signature", "text_a", "size_a")
     smaller = _signatures(ordered, 2 * threshold / (1 + threshold), F.col("size")).toDF("signature", "text_b", "size_b")
     size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    # Spark sizes a side by the texts and not by their many signatures, and might broadcast it.
     candidates = (
-        larger.join(smaller, "signature")
+        larger.join(smaller.hint("merge"), "signature")
         .where("size_a > size_b OR (size_a = size_b AND text_a > text_b)")
         .where(size_b * threshold.denominator >= size_a * threshold.numerator)
         .drop("signature")
@@ -74,7 +75,7 @@ def _trigrams_by_rarity(texts: DataFrame) -> DataFrame:
     grams = texts.select("text_id", "block", F.explode(trigrams).alias("gram"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     return (
-        skew_join(grams, grams.groupBy("gram").count(), "gram")
+        grams.join(materialize(grams.groupBy("gram").count()), "gram", "left")
         .groupBy("text_id", "block")
         .agg(rarest_first.alias("grams"), F.count("*").cast("int").alias("size"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.typed_text import parse
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.operators.merge import KeyedTable
-from tallyhouse.operators.ordered import scan_in_order
+from tallyhouse.operators.ordered import validity_ranges
 from tallyhouse.session import checkpoint, materialize
 from tallyhouse.sources.csv_files import bad_records, check_records, typed_rows
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
@@ -91,13 +91,9 @@ def _effects(current: CurrentTable, changes: DataFrame, stored: DataFrame) -> Da
 
 def price_ranges(versions: DataFrame) -> DataFrame:
     """Validity ranges from one version per product and start. Versions that change nothing are merged."""
-    key, order, prices = ["productid"], ["valid_from"], F.struct("listprice", "standardcost")
-    versions = versions.select("productid", "valid_from", "listprice", "standardcost")
-    compared = scan_in_order(versions, key, order, last_before={"previous": prices})
-    changes = compared.where(~F.col("previous").eqNullSafe(prices)).drop("previous")
-    return scan_in_order(changes, key, order, next_value={"valid_to": F.col("valid_from")}).select(
-        "productid", "valid_from", "valid_to", "listprice", "standardcost", F.isnull("valid_to").alias("is_current")
-    )
+    prices = ["listprice", "standardcost"]
+    ranges = validity_ranges(versions.drop(*_DELIVERY), ["productid"], ["valid_from"], prices)
+    return ranges.select("productid", "valid_from", "valid_to", *prices, "is_current")
 
 
 def update_price_history(products: DataFrame, records: DataFrame, warehouse: Warehouse) -> Table:

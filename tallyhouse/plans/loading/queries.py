@@ -36,6 +36,11 @@ def schema_contract(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.read().select("file_id", "record_no", "source_table", "reason", "field")
 
 
+def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The headers that each source's files come with, to catch renamed or reordered columns before a load."""
+    return raw_zone.header_variants(raw_zone.Export(Inputs(spark, folder).csv_records(), SOURCE_SCHEMAS))
+
+
 def raw_zone_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the full export into the raw zone, and say which tables were replaced and which refused."""
     export = raw_zone.Export(Inputs(spark, folder).csv_records("full"), SOURCE_SCHEMAS)

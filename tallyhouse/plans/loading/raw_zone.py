@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions import csv_text
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.csv_files import BAD, as_table, bad_records, check_records, good_fields, read_records
-from tallyhouse.sources.schemas import SOURCE_SCHEMAS, read_schema
+from tallyhouse.sources.literal import literal_table
+from tallyhouse.sources.schemas import SOURCE_SCHEMAS, heading, read_schema
 from tallyhouse.sources.tables import Stamp, Table
 from tallyhouse.sources.zones import Warehouse
 
@@ -70,6 +72,35 @@ def quarantine_bad_records(export: Export, warehouse: Warehouse) -> Table:
     return table
 
 
+def header_variants(export: Export) -> DataFrame:
+    """Each distinct header of a source's files, held against the declared field names in any case.
+
+    Loads go by position, so files whose columns were `reordered` can load without a single bad record.
+    The `verdict` is that, `matches`, or else `differs`, with the `missing` and the `unknown` names.
+    """
+    names = (
+        {"source_table": table, "declared": [heading(table, name) for name in schema.names]}
+        for table, schema in export.schemas.items()
+    )
+    declared = literal_table(export.records.sparkSession, names, "source_table string, declared array<string>")
+    written = F.transform(csv_text.fields(F.col("record")), lambda name: F.coalesce(F.lower(name), F.lit("")))
+    header = F.col("header")
+    verdict = (
+        F.when(header == F.col("declared"), "matches")
+        .when(F.sort_array(header) == F.sort_array("declared"), "reordered")
+        .otherwise("differs")
+    )
+    differences = {"missing": F.array_except("declared", header), "unknown": F.array_except(header, "declared")}
+    return (
+        export.records.where("record_no = 0 AND record IS NOT NULL")
+        .groupBy("source_table", written.alias("header"))
+        .agg(F.count("*").alias("n_files"), F.min("file_path").alias("example"))
+        .join(declared, "source_table")
+        .withColumns({"verdict": verdict, **{name: F.sort_array(found) for name, found in differences.items()}})
+        .drop("declared")
+    )
+
+
 def _stage(export: Export) -> DataFrame:
     """Cut and check all files in one pass. Each table then reads only its own partition."""
     return materialize(check_records(export.records, export.schemas), "source_table")

@@ -4,6 +4,7 @@ WITH fields AS (
   SELECT file_id, record_no, place, name, type, required,
     CASE WHEN type = 'string' THEN texts[place] ELSE nullif(texts[place], '') END AS text
   FROM csv_records JOIN declared_fields USING (source_table)
+  WHERE record_no > 0
 ), judged AS (
   SELECT *, CASE
     WHEN text IS NULL THEN CASE WHEN required THEN 'required' END

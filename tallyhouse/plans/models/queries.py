@@ -11,8 +11,8 @@ from tallyhouse.plans.models import buyers, demand, recommender, segments, weath
 from tallyhouse.plans.models.classifier import area_under_roc
 from tallyhouse.plans.reports.customers import purchase_profiles
 from tallyhouse.plans.reports.revenue import territory_days
-from tallyhouse.plans.weather.series import DAILY_SERIES, from_pages
-from tallyhouse.plans.weather.stations import station_dimension
+from tallyhouse.plans.weather.series import DAILY_SERIES, current_series
+from tallyhouse.plans.weather.stations import current_dimension
 from tallyhouse.session import checkpoint, run_together
 from tallyhouse.sources.inputs import Inputs
 
@@ -49,12 +49,12 @@ def order_forecast(spark: SparkSession, folder: str, start: date = date(2022, 6,
 
 def temperature_lapse_model(spark: SparkSession, folder: str) -> DataFrame:
     """How the daily maximum temperature falls with altitude in each calendar month."""
-    pages = Inputs(spark, folder).pages()
-    return weather.lapse_rates(from_pages(DAILY_SERIES, pages), station_dimension(pages))
+    inputs = Inputs(spark, folder)
+    return weather.lapse_rates(current_series(DAILY_SERIES, inputs), current_dimension(inputs))
 
 
 def rain_next_day(spark: SparkSession, folder: str, first_test_day: date = date(2022, 1, 1)) -> DataFrame:
     """The chance of rain at each station on each day from `first_test_day` on, from its earlier readings."""
-    chances = weather.rain_chances(from_pages(DAILY_SERIES, Inputs(spark, folder).pages()), first_test_day)
+    chances = weather.rain_chances(current_series(DAILY_SERIES, Inputs(spark, folder)), first_test_day)
     log.info("mean squared error: %s; of a constant prediction: %s", *weather.squared_errors(chances))
     return chances.where("is_test").drop("is_test")

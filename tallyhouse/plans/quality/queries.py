@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import audits, sketches
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.quality import sales, weather
-from tallyhouse.plans.weather.series import DAILY_SERIES, from_pages
+from tallyhouse.plans.weather.series import DAILY_SERIES, current_series
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 from tallyhouse.sources.zones import Warehouse
@@ -116,9 +116,9 @@ def daily_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The daily readings that are impossible or far from what the station usually measures."""
-    return weather.outliers(from_pages(DAILY_SERIES, Inputs(spark, folder).pages()))
+    return weather.outliers(current_series(DAILY_SERIES, Inputs(spark, folder)))
 
 
 def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of days on which a station delivered nothing."""
-    return weather.gaps(from_pages(DAILY_SERIES, Inputs(spark, folder).pages()))
+    return weather.gaps(current_series(DAILY_SERIES, Inputs(spark, folder)))

@@ -28,7 +28,7 @@ def bad_pages(stored_pages: DataFrame) -> DataFrame:
 def revisions(stored_pages: DataFrame) -> DataFrame:
     """Every daily measure that differs from what the fetch before said about the same day."""
     key = DAILY_SERIES.key
-    rows = series.timed_rows(DAILY_SERIES, checkpoint(pages.check(pages.identify(stored_pages, DAILY))))
+    rows = series.timed_rows(DAILY_SERIES, checkpoint(pages.of_kind(stored_pages, DAILY)))
     # Most days were fetched once, and only the others need to be put in order.
     repeated = skew_join(rows, rows.groupBy(*key).count().where("count > 1"), key, "left_semi")
     fetches = latest_per_key(repeated, [*key, "page_id"], ["row_no"])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import sketches
 from tallyhouse.plans.reports import customers, duplicates, products, revenue, staff
 from tallyhouse.plans.warehouse.orders import current_orders, distinct_lines
-from tallyhouse.plans.weather.series import DAILY_SERIES, from_pages
-from tallyhouse.plans.weather.stations import station_dimension
+from tallyhouse.plans.weather.series import DAILY_SERIES, current_series
+from tallyhouse.plans.weather.stations import current_dimension
 from tallyhouse.sources.inputs import Inputs
 
 
@@ -46,8 +46,7 @@ def daily_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 def sales_weather_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each territory's daily orders beside that day's weather."""
     inputs = Inputs(spark, folder)
-    pages = inputs.pages()
-    return revenue.with_weather(inputs.source, station_dimension(pages), from_pages(DAILY_SERIES, pages))
+    return revenue.with_weather(inputs.source, current_dimension(inputs), current_series(DAILY_SERIES, inputs))
 
 
 def sales_by_demographics(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,15 +22,15 @@ from tallyhouse.sources.schemas import SOURCE_SCHEMAS, conform
 from tallyhouse.sources.zones import Warehouse
 
 
-def load_replace(spark: SparkSession, folder: str) -> DataFrame:
+def products_reloaded(spark: SparkSession, folder: str) -> DataFrame:
     """The raw product table after the good records of the full export have taken its place."""
     inputs, table = Inputs(spark, folder), Warehouse.scratch(spark).raw("Product")
     table.replace(inputs.source("Product"))
-    table.replace(inputs.csv_rows("Product", "full"))
+    table.replace(conform(inputs.csv_rows("Product", "full"), SOURCE_SCHEMAS["Product"]))
     return table.read()
 
 
-def append_sink(spark: SparkSession, folder: str) -> DataFrame:
+def headers_with_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The raw order headers with the delivered changes appended under the declared schema, repeats and all."""
     source = "SalesOrderHeader"
     inputs, table = Inputs(spark, folder), Warehouse.scratch(spark).raw(source)
@@ -39,7 +39,7 @@ def append_sink(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def zone_tables(spark: SparkSession, folder: str) -> DataFrame:
+def accounts_by_territory(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts per territory, asked in SQL of a table that is published under its zone and name."""
     table = Warehouse.scratch(spark).raw("Customer")
     table.replace(Inputs(spark, folder).source("Customer"))
@@ -49,7 +49,7 @@ def zone_tables(spark: SparkSession, folder: str) -> DataFrame:
         FROM raw_zone.Customer GROUP BY territoryid""")
 
 
-def ctas_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The current orders, stored by month: a coarser grain than the fact's, for a small table."""
     orders = current_orders(Inputs(spark, folder).source, "orderdate", "customerid", "totaldue")
     table = Warehouse.scratch(spark).staging("OrdersByMonth")
@@ -57,7 +57,7 @@ def ctas_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def sql_function(spark: SparkSession, folder: str) -> DataFrame:
+def product_change_times(spark: SparkSession, folder: str) -> DataFrame:
     """When each product was last changed, read by the strict parser that SQL users get in the raw zone."""
     warehouse = Warehouse.scratch(spark)
     warehouse.create_zones()
@@ -81,13 +81,13 @@ def key_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def xml_shred(spark: SparkSession, folder: str) -> DataFrame:
+def person_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Every person's 13 typed survey answers, in one row however many emails and phones they have."""
     persons = with_answers(Inputs(spark, folder).source, PERSON_SURVEY)
     return persons.select("businessentityid", *PERSON_SURVEY.columns)
 
 
-def json_extract(spark: SparkSession, folder: str) -> DataFrame:
+def store_answer_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every store's survey answers as written, unfit ones included, read by their JSON paths."""
     stores = Inputs(spark, folder).source("Store").withColumn("json", xml_text.to_json("demographics"))
     answers = (
@@ -97,41 +97,41 @@ def json_extract(spark: SparkSession, folder: str) -> DataFrame:
     return stores.select("businessentityid", *answers)
 
 
-def snowflake_join(spark: SparkSession, folder: str) -> DataFrame:
+def address_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every address with its province and that province's country."""
     return dimensions.places(Inputs(spark, folder).source)
 
 
-def left_fanout_join(spark: SparkSession, folder: str) -> DataFrame:
+def person_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Every combination of a person's emails and phones: the rows by which the person dimension multiplies."""
     return dimensions.contacts(Inputs(spark, folder).source)
 
 
-def join_latest(spark: SparkSession, folder: str) -> DataFrame:
+def store_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Every store with the city and country of its latest address."""
     source = Inputs(spark, folder).source
     located = joins.left_join_all(source("Store"), [dimensions.latest_links(source), dimensions.places(source)])
     return located.select("businessentityid", "name", "addressid", "ciudad", "pais")
 
 
-def group_multi_key(spark: SparkSession, folder: str) -> DataFrame:
+def order_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The descriptions of each order that the fact keeps apart, and how often each was exported."""
     source = Inputs(spark, folder).source
     return facts.order_variants(source("SalesOrderHeader"), source("Customer"))
 
 
-def nest_children(spark: SparkSession, folder: str) -> DataFrame:
+def nested_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every order id as a sorted array with their total, also where the header is missing."""
     return facts.nested_lines(Inputs(spark, folder).source("SalesOrderDetail"))
 
 
-def renest_enriched(spark: SparkSession, folder: str) -> DataFrame:
+def sales_with_products(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact with the whole product inside each line."""
     source = Inputs(spark, folder).source
     return facts.with_products(facts.sales(source), dimensions.products(source))
 
 
-def star_join(spark: SparkSession, folder: str) -> DataFrame:
+def sales_with_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale with the names of its customer, store, territory and seller: a flat cut of the wide table."""
     source = Inputs(spark, folder).source
     persons = dimensions.persons(source)
@@ -145,13 +145,13 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     return sales.select("ventaid", "fechaventa", "montototal", "cliente", "distribuidor", "territorio", "vendedor")
 
 
-def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
+def latest_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """The latest fetch of every url, which is the one that a backfill would use."""
     fetches = Inputs(spark, folder).table("station_pages").drop("html")
     return keyed.latest_per_key(fetches, ["url"], pages.FETCH_ORDER)
 
 
-def month_series(spark: SparkSession, folder: str, crawl: Crawl = Crawl()) -> DataFrame:
+def pages_per_month(spark: SparkSession, folder: str, crawl: Crawl = Crawl()) -> DataFrame:
     """Every month of the crawl with the number of pages fetched for it, also where there are none."""
     months = spark.range(1).select(F.explode(month_starts(crawl.first_month, crawl.last_month)).alias("start"))
     fetched = pages.identify(Inputs(spark, folder).table("station_pages")).groupBy("month")
@@ -163,19 +163,19 @@ def _checked(spark: SparkSession, folder: str, feed: ingest.Feed) -> DataFrame:
     return ingest.check(feed, pages.identify(Inputs(spark, folder).pages(), feed.layout))
 
 
-def name_by_position(spark: SparkSession, folder: str) -> DataFrame:
+def daily_cell_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the good daily pages under their column names, as written, marks included."""
     texts = (pages.DAILY.text(column).alias(column) for column in pages.DAILY.columns)
     return pages.data_rows(_checked(spark, folder, ingest.DAILY_FEED)).select("page_id", "row_no", *texts)
 
 
-def tag_and_reorder(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_with_station(spark: SparkSession, folder: str) -> DataFrame:
     """The raw hourly readings with their station in front, which the plain hourly feed leaves out."""
     feed = replace(ingest.HOURLY_FEED, page_columns=("station_id",))
     return ingest.readings(feed, _checked(spark, folder, feed))
 
 
-def replace_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+def daily_with_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """The raw daily readings with no data as null and a trace as 0.1, in the place of the feed's zeros."""
     feed = replace(ingest.DAILY_FEED, marks=series.MARKS)
     return ingest.readings(feed, _checked(spark, folder, feed))

@@ -1,5 +1,5 @@
--- uses: address_history, snowflake_join
+-- uses: address_history, address_places
 SELECT businessentityid, name, addressid, ciudad, pais
 FROM raw_store
 LEFT JOIN (SELECT * FROM address_history WHERE is_current) USING (businessentityid)
-LEFT JOIN snowflake_join USING (addressid)
+LEFT JOIN address_places USING (addressid)

@@ -97,6 +97,18 @@ class Build:
         run_together(self.warehouse.spark, (partial(self.rebuild, *chain) for chain in chains))
         self.rebuild(WIDE)
 
+    def refresh(self, since: str) -> set[str]:
+        """Rewrite the days of the fact that rows modified from `since` on touch, and name them.
+
+        A stored wide table follows for the same days, with the dimensions as they are stored.
+        """
+        days = facts.refresh_days(self.table(FACT), self.source, since)
+        wide = self.table(WIDE)
+        if days and wide.exists():
+            refreshed = self.table(FACT).read(days).drop(facts.DAY)
+            wide.replace_parts(facts.by_day(self._widen(refreshed)), days, facts.DAY)
+        return days
+
     def audit(self, name: str) -> Audit:
         """Count what is stored. The fact and the wide table also give their total amount."""
         rows = self.read(name)
@@ -122,12 +134,13 @@ class Build:
             TERRITORIES: lambda: dimensions.territories(self.source),
             PRODUCTS: lambda: dimensions.products(self.source),
             FACT: lambda: facts.sales(self.source),
-            WIDE: lambda: facts.widen(
-                self.read(FACT), self.read(PRODUCTS), {struct: self.read(table) for struct, table in EMBEDDED.items()}
-            ),
+            WIDE: lambda: self._widen(self.read(FACT)),
         }
         return recipes[name]()
 
+    def _widen(self, fact: DataFrame) -> DataFrame:
+        return facts.widen(fact, self.read(PRODUCTS), {struct: self.read(table) for struct, table in EMBEDDED.items()})
+
     def _write_surveyed(self, table: Table, survey: Survey, build: Callable[[Sources, DataFrame], DataFrame]) -> None:
         with cached(with_answers(self.source, survey)) as answered:
             unreadable = answered.where(F.exists("problems.reason", lambda reason: reason != "wrong_root"))

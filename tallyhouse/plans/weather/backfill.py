@@ -41,7 +41,8 @@ def _answer(wanted: DataFrame, stored_pages: DataFrame) -> DataFrame:
     Only those pages are parsed. An older fetch never stands in for a bad one.
     """
     latest = latest_per_key(stored_pages.select("url", *FETCH_ORDER, "html"), ["url"], FETCH_ORDER)
-    checked = pages.check(wanted.join(latest, "url", "left"))
+    # Html compresses so well that Spark would take far too much of it for small enough to broadcast.
+    checked = pages.check(wanted.join(latest.hint("merge"), "url", "left"), DAILY)
     reason = F.when(F.isnull("page_id"), "missing").otherwise(F.col("reason"))
     return checkpoint(checked.withColumn("reason", reason))
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.months import month_label, month_starts
+from tallyhouse.functions.typed_text import parse
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.plans.weather.pages import DAILY, LAYOUTS
+from tallyhouse.plans.weather.pages import DAILY, LAYOUTS, identify
 from tallyhouse.session import materialize
 from tallyhouse.sources import web
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
@@ -60,18 +61,43 @@ def fetch_status(wanted: DataFrame, stored_pages: DataFrame) -> DataFrame:
     return wanted.join(fetches, "url", "left").fillna({"n_fetches": 0}).select(*wanted.columns, *fetches.columns[1:])
 
 
+def fetched_too_early(stored_pages: DataFrame) -> DataFrame:
+    """The urls that were fetched before their month was over, with the `n_days_left` at the last such fetch.
+
+    `is_completed` says whether the url was fetched again afterwards. Failed fetches do not count.
+    """
+    first_day = parse(F.regexp_replace("month", r"\A(.{4})(.*)", "$1-$2-01"), "date")
+    is_early = F.to_date("fetched_at") <= F.last_day(first_day)
+    n_days_left = F.datediff(F.last_day(first_day), F.greatest(first_day, F.to_date("fetched_at"))) + 1
+    return (
+        identify(stored_pages)
+        .where("kind IS NOT NULL AND html IS NOT NULL")
+        .groupBy("url", "station_id", "month", "kind")
+        .agg(F.max(F.when(is_early, F.col("fetched_at"))).alias("fetched_at"), F.some(~is_early).alias("is_completed"))
+        .where("fetched_at IS NOT NULL")
+        .withColumn("n_days_left", n_days_left)
+    )
+
+
 def fetch_missing(
-    wanted: DataFrame, table: Table, fetch: Callable[[DataFrame], DataFrame] = web.fetch_pages
+    wanted: DataFrame,
+    table: Table,
+    fetch: Callable[[DataFrame], DataFrame] = web.fetch_pages,
+    refetch_partial: bool = False,
 ) -> DataFrame:
     """Fetch the requested urls that have no html in the page table, add them to it, and give them.
 
-    A failed fetch is stored with null html, and the next run asks for it again. New pages are
-    numbered on from the greatest stored `page_id`.
+    A failed fetch is stored with null html, and the next run asks for it again. With `refetch_partial`,
+    it also asks again for pages fetched before their month was over. New pages are numbered on from the
+    greatest stored `page_id`.
     """
     missing, last_id = wanted.select("url").distinct(), 0
     if table.exists():
         stored = table.read()
-        missing = missing.join(stored.where("html IS NOT NULL").select("url").distinct(), "url", "left_anti")
+        held = stored.where("html IS NOT NULL").select("url").distinct()
+        if refetch_partial:
+            held = held.join(fetched_too_early(stored).where("NOT is_completed"), "url", "left_anti")
+        missing = missing.join(held, "url", "left_anti")
         last_id = stored.agg(F.max("page_id")).first()[0] or 0
     numbered = number_rows(missing, ["url"], "offset").select((F.col("offset") + last_id + 1).alias("page_id"), "url")
     new_pages = materialize(fetch(numbered))

@@ -101,8 +101,10 @@ def measure_pattern(marks: Iterable[str] = ALL_MARKS) -> str:
     return f"(?:{'|'.join([NUMBER, *map(re.escape, marks)])})?+"
 
 
-def by_kind(value: Callable[[Layout], Column | int]) -> Column:
-    """A column that depends on the layout of each row's `kind`."""
+def by_kind(value: Callable[[Layout], Column], only: Layout | None = None) -> Column:
+    """A column that depends on the layout of each row's `kind`, unless all rows are known to have `only` one."""
+    if only:
+        return value(only)
     kind = F.col("kind")
     return F.when(kind == DAILY.kind, value(DAILY)).when(kind == HOURLY.kind, value(HOURLY))
 
@@ -119,30 +121,35 @@ def identify(pages: DataFrame, layout: Layout | None = None) -> DataFrame:
     return identified.where(F.col("kind") == layout.kind) if layout else identified
 
 
-def check(pages: DataFrame) -> DataFrame:
+def check(pages: DataFrame, only: Layout | None = None) -> DataFrame:
     """Replace the `html` of identified pages by `data`, the grid of their data rows, and say why a page is bad.
 
     `reason` is null for a good page, and else the first of `unknown_url`, `no_html`, `no_table`,
     `width` and `value` that applies. The last two give the `row_idx` of the first such row in the
-    table, and `value` also the offending `cell`.
+    table, and `value` also the offending `cell`. If all pages have one layout, pass it as `only`.
     """
 
     def data(layout: Layout) -> Column:
         return html_text.skip_rows("grid", layout.header_rows)
 
+    # Skipping the rows that are in order leaves nothing of a good page, and else starts at its first fault.
+    def from_fault(layout: Layout) -> Column:
+        return html_text.skip_matching_rows(data(layout), layout.row_pattern(measure_pattern()))
+
+    def from_misshapen(layout: Layout) -> Column:
+        return html_text.skip_matching_rows("from_fault", layout.row_pattern(CELL_TEXT))
+
     def first_unfit_cell(layout: Layout) -> Column:
         before = rf"(?:\t{CELL_TEXT}){{{len(layout.labels)}}}(?:\t{measure_pattern()}{CELL_END})*+"
         return F.regexp_extract("from_fault", rf"\A\n{before}\t({CELL_TEXT})", 1)
 
-    # Skipping the rows that are in order leaves nothing of a good page, and else starts at its first fault.
     judged = compute_once(
         pages.withColumn("grid", html_text.grid("html", READINGS_TABLE)),
         is_fetched=F.isnotnull("html"),
-        data=by_kind(data),
-        from_fault=by_kind(lambda kind: html_text.skip_matching_rows(data(kind), kind.row_pattern(measure_pattern()))),
+        data=by_kind(data, only),
+        from_fault=by_kind(from_fault, only),
     )
-    from_misshapen = by_kind(lambda layout: html_text.skip_matching_rows("from_fault", layout.row_pattern(CELL_TEXT)))
-    is_misshapen, is_faulty = from_misshapen != "", F.col("from_fault") != ""
+    is_misshapen, is_faulty = F.col("from_misshapen") != "", F.col("from_fault") != ""
     reason = (
         F.when(F.isnull("kind"), "unknown_url")
         .when(~F.col("is_fetched"), "no_html")
@@ -150,16 +157,21 @@ def check(pages: DataFrame) -> DataFrame:
         .when(is_misshapen, "width")
         .when(is_faulty, "value")
     )
-    reported = F.when(is_misshapen, from_misshapen).otherwise(F.col("from_fault"))
-    return judged.select(
+    reported = F.when(is_misshapen, F.col("from_misshapen")).otherwise(F.col("from_fault"))
+    return judged.withColumn("from_misshapen", by_kind(from_misshapen, only)).select(
         *(column for column in pages.columns if column != "html"),
         "data",
         reason.alias("reason"),
         F.when(is_faulty, F.size(html_text.rows("grid")) - F.size(html_text.rows(reported))).alias("row_idx"),
-        F.when(is_faulty & ~is_misshapen, by_kind(first_unfit_cell)).alias("cell"),
+        F.when(is_faulty & ~is_misshapen, by_kind(first_unfit_cell, only)).alias("cell"),
     )
 
 
+def of_kind(stored_pages: DataFrame, layout: Layout) -> DataFrame:
+    """The pages of one kind, identified and checked."""
+    return check(identify(stored_pages, layout), layout)
+
+
 def data_rows(checked: DataFrame) -> DataFrame:
     """One row per data row of the good pages: its `row_no`, the `row` as in the grid, and its `cells`."""
     return (

@@ -16,7 +16,7 @@ from tallyhouse.sources.zones import Warehouse
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
-    return series.from_pages(series.DAILY_SERIES, Inputs(spark, folder).pages())
+    return series.current_series(series.DAILY_SERIES, Inputs(spark, folder))
 
 
 def html_table_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,9 +40,14 @@ def dim_station(spark: SparkSession, folder: str) -> DataFrame:
     return stations.rebuild_dimension(Inputs(spark, folder).pages(), Warehouse.scratch(spark)).read()
 
 
+def station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's place and coordinates as validity ranges, to tell a moved station from a change of climate."""
+    return stations.description_history(Inputs(spark, folder).pages())
+
+
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's three nearest neighbours, to check or stand in for its readings."""
-    return stations.neighbouring_stations(stations.station_dimension(Inputs(spark, folder).pages()))
+    return stations.neighbouring_stations(stations.current_dimension(Inputs(spark, folder)))
 
 
 def hourly_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +66,11 @@ def station_month_grid(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.fetch_status(crawl.requests(inputs.table("stations")), inputs.table("station_pages"))
 
 
+def partial_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that were fetched before their month was over, and whether a later fetch has completed them."""
+    return crawl.fetched_too_early(Inputs(spark, folder).table("station_pages"))
+
+
 def daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The daily readings of every listed conventional station from January 2017 to June 2022."""
     inputs = Inputs(spark, folder)
@@ -111,7 +121,7 @@ def monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_to_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly series as days, so that automatic stations can be used beside conventional ones."""
-    return climate.days_from_hours(series.from_pages(series.HOURLY_SERIES, Inputs(spark, folder).pages()))
+    return climate.days_from_hours(series.current_series(series.HOURLY_SERIES, Inputs(spark, folder)))
 
 
 def yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:

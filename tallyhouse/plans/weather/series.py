@@ -18,6 +18,7 @@ from tallyhouse.operators.merge import KeyedTable
 from tallyhouse.plans.weather import pages
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, HOURLY, NO_DATA, TRACE, Layout
 from tallyhouse.session import checkpoint, run_together
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.zones import Warehouse
 
 # Missing data stays missing, so that it cannot pull a mean towards zero.
@@ -74,7 +75,7 @@ def with_measures(series: Series, rows: DataFrame) -> DataFrame:
 
 def from_pages(series: Series, stored_pages: DataFrame) -> DataFrame:
     """The series that the pages give, without storing it."""
-    rows = timed_rows(series, pages.check(pages.identify(stored_pages, series.layout)))
+    rows = timed_rows(series, pages.of_kind(stored_pages, series.layout))
     return with_measures(series, latest_per_key(rows, series.key, PRECEDENCE)).drop("fetched_at", "row_no")
 
 
@@ -83,13 +84,20 @@ def read_stored(series: Series, warehouse: Warehouse) -> DataFrame:
     return warehouse.staging(series.table).read().drop("fetched_at", "row_no", "month")
 
 
+def current_series(series: Series, inputs: Inputs) -> DataFrame:
+    """The stored series if the inputs are a warehouse that keeps it, and else that of their pages."""
+    if inputs.warehouse and inputs.warehouse.staging(series.table).exists():
+        return read_stored(series, inputs.warehouse)
+    return from_pages(series, inputs.pages())
+
+
 def merge_pages(series: Series, new_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge pages into the stored series, rewriting only the months they touch, and give its rows.
 
     Pages may come in any batches, in any order and more than once. Bad pages and rows without a real
     time are quarantined.
     """
-    checked = checkpoint(pages.check(pages.identify(new_pages, series.layout)))
+    checked = checkpoint(pages.of_kind(new_pages, series.layout))
 
     def merge() -> None:
         readings = with_measures(series, timed_rows(series, checked)).withColumn("month", month_start(series.time))

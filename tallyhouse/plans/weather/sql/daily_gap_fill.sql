@@ -16,7 +16,7 @@ WITH calendar AS (
   SELECT station_id, date, measure, value, false AS filled FROM known
   UNION ALL
   SELECT station_id, date + step::INTEGER, measure,
-    (sign(total) * ((abs(total) + span * 50000) // (span * 100000)))::DECIMAL(30,0) * 0.0001, true
+    ((sign(total) * ((abs(total) + span * 50000) // (span * 100000)))::DECIMAL(30,0) * 0.0001)::DECIMAL(38,9), true
   FROM weighted
 )
 SELECT station_id, date,

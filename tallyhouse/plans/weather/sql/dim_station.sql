@@ -1,16 +1,3 @@
--- uses: station_metadata
-WITH latest AS (
-  SELECT station_id, kind, page_id FROM identified_pages SEMI JOIN station_metadata USING (page_id)
-  WHERE kind IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, page_id DESC) = 1
-), pairs AS (
-  SELECT *, try_cast(regexp_extract(value,
-    '^(-?\d{1,29}(?:\.\d+)?)' || CASE key WHEN 'Altitud' THEN '(?: m)?$' ELSE '$' END, 1) AS DOUBLE) AS number
-  FROM latest JOIN station_metadata USING (page_id)
-  QUALIFY row_number() OVER (PARTITION BY page_id, key ORDER BY row_idx, pair_idx) = 1
-)
-SELECT station_id, kind, max(value) FILTER (key = 'Departamento') AS department,
-  max(value) FILTER (key = 'Provincia') AS province, max(value) FILTER (key = 'Distrito') AS district,
-  max(number) FILTER (key = 'Latitud') AS latitude, max(number) FILTER (key = 'Longitud') AS longitude,
-  max(number) FILTER (key = 'Altitud') AS altitude, page_id
-FROM pairs GROUP BY ALL
+-- uses: described_pages
+SELECT * EXCLUDE (fetched_at) FROM described_pages
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, page_id DESC) = 1

@@ -10,8 +10,10 @@ from tallyhouse.functions.typed_text import parse
 from tallyhouse.operators.evaluation import compute_once
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.operators.nearest import nearest_neighbours
+from tallyhouse.operators.ordered import validity_ranges
 from tallyhouse.plans.weather import pages
 from tallyhouse.session import materialize
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.zones import Warehouse
 
@@ -19,6 +21,8 @@ STATIONS = "DimStation"
 
 PAIRS_PER_ROW = 3
 
+_ATTRIBUTES = ("department", "province", "district", "latitude", "longitude", "altitude")
+
 
 def _with_description(stored_pages: DataFrame) -> DataFrame:
     """Replace `html` by `description`, the grid of the description table below its title."""
@@ -48,29 +52,52 @@ def metadata_pairs(stored_pages: DataFrame) -> DataFrame:
     return _pairs(_with_description(stored_pages)).select("page_id", "row_idx", "pair_idx", "key", "value")
 
 
-def station_dimension(stored_pages: DataFrame) -> DataFrame:
-    """One row per station with its place, coordinates and altitude, from its latest description."""
+def _described_pages(stored_pages: DataFrame) -> DataFrame:
+    """The daily and hourly pages whose description has at least one cell."""
+    described = _with_description(pages.identify(stored_pages).where("kind IS NOT NULL"))
+    return described.where(F.col("description").contains("\t"))
 
-    def first_value(key: str) -> Column:
+
+def _with_attributes(described: DataFrame) -> DataFrame:
+    """Each page with what it says about its station. Of a repeated key, the first counts."""
+
+    def value(key: str) -> Column:
         return F.min_by("value", F.when(F.col("key") == key, F.struct("row_idx", "pair_idx")))
 
-    described = _with_description(pages.identify(stored_pages).where("kind IS NOT NULL"))
-    with_cells = described.where(F.col("description").contains("\t"))
     return (
-        _pairs(latest_per_key(with_cells, ["station_id"], pages.FETCH_ORDER))
-        .groupBy("station_id", "kind")
+        _pairs(described)
+        .groupBy("station_id", "kind", *pages.FETCH_ORDER)
         .agg(
-            first_value("Departamento").alias("department"),
-            first_value("Provincia").alias("province"),
-            first_value("Distrito").alias("district"),
-            parse(first_value("Latitud"), "double").alias("latitude"),
-            parse(first_value("Longitud"), "double").alias("longitude"),
-            parse(F.regexp_replace(first_value("Altitud"), r" m\z", ""), "double").alias("altitude"),
-            F.max("page_id").alias("page_id"),
+            value("Departamento").alias("department"),
+            value("Provincia").alias("province"),
+            value("Distrito").alias("district"),
+            parse(value("Latitud"), "double").alias("latitude"),
+            parse(value("Longitud"), "double").alias("longitude"),
+            parse(F.regexp_replace(value("Altitud"), r" m\z", ""), "double").alias("altitude"),
         )
     )
 
 
+def station_dimension(stored_pages: DataFrame) -> DataFrame:
+    """One row per station with its place, coordinates and altitude, from its latest description."""
+    latest = latest_per_key(_described_pages(stored_pages), ["station_id"], pages.FETCH_ORDER)
+    return _with_attributes(latest).select("station_id", "kind", *_ATTRIBUTES, "page_id")
+
+
+def description_history(stored_pages: DataFrame) -> DataFrame:
+    """What the site has said about each station over time. A range starts with the fetch that first said it."""
+    versions = materialize(_with_attributes(_described_pages(stored_pages)))
+    ranges = validity_ranges(versions, ["station_id"], pages.FETCH_ORDER, _ATTRIBUTES)
+    return ranges.select("station_id", "valid_from", "valid_to", *_ATTRIBUTES, "page_id", "is_current")
+
+
+def current_dimension(inputs: Inputs) -> DataFrame:
+    """The stored station dimension if the inputs are a warehouse that has it, and else that of their pages."""
+    if inputs.warehouse and inputs.warehouse.staging(STATIONS).exists():
+        return inputs.warehouse.staging(STATIONS).read()
+    return station_dimension(inputs.pages())
+
+
 def rebuild_dimension(stored_pages: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the stored station dimension."""
     table = warehouse.staging(STATIONS)

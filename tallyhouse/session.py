@@ -22,6 +22,10 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build runs far more distinct stages than the 100 whose generated code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application is one user, and a class loader per session slows the compiling of that code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A stream checkpoints in every batch; Spark drops each checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -49,7 +49,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], whole_file_bytes: in
     return records.unionByName(records_from_lines(lines))
 
 
-def declared_fields(schemas: Mapping[str, StructType]) -> Column:
+def _declared_fields(schemas: Mapping[str, StructType]) -> Column:
     """The `name`, `type` and `required` of the fields of each row's `source_table`; null if it has no schema."""
     declared = {
         table: [{"name": f.name, "type": f.dataType.simpleString(), "required": not f.nullable} for f in schema]
@@ -103,7 +103,7 @@ def _first_fault(record: Column, schemas: Mapping[str, StructType]) -> Column:
         missing = F.when(field["required"], fault("required", field["name"]))
         return F.when(is_missing, missing).when(~fits, fault("type", field["name"]))
 
-    texts, declared = csv_text.fields(record), declared_fields(schemas)
+    texts, declared = csv_text.fields(record), _declared_fields(schemas)
     return (
         F.when(csv_text.ends_inside_quotes(record), fault("open_quote"))
         .when(F.size(texts) != F.size(declared), fault("field_count"))

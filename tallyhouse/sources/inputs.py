@@ -1,21 +1,26 @@
 """An input folder: the Parquet tables in which exports and fetched pages are delivered.
 
 Large source tables have a file of their own, such as `raw_order_header.parquet`. Small ones are
-stacked in `raw_contact` and `raw_lookup`, where `source_table` tells them apart.
+stacked in `raw_contact` and `raw_lookup`, where `source_table` tells them apart. The folder of a
+warehouse can stand in for an input folder: the same tables then come from its raw zone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.operators.joins import union_all
 from tallyhouse.session import apply_defaults
 from tallyhouse.sources.csv_files import check_records, split_records, typed_rows
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
+from tallyhouse.sources.zones import Warehouse
 
 # Gives the rows of a source table by its name: `Inputs.source` or `Warehouse.source`.
 Sources = Callable[[str], DataFrame]
@@ -87,17 +92,29 @@ class Inputs:
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
 
+    @cached_property
+    def warehouse(self) -> Warehouse | None:
+        """The folder as a warehouse, if it has a raw zone."""
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if warehouse.raw_zone in Folder(self.spark, self.folder).names() else None
+
     def table(self, name: str) -> DataFrame:
-        """The rows of one table, as delivered."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """The rows of one input table."""
+        if self.warehouse is None:
+            return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if name not in _STACKED:
+            return self.warehouse.source(_SINGLE.get(name, name))
+        parts = (self.source(source).select(F.lit(source).alias("source_table"), "*") for source in _STACKED[name])
+        return union_all(parts, fill_missing=True)
 
     def source(self, name: str) -> DataFrame:
         """The rows and columns of one source table, wherever it is delivered."""
+        if self.warehouse:
+            return self.warehouse.source(name)
         table = TABLE_OF_SOURCE[name]
         if table in _SINGLE:
             return self._spread(table, self.table(table))
-        stacked = self.table(table)
-        return stacked.where(stacked.source_table == name).select(*SOURCE_SCHEMAS[name].names)
+        return self.table(table).where(F.col("source_table") == name).selectExpr(*SOURCE_SCHEMAS[name].names)
 
     def pages(self) -> DataFrame:
         """The fetched weather pages."""

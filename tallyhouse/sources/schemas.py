@@ -39,6 +39,11 @@ def declare(fields: Iterable[Mapping[str, str]], table: str | None = None) -> T.
     return schema
 
 
+def heading(table: str, name: str) -> str:
+    """What the source calls a field in its CSV headers, in lower case."""
+    return next((own for (source, own), renamed in _RENAMED.items() if (source, renamed) == (table, name)), name)
+
+
 def read_schema(path: str | Path, table: str | None = None) -> T.StructType:
     """The schema in a JSON file that holds one field list."""
     return declare(json.loads(Path(path).read_text(encoding="utf-8")), table)

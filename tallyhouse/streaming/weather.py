@@ -28,7 +28,7 @@ def ingest_daily(new_pages: DataFrame, warehouse: Warehouse, every: str | None =
     table, quarantine = warehouse.raw(DISTINCT_READINGS), warehouse.quarantine(DISTINCT_READINGS)
     is_good = F.isnull("reason")
     # A bad page travels as one row without cells, so that both tables are fed from a single parse.
-    rows = pages.check(pages.identify(new_pages, DAILY)).select(
+    rows = pages.of_kind(new_pages, DAILY).select(
         "station_id",
         F.when(~is_good, F.struct(*pages.REFUSAL)).alias("refusal"),
         F.explode(F.when(is_good, html_text.rows("data")).otherwise(F.array(F.lit("")))).alias("row"),
@@ -89,7 +89,7 @@ def raise_rain_alerts(
     """
     rain = KeyedTable(warehouse.staging("WindowedRain"), ["station_id", "window_start", "observed_at"], "month")
     alerts = warehouse.analytics(ALERTS)
-    rows = series.timed_rows(HOURLY_SERIES, pages.check(pages.identify(new_pages, HOURLY)))
+    rows = series.timed_rows(HOURLY_SERIES, pages.of_kind(new_pages, HOURLY))
     readings = (
         series.with_measures(HOURLY_SERIES, rows)
         .select("station_id", "observed_at", "precipitation")

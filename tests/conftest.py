@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -35,11 +36,31 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def like_a_cluster(spark):
-    """No broadcasts and no merging of small partitions, so that a few rows take the paths of many."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
+def configure(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
         spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def like_a_cluster(configure):
+    """No broadcasts and no merging of small partitions, so that a few rows take the paths of many."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture(scope="module")
+def ahead(request):
+    """Start `work(name)` for the module's selected tests a few at a time, because one small query idles most cores."""
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    names = list(dict.fromkeys(item.callspec.params["name"] for item in selected))
+    pool = ThreadPoolExecutor(5)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)

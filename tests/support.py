@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from decimal import Decimal
 
 import duckdb
@@ -22,9 +24,17 @@ def duck(folder: str, sql: str) -> pa.Table:
 
 
 def defined(folder: str, name: str) -> pa.Table:
+    """What the SQL definition of that name gives on an input folder."""
     return duck(folder, definition(name))
 
 
+def plan(result: DataFrame) -> str:
+    """The physical plan as text; the final one if the result has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -1,3 +1,5 @@
+"""The commands, end to end on made-up exports and pages."""
+
 import json
 
 import pytest
@@ -34,9 +36,26 @@ def test_from_csv_files_to_sql(run, tmp_path, capsys):
     assert run("run", "--manifest", manifest, "--run-id", "first") == 0
     assert run("build", "--table", "DimCliente", "--strict") == 0
     assert run("refresh-fact", "--since", "2021-01-01") == 0
-    assert run("sql", "SELECT concat(items, ' on ', raw_zone.parse_date('2020-02-29')) FROM analytics_zone.TablonVentas") == 0
+    assert run("store", "foreign_key_audit", "analytics_zone.Orphans") == 0
+    statement = """
+        SELECT concat(items, ' on ', raw_zone.parse_date('2020-02-29')),
+               (SELECT count(*) || ' audits' FROM analytics_zone.Orphans)
+        FROM analytics_zone.TablonVentas"""
+    assert run("sql", statement) == 0
     output = capsys.readouterr().out
-    assert "record 2: field_count" in output and "1 days rewritten" in output and "1 on 2020-02-29" in output
+    for expected in ("record 2: field_count", "1 days rewritten", "1 on 2020-02-29", "12 audits"):
+        assert expected in output
+
+
+def test_changes_are_merged_and_the_table_is_maintained(run, warehouse, tmp_path, capsys):
+    content = csv_text("SalesOrderHeader", {"revisionnumber": 2}, {"salesorderid": 2})
+    delta = {"file_id": 1, "feed": "delta", "source_table": "SalesOrderHeader", "content": content}
+    folder = input_folder(tmp_path / "in", SalesOrderHeader=[{}], csv_files=[delta])
+    assert run("merge", "orders", "--input", folder) == 0
+    assert run("compact", "raw_zone.CurrentOrders", "--order-by", "salesorderid") == 0
+    assert run("unused") == 0
+    assert rows(warehouse.source("CurrentOrders").select("salesorderid", "revisionnumber")) == [(1, 2), (2, 1)]
+    assert capsys.readouterr().out.count("CurrentOrders/write=") == 2
 
 
 def test_weather_commands(run, warehouse, tmp_path):
@@ -47,7 +66,13 @@ def test_weather_commands(run, warehouse, tmp_path):
 
     assert run("ingest", "daily", "--input", folder, "--no-data", "null") == 0
     assert (run("backfill", *months, "--strict"), run("backfill", *months)) == (1, 0)
-    assert rows(warehouse.source("daily_readings").select("temperature_max", "precipitation")) == [(None, 0.0), (0.0, 0.1)]
-    for command in (("series", "daily"), ("stream", "board"), ("export", tmp_path / "csv")):
+    readings = warehouse.source("daily_readings").select("temperature_max", "precipitation")
+    assert rows(readings) == [(None, 0.0), (0.0, 0.1)]
+    for command in (("series", "daily"), ("build-stations",), ("stream", "board"), ("export", tmp_path / "csv")):
         assert run(*command, "--input", folder) == 0
     assert warehouse.staging("DailySeries").read().count() == warehouse.analytics("StationBoard").read().count() == 1
+
+    # The warehouse holds no pages, so these can only come from the stored series and stations.
+    for query in ("monthly_climate", "temperature_lapse_model"):
+        assert run("store", query, f"analytics_zone.{query}") == 0
+    assert rows(warehouse.analytics("monthly_climate").read().select("month", "n_days")) == [("202001", 1)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import bad_records, check_records, read_records, split_records, typed_rows
 from tallyhouse.sources.schemas import conform, declare
 from tests.brute_force import read_csv
@@ -50,18 +51,15 @@ def test_random_text_reads_as_a_state_machine_reads_it(spark):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1000, 10**6])
-def test_files_read_the_same_when_they_are_split_among_tasks(spark, tmp_path, whole_file_bytes):
+def test_files_read_the_same_when_they_are_split_among_tasks(spark, tmp_path, configure, whole_file_bytes):
     texts = {f"file:{tmp_path}/{seed}.csv": noise(seed, 60 * seed) for seed in range(24)}
     texts[f"file:{tmp_path}/cut.csv"] = "a,b\r\n1,2\r"
     texts[f"file:{tmp_path}/blank.csv"] = "\n\r\n\n"
     for path, text in texts.items():
         (tmp_path / path.rpartition("/")[2]).write_bytes(text.encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
-    try:
-        records = read_records(spark, [str(tmp_path)], whole_file_bytes)
-        assert_same_rows(parsed(records, "file_path"), expected(texts))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "400")
+    records = read_records(spark, [str(tmp_path)], whole_file_bytes)
+    assert_same_rows(parsed(records, "file_path"), expected(texts))
 
 
 def test_fields_have_no_length_limit(spark):
@@ -94,6 +92,17 @@ def test_a_bad_record_names_its_first_fault_and_disturbs_no_other(spark):
     assert rows(typed_rows(checked, SCHEMA)) == [(6, "good", None, None)]
 
 
+def test_clearing_records_at_a_glance_changes_no_verdict(spark, monkeypatch):
+    dice = random.Random(3)
+    usual = "1", "a", "1.5", "2020-02-28 23:59:59"
+    odd = "", '""', '"1"', '"1"2', '"1', '"a""', '"a,\nb"c"', "9" * 19, "1.", "\r", "2021-02-29 00:00:00", "1,1"
+    records = (",".join(dice.choice([text] * 24 + list(odd)) for text in usual) for _ in range(3000))
+    files = frame(spark, [("T", f"h\n{record}") for record in records], "source_table string, content string")
+    verdicts = rows(check_records(split_records(files), {"T": SCHEMA}))
+    monkeypatch.setattr(csv_files, "_sure_pattern", lambda field: "(?!)")
+    assert verdicts == rows(check_records(split_records(files), {"T": SCHEMA}))
+
+
 def test_written_records_read_back_unchanged(spark):
     samples = [([noise(seed, seed % 5), None, noise(-seed, 3)],) for seed in range(300)]
     record = csv_text.join_fields(*(csv_text.quote(F.get("texts", position)) for position in range(3)))

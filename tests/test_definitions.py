@@ -1,17 +1,31 @@
-"""Every query that has a SQL definition returns what that says."""
+"""Every query that has a SQL definition returns what that says, also on tables with many odd rows."""
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.definitions import has_definition
+from tests.disturbance import disturbed_copy
 from tests.support import assert_same_rows, defined
 
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module", params=["delivered", "disturbed"])
+def tables(request, folder, data_dir, tmp_path_factory):
+    if request.param == "delivered":
+        return folder
+    return disturbed_copy(data_dir / "sf0.001", tmp_path_factory.mktemp("disturbed"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables, ahead):
+    return ahead(lambda name: (QUERIES[name](spark, tables).toArrow(), defined(tables, name)))
+
+
 @pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
-def test_query_matches_its_definition(spark, folder, name):
-    actual, expected = QUERIES[name](spark, folder), defined(folder, name)
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
+def test_query_matches_its_definition(results, name):
+    actual, expected = results[name].result()
+    actual_schema, expected_schema = (from_arrow_schema(table.schema, True) for table in (actual, expected))
+    assert actual_schema.simpleString() == expected_schema.simpleString()
     assert_same_rows(actual, expected)

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.catalog import all_queries
 from tests.samples import input_folder
+from tests.support import plan
 
 QUERIES = all_queries()
 
@@ -16,18 +17,27 @@ FIXED_ROWS = {
     "foreign_key_audit": 12,
     "approx_column_profile": 50,
     "key_audit": 4,
-    "month_series": 66,
+    "pages_per_month": 66,
 }
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return input_folder(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory, ahead):
+    folder = input_folder(tmp_path_factory.mktemp("empty"))
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.select("*"), result.collect()
+
+    return ahead(run)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables(results, name):
+    assert len(results[name].result()[1]) == FIXED_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
-    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+def test_query_has_no_cross_join_and_no_row_wise_python(results, name):
+    planned = plan(results[name].result()[0])
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in planned]

@@ -47,7 +47,8 @@ def test_heavy_hitters_are_all_found_and_no_light_ones(spark, large):
 
 
 def test_heavy_hitters_among_more_values_than_the_sketch_tracks(spark):
-    values = spark.range(0, 1_000_000, 1, 8).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END AS x")
+    value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END AS x"
+    values = spark.range(0, 1_000_000, 1, 8).selectExpr(value)
     [(value, n_rows, n_total)] = rows(sketches.heavy_hitters(values, "x", 0.01))
     assert (value, n_total) == (-1, 1_000_000) and abs(n_rows - 10_000) < 2500
 
@@ -72,8 +73,9 @@ def test_quantiles_keep_digits_that_a_double_loses(spark):
 
 def test_customer_reach_is_within_five_percent(spark, large):
     orders = defined(large, "current_orders").select(["territoryid", "orderdate", "customerid"]).to_pandas()
-    orders = orders.assign(territoryid=orders.territoryid.fillna(-1), day=orders.orderdate.map(lambda at: at.toordinal()))
-    territories = {key: (group.day.to_numpy(), group.customerid.to_numpy()) for key, group in orders.groupby("territoryid")}
+    orders["territoryid"] = orders.territoryid.fillna(-1)
+    orders["day"] = orders.orderdate.map(lambda at: at.toordinal())
+    territories = {key: (own.day.to_numpy(), own.customerid.to_numpy()) for key, own in orders.groupby("territoryid")}
     reach = rows(approx_customer_reach(spark, large))
     assert len(reach) == len(orders.drop_duplicates(["territoryid", "day"]))
     for territory, day, n_orders, n_customers in reach:

@@ -1,3 +1,5 @@
+"""Typed text, exact amounts and months."""
+
 import re
 from datetime import date, datetime
 from decimal import Decimal
@@ -64,7 +66,8 @@ def test_missing_name_parts_keep_their_spaces(spark):
 def test_amounts_keep_all_nine_places(spark, amount):
     amount, other = Decimal(amount), Decimal("0.000000007")
     row = frame(spark, [(amount, other, -1001)], f"a {DECIMAL}, b {DECIMAL}, n bigint")
-    result = row.select(amounts.times(row.a, row.n), amounts.minus(row.a, row.b), amounts.array_total(F.array("a", "b")))
+    total = amounts.array_total(F.array("a", "b"))
+    result = row.select(amounts.times(row.a, row.n), amounts.minus(row.a, row.b), total)
     assert [kind for _, kind in result.dtypes] == [DECIMAL] * 3
     assert tuple(result.first()) == (amount * -1001, amount - other, amount + other)
 

@@ -1,5 +1,6 @@
 """HTML grids. The malformed markup here is made up for the tests."""
 
+import random
 import time
 
 import pyarrow.parquet as pq
@@ -21,7 +22,9 @@ CASES = {
     "<table><tr><td>&nbsp; a&nbsp;:\n\t<b>b</b> &#160;<td>&lt;b&gt;&amp;lt;<td><td>1 < 2": [
         [["a\xa0: b", "<b>&lt;", "", "1 < 2"]]
     ],
-    '<table><tr><td title="a>b colspan=3" data-colspan=2>x<td colspan=0>y<td COLSPAN = \'2\'>z': [[["x", "y", "z", "z"]]],
+    """<table><tr><td title="a>b colspan=3" data-colspan=2>x<td colspan=0>y<td COLSPAN = '2'>z""": [
+        [["x", "y", "z", "z"]]
+    ],
     "<table><tr><td rowspan=2 colspan=2>a<td>b<td rowspan=9>c<tr><td>d<tr><td>e<td>f<td>g</table>": [
         [["a", "a", "b", "c"], ["a", "a", "d", "c"], ["e", "f", "g", "c"]]
     ],
@@ -34,7 +37,8 @@ CASES = {
 
 def grids(html, *positions):
     """The tables of a page as nested arrays of cell texts."""
-    return F.transform(html_text.grids(html, *positions), lambda grid: F.transform(html_text.rows(grid), html_text.cells))
+    flat = html_text.grids(html, *positions)
+    return F.transform(flat, lambda grid: F.transform(html_text.rows(grid), html_text.cells))
 
 
 def test_loose_markup(spark):
@@ -42,6 +46,25 @@ def test_loose_markup(spark):
     assert dict(pages.select("html", grids("html")).collect()) == CASES
 
 
+def test_random_tables_read_as_a_tokenising_parser_reads_them(spark):
+    dice = random.Random(11)
+    texts = "a", "\N{EURO SIGN}", " ", "\r\n", "\t", "&nbsp;", "&amp;", "&#10;", "<b>", "</b>", "<br/>", "<!-- <td> -->"
+    starts = "<td>", "<TH>", "<td align=right>", '<td title="<tr>">', "<td colspan='2'>"
+
+    def cell():
+        return dice.choice(starts) + "".join(dice.choices(texts, k=dice.randrange(6))) + dice.choice(["", "</td>x"])
+
+    def row():
+        return "<tr>" + "".join(cell() for _ in range(dice.randrange(4))) + dice.choice(["", "</tr>\n"])
+
+    def table():
+        return "<table>" + "".join(row() for _ in range(dice.randrange(4))) + "</table>between"
+
+    pages = ["".join(table() for _ in range(dice.randrange(3))) for _ in range(1000)]
+    found = frame(spark, [(page,) for page in pages], "html string").coalesce(1).select("html", grids("html"))
+    assert dict(found.collect()) == {page: read_html(page) for page in pages}
+
+
 def test_tables_can_be_picked_by_position(spark):
     pages = frame(spark, [("".join(f"<table><tr><td>{n}</table></table>" for n in range(4)),)], "html string")
     assert tuple(pages.select(grids("html", 1, 1), grids("html", 2), grids("html", 5)).first()) == (
@@ -52,7 +75,8 @@ def test_tables_can_be_picked_by_position(spark):
 
 
 def test_half_written_tags_do_not_take_quadratic_time(spark):
-    hostile = [("<table><tr><td>" + tag * 100_000,) for tag in ("<td ", "<b ", "<tr a='", "<table ", "<!--", "<script ")]
+    starts = "<td ", "<b ", "<tr a='", "<table ", "<!--", "<script "
+    hostile = [("<table><tr><td>" + start * 100_000,) for start in starts]
     started = time.monotonic()
     frame(spark, hostile, "html string").select(grids("html")).collect()
     assert time.monotonic() - started < 30

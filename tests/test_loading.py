@@ -1,3 +1,5 @@
+"""Full loads and merges. The records here, bad ones included, are made up for the tests."""
+
 import json
 from datetime import datetime
 from decimal import Decimal
@@ -17,7 +19,10 @@ def write_export(folder, **files):
         for number, text in enumerate(files.get(table, [])):
             (folder / table / f"{number}.csv").write_text(text)
     (folder / "notes.json").write_text(json.dumps(fields))
-    manifest = [{"table": "Notes", "files": ["Notes"], "schema": "notes.json"}, {"table": "AddressType", "files": ["AddressType"]}]
+    manifest = [
+        {"table": "Notes", "files": ["Notes"], "schema": "notes.json"},
+        {"table": "AddressType", "files": ["AddressType"]},
+    ]
     (folder / "manifest.json").write_text(json.dumps(manifest))
     return folder / "manifest.json"
 
@@ -42,13 +47,24 @@ def test_bad_records_are_quarantined_with_their_text(spark, warehouse, tmp_path)
     assert rows(quarantined.select("record_no", "record", "reason", "field")) == [(2, 'x,"b\nc"', "type", "id")]
 
 
+def test_headers_tell_reordered_columns_from_other_ones(spark, tmp_path):
+    files = ['ID,"Note"\n1,a\n', "id,note", "Note,Id\n2,3\n", "Id,Remark,\n", ""]
+    variants = raw_zone.header_variants(raw_zone.read_manifest(spark, write_export(tmp_path, Notes=files)))
+    assert rows(variants.select("verdict", "n_files", "missing", "unknown")) == [
+        ("differs", 1, ["note"], ["", "remark"]),
+        ("matches", 2, [], []),
+        ("reordered", 1, [], []),
+    ]
+
+
 def order(key, revision, comment):
     return {"salesorderid": key, "revisionnumber": revision, "comment": comment}
 
 
 def test_orders_take_only_higher_revisions_and_ignore_replays(spark, warehouse, like_a_cluster):
     far = 5_000_000_000
-    stored = sources(spark, SalesOrderHeader=[order(1, 1, "first"), order(1, 2, "stored"), order(2, 1, "stored"), order(far, 1, "far")])
+    headers = [order(1, 1, "first"), order(1, 2, "stored"), order(2, 1, "stored"), order(far, 1, "far")]
+    stored = sources(spark, SalesOrderHeader=headers)
     table = changes.merge_rows(changes.ORDERS, stored("SalesOrderHeader"), warehouse)
     far_file = table.read().where(f"salesorderid = {far}").selectExpr("input_file_name()").first()[0]
     delivered = csv_records(
@@ -80,7 +96,8 @@ def test_changed_columns_compare_exactly(spark, warehouse):
     stored = sources(spark, Person=[{"firstname": "Ana", "title": None, "suffix": None}])
     changes.merge_rows(changes.PERSONS, stored("Person"), warehouse)
     newer = {"firstname": "Ana ", "title": '""', "modifieddate": "2021-01-01 00:00:00.000"}
-    merged = changes.merge_changes(changes.PERSONS, csv_records(spark, "Person", [newer, {"businessentityid": 2}]), warehouse)
+    delivered = csv_records(spark, "Person", [newer, {"businessentityid": 2}])
+    merged = changes.merge_changes(changes.PERSONS, delivered, warehouse)
     assert rows(merged.select("businessentityid", "action", "changed_columns")) == [
         (1, "updated", ["title", "firstname"]),
         (2, "inserted", []),

@@ -122,7 +122,8 @@ def test_recommendations_are_new_and_beat_the_popular_products(spark, large):
 
 
 def test_few_products_are_all_recommended(spark):
-    history = frame(spark, [(1, 1, 7), (1, 1, 8), (1, 1, 9), (2, 2, 9), (3, 3, 8)], "salesorderid long, customerid long, productid long")
+    lines = [(1, 1, 7), (1, 1, 8), (1, 1, 9), (2, 2, 9), (3, 3, 8)]
+    history = frame(spark, lines, "salesorderid long, customerid long, productid long")
     recommender = Recommender(history)
     for advice in (recommender.recommend(), recommender.popular()):
         assert rows(advice.drop("score")) == [(2, 1, 8), (2, 2, 7), (3, 1, 9), (3, 2, 7)]
@@ -138,14 +139,17 @@ def test_the_forecast_beats_the_flat_baseline(spark, large):
 def test_later_orders_do_not_reach_the_forecast(spark):
     start = date(2022, 6, 1)
     steady = [(1, start - timedelta(n), 2) for n in range(1, 29)]
-    days = frame(spark, [*steady, (1, start, 900), (2, start, 5), (None, date(2022, 5, 1), 5)], "territoryid long, sale_date date, n_orders long")
-    assert_same_rows(demand.forecast_orders(days, start, 2), [(1, start, 900, 2.0, 2.0), (1, date(2022, 6, 2), 0, 2.0, 2.0)])
+    others = [(1, start, 900), (2, start, 5), (None, date(2022, 5, 1), 5)]
+    days = frame(spark, steady + others, "territoryid long, sale_date date, n_orders long")
+    expected = [(1, start, 900, 2.0, 2.0), (1, date(2022, 6, 2), 0, 2.0, 2.0)]
+    assert_same_rows(demand.forecast_orders(days, start, 2), expected)
 
 
 def test_rain_is_predicted_better_than_by_a_constant(spark, large):
     rain = defined(large, "daily_upsert").select(["station_id", "date", "precipitation"]).drop_null()
     wet = {(station, day): amount >= 1 for station, day, amount in rows(rain)}
-    examples = [(s, day, wet[s, day - timedelta(1)], label) for (s, day), label in wet.items() if (s, day - timedelta(1)) in wet]
+    wet_before = {(station, day + timedelta(1)): label for (station, day), label in wet.items()}
+    examples = [(*key, wet_before[key], label) for key, label in wet.items() if key in wet_before]
     constant = np.mean([example[3] for example in examples if example[1].year < 2022])
 
     found = queries.rain_next_day(spark, large).toArrow()

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import baskets
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import fan_out, skew_join
 from tallyhouse.operators.nearest import nearest_neighbours
 from tallyhouse.operators.ordered import as_of_join, count_smaller, scan_in_order
 from tallyhouse.operators.pagerank import basket_pagerank
 from tallyhouse.operators.similarity import similar_pairs
 from tallyhouse.plans.reports.queries import product_rank
 from tests.samples import frame
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan, rows
 
 
 @pytest.fixture
@@ -65,18 +65,25 @@ def test_as_of_join_takes_the_latest_row_at_or_before(spark, like_a_cluster, dic
     assert_same_rows(as_of_join(left, right, "key", "at", "since"), expected)
 
 
-def test_a_hot_key_is_split_even_against_a_grouped_side(spark, like_a_cluster):
-    settings = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
-    for key, value in settings.items():
-        spark.conf.set(f"spark.sql.adaptive.{key}", value)
-    try:
-        facts = spark.range(0, 20_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) AS key", "uuid() AS padding")
-        joined = skew_join(facts, facts.groupBy("key").count(), "key")
-        assert len(joined.collect()) == 20_000
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for key in settings:
-            spark.conf.unset(f"spark.sql.adaptive.{key}")
+@pytest.fixture
+def hot_rows(spark, like_a_cluster, configure):
+    """Rows of which nine in ten have key 0, with limits so low that Spark sees them as skewed."""
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return spark.range(0, 20_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) AS key", "md5(string(id)) AS padding")
+
+
+def test_a_hot_key_is_split_even_against_a_grouped_side(hot_rows):
+    joined = skew_join(hot_rows, hot_rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan(joined)
+
+
+def test_a_parent_with_most_of_the_children_is_split_and_childless_ones_stay(spark, hot_rows):
+    parents = frame(spark, [(0,), (10,), (10,), (11,), (None,)], "key bigint")
+    joined = fan_out(parents, hot_rows, "key")
+    assert_same_rows(joined, parents.join(hot_rows, "key", "left"))
+    assert "skew=true" in plan(joined)
 
 
 @pytest.fixture
@@ -153,7 +160,8 @@ def test_product_rank_matches_a_dense_solution(spark, folder):
 
 
 def test_components_of_a_long_chain_a_hub_and_scraps(spark, like_a_cluster):
-    edges = [(n, n + 1) for n in range(1000)] + [(-1, n) for n in range(2000, 2600)] + [(5000, 5001)] * 2 + [(7000, 7000)]
+    chain, hub = [(n, n + 1) for n in range(1000)], [(-1, n) for n in range(2000, 2600)]
+    edges = [*chain, *hub, (5000, 5001), (5000, 5001), (7000, 7000)]
     groups = defaultdict(set)
     for node, component in rows(connected_components(frame(spark, edges, "a bigint, b bigint"))):
         groups[component].add(node)
@@ -163,10 +171,12 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, like_a_cluster):
 def test_similar_pairs_are_all_found(spark, like_a_cluster, dice):
     def retyped(text):
         cut = dice.randrange(len(text))
-        return text[:cut] + dice.choice(["", "x", "yz", "\N{SAILBOAT}\N{CANOE}"]) + text[cut + dice.randrange(1 + len(text) // 6) :]
+        slip = dice.choice(["", "x", "yz", "\N{SAILBOAT}\N{CANOE}"])
+        return text[:cut] + slip + text[cut + dice.randrange(1 + len(text) // 6) :]
 
     originals = ["".join(dice.choices("abcdefgh", k=length)) for length in (4, 6, 9, 14, 20, 30, 64, 70, 76, 90, 400)]
-    texts = [retyped(text) for text in originals for _ in range(14)] + [originals[4]] * 80 + ["aaa", "aaaa", "ab", "ab"] * 2
+    texts = [retyped(text) for text in originals for _ in range(14)]
+    texts += [originals[4]] * 80 + ["aaa", "aaaa", "ab", "ab"] * 2
     samples = [(n, dice.choice("ppq"), text) for n, text in enumerate(texts)]
     grams = [{text[i : i + 3] for i in range(len(text) - 2)} for text in texts]
     expected = [

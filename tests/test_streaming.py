@@ -111,9 +111,10 @@ def test_a_file_sent_again_loads_once(warehouse, landing, tmp_path, crash):
         return {"file_id": file_id, "feed": feed, "source_table": source, "file_path": path, "content": content}
 
     loader = CsvLoader(warehouse)
-    land(tmp_path, "csv_files", [file(1, "a", {}, {}, "bad"), file(2, "a", {}, {}, "bad"), file(3, "a", {}, source="Other")])
+    records = {}, {}, "bad"
+    land(tmp_path, "csv_files", [file(1, "a", *records), file(2, "a", *records), file(3, "a", {}, source="Other")])
     crash(lambda: loader.start(landing.stream("csv_files")))
-    land(tmp_path, "csv_files", [file(4, "a", {}, {}, "bad"), file(5, "a", {}), file(6, "b"), file(7, "a", {}, feed="../x")])
+    land(tmp_path, "csv_files", [file(4, "a", *records), file(5, "a", {}), file(6, "b"), file(7, "a", {}, feed="../x")])
     loader.start(landing.stream("csv_files")).awaitTermination()
     assert rows(loader.summary()) == [("../x", "AddressType", 1, 0, 1, 0), ("full", "AddressType", 3, 2, 3, 1)]
     assert dict(loader.table("full", "AddressType").read().dtypes)["addresstypeid"] == "bigint"

@@ -1,3 +1,5 @@
+"""Stored tables change whole or not at all, and only in the parts that a change touches."""
+
 from types import SimpleNamespace
 
 import pytest

@@ -1,3 +1,5 @@
+"""The dimensions, the fact and the wide table. All persons, contacts and orders are made up for the tests."""
+
 from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -116,13 +118,27 @@ def test_new_rows_rewrite_only_the_days_they_touch(spark, warehouse):
     table = job.table(build.FACT)
     first_day = table.read({"2021-01-01"}).inputFiles()
 
-    source = sources(spark, SalesOrderHeader=[*headers, header(4, 3, **new)], SalesOrderDetail=[*lines, line(2, 8, 5, **new)])
+    headers, lines = [*headers, header(4, 3, **new)], [*lines, line(2, 8, 5, **new)]
+    source = sources(spark, SalesOrderHeader=headers, SalesOrderDetail=lines)
     for _ in range(2):
         assert facts.refresh_days(table, source, "2022-06-01") == {"2021-01-02", "2021-01-03"}
         assert_same_rows(job.read(build.FACT), facts.sales(source))
     assert set(first_day) < set(table.read().inputFiles())
 
 
+def test_the_wide_table_follows_a_refresh_of_the_fact(spark, warehouse):
+    def job(*lines):
+        source = sources(spark, SalesOrderHeader=[header(1, 1), header(2, 2)], SalesOrderDetail=list(lines))
+        return build.Build(warehouse, source)
+
+    job(line(1, 7, 1)).rebuild_all()
+    wide = warehouse.analytics(build.WIDE)
+    first_day = wide.read({"2021-01-01"}).inputFiles()
+    assert job(line(1, 7, 1), line(2, 7, 5, modifieddate="2022-06-01")).refresh("2022-06-01") == {"2021-01-02"}
+    assert rows(wide.read().select("ventaid", "montototal")) == [(1, 1), (2, 5)]
+    assert set(first_day) < set(wide.read().inputFiles())
+
+
 def test_a_stopped_run_goes_on_without_writing_any_table_twice(spark, warehouse):
     records = union_all(
         [
@@ -172,11 +188,8 @@ def test_the_whole_job_equals_the_build_from_separately_parsed_files(spark, fold
     assert_same_rows(csv_to_warehouse(spark, folder), defined(input_folder(tmp_path, **tables), "table_audits"))
 
 
-def test_the_day_of_a_sale_does_not_depend_on_the_session_time_zone(spark):
+def test_the_day_of_a_sale_does_not_depend_on_the_session_time_zone(spark, configure):
     source = sources(spark, SalesOrderHeader=[{"orderdate": datetime(2021, 3, 14, 2, 30)}])
-    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    try:
-        stored = facts.by_day(facts.sales(source)).select(F.concat_ws("|", "fechaventa", facts.DAY)).first()[0]
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    configure("spark.sql.session.timeZone", "America/Los_Angeles")
+    stored = facts.by_day(facts.sales(source)).select(F.concat_ws("|", "fechaventa", facts.DAY)).first()[0]
     assert stored == "2021-03-14 02:30:00|2021-03-14"

@@ -1,3 +1,5 @@
+"""The weather jobs. The pages here, faulty ones included, are made up for the tests."""
+
 import io
 from dataclasses import replace
 from datetime import date, datetime
@@ -55,7 +57,8 @@ def test_a_bad_page_gets_the_first_reason_that_applies(spark):
 
 
 def test_the_daily_feed_appends_again_and_takes_its_marks_as_settings(spark, warehouse):
-    stored = pages(spark, page(1, "someday|S/D||-4|T"), page(2, "|1|1|1|1", station="8"), page(3, "d|1|1|1|1", "d|x|1|1|1"))
+    bad = page(3, "d|1|1|1|1", "d|x|1|1|1")
+    stored = pages(spark, page(1, "someday|S/D||-4|T"), page(2, "|1|1|1|1", station="8"), bad)
     ingest.ingest(ingest.DAILY_FEED, stored, warehouse)
     other_marks = replace(ingest.DAILY_FEED, marks={"S/D": None, "T": 0.05})
     table = ingest.ingest(other_marks, stored, warehouse, station_id="007", month="202001")
@@ -68,7 +71,8 @@ def test_the_daily_feed_appends_again_and_takes_its_marks_as_settings(spark, war
 
 
 def test_the_hourly_feed_refuses_a_page_with_a_mark_whole(spark, warehouse):
-    stored = pages(spark, page(1, "T|h|1|2|3|4|", kind="hourly"), page(2, "d|h|1|1|1|1|1", "d|h|1|T|1|1|1", kind="hourly"))
+    marked = page(2, "d|h|1|1|1|1|1", "d|h|1|T|1|1|1", kind="hourly")
+    stored = pages(spark, page(1, "T|h|1|2|3|4|", kind="hourly"), marked)
     assert rows(ingest.ingest(ingest.HOURLY_FEED, stored, warehouse).read()) == [("T", "h", 1, 2, 3, 4, None)]
     assert rows(warehouse.quarantine(ingest.QUARANTINE).read().select("page_id", "reason")) == [(2, "mark")]
 
@@ -137,25 +141,42 @@ def test_the_series_is_the_same_for_any_batches(spark, tmp_path):
 def test_hourly_rows_need_a_real_day_and_time(spark):
     times = ["2020/01/31|23:59", "2020-01-31|10:00", "2020/01/31|24:00", "2020/01/31|1:00", "2020/02/30|10:00", "|"]
     stored = pages(spark, page(1, *(f"{time}|1|1|1|1|1" for time in times), kind="hourly"))
-    assert rows(series.from_pages(series.HOURLY_SERIES, stored).select("observed_at")) == [(datetime(2020, 1, 31, 23, 59),)]
+    hourly = series.from_pages(series.HOURLY_SERIES, stored)
+    assert rows(hourly.select("observed_at")) == [(datetime(2020, 1, 31, 23, 59),)]
 
 
 def test_revisions_compare_each_fetch_with_the_one_before(spark):
     fetches = ["1.0|1|1|T", "1|1|1|0.1", "1|1|S/D|0.1", "1|1|1|0.1"]
     stored = pages(spark, *(page(n, f"2020-01-01|{measures}") for n, measures in enumerate(fetches)))
-    assert rows(quality.revisions(stored).drop("station_id", "date")) == [("humidity", 2, 1, 1, None), ("humidity", 3, 2, None, 1)]
+    found = quality.revisions(stored).drop("station_id", "date")
+    assert rows(found) == [("humidity", 2, 1, 1, None), ("humidity", 3, 2, None, 1)]
 
 
 def test_a_station_is_described_by_its_latest_page_with_a_description(spark):
-    about = ("Latitud&nbsp;:|S/D|Latitud&nbsp;:|5|Altitud&nbsp;:|2775 m", "Longitud&nbsp;:|-7.5|Distrito&nbsp;:||Provincia|cut")
+    about = (
+        "Latitud&nbsp;:|S/D|Latitud&nbsp;:|5|Altitud&nbsp;:|2775 m",
+        "Longitud&nbsp;:|-7.5|Distrito&nbsp;:||Provincia|cut",
+    )
     stored = pages(spark, page(1, about=("Provincia|old",)), page(2, about=about, kind="hourly"), page(3))
     assert rows(stations.station_dimension(stored)) == [("007", "hourly", None, None, None, None, -7.5, 2775.0, 2)]
 
 
+def test_a_station_s_history_has_a_range_per_change(spark):
+    latitudes = ["1.0", "1", "S/D", "S/D", "1"]
+    stored = pages(spark, *(page(n, about=(f"Latitud&nbsp;:|{text}",)) for n, text in enumerate(latitudes)))
+    history = stations.description_history(stored)
+    assert rows(history.selectExpr("hour(valid_from)", "hour(valid_to)", "latitude", "is_current")) == [
+        (0, 2, 1.0, False),
+        (2, 4, None, False),
+        (4, None, 1.0, True),
+    ]
+
+
 def test_an_export_has_fixed_file_names_and_reads_back(spark, tmp_path):
     odd_id = "../a b%2F+"
     first = pages(spark, page(1, "old|1|1|1|1"), page(2, station=odd_id))
-    second = pages(spark, page(3, 'a,"b"|S/D||3|T', "|1|1|1|4.5"), page(4, "bad"), page(5, "d|h|1||1|1|1", kind="hourly"))
+    hourly = page(5, "d|h|1||1|1|1", kind="hourly")
+    second = pages(spark, page(3, 'a,"b"|S/D||3|T', "|1|1|1|4.5"), page(4, "bad"), hourly)
     assert [export.export_readings(stored, str(tmp_path)) for stored in (first, second, second)] == [2, 2, 2]
 
     assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == 3
@@ -185,6 +206,27 @@ def test_a_crawl_fetches_only_what_is_missing_or_has_failed(spark, warehouse):
     assert table.read().count() == 5
 
 
+def test_a_month_fetched_too_early_is_fetched_again_on_request(spark, warehouse):
+    early = {"fetched_at": datetime(2020, 1, 31, 23)}
+    stored = pages(
+        spark,
+        page(1, month="201912") | early,
+        page(2) | early,
+        page(3) | {"html": None},
+        page(4, month="202002") | early,
+        page(5, month="202002"),
+        page(6, month="2020-2") | early,
+    )
+    found = crawl.fetched_too_early(stored).select("month", "n_days_left", "is_completed")
+    assert rows(found) == [("202001", 1, False), ("202002", 29, True)]
+
+    table = warehouse.raw(crawl.PAGES)
+    table.replace(stored)
+    fetch = partial(web.fetch_pages, get=lambda asked: "whole month", pause=0)
+    added = crawl.fetch_missing(crawl.requests(listed(spark, "007"), WINTER), table, fetch, refetch_partial=True)
+    assert rows(added.select("url")) == [(url(),)]
+
+
 @pytest.mark.parametrize(
     "failures, expected, n_calls",
     [([503, "timeout"], "caf\xe9", 3), ([404], None, 1), ([429, 500, 500], None, 3)],
@@ -207,8 +249,9 @@ def test_downloads_retry_only_failures_that_may_pass(monkeypatch, failures, expe
 
 
 def test_only_short_inner_gaps_are_interpolated(spark):
-    filled = climate.fill_gaps(daily(spark, "temperature_max", {1: None, 2: 0, 3: None, 4: "-0.0001", 13: 0, 21: 8, 22: None}))
-    values = {day.day: (value, flag) for day, value, flag in rows(filled.select("date", "temperature_max", "max_filled"))}
+    known = {1: None, 2: 0, 3: None, 4: "-0.0001", 13: 0, 21: 8, 22: None}
+    filled = climate.fill_gaps(daily(spark, "temperature_max", known)).select("date", "temperature_max", "max_filled")
+    values = {day.day: (value, flag) for day, value, flag in rows(filled)}
     assert list(values) == list(range(1, 23))
     assert [values[day] for day in (1, 3, 5, 13, 20, 22)] == [
         (None, False),
@@ -222,7 +265,8 @@ def test_only_short_inner_gaps_are_interpolated(spark):
 
 def test_a_missing_day_ends_a_dry_spell_and_a_five_day_sum(spark):
     rain = {1: 0, 2: 0.9, 4: 0, 5: 0, 6: None, 7: 0, 8: 1, 9: 2, 10: 3, 11: 4, 13: 50}
-    assert_same_rows(climate.extremes(daily(spark, "precipitation", rain)), [("007", 2020, 11, 0, 50, 10, 2, date(2020, 1, 1))])
+    found = climate.extremes(daily(spark, "precipitation", rain))
+    assert_same_rows(found, [("007", 2020, 11, 0, 50, 10, 2, date(2020, 1, 1))])
 
 
 def test_gaps_tell_absent_days_from_empty_ones(spark):

@@ -22,7 +22,9 @@ DOCUMENTS = [
          <TotalPurchaseYTD> -1.5 </TotalPurchaseYTD><BirthDate>1970-05-06Z</BirthDate>
          <Gender>M</Gender><Gender>F<Note>ignored</Note> &amp; "007"<![CDATA[<]]></Gender><gender>x</gender>
        </IndividualSurvey>""",
-    "<IndividualSurvey><BirthDate>1970-02-30Z</BirthDate><TotalChildren>two</TotalChildren><Gender/></IndividualSurvey>",
+    """<IndividualSurvey>
+         <BirthDate>1970-02-30Z</BirthDate><TotalChildren>two</TotalChildren><Gender/>
+       </IndividualSurvey>""",
     "<IndividualSurvey><Other><Gender>M</Gender></Other></IndividualSurvey>",
     "<individualsurvey><Gender>M</Gender></individualsurvey>",
     "<IndividualSurvey><Gender>M</Gender></IndividualSurvey>trailing",
@@ -86,7 +88,8 @@ def as_object(element):
     members = defaultdict(list)
     for child in children:
         members[child.localName].append(as_object(child))
-    return {name: found if found[1:] else found[0] for name, found in members.items()} | ({"_text": text} if text else {})
+    own_text = {"_text": text} if text else {}
+    return {name: found if found[1:] else found[0] for name, found in members.items()} | own_text
 
 
 def test_stored_documents_convert_as_a_dom_parser_reads_them(spark, folder):
