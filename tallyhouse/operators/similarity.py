@@ -3,7 +3,8 @@
 With trigrams ordered from rare to common, two similar texts share two among their first few (Wang,
 Li and Feng, "Can we beat the prefix filtering?", 2012). Texts meet only on such a pair of rare
 trigrams, so a block of any size is spread over the cluster and never compared with itself in full.
-Every candidate is then verified on all its trigrams.
+Where they meet, two small bitmaps rule out most pairs before any is shuffled (Sandes, Teodoro and Melo,
+"Bitmap filter", 2020). The rest are verified on all their trigrams.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import tiled_pairs
+from tallyhouse.operators.evaluation import compute_once
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.session import checkpoint, materialize
 
 # Above this many trigrams a text has too many pairs of them, and is found by single ones.
 _MAX_PAIRED = 64
+_BITMAP_WORDS = ("bits_0", "bits_1")
+_BITS_PER_CODE_POINT = 21
 
 
 def similar_pairs(rows: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
@@ -45,39 +49,54 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], threshold: Fraction) ->
 def _similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The `similarity` of all similar pairs (`text_a`, `text_b`) among distinct texts."""
     ordered = checkpoint(_trigrams_by_rarity(texts))
+    grams = ordered.select("text_id", "block", "grams")
+    candidates = skew_join(_candidates(ordered, threshold), grams.toDF("text_a", "block_a", "grams_a"), "text_a")
+    candidates = skew_join(candidates, grams.toDF("text_b", "block_b", "grams_b"), "text_b").where("block_a = block_b")
+    shared = F.col("shared")
+    either = F.size("grams_a") + F.size("grams_b") - shared
+    return (
+        compute_once(candidates, shared=F.size(F.array_intersect("grams_a", "grams_b")))
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("text_a", "text_b", (shared / either).alias("similarity"))
+    )
+
+
+def _candidates(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (`text_a`, `text_b`) that may be similar. No similar pair is missing."""
     # The smaller text of a similar pair shares a greater part of its trigrams than the larger one.
-    larger = _signatures(ordered, threshold, _share_of_size(threshold)).toDF("signature", "text_a", "size_a")
-    smaller = _signatures(ordered, 2 * threshold / (1 + threshold), F.col("size")).toDF("signature", "text_b", "size_b")
-    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    larger = _signatures(texts, threshold, _share_of_size(threshold)).alias("a")
+    smaller = _signatures(texts, 2 * threshold / (1 + threshold), F.col("size")).alias("b")
+    # Every differing bit takes a trigram that only one of the two has.
+    differing_bits = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _BITMAP_WORDS)
+    least_unshared = F.greatest(differing_bits, F.col("a.size") - F.col("b.size"))
+    allowed = (1 - threshold) / (1 + threshold)
     # Spark sizes a side by the texts and not by their many signatures, and might broadcast it.
-    candidates = (
+    return (
         larger.join(smaller.hint("merge"), "signature")
-        .where("size_a > size_b OR (size_a = size_b AND text_a > text_b)")
-        .where(size_b * threshold.denominator >= size_a * threshold.numerator)
-        .drop("signature")
+        .where("a.size > b.size OR (a.size = b.size AND a.text_id > b.text_id)")
+        .where(least_unshared * allowed.denominator <= (F.col("a.size") + F.col("b.size")) * allowed.numerator)
+        .selectExpr("a.text_id AS text_a", "b.text_id AS text_b")
         .distinct()
     )
-    grams = ordered.drop("size")
-    candidates = skew_join(candidates, grams.toDF("text_a", "block_a", "grams_a"), "text_a")
-    candidates = skew_join(candidates, grams.toDF("text_b", "block_b", "grams_b"), "text_b")
-    either = size_a + size_b - shared
-    return (
-        candidates.where("block_a = block_b")
-        .withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("text_a", "text_b", (shared / either).alias("similarity"))
-    )
 
 
 def _trigrams_by_rarity(texts: DataFrame) -> DataFrame:
-    """Each text's distinct trigrams as `grams`, the rarest first, and their number as `size`."""
+    """Each text's distinct trigrams as the numbers `grams`, the rarest first, with their `size` and bitmap."""
     trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...)).")))
-    grams = texts.select("text_id", "block", F.explode(trigrams).alias("gram"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    code_points = (F.ascii(F.substring("trigram", place + 1, 1)).cast("bigint") for place in range(3))
+    number = sum(F.shiftleft(point, place * _BITS_PER_CODE_POINT) for place, point in enumerate(code_points))
+    grams = texts.withColumn("trigram", F.explode(trigrams)).select("text_id", "block", number.alias("gram"))
+
+    bit = F.expr("shiftleft(1L, pmod(hash(gram), 64))")
+    word = F.pmod(F.xxhash64("gram"), F.lit(len(_BITMAP_WORDS)))
     return (
         grams.join(materialize(grams.groupBy("gram").count()), "gram", "left")
         .groupBy("text_id", "block")
-        .agg(rarest_first.alias("grams"), F.count("*").cast("int").alias("size"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
+            F.count("*").cast("int").alias("size"),
+            *(F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_BITMAP_WORDS)),
+        )
     )
 
 
@@ -95,7 +114,9 @@ def _signatures(texts: DataFrame, shared: Fraction, smallest_partner: Column) ->
         F.when((size == 1) | (size > _MAX_PAIRED), singles).otherwise(F.array()),
     )
     rare = F.slice("grams", 1, size - _share_of_size(shared) + 2)
-    return texts.withColumn("rare", rare).select(F.explode(signatures), "text_id", "size")
+    return texts.withColumn("rare", rare).select(
+        F.explode(signatures).alias("signature"), "text_id", "size", *_BITMAP_WORDS
+    )
 
 
 def _share_of_size(share: Fraction) -> Column:

@@ -44,9 +44,9 @@ def accounts_by_territory(spark: SparkSession, folder: str) -> DataFrame:
     table = Warehouse.scratch(spark).raw("Customer")
     table.replace(Inputs(spark, folder).source("Customer"))
     table.publish()
-    return spark.sql("""
+    return spark.sql(f"""
         SELECT territoryid, count(*) AS n_accounts, count(personid) AS n_with_person, count(storeid) AS n_with_store
-        FROM raw_zone.Customer GROUP BY territoryid""")
+        FROM {table.view} GROUP BY territoryid""")
 
 
 def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,9 +61,10 @@ def product_change_times(spark: SparkSession, folder: str) -> DataFrame:
     """When each product was last changed, read by the strict parser that SQL users get in the raw zone."""
     warehouse = Warehouse.scratch(spark)
     warehouse.create_zones()
-    define_parsers(spark, warehouse.raw_zone)
+    database = warehouse.database(warehouse.raw_zone)
+    define_parsers(spark, database)
     products = Inputs(spark, folder).source("Product")
-    return products.selectExpr("productid", "raw_zone.parse_timestamp_ntz(modifieddate) AS modified_at")
+    return products.selectExpr("productid", f"{database}.parse_timestamp_ntz(modifieddate) AS modified_at")
 
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,7 +100,8 @@ def merge_pages(series: Series, new_pages: DataFrame, warehouse: Warehouse) -> D
     checked = checkpoint(pages.of_kind(new_pages, series.layout))
 
     def merge() -> None:
-        readings = with_measures(series, timed_rows(series, checked)).withColumn("month", month_start(series.time))
+        latest = latest_per_key(timed_rows(series, checked), series.key, PRECEDENCE)
+        readings = with_measures(series, latest).withColumn("month", month_start(series.time))
         KeyedTable(warehouse.staging(series.table), series.key, "month").upsert(readings, PRECEDENCE)
 
     def quarantine() -> None:

@@ -44,6 +44,7 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the tuning options that the jobs count on, wherever the cluster has not set them."""
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Split a hot join key even if the next step then has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -51,14 +52,23 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Exports come as very many small files, of which Spark would give a task no more than 32.
         "spark.sql.files.openCostInBytes": "512k",
+        # A value may be a whole page or file, and 4096 of those at once can exhaust a task's memory.
+        "spark.sql.parquet.columnarReaderBatchSize": 512,
         # List a partitioned table with a task per core instead of a task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
+    if _is_local(spark):
+        # A stream keeps a state store for each shuffle partition, however few cores there are.
+        defaults["spark.sql.shuffle.partitions"] = cores
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named in `spark.checkpoint.dir`.
 
@@ -68,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="tallyhouse-")
         context.setCheckpointDir(folder)

@@ -64,9 +64,9 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_zone(spark: SparkSession, root: str, zone: str) -> None:
-    """Make a zone a database in the session's catalog, unless it is one already."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}` LOCATION {_quoted(f'{root}/{zone}')}")
+def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create a database in the session's catalog, unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_quoted(location)}")
 
 
 @dataclass(frozen=True)
@@ -81,11 +81,16 @@ class Table:
     root: str
     zone: str
     name: str
+    database: str
 
     @property
     def path(self) -> str:
         return f"{self.root}/{self.zone}/{self.name}"
 
+    @property
+    def view(self) -> str:
+        return f"`{self.database}`.`{self.name}`"
+
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
         return bool(self._versions().names())
@@ -142,7 +147,7 @@ class Table:
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
     def publish(self) -> None:
-        """Show the current rows to SQL users as the view `zone.name`, creating the zone if absent."""
+        """Show the table to SQL users as the view `database.name`. Later writes renew the view."""
         version = self._current()
         schema = self._schema(version)
         # Spark guesses the type of a partition column from the folder names.
@@ -154,8 +159,12 @@ class Table:
             for write in version.writes
         ]
         query = " UNION ALL ".join(selects) or f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
-        create_zone(self.spark, self.root, self.zone)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.zone}`.`{self.name}` AS {query}")
+        create_database(self.spark, self.database, f"{self.root}/{self.zone}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} COMMENT {_quoted(self.path)} AS {query}")
+
+    def _is_published(self) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(self.view) and catalog.getTable(self.view).description == self.path
 
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")
@@ -191,3 +200,5 @@ class Table:
             stamps=old.stamps | ({stamp.job: stamp.step} if stamp else {}),
         )
         self._versions().create(f"{new.number:010}.json", json.dumps(asdict(new)))
+        if old.number and self._is_published():
+            self.publish()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import apply_defaults, scratch_folder
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.tables import Table, create_zone
+from tallyhouse.sources.tables import Table, create_database
 
 
 @dataclass(frozen=True)
@@ -17,6 +17,7 @@ class Warehouse:
 
     The raw zone holds typed copies of what was delivered, the staging zone the dimensions, facts and
     clean series, the analytics zone what users query, and the quarantine zone whatever was refused.
+    For SQL users, each zone is a database named `database_prefix` followed by the zone's name.
     """
 
     spark: SparkSession
@@ -25,23 +26,27 @@ class Warehouse:
     staging_zone: str = "staging_zone"
     analytics_zone: str = "analytics_zone"
     quarantine_zone: str = "quarantine_zone"
+    database_prefix: str = ""
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse in the cluster's shared folder. Its views cannot replace those of a real one."""
+        return cls(spark, scratch_folder(spark, "warehouse"), database_prefix="scratch_")
 
     @property
     def zones(self) -> tuple[str, ...]:
         return self.raw_zone, self.staging_zone, self.analytics_zone, self.quarantine_zone
 
+    def database(self, zone: str) -> str:
+        return self.database_prefix + zone
+
     def create_zones(self) -> None:
         """Make each zone a database in the session's catalog, unless it is one already."""
         for zone in self.zones:
-            create_zone(self.spark, self.root, zone)
+            create_database(self.spark, self.database(zone), f"{self.root}/{zone}")
 
     def tables(self) -> list[Table]:
         """All tables that have been written."""
@@ -51,7 +56,7 @@ class Warehouse:
 
     def table(self, zone: str, name: str) -> Table:
         """A table by zone and name. It need not exist yet."""
-        return Table(self.spark, self.root, zone, name)
+        return Table(self.spark, self.root, zone, name, self.database(zone))
 
     def raw(self, name: str) -> Table:
         return self.table(self.raw_zone, name)

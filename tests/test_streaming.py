@@ -1,4 +1,7 @@
-"""Every stream ends with the same table when its input comes shuffled, in batches and with crashes."""
+"""Every stream ends with the same table when its input comes shuffled, in batches and with crashes.
+
+The crashes, and the pages and files that the tests build, are made up.
+"""
 
 import random
 from datetime import date, datetime

@@ -76,7 +76,11 @@ def test_sql_users_see_the_current_rows_under_zone_and_name(spark, tmp_path):
     assert spark.table("renamed_zone.Months").count() == 0
     table.replace(months(spark, ("202001", 1), ("202002", 2)), "month")
     table.replace_parts(months(spark, ("202002", 20)), ["202002"], "month")
-    table.publish()
+    for elsewhere in (Warehouse(spark, str(tmp_path / "other")), Warehouse.scratch(spark)):
+        namesake = elsewhere.table("renamed_zone", "Months")
+        namesake.replace(spark.range(1))
+        namesake.append(spark.range(1))
+    namesake.publish()
     assert rows(spark.sql("SELECT * FROM renamed_zone.Months")) == [("202001", 1), ("202002", 20)]
 
 
@@ -100,8 +104,9 @@ def test_a_merge_rewrites_only_the_files_of_its_keys_however_sparse_they_are(spa
     assert (len(before), len(before - set(table.read().inputFiles()))) == (8, 1)
 
     table.publish()
+    before_compaction = spark.table("raw_zone.numbers")
     table.compact("key")
-    for stored in (table.read(), spark.table("raw_zone.numbers")):
+    for stored in (before_compaction, table.read()):
         assert rows(stored.groupBy("note").count()) == [("new", 20), ("old", 790)]
 
 
