@@ -15,7 +15,7 @@ log = logging.getLogger("tallyhouse")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and give the exit code, which is 1 if a job refused its input."""
+    """Run one command and give the exit code, which is 1 if its input was refused or is missing."""
     args = build_parser().parse_args(argv)
     if args.command is None:
         for name, query in all_queries().items():
@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(Commands(build_session(args.master), args))
-    except BadInputError as error:
+    except (BadInputError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -17,6 +17,7 @@ from tallyhouse.plans.loading import changes, raw_zone
 from tallyhouse.plans.warehouse import build
 from tallyhouse.plans.weather import backfill, crawl, export, ingest, pages, series, stations
 from tallyhouse.sources import web
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.inputs import Inputs, Sources
 from tallyhouse.sources.tables import Stamp
 from tallyhouse.sources.zones import Warehouse
@@ -34,7 +35,8 @@ class Commands:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse, **{zone: getattr(self.args, zone) for zone in ZONES})
+        names = {zone: getattr(self.args, zone) for zone in ZONES}
+        return Warehouse(self.spark, Folder(self.spark, self.args.warehouse).uri(), **names)
 
     @property
     def inputs(self) -> Inputs:

@@ -47,6 +47,11 @@ class Load:
     replaced: bool = False
     n_loaded: int = 0
 
+    def __str__(self) -> str:
+        outcome = f"replaced by {self.n_loaded} rows" if self.replaced else "not replaced"
+        counts = f"{self.n_files} files, {self.n_records} records, {self.n_bad} bad"
+        return f"{self.source_table}: {outcome} ({counts})" + (f", such as {self.first_bad}" if self.n_bad else "")
+
 
 def read_manifest(spark: SparkSession, path: str | Path) -> Export:
     """The export that a JSON manifest describes::
@@ -134,7 +139,7 @@ def load_raw_zone(export: Export, warehouse: Warehouse) -> list[Load]:
             table.replace(_rows_of(name, split, export))
             outcome.replaced, outcome.n_loaded = True, table.read().count()
         else:
-            log.warning("%s is not replaced: %s", name, outcome.first_bad or "it has no files")
+            log.warning("%s", outcome)
         return outcome
 
     return run_together(warehouse.spark, (partial(load, name) for name in export.schemas))

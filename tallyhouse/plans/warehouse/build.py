@@ -49,6 +49,10 @@ class Audit:
     n_keys: int
     amount: Decimal | None = None
 
+    def __str__(self) -> str:
+        counts = f"{self.zone}.{self.table_name}: {self.n_rows} rows, {self.n_keys} distinct keys"
+        return counts if self.amount is None else f"{counts}, amount {self.amount:f}"
+
 
 @dataclass
 class Build:
@@ -93,8 +97,14 @@ class Build:
 
     def rebuild_all(self) -> None:
         """Replace all eight tables; those that do not depend on each other are built side by side."""
-        chains = [(FACT,), (PERSONS, CUSTOMERS, SALESPERSONS), (STORES,), (PRODUCTS,), (TERRITORIES,)]
-        run_together(self.warehouse.spark, (partial(self.rebuild, *chain) for chain in chains))
+        spark = self.warehouse.spark
+
+        def persons_then_their_roles() -> None:
+            self.rebuild(PERSONS)
+            run_together(spark, [partial(self.rebuild, name) for name in (CUSTOMERS, SALESPERSONS)])
+
+        from_raw_tables = [partial(self.rebuild, name) for name in (FACT, STORES, PRODUCTS, TERRITORIES)]
+        run_together(spark, [persons_then_their_roles, *from_raw_tables])
         self.rebuild(WIDE)
 
     def refresh(self, since: str) -> set[str]:

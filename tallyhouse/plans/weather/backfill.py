@@ -74,9 +74,9 @@ def coverage(readings: DataFrame) -> DataFrame:
 class StagedBackfill:
     """A long backfill that runs a few years at a time and can be stopped at any point.
 
-    It owns two raw tables, both partitioned by the requested year: the readings, and a ledger with
-    the status of every finished request. A stage replaces its years in the first and then in the
-    second, so that one which was stopped in between is simply done again.
+    It owns two raw tables: the readings, partitioned by the number of the stage that wrote them, and a
+    ledger with the status of every finished request. A stage writes its readings first and is done once
+    the ledger has it. After a stop in between, the next stage gets the same number and replaces them.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "daily_backfill"):
@@ -92,21 +92,26 @@ class StagedBackfill:
         on_written: Callable[[list[str]], None] | None = None,
     ) -> None:
         """Work through the years with unfinished requests. `on_written` is called between the two writes."""
-        wanted = _daily_requests(stations, crawl)
-        unfinished = wanted.join(self.ledger.read(), "url", "left_anti") if self.ledger.exists() else wanted
+        unfinished, last_stage = _daily_requests(stations, crawl), 0
+        if self.ledger.exists():
+            finished = self.ledger.read()
+            unfinished = unfinished.join(finished, "url", "left_anti")
+            last_stage = finished.agg(F.max("stage")).first()[0] or 0
         pending = sorted(partitions_of(unfinished, "year"))
         stages = [pending[start : start + years_per_stage] for start in range(0, len(pending), years_per_stage)]
         if not stages and not self.ledger.exists():
             # A first run without any request still creates the two tables.
             stages = [[]]
+
         daily_pages = pages.identify(stored_pages, DAILY)
-        for years in stages:
-            answered = _answer(wanted.where(F.col("year").isin(years)), daily_pages.where(_year().isin(years)))
-            rows = pages.data_rows(answered).select(*BACKFILL_FEED.columns(), "year")
-            self.readings.replace_parts(rows, years, "year")
+        for stage, years in enumerate(stages, start=last_stage + 1):
+            answered = _answer(unfinished.where(F.col("year").isin(years)), daily_pages.where(_year().isin(years)))
+            answered = answered.withColumn("stage", F.lit(stage))
+            rows = pages.data_rows(answered).select(*BACKFILL_FEED.columns(), "year", "stage")
+            self.readings.replace_parts(rows, [str(stage)], "stage")
             if on_written:
                 on_written(years)
-            self.ledger.replace_parts(_ledger_entries(answered), years, "year")
+            self.ledger.append(_ledger_entries(answered))
 
     def progress(self) -> DataFrame:
         """Per station and year, the finished requests by status, and the rows that are stored."""
@@ -120,4 +125,4 @@ class StagedBackfill:
 def _ledger_entries(answered: DataFrame) -> DataFrame:
     reason = F.col("reason")
     status = F.when(reason.isNull(), "loaded").when(reason == "missing", "missing").otherwise("bad")
-    return answered.select("url", "station_id", "page_id", status.alias("status"), "reason", "year")
+    return answered.select("url", "station_id", "page_id", status.alias("status"), "reason", "year", "stage")

@@ -84,12 +84,13 @@ def fetch_missing(
     table: Table,
     fetch: Callable[[DataFrame], DataFrame] = web.fetch_pages,
     refetch_partial: bool = False,
+    pages_per_write: int = 100_000,
 ) -> DataFrame:
     """Fetch the requested urls that have no html in the page table, add them to it, and give them.
 
     A failed fetch is stored with null html, and the next run asks for it again. With `refetch_partial`,
     it also asks again for pages fetched before their month was over. New pages are numbered on from the
-    greatest stored `page_id`.
+    greatest stored `page_id`. They are stored `pages_per_write` at a time, so a stop loses no more.
     """
     missing, last_id = wanted.select("url").distinct(), 0
     if table.exists():
@@ -99,7 +100,10 @@ def fetch_missing(
             held = held.join(fetched_too_early(stored).where("NOT is_completed"), "url", "left_anti")
         missing = missing.join(held, "url", "left_anti")
         last_id = stored.agg(F.max("page_id")).first()[0] or 0
-    numbered = number_rows(missing, ["url"], "offset").select((F.col("offset") + last_id + 1).alias("page_id"), "url")
-    new_pages = materialize(fetch(numbered))
-    table.append(new_pages)
-    return new_pages
+    page_id = F.col("page_id")
+    numbered = materialize(number_rows(missing, ["url"], "page_id").withColumn("page_id", page_id + last_id + 1))
+    # Even with nothing to fetch, one write makes sure that the table exists.
+    for first in range(last_id + 1, last_id + max(numbered.count(), 1) + 1, pages_per_write):
+        batch = numbered.where(page_id.between(first, first + pages_per_write - 1))
+        table.append(fetch(batch.select("page_id", "url")))
+    return table.read().where(page_id > last_id)

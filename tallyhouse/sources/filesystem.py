@@ -15,6 +15,10 @@ class Folder:
         self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The visible entries in order; none if the folder does not exist."""
         if not self._system.exists(self._path):

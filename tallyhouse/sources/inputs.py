@@ -145,4 +145,7 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         size = Folder(self.spark, f"{self.folder}/{name}.parquet").size()
         tasks = min(cores, size // _TASK_BYTES)
-        return rows.repartition(tasks, _PARSED[name]) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+        if tasks <= 1 or size >= cores * _SPLIT_BYTES:
+            return rows
+        # A stream may grow far beyond what has landed so far.
+        return rows.repartition(cores if rows.isStreaming else tasks, _PARSED[name])

@@ -124,6 +124,20 @@ def test_a_stopped_backfill_stores_every_row_once(spark, warehouse, winter_pages
     ]
 
 
+def test_a_backfill_can_go_on_with_other_stages_and_other_stations(spark, warehouse, winter_pages):
+    def stop(years):
+        raise JobStopped
+
+    job = backfill.StagedBackfill(warehouse)
+    job.run(listed(spark, "8"), winter_pages, WINTER)
+    finished = job.readings.read().inputFiles()
+    with pytest.raises(JobStopped):
+        job.run(listed(spark, "007", "8"), winter_pages, WINTER, years_per_stage=2, on_written=stop)
+    job.run(listed(spark, "007"), winter_pages, WINTER)
+    assert rows(job.readings.read().groupBy("station_id").count()) == [("007", 2), ("8", 1)]
+    assert set(finished) < set(job.readings.read().inputFiles())
+
+
 def test_the_series_is_the_same_for_any_batches(spark, tmp_path):
     old = page(1, "2020-01-01|1|1|1|1", "2020-01-02|1|1|1|T")
     new = page(2, "2020-01-01|2|2|2|2", "2020-01-01|S/D|||", "2020-02-30|2|2|2|2", "2020-02-01|2|2|2|2")
@@ -206,6 +220,19 @@ def test_a_crawl_fetches_only_what_is_missing_or_has_failed(spark, warehouse):
     assert table.read().count() == 5
 
 
+def test_a_stopped_crawl_keeps_what_it_has_stored(spark, warehouse):
+    table, wanted = warehouse.raw(crawl.PAGES), crawl.requests(listed(spark, "007"), WINTER)
+
+    def fetch_once(requests):
+        if table.exists():
+            raise JobStopped
+        return web.fetch_pages(requests, get=lambda asked: "page", pause=0)
+
+    with pytest.raises(JobStopped):
+        crawl.fetch_missing(wanted, table, fetch_once, pages_per_write=2)
+    assert rows(table.read().select("page_id", "url")) == [(1, url(month="201912")), (2, url())]
+
+
 def test_a_month_fetched_too_early_is_fetched_again_on_request(spark, warehouse):
     early = {"fetched_at": datetime(2020, 1, 31, 23)}
     stored = pages(
