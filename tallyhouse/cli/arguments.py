@@ -75,7 +75,10 @@ def _add_weather_commands(add: AddCommand) -> None:
     mode.add_argument("--strict", action="store_true", help="stop at a missing or bad page")
     mode.add_argument("--years-per-stage", type=int, help="run in stages that can be resumed")
 
-    add(Commands.series, _warehouse, _optional_input).add_argument("kind", choices=FEEDS)
+    series = add(Commands.series, _warehouse, _optional_input)
+    series.add_argument("kind", choices=FEEDS)
+    series.add_argument("--since", type=date.fromisoformat, metavar="YYYY-MM-DD", help="skip pages fetched earlier")
+
     add(Commands.build_stations, _warehouse, _optional_input)
     add(Commands.export, _warehouse, _optional_input, _result).add_argument("folder")
 

@@ -9,6 +9,7 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.errors import BadInputError
@@ -165,7 +166,10 @@ class Commands:
 
     def series(self) -> None:
         """Merge pages into the clean daily or hourly series."""
-        series.merge_pages(series.SERIES[self.args.kind], self.pages, self.warehouse)
+        new_pages = self.pages
+        if self.args.since:
+            new_pages = new_pages.where(F.to_date("fetched_at") >= self.args.since)
+        series.merge_pages(series.SERIES[self.args.kind], new_pages, self.warehouse)
 
     def build_stations(self) -> None:
         """Rebuild the station dimension from the pages' descriptions."""

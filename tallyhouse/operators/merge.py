@@ -13,9 +13,14 @@ from tallyhouse.session import checkpoint
 from tallyhouse.sources.tables import Stamp, Table
 
 
-def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:
-    """The partitions that `rows` fall in. There are no more of them than a table has folders."""
-    return {row[0] for row in rows.select(F.col(partition_by).cast("string")).distinct().collect()}
+def parts_of(rows: DataFrame, column: str) -> set[str]:
+    """The partitions or files that a column names. There are no more of them than a table has."""
+    return {row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()}
+
+
+def with_file_name(stored: DataFrame) -> DataFrame:
+    """Add to the rows of an unpartitioned table the `file` that each is read from, which names its part."""
+    return stored.withColumn("file", F.substring_index(F.input_file_name(), "/", -1))
 
 
 @dataclass(frozen=True)
@@ -67,8 +72,7 @@ class KeyedTable:
 
     def _parts_touched(self, changes: DataFrame) -> set[str]:
         if self.partition_by:
-            return partitions_of(changes, self.partition_by)
-        file_name = F.substring_index(F.input_file_name(), "/", -1)
-        stored_keys = self.table.read().select(*self.keys, file_name.alias("file"))
+            return parts_of(changes, self.partition_by)
+        stored_keys = with_file_name(self.table.read().select(*self.keys))
         changed_keys = changes.select(*self.keys).distinct()
-        return partitions_of(stored_keys.join(changed_keys, list(self.keys), "left_semi"), "file")
+        return parts_of(stored_keys.join(changed_keys, list(self.keys), "left_semi"), "file")

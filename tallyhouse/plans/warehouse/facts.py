@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
 from tallyhouse.operators.joins import embed
-from tallyhouse.operators.merge import partitions_of
+from tallyhouse.operators.merge import parts_of
 from tallyhouse.sources.inputs import Sources
 from tallyhouse.sources.tables import Table
 
@@ -140,7 +140,7 @@ def refresh_days(table: Table, source: Sources, since: str) -> set[str]:
     is_new = F.col("modifieddate") >= since
     headers, lines = source("SalesOrderHeader").withColumn(DAY, F.to_date("orderdate")), source("SalesOrderDetail")
     with_new_lines = headers.join(lines.where(is_new).select("salesorderid").distinct(), "salesorderid", "left_semi")
-    days = partitions_of(headers.where(is_new).unionByName(with_new_lines), DAY)
+    days = parts_of(headers.where(is_new).unionByName(with_new_lines), DAY)
     if days:
         headers = headers.where(on_days(days))
         lines = lines.join(headers.select("salesorderid").distinct(), "salesorderid", "left_semi")

@@ -12,7 +12,7 @@ from tallyhouse.errors import BadInputError
 from tallyhouse.functions.months import month_label
 from tallyhouse.functions.typed_text import parse
 from tallyhouse.operators.keyed import latest_per_key
-from tallyhouse.operators.merge import partitions_of
+from tallyhouse.operators.merge import parts_of, with_file_name
 from tallyhouse.plans.weather import ingest, pages
 from tallyhouse.plans.weather.crawl import Crawl, requests
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, NO_DATA, TRACE
@@ -74,9 +74,9 @@ def coverage(readings: DataFrame) -> DataFrame:
 class StagedBackfill:
     """A long backfill that runs a few years at a time and can be stopped at any point.
 
-    It owns two raw tables: the readings, partitioned by the number of the stage that wrote them, and a
-    ledger with the status of every finished request. A stage writes its readings first and is done once
-    the ledger has it. After a stop in between, the next stage gets the same number and replaces them.
+    It owns two raw tables: the readings, with the number of the stage that wrote them, and a ledger with
+    the status of every finished request. A stage writes its readings first and is done once the ledger
+    has it. After a stop in between, the next stage gets the same number and replaces those readings.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "daily_backfill"):
@@ -97,7 +97,7 @@ class StagedBackfill:
             finished = self.ledger.read()
             unfinished = unfinished.join(finished, "url", "left_anti")
             last_stage = finished.agg(F.max("stage")).first()[0] or 0
-        pending = sorted(partitions_of(unfinished, "year"))
+        pending = sorted(parts_of(unfinished, "year"))
         stages = [pending[start : start + years_per_stage] for start in range(0, len(pending), years_per_stage)]
         if not stages and not self.ledger.exists():
             # A first run without any request still creates the two tables.
@@ -108,7 +108,7 @@ class StagedBackfill:
             answered = _answer(unfinished.where(F.col("year").isin(years)), daily_pages.where(_year().isin(years)))
             answered = answered.withColumn("stage", F.lit(stage))
             rows = pages.data_rows(answered).select(*BACKFILL_FEED.columns(), "year", "stage")
-            self.readings.replace_parts(rows, [str(stage)], "stage")
+            self.readings.replace_parts(rows, self._files_of(stage))
             if on_written:
                 on_written(years)
             self.ledger.append(_ledger_entries(answered))
@@ -121,6 +121,11 @@ class StagedBackfill:
         stored = self.readings.read().groupBy(*key).agg(F.count("*").alias("n_rows"))
         return finished.join(stored, key, "left").fillna({"n_rows": 0})
 
+    def _files_of(self, stage: int) -> set[str]:
+        if not self.readings.exists():
+            return set()
+        return parts_of(with_file_name(self.readings.read().where(F.col("stage") == stage)), "file")
+
 
 def _ledger_entries(answered: DataFrame) -> DataFrame:
     reason = F.col("reason")

@@ -44,11 +44,12 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
 def days_from_hours(hourly: DataFrame) -> DataFrame:
     """The hourly series condensed to days. `wind_sector` is the most frequent one; 0 is north."""
     direction = F.col("wind_direction")
-    # Narrowed first, so that the division keeps enough places to round down exactly.
-    sector = F.floor((direction.cast("decimal(12,9)") * COMPASS_SECTORS + 180) / 360) % COMPASS_SECTORS
+    # A sector is centred on its direction. Narrowed first, the product keeps all its decimal places.
+    scaled = F.floor(direction.cast("decimal(12,9)") * COMPASS_SECTORS).cast("int")
+    sector = F.floor((scaled + 180) / 360) % COMPASS_SECTORS
     has_wind = direction.between(0, 360) & (F.col("wind_velocity") > 0)
     days = (
-        hourly.withColumn("sector", F.when(has_wind, sector.cast("int")))
+        hourly.withColumn("sector", F.when(has_wind, sector))
         .groupBy("station_id", F.to_date("observed_at").alias("date"))
         .agg(
             F.count("*").alias("n_readings"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import html_text
 from tallyhouse.functions.months import month_start
-from tallyhouse.operators.merge import KeyedTable, partitions_of
+from tallyhouse.operators.merge import KeyedTable, parts_of
 from tallyhouse.plans.weather import pages, series
 from tallyhouse.plans.weather.ingest import DAILY_FEED
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, HOURLY, NO_DATA, Layout
@@ -102,7 +102,7 @@ def raise_rain_alerts(
             .withColumn("window_start", F.window("observed_at", length, step)["start"])
             .withColumn("month", month_start("window_start"))
         )
-        months = partitions_of(windowed, "month")
+        months = parts_of(windowed, "month")
         rain.upsert(windowed, ["precipitation"])
         windows = rain.table.read(months).groupBy("station_id", "window_start", "month")
         totals = windows.agg(

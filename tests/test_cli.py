@@ -68,6 +68,8 @@ def test_weather_commands(run, warehouse, tmp_path):
     assert (run("backfill", *months, "--strict"), run("backfill", *months)) == (1, 0)
     readings = warehouse.source("daily_readings").select("temperature_max", "precipitation")
     assert rows(readings) == [(None, 0.0), (0.0, 0.1)]
+    assert run("series", "daily", "--input", folder, "--since", "2022-01-02") == 0
+    assert warehouse.staging("DailySeries").read().isEmpty()
     for command in (("series", "daily"), ("build-stations",), ("stream", "board"), ("export", tmp_path / "csv")):
         assert run(*command, "--input", folder) == 0
     assert warehouse.staging("DailySeries").read().count() == warehouse.analytics("StationBoard").read().count() == 1
