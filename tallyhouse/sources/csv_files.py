@@ -132,6 +132,12 @@ def typed_rows(checked: DataFrame, schema: StructType, keep: Sequence[str] = ())
     return as_table(good_fields(checked), schema, keep)
 
 
+def read_typed(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The `file_path`, `record_no` and typed fields of the good records in CSV files, folders or globs."""
+    records = read_records(spark, paths).withColumn("source_table", F.lit("any"))
+    return typed_rows(check_records(records, {"any": schema}), schema, keep=("file_path", "record_no"))
+
+
 def bad_records(checked: DataFrame) -> DataFrame:
     """The bad ones among checked records, with their origin, raw text and reason."""
     return checked.where(BAD)

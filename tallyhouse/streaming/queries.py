@@ -21,7 +21,7 @@ def stream_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct daily reading, appended once as its page is fetched."""
     warehouse = Warehouse.scratch(spark)
     weather.ingest_daily(Inputs(spark, folder).stream("station_pages"), warehouse).awaitTermination()
-    return warehouse.raw(weather.DISTINCT_READINGS).read()
+    return warehouse.raw(weather.DISTINCT_READINGS).read().drop("month")
 
 
 def stream_station_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import html_text
-from tallyhouse.functions.months import month_start
+from tallyhouse.functions.months import month_label, month_start
 from tallyhouse.operators.merge import KeyedTable, parts_of
-from tallyhouse.plans.weather import pages, series
-from tallyhouse.plans.weather.ingest import DAILY_FEED
+from tallyhouse.plans.weather import ingest, pages, series
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, HOURLY, NO_DATA, Layout
 from tallyhouse.plans.weather.series import HOURLY_SERIES
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, materialize
 from tallyhouse.sources.tables import Stamp
 from tallyhouse.sources.zones import Warehouse
 from tallyhouse.streaming import runner
@@ -24,25 +23,25 @@ ALERTS = "RainAlerts"
 
 
 def ingest_daily(new_pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each distinct daily reading once; a revised one stands beside the old. Bad pages are quarantined."""
+    """Append each distinct daily reading once; a revised one stands beside the old. Bad pages are quarantined.
+
+    A refetch may come at any time, so state would have to hold every reading for ever. The table itself
+    serves instead: it is partitioned by month, and a batch is compared only with the months it touches.
+    """
     table, quarantine = warehouse.raw(DISTINCT_READINGS), warehouse.quarantine(DISTINCT_READINGS)
-    is_good = F.isnull("reason")
-    # A bad page travels as one row without cells, so that both tables are fed from a single parse.
-    rows = pages.of_kind(new_pages, DAILY).select(
-        "station_id",
-        F.when(~is_good, F.struct(*pages.REFUSAL)).alias("refusal"),
-        F.explode(F.when(is_good, html_text.rows("data")).otherwise(F.array(F.lit("")))).alias("row"),
-    )
-    readings = rows.withColumn("cells", html_text.cells("row")).select(*DAILY_FEED.columns(), "refusal")
-    # State compares bytes, and adding 0 turns -0.0 into 0.0.
-    readings = readings.withColumns({measure: F.col(measure) + 0 for measure in DAILY.measures})
 
     def write(batch: DataFrame, stamp: Stamp) -> None:
-        batch = checkpoint(batch)
-        quarantine.append(batch.where("refusal IS NOT NULL").select("refusal.*"), stamp=stamp)
-        table.append(batch.where("refusal IS NULL").drop("refusal"), stamp=stamp)
-
-    return runner.start(readings.dropDuplicates(), warehouse, "daily_ingest", write, every)
+        checked = checkpoint(batch)
+        quarantine.append(pages.refused(checked), stamp=stamp)
+        month = F.coalesce(month_label(DAILY.day(F.col("date"))), F.lit("unknown"))
+        readings = ingest.readings(ingest.DAILY_FEED, checked).distinct().withColumn("month", month)
+        if table.exists():
+            readings = materialize(readings)
+            # Intersecting first lets Spark broadcast a small batch instead of shuffling the stored months.
+            readings = readings.subtract(table.read(parts_of(readings, "month")).intersect(readings))
+        table.append(readings, "month", stamp)
+
+    return runner.start(pages.of_kind(new_pages, DAILY), warehouse, "daily_ingest", write, every)
 
 
 def keep_board(new_pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -62,6 +62,14 @@ def test_files_read_the_same_when_they_are_split_among_tasks(spark, tmp_path, co
     assert_same_rows(parsed(records, "file_path"), expected(texts))
 
 
+def test_a_folder_is_read_under_a_declared_schema(spark, tmp_path):
+    (tmp_path / "nested").mkdir()
+    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfh\r\nbad\r\n1,"x\r\ny",,\r\n')
+    (tmp_path / "nested" / "b.csv").write_bytes(b"h\n2,z,0.5,")
+    found = csv_files.read_typed(spark, [str(tmp_path)], SCHEMA).drop("file_path")
+    assert rows(found) == [(1, 2, "z", Decimal("0.5"), None), (2, 1, "x\r\ny", None, None)]
+
+
 def test_fields_have_no_length_limit(spark):
     value = 'a "word",\r\n' * 200_000
     text = 'header\n1,"' + value.replace('"', '""') + '",,\n'

@@ -63,7 +63,8 @@ def feed(folder, tmp_path, crash):
 
 def test_distinct_readings(folder, warehouse, landing, feed):
     feed(lambda: weather.ingest_daily(landing.stream("station_pages"), warehouse), "station_pages")
-    assert_same_rows(warehouse.raw(weather.DISTINCT_READINGS).read(), defined(folder, "stream_daily_ingest"))
+    stored = warehouse.raw(weather.DISTINCT_READINGS).read().drop("month")
+    assert_same_rows(stored, defined(folder, "stream_daily_ingest"))
     bad_daily_pages = [row[:5] for row in rows(defined(folder, "page_rejects")) if "=REAL&" in row[1]]
     assert_same_rows(warehouse.quarantine(weather.DISTINCT_READINGS).read(), bad_daily_pages)
 
@@ -89,6 +90,15 @@ def test_nested_orders(spark, folder, warehouse, landing, feed):
     assert_same_rows(warehouse.staging(sales.ORDERS).read(), defined(folder, "stream_fact_sales"))
 
 
+def test_a_late_refetch_adds_only_its_revised_readings(warehouse, landing, tmp_path):
+    fetches = [("|-0.0||1|T", "2020-01-01|1|1|1|1"), ("|0||1.0|S/D", "2020-01-01|1|1|1|2")]
+    for page_id, readings in enumerate(fetches):
+        land(tmp_path, "station_pages", [page(page_id, *readings)])
+        weather.ingest_daily(landing.stream("station_pages"), warehouse).awaitTermination()
+    stored = warehouse.raw(weather.DISTINCT_READINGS).read()
+    assert rows(stored.select("date", "precipitation")) == [(None, 0), ("2020-01-01", 1), ("2020-01-01", 2)]
+
+
 def test_a_revision_moves_its_order_out_of_another_year(warehouse, landing, tmp_path):
     for revision, year in ((1, 2020), (3, 2021), (2, 2022)):
         order = source_row("SalesOrderHeader", revisionnumber=revision, orderdate=datetime(year, 1, 1), status=5)
