@@ -105,7 +105,8 @@ def address_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Every combination of a person's emails and phones: the rows by which the person dimension multiplies."""
-    return dimensions.contacts(Inputs(spark, folder).source)
+    source = Inputs(spark, folder).source
+    return joins.skew_join(source("Person").select("businessentityid"), dimensions.contacts(source), "businessentityid")
 
 
 def store_locations(spark: SparkSession, folder: str) -> DataFrame:

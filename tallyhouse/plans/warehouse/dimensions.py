@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out, left_join_all, skew_join
+from tallyhouse.operators.joins import fan_out, left_join_all, skew_join, union_all
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, STORE_SURVEY, with_answers
 from tallyhouse.sources.inputs import Sources
@@ -58,10 +58,21 @@ def emails(source: Sources) -> DataFrame:
 
 
 def contacts(source: Sources) -> DataFrame:
-    """For every person, each combination of an email and a phone; null stands in where they have none."""
-    key = "businessentityid"
-    everybody = source("Person").select(key).distinct()
-    return skew_join(fan_out(everybody, emails(source), key), fan_out(everybody, phones(source), key), key)
+    """For every person and owner of a contact, each combination of an email and a phone.
+
+    Whoever has no email or no phone gets a null one first. Then inner joins lose nobody, and unlike
+    left joins they let Spark split an owner of very many contacts.
+    """
+    key, has_email, has_phone = "businessentityid", 1, 2
+    flags = {"Person": 0, "EmailAddress": has_email, "PersonPhone": has_phone}
+    owners = union_all(source(name).select(key, F.lit(flag).alias("flags")) for name, flag in flags.items())
+    owners = owners.groupBy(key).agg(F.bit_or("flags").alias("flags"))
+
+    def padded(own: DataFrame, flag: int) -> DataFrame:
+        without = owners.where(F.col("flags").bitwiseAND(flag) == 0).select(key)
+        return own.unionByName(without, allowMissingColumns=True)
+
+    return padded(emails(source), has_email).join(padded(phones(source), has_phone), key)
 
 
 def persons(source: Sources, answered: DataFrame | None = None) -> DataFrame:

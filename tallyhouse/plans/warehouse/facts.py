@@ -53,7 +53,7 @@ def nest_orders(headers: DataFrame, lines: DataFrame, customers: DataFrame) -> D
     lines counts one line of nulls. Both sides are grouped before they meet, so repeated headers
     never multiply what is shuffled.
     """
-    copies, own_lines = F.col("copies"), F.col("lines")
+    copies, total, own_lines = map(F.col, ("copies", "total", "lines"))
     null_line = F.struct(*[F.lit(None)] * 3).cast(_LINE_TYPE)
     repeated_lines = F.sort_array(F.flatten(F.array_repeat(own_lines, copies.cast("int"))))
     return (
@@ -63,7 +63,7 @@ def nest_orders(headers: DataFrame, lines: DataFrame, customers: DataFrame) -> D
         .withColumns(
             {
                 "items": copies * F.array_size(own_lines),
-                "montototal": amounts.times(F.col("total"), copies),
+                "montototal": F.when(copies == 1, total).otherwise(amounts.times(total, copies)),
                 "detalle": F.when(copies == 1, own_lines).otherwise(repeated_lines),
             }
         )
