@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder. Its views cannot replace those of a real one."""
-        return cls(spark, scratch_folder(spark, "warehouse"), database_prefix="scratch_")
+        """A new, empty warehouse in the cluster's shared folder. Its views cannot replace those of another."""
+        return cls(spark, scratch_folder(spark, "warehouse"), database_prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     @property
     def zones(self) -> tuple[str, ...]:

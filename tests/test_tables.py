@@ -84,6 +84,14 @@ def test_sql_users_see_the_current_rows_under_zone_and_name(spark, tmp_path):
     assert rows(spark.sql("SELECT * FROM renamed_zone.Months")) == [("202001", 1), ("202002", 20)]
 
 
+def test_scratch_warehouses_keep_their_views_apart(spark):
+    tables = [Warehouse.scratch(spark).raw("numbers") for _ in range(2)]
+    for size, table in enumerate(tables, start=1):
+        table.replace(spark.range(size))
+        table.publish()
+    assert [spark.table(table.view).count() for table in tables] == [1, 2]
+
+
 @pytest.mark.parametrize("partition_by", ["part", None])
 def test_an_upsert_takes_only_strictly_newer_rows(spark, table, partition_by):
     shape, keyed = "key int, version int, note string, part int", KeyedTable(table, ["key"], partition_by)
