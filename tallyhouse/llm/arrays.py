@@ -10,15 +10,21 @@ import pyarrow as pa
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# So many 64-bit values stay in a core's cache from one operation to the next.
+_CACHED_VALUES = 1 << 13
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the SplitMix64 finaliser."""
-    values = values ^ (values >> np.uint64(30))
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values
+    mixed = np.empty(len(values), np.uint64)
+    for start in range(0, len(values), _CACHED_VALUES):
+        given, part = values[start : start + _CACHED_VALUES], mixed[start : start + _CACHED_VALUES]
+        np.bitwise_xor(given, given >> np.uint64(30), out=part)
+        part *= np.uint64(0xBF58476D1CE4E5B9)
+        part ^= part >> np.uint64(27)
+        part *= np.uint64(0x94D049BB133111EB)
+        part ^= part >> np.uint64(31)
+    return mixed
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -48,14 +54,35 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different keys in order, a place where each occurs, and each key's rank among them."""
-    order = np.argsort(keys)
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and where each came from.
+
+    Sorting numbers is several times faster than sorting their places. So the places ride along in the
+    low bits, and a second sort settles the rare keys whose leading bits alone did not tell them apart.
+    """
+    place_bits = len(keys).bit_length()
+    dropped_bits = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    packed = (keys >> dropped_bits).astype(np.uint64, copy=False)
+    packed <<= np.uint64(place_bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64((1 << place_bits) - 1)
+    order = packed.view(np.int64)
     ordered = keys[order]
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    settled = np.argsort(ordered, kind="stable")
+    return ordered[settled], order[settled]
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different non-negative keys in order, a place where each occurs, and each key's rank among them."""
+    ordered, order = sort_with_order(keys)
     is_new = changes(ordered)
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(is_new) - 1
-    return ordered[is_new], order[is_new], ranks
+    firsts, ranks = np.flatnonzero(is_new), np.empty(len(keys), np.int32)
+    is_new[:1] = False
+    ranks[order] = np.cumsum(is_new, dtype=np.int32)
+    return ordered[firsts], order[firsts], ranks.astype(np.int64)
 
 
 def locate(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:

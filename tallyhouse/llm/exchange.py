@@ -148,7 +148,7 @@ def _pack(columns: Sequence[np.ndarray], sizes: np.ndarray) -> list[bytes]:
     for plane, source in zip(planes, sources):
         plane[:] = source
     header, compress, bounds = bytes([len(widths), *widths]), zstandard.ZstdCompressor(1).compress, offsets_of(sizes)
-    return [header + compress(planes[:, start:stop].tobytes()) for start, stop in zip(bounds, bounds[1:])]
+    return [header + compress(planes[:, start:stop].copy()) for start, stop in zip(bounds, bounds[1:])]
 
 
 def _unpack(payloads: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
