@@ -3,10 +3,10 @@
 1. The blocks sign their shingle sets and learn how many sets have each signature. A set keeps only its
    rarest signatures, as many as it needs to meet every partner. Most sets keep only signatures that no
    other has, and are done. The others enter *buckets*; signatures with the same holders make one bucket.
-2. Each bucket's members are compared with its most central one. This joins a family of copies, however
-   large, with one comparison per member.
-3. Only buckets that still span several components are looked at again. There, the members outside the
-   largest component are compared with the others, in tiles of bounded size.
+2. Each bucket's members are compared with its most central one, and join the *star* of the most central
+   set that they link to. This gathers a family of copies, however large, with few comparisons per member.
+3. Only buckets that span several stars are looked at again. There, the members outside the largest star
+   are compared with all others, in tiles of bounded size.
 
 No link that could change a component is skipped, and no pair is listed that adds nothing to one.
 """
@@ -18,27 +18,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import exchange, partenum
-from tallyhouse.llm.arrays import changes, distinct, mix, offsets_of, owners, ranges, sum_by, text_bytes
+from tallyhouse.llm.arrays import changes, distinct, mix, offsets_of, owners, ranges, sort_with_order, sum_by
 from tallyhouse.llm.corpus import join_rows, row_key, stored, texts
 from tallyhouse.llm.exchange import Inbox, KeySpace
 from tallyhouse.llm.words import WHITE_SPACE, gram_hashes, split_words
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.session import cached
 
 # In a tile, a set weighs at least as much as this many shingles, which bounds the sets in it too.
-_LEAST_WEIGHT = 256
+_LEAST_WEIGHT = 512
 _MATRIX_CELLS = 1 << 22
+# A node is a set of one block. Its number holds its centrality, its block and its place there, in that order.
+_BLOCK_BITS, _PLACE_BITS = 28, 27
 
-_SIGNED = (
-    "doc_id bigint, row_key bigint, n_shingles bigint, fingerprint binary, "
-    "node bigint, centrality double, buckets array<bigint>, shingles binary"
-)
+_SIGNED = "doc_id bigint, row_key bigint, n_shingles bigint, node bigint, buckets array<bigint>, text string"
 
 
 @dataclass(frozen=True)
@@ -72,87 +71,67 @@ def near_duplicates(
     blocks = exchange.in_blocks(rows, n_blocks, ["row_key"])
     replies = exchange.per_shard(exchange.per_block(blocks, partial(_send_signatures, join)), partial(_count, join))
     signed = stored(exchange.with_replies(blocks, replies, partial(_choose_buckets, join), _SIGNED))
-
-    # Equal sets have the same buckets in whichever block they are, and one node stands for them all.
-    linkable = signed.where("shingles IS NOT NULL")
-    nodes = stored(signed.where("size(buckets) > 0").groupBy("fingerprint").agg(F.min("node").alias("node")))
-    members = signed.join(nodes, "node", "left_semi").select(
-        F.explode("buckets").alias("bucket"), "node", "n_shingles", "centrality"
-    )
-    components = _link_buckets(join, members, linkable.select("node", "shingles"))
-    return _name_components(signed, nodes.join(components, "node").select("fingerprint", "component"))
+    return _name_components(signed.drop("buckets", "text"), connected_components(_link_buckets(join, signed)))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows that lead their components, with all columns and once each, and all rows without words."""
-    grouped = stored(near_duplicates(docs, shingle_words, percent).where("component_size > 1"))
-    times = grouped.groupBy("doc_id", "row_key", "leads").count()
-    surplus = stored(times.where("NOT leads OR count > 1"))
-    kept, repeated_leaders = join_rows(docs, surplus, "left_anti"), surplus.where("leads")
-    repeats = join_rows(docs, stored(repeated_leaders), "left_semi").select(F.struct("*").alias("row"), row_key())
-    return kept.union(latest_per_key(repeats.toDF("row", "key"), ["key"], ["key"]).select("row.*"))
-
-
-def _link_buckets(join: _Join, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The `component` of each `node` that shares a bucket with another."""
-    centres = members.groupBy("bucket").agg(
-        F.max(F.struct("centrality", "node"))["node"].alias("arena"), F.count("*").alias("n_members")
-    )
-    members = stored(skew_join(members, centres.where("n_members > 1"), "bucket"))
-    around_centres = members.withColumns({"component": F.col("node"), "probes": F.col("node") == F.col("arena")})
-    members = stored(_merge(around_centres, _links(join, around_centres, sets)).drop("arena", "probes"))
-
-    # In a bucket of two, the one pair has been compared.
-    shares = members.where("n_members > 2").groupBy("bucket", "component").count()
-    largest = shares.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("arena"), F.count("*").alias("n_components")
-    )
-    unsettled = skew_join(members, largest.where("n_components > 1"), "bucket")
-    links = _links(join, unsettled.withColumn("probes", F.col("component") != F.col("arena")), sets)
-    return _merge(members.select("node", "component").distinct(), links)
-
-
-def _merge(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Give the rows of linked components one `component`."""
-    merged = skew_join(rows, connected_components(links).toDF("component", "merged"), "component", "left")
-    return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
-
-
-def _links(join: _Join, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare each member that `probes` with all others of its `arena`; the pairs of components that this joins."""
-    members = stored(members.select("arena", "node", "component", "probes", "n_shingles").distinct())
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    tiles = members.groupBy("arena").agg(
-        F.ceil(F.sum(F.when(F.col("probes"), weight)) / join.tile_shingles).alias("probe_tiles"),
-        F.ceil(F.sum(F.when(~F.col("probes"), weight)) / join.tile_shingles).alias("other_tiles"),
-    )
-    # The tiles of probes come first. Each meets all other tiles, and the remaining ones meet only those.
-    placed = skew_join(members, tiles, "arena").selectExpr(
-        "arena",
-        "node",
-        "component",
-        "probes",
-        "if(probes, pmod(xxhash64(node), probe_tiles), probe_tiles + pmod(xxhash64(node), other_tiles)) AS tile",
-        "if(probes, probe_tiles + other_tiles, probe_tiles) AS n_partners",
-    )
-    meetings = (
-        placed.join(sets, "node")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
-        .where("partner <> tile")
-        .withColumns({"tile": F.least("tile", "partner"), "partner": F.greatest("tile", "partner")})
-        .groupBy("arena", "tile", "partner")
-    )
-    return stored(meetings.applyInArrow(lambda meeting: _compare(join.percent, meeting), "a bigint, b bigint"))
-
-
-def _name_components(signed: DataFrame, components: DataFrame) -> DataFrame:
-    rows = signed.select("doc_id", "row_key", "n_shingles", "fingerprint")
-    labelled = skew_join(rows.where("n_shingles > 0"), components, "fingerprint", "left")
-    label = F.coalesce(F.unhex(F.hex("component")), "fingerprint")
-    labelled = stored(labelled.select("doc_id", "row_key", "n_shingles", label.alias("label")))
+    grouped = near_duplicates(docs, shingle_words, percent).where("component_size > 1")
+    surplus = stored(grouped.groupBy("doc_id", "row_key", "leads").count().where("NOT leads OR count > 1"))
+    repeated = join_rows(docs, stored(surplus.where("leads")), "left_semi").select(F.struct("*"), row_key())
+    once = latest_per_key(repeated.toDF("row", "key"), ["key"], ["key"]).select("row.*")
+    return join_rows(docs, surplus, "left_anti").union(once)
+
+
+def _link_buckets(join: _Join, signed: DataFrame) -> DataFrame:
+    """Edges between nodes that connect them just as all their links do."""
+    contents = signed.where("text IS NOT NULL").select("node", "text")
+    entries = signed.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
+    centres = entries.groupBy("bucket").agg(F.max("node").alias("arena"), F.count("*").alias("n_members"))
+    with cached(skew_join(entries, centres.where("n_members > 1"), "bucket")) as members:
+        spokes = _links(join, members.selectExpr("*", "node AS star", "node = arena AS probes"), contents)
+
+        # In a bucket of two, the one pair has been compared.
+        stars = spokes.groupBy(F.col("a").alias("node")).agg(F.max("b").alias("star"))
+        starred = members.where("n_members > 2").join(stars, "node", "left")
+        with cached(starred.selectExpr("bucket", "node", "n_shingles", "coalesce(star, node) AS star")) as starred:
+            shares = starred.groupBy("bucket", "star").count().groupBy("bucket")
+            largest = shares.agg(F.max(F.struct("count", "star"))["star"].alias("arena"), F.count("*").alias("n_stars"))
+            unsettled = skew_join(starred, largest.where("n_stars > 1"), "bucket")
+            return spokes.union(_links(join, unsettled.selectExpr("*", "star <> arena AS probes"), contents))
+
+
+def _links(join: _Join, members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Compare each member that `probes` with all others of its `arena`; edges from stars `a` to the probes' `b`."""
+    with cached(members.select("arena", "node", "star", "probes", "n_shingles").distinct()) as members:
+        weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+        tiles = members.groupBy("arena").agg(
+            F.ceil(F.sum(F.when(F.col("probes"), weight)) / join.tile_shingles).alias("probe_tiles"),
+            F.ceil(F.sum(F.when(~F.col("probes"), weight)) / join.tile_shingles).alias("other_tiles"),
+        )
+        # The tiles of probes come first. Each meets all other tiles, and the remaining ones meet only those.
+        placed = skew_join(members.drop("n_shingles"), tiles, "arena").selectExpr(
+            "* EXCEPT (probe_tiles, other_tiles)",
+            "if(probes, pmod(xxhash64(node), probe_tiles), probe_tiles + pmod(xxhash64(node), other_tiles)) AS tile",
+            "if(probes, probe_tiles + other_tiles, probe_tiles) AS n_partners",
+        )
+        # Both sides grow with the corpus, and a hash join spares sorting the texts.
+        meetings = (
+            contents.join(placed.hint("shuffle_hash"), "node")
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+            .where("partner <> tile")
+            .withColumns({"tile": F.least("tile", "partner"), "partner": F.greatest("tile", "partner")})
+            .groupBy("arena", "tile", "partner")
+        )
+        return stored(meetings.applyInArrow(lambda meeting: _compare(join, meeting), "a bigint, b bigint"))
+
+
+def _name_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = rows.where("n_shingles > 0").join(components, "node", "left")
+    labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")))
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
-    groups = labelled.groupBy("label").agg(F.min(rank).alias("leader"), F.count("*").alias("size")).where("size > 1")
-    grouped = skew_join(labelled, groups, "label", "left")
+    groups = labelled.groupBy("component").agg(F.min(rank).alias("leader"), F.count("*").alias("size"))
+    grouped = skew_join(labelled, groups.where("size > 1"), "component", "left")
     leader = F.coalesce("leader", rank)
     return grouped.unionByName(rows.where("n_shingles = 0"), allowMissingColumns=True).select(
         "doc_id",
@@ -164,26 +143,31 @@ def _name_components(signed: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _shingle_sets(contents: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed shingle sets of some texts end to end, and their sizes."""
+    words = split_words(contents, WHITE_SPACE)
+    # Zeros after each text complete the one shingle of a short text.
+    firsts = offsets_of(words.counts + length)
+    padded = np.zeros(firsts[-1], np.uint64)
+    padded[ranges(firsts[:-1], words.counts)] = words.hashes()
+    counts = np.where(words.counts > 0, np.maximum(words.counts - length + 1, 1), 0)
+    shingles, bounds = gram_hashes(padded, length)[ranges(firsts[:-1], counts)], offsets_of(counts)
+    for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
+        shingles[start:stop].sort()
+    is_new = changes(shingles)
+    is_new[bounds[:-1][counts > 0]] = True
+    return shingles[is_new], np.diff(offsets_of(is_new)[bounds])
+
+
 class _Sets:
-    """The different shingle sets of a block, and their signatures."""
+    """The shingle sets of a block's different texts, and their signatures."""
 
     def __init__(self, join: _Join, block: pa.Table):
         self.rows = block.sort_by("row_key")
-        words, length = split_words(self.rows["text"], WHITE_SPACE), join.shingle_words
-        # Zeros after each text complete the one shingle of a short text.
-        firsts = offsets_of(words.counts + length)
-        padded = np.zeros(firsts[-1], np.uint64)
-        padded[ranges(firsts[:-1], words.counts)] = words.hashes()
-        shingles = gram_hashes(padded, length)
-        counts = np.where(words.counts > 0, np.maximum(words.counts - length + 1, 1), 0)
-        ordered = (np.sort(shingles[first : first + count]) for first, count in zip(firsts.tolist(), counts.tolist()))
-        of_rows = [features[changes(features)] for features in ordered]
-
-        self.fingerprints = pa.array(map(xxhash.xxh3_128_digest, of_rows), pa.binary())
-        _, self.examples, self.set_of_row = distinct(self.fingerprints.dictionary_encode().indices.to_numpy())
-        self.features = [of_rows[row] for row in self.examples]
-        self.sizes = np.array(list(map(len, self.features)))
-        self.signatures = partenum.sign(np.concatenate(self.features), self.sizes, join.percent)
+        encoded = self.rows["text"].combine_chunks().dictionary_encode()
+        _, self.example_row, self.set_of_row = distinct(encoded.indices.to_numpy())
+        features, self.sizes = _shingle_sets(encoded.dictionary, join.shingle_words)
+        self.signatures = partenum.sign(features, self.sizes, join.percent)
         self.holder = self.signatures.set_of_visit[self.signatures.visit]
         self.keys, self.first_with_key, self.key = distinct(join.space.keys(self.signatures.hashes))
 
@@ -201,13 +185,13 @@ def _send_signatures(join: _Join, block: pa.Table) -> pa.Table:
 def _count(join: _Join, inbox: Inbox) -> pa.Table:
     """For each signature, how many sets hold it, and as its bucket a hash of which ones; a collision merges buckets."""
     counts = inbox.total(inbox.values[0])
-    holders = inbox.total(mix((inbox.senders() + 1 << 32 | inbox.values[1]).view(np.uint64)))
+    holders = inbox.total(mix(((inbox.senders() + 1) << 32 | inbox.values[1]).view(np.uint64)))
     buckets = np.where(counts > 1, holders >> np.uint64(40 - join.space.shard_bits), np.uint64(0))
     return inbox.reply(counts[inbox.ranks], buckets[inbox.ranks])
 
 
 def _choose_buckets(join: _Join, block: pa.Table, replies: pa.Table) -> pa.Table:
-    """Describe each row of a block. One row of each set that may have partners carries its buckets and shingles."""
+    """Describe each row of a block. One row of each set that may have partners carries its buckets and its text."""
     sets = _Sets(join, block)
     counts, buckets = (values[sets.key] for values in exchange.read_replies(replies, 2))
     visit, needed = sets.signatures.visit, sets.signatures.needed_of_visit
@@ -216,55 +200,62 @@ def _choose_buckets(join: _Join, block: pa.Table, replies: pa.Table) -> pa.Table
     shared = np.flatnonzero((counts > 1) & (needed > 0)[visit])
     shared = shared[np.lexsort((counts[shared] * len(sets.keys) + sets.key[shared], visit[shared]))]
     kept = shared[ranges(0, np.bincount(visit[shared])) < needed[visit[shared]]]
-    rows = sets.examples[sets.holder[kept]]
-    order = np.lexsort((buckets[kept], rows))
-    order = order[changes(rows[order], buckets[kept][order])]
+    rows, buckets = sets.example_row[sets.holder[kept]], buckets[kept]
+    order = np.lexsort((buckets, rows))
+    order = order[changes(rows[order], buckets[order])]
     n_buckets = np.bincount(rows[order], minlength=len(block))
 
+    # The original of a family shares more of its signatures, and with more sets, than any edited copy.
     n_sets = len(sets.sizes)
-    centrality = sum_by(sets.holder, np.log(counts), n_sets) / np.bincount(sets.holder, minlength=n_sets).clip(1)
-    shingles = [sets.features[own].tobytes() if any_ else None for own, any_ in zip(sets.set_of_row, n_buckets)]
+    sharing = sum_by(sets.holder, np.log2(counts), n_sets) / np.bincount(sets.holder, minlength=n_sets).clip(1)
+    centrality = (8 * sharing).clip(max=255).astype(np.int64)
+    nodes = (centrality << _BLOCK_BITS | block["block"][0].as_py()) << _PLACE_BITS | np.arange(n_sets)
     return pa.table(
         {
             "doc_id": sets.rows["doc_id"],
             "row_key": sets.rows["row_key"],
             "n_shingles": sets.sizes[sets.set_of_row],
-            "fingerprint": sets.fingerprints,
-            "node": block["block"][0].as_py() << 32 | sets.set_of_row,
-            "centrality": centrality[sets.set_of_row],
-            "buckets": pa.ListArray.from_arrays(offsets_of(n_buckets), buckets[kept][order]),
-            "shingles": pa.array(shingles, pa.binary()),
+            "node": nodes[sets.set_of_row],
+            "buckets": pa.ListArray.from_arrays(offsets_of(n_buckets), buckets[order]),
+            "text": sets.rows["text"].take(pa.array(np.arange(len(block)), mask=n_buckets == 0)),
         }
     )
 
 
-def _compare(percent: int, meeting: pa.Table) -> pa.Table:
-    """Links that join the components of two tiles just as all similar pairs with a probe in them do."""
-    data, offsets = text_bytes(meeting["shingles"])
-    sizes, probes = np.diff(offsets) // 8, meeting["probes"].to_numpy()
-    components, _, component = distinct(meeting["component"].to_numpy())
+def _compare(join: _Join, meeting: pa.Table) -> pa.Table:
+    """Edges that join the stars in two tiles just as all similar pairs with a probe in them do."""
+    meeting = meeting.select(["probes", "star", "text"]).sort_by([("probes", "descending"), ("star", "ascending")])
+    features, sizes = _shingle_sets(meeting["text"], join.shingle_words)
+    n_probes, starts_star = meeting["probes"].to_numpy().sum(), changes(meeting["star"].to_numpy())
+    stars, star = meeting["star"].to_numpy()[starts_star], np.cumsum(starts_star) - 1
 
-    # Only the shingles of more than one component count, and each becomes a column of a matrix of zeros and ones.
-    order = np.argsort(data.view(np.uint64))
-    holder, is_new = owners(sizes)[order], changes(data.view(np.uint64)[order])
+    # Only the shingles of more than one star count, and each becomes a column of a matrix of zeros and ones.
+    features, order = sort_with_order(features)
+    holder, is_new = owners(sizes)[order], changes(features)
     shingle = np.cumsum(is_new) - 1
     is_mixed = np.zeros(len(order), bool)
-    is_mixed[shingle[changes(component[holder]) & ~is_new]] = True
+    is_mixed[shingle[changes(star[holder]) & ~is_new]] = True
     holder, column = holder[is_mixed[shingle]], np.cumsum(is_new[is_mixed[shingle]]) - 1
 
-    common, width = np.zeros((probes.sum(), len(sizes))), _MATRIX_CELLS // len(sizes)
+    common, width = np.zeros((n_probes, len(sizes))), _MATRIX_CELLS // len(sizes)
     bounds = np.append(np.flatnonzero(changes(column // width)), len(column))
     for start, stop in zip(bounds, bounds[1:]):
         matrix = np.zeros((len(sizes), column[stop - 1] % width + 1), np.float32)
         matrix[holder[start:stop], column[start:stop] % width] = 1
-        common += matrix[probes] @ matrix.T
-    probe, other = np.nonzero((100 + percent) * common >= percent * np.add.outer(sizes[probes], sizes))
+        common += matrix[:n_probes] @ matrix.T
+    probe, other = np.nonzero((100 + join.percent) * common >= join.percent * np.add.outer(sizes[:n_probes], sizes))
+
+    leader = _first_connected(star[probe], star[other], len(stars))
+    joined = leader != np.arange(len(stars))
+    return pa.table({"a": stars[joined], "b": stars[leader[joined]]})
+
 
-    a, b, leader = component[probes][probe], component[other], np.arange(len(components))
+def _first_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node of a small graph, the first node of its component."""
+    leader = np.arange(n_nodes)
     while (apart := leader[a] != leader[b]).any():
         a, b = leader[a[apart]], leader[b[apart]]
         np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
         while (leader[leader] != leader).any():
             leader = leader[leader]
-    joined = leader != np.arange(len(components))
-    return pa.table({"a": components[joined], "b": components[leader[joined]]})
+    return leader
