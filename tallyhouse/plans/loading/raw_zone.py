@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import BadInputError
 from tallyhouse.functions import csv_text
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import materialize, run_together
@@ -128,7 +129,7 @@ def _rows_of(name: str, split: DataFrame, export: Export) -> DataFrame:
 
 
 def load_raw_zone(export: Export, warehouse: Warehouse) -> list[Load]:
-    """Replace each table that has files and no bad record. The others keep what they held."""
+    """Replace each table that has files and no bad record, and show it to SQL users. The others keep what they held."""
     checked = _stage(export)
     tally, split = _tally(checked), good_fields(checked)
 
@@ -137,6 +138,7 @@ def load_raw_zone(export: Export, warehouse: Warehouse) -> list[Load]:
         if outcome.n_files and not outcome.n_bad:
             table = warehouse.raw(name)
             table.replace(_rows_of(name, split, export))
+            table.publish()
             outcome.replaced, outcome.n_loaded = True, table.read().count()
         else:
             log.warning("%s", outcome)
@@ -153,18 +155,22 @@ def load_good_records(
 ) -> None:
     """Replace every table by its good records, and the quarantine by the bad ones.
 
-    Tables that already carry `stamp` are left alone; if all do, no file is read.
+    Tables that already carry `stamp` are left alone; if all do, no file is read. A file that cannot be
+    decoded has no good records to speak of, and stops the load before any table is replaced.
     """
     quarantine = warehouse.quarantine(QUARANTINE)
     pending = [table for table in (quarantine, *map(warehouse.raw, export.schemas)) if not table.has(stamp)]
     if not pending:
         return
     checked = _stage(export)
+    if undecodable := checked.where(f"record_no = 0 AND {BAD}").agg(F.min("file_path")).first()[0]:
+        raise BadInputError(f"{undecodable} is not UTF-8 text")
     split = good_fields(checked)
 
     def load(table: Table) -> None:
         rows = bad_records(checked) if table == quarantine else _rows_of(table.name, split, export)
         table.replace(rows, stamp=stamp)
+        table.publish()
         if on_table:
             on_table(table)
 

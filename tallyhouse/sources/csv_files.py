@@ -1,7 +1,7 @@
 """CSV files to numbered records, checked against declared schemas, and on to typed rows.
 
 Record 0 of a file is its header. It is carried along, also for an empty file, so that files can be
-counted without a second scan; it is neither good nor bad.
+counted without a second scan; it is never good, and bad only if it is not UTF-8.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from tallyhouse.sources.csv_blocks import records_from_lines
 GOOD = "record_no > 0 AND reason IS NULL"
 BAD = "reason IS NOT NULL"
 
-WHOLE_FILE_BYTES = 32 << 20
-
 
 def split_records(files: DataFrame) -> DataFrame:
     """Replace the column `content`, a whole file, by a row per `record_no` and `record`."""
@@ -34,19 +32,13 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The `file_path`, `record_no` and `record` of all files under the given files, folders or globs.
 
-    A file of up to `whole_file_bytes` is read by one task. A larger one is split among tasks, even
-    though its quoted fields may hold line breaks.
+    A file is decompressed as its extension says and loses a byte order mark. An uncompressed one may be
+    split among tasks, even though its quoted fields may hold line breaks.
     """
-    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    records = split_records(files.where(~is_large).select("_metadata.file_path", F.col("content").cast("string")))
-    if files.where(is_large).isEmpty():
-        return records
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return records.unionByName(records_from_lines(lines))
+    return records_from_lines(spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True))
 
 
 def _declared_fields(schemas: Mapping[str, StructType]) -> Column:
@@ -62,15 +54,15 @@ def _declared_fields(schemas: Mapping[str, StructType]) -> Column:
 def check_records(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     """Hold each record against the schema of its `source_table`; records of other sources are dropped.
 
-    A bad record gets the first `reason` that applies: `open_quote`, `field_count`, or else `required`
-    or `type`, with the name of the first failing `field`. One pattern per source clears nearly all
+    A bad record gets the first `reason` that applies: `encoding`, `open_quote`, `field_count`, or else
+    `required` or `type`, with the name of the first failing `field`. One pattern per source clears nearly all
     records at a glance, and only the rest are taken apart.
     """
     source, record = F.col("source_table"), F.col("record")
     is_clear = F.when(F.col("record_no") == 0, True)
     for name, schema in schemas.items():
         is_clear = is_clear.when(source == name, record.rlike(rf"\A{','.join(map(_sure_pattern, schema))}\z"))
-    fault = F.when(~is_clear, _first_fault(record, schemas))
+    fault = F.when(~F.is_valid_utf8(record), _fault("encoding")).when(~is_clear, _first_fault(record, schemas))
     checked = compute_once(records.where(source.isin(*schemas)), fault=fault)
     return checked.select(*records.columns, "fault.reason", "fault.field")
 
@@ -85,13 +77,13 @@ def _sure_pattern(field: StructField) -> str:
     return f"{value}?" if field.nullable else f"(?=[^,]){value}"
 
 
+def _fault(reason: str, field: Column | None = None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field"))
+
+
 def _first_fault(record: Column, schemas: Mapping[str, StructType]) -> Column:
     """The `reason` and `field` of a record's first fault, or null."""
     types = sorted({field.dataType.simpleString() for schema in schemas.values() for field in schema} - {"string"})
-    no_field = F.lit(None).cast("string")
-
-    def fault(reason: str, field: Column = no_field) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), field.alias("field"))
 
     def field_fault(text: Column, field: Column) -> Column:
         data_type = field["type"]
@@ -100,13 +92,13 @@ def _first_fault(record: Column, schemas: Mapping[str, StructType]) -> Column:
         for name in types:
             fits = fits.when(data_type == name, parse(text, name).isNotNull())
         is_missing = text.isNull() | ((text == "") & ~is_string)
-        missing = F.when(field["required"], fault("required", field["name"]))
-        return F.when(is_missing, missing).when(~fits, fault("type", field["name"]))
+        missing = F.when(field["required"], _fault("required", field["name"]))
+        return F.when(is_missing, missing).when(~fits, _fault("type", field["name"]))
 
     texts, declared = csv_text.fields(record), _declared_fields(schemas)
     return (
-        F.when(csv_text.ends_inside_quotes(record), fault("open_quote"))
-        .when(F.size(texts) != F.size(declared), fault("field_count"))
+        F.when(csv_text.ends_inside_quotes(record), _fault("open_quote"))
+        .when(F.size(texts) != F.size(declared), _fault("field_count"))
         .otherwise(F.get(F.array_compact(F.zip_with(texts, declared, field_fault)), 0))
     )
 

@@ -50,15 +50,15 @@ def test_random_text_reads_as_a_state_machine_reads_it(spark):
     assert_same_rows(parsed(records, "file_id"), expected(texts))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000, 10**6])
-def test_files_read_the_same_when_they_are_split_among_tasks(spark, tmp_path, configure, whole_file_bytes):
+@pytest.mark.parametrize("task_bytes", ["400", "1000", "1000000"])
+def test_files_read_the_same_when_they_are_split_among_tasks(spark, tmp_path, configure, task_bytes):
     texts = {f"file:{tmp_path}/{seed}.csv": noise(seed, 60 * seed) for seed in range(24)}
     texts[f"file:{tmp_path}/cut.csv"] = "a,b\r\n1,2\r"
     texts[f"file:{tmp_path}/blank.csv"] = "\n\r\n\n"
     for path, text in texts.items():
         (tmp_path / path.rpartition("/")[2]).write_bytes(text.encode())
-    configure("spark.sql.files.maxPartitionBytes", "400")
-    records = read_records(spark, [str(tmp_path)], whole_file_bytes)
+    configure("spark.sql.files.maxPartitionBytes", task_bytes)
+    records = read_records(spark, [str(tmp_path)])
     assert_same_rows(parsed(records, "file_path"), expected(texts))
 
 
