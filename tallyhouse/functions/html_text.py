@@ -35,8 +35,6 @@ CELL_END = r"(?![^\t\n])"
 # Marks that stand for tags while a table is read. The page's own white space is only spaces by then.
 _CELL, _ROW, _TABLE_END, _CLOSED, _SPAN = "\t", "\t\n", "\t\n\n", "\r", "\f"
 _CLOSING_TAGS = {"/td", "/th", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
-# The limits that the HTML standard puts on spans.
-_MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 _PAGES_AT_ONCE = 256
 _TO_THE_END = 1 << 30
 
@@ -58,7 +56,7 @@ _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
 def _span(attributes: str, wanted: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted and (number := _SPAN_VALUE.match(value)):
-            return min(max(int(number[1]), 1), _MAX_SPAN[wanted])
+            return max(int(number[1]), 1)
     return 1
 
 

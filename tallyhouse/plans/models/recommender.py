@@ -19,6 +19,7 @@ from tallyhouse.sources.inputs import Sources
 # A product with few orders gives its rules less confidence, as if it had this many more without them.
 _RULE_PRIOR_ORDERS = 10
 _MIN_SHARED_ORDERS = 3
+_MIN_CONFIDENCE = 0.06
 
 
 def split_purchases(source: Sources, today: date) -> tuple[DataFrame, DataFrame]:
@@ -32,7 +33,7 @@ def split_purchases(source: Sources, today: date) -> tuple[DataFrame, DataFrame]
 class Recommender:
     """Recommends what is often ordered together with what a customer has bought.
 
-    The model keeps the `count` most confident rules "who orders this also orders that" per product.
+    The model keeps every rule "who orders this also orders that" with enough orders and confidence.
     A product scores the sum of the rules that lead to it; popular products fill the remaining places,
     so every customer gets `count` new products while there are any.
     """
@@ -61,7 +62,7 @@ class Recommender:
         rules = pairs.select("n_both", both_ways.alias("productid", "implied", "n_orders")).select(
             "productid", "implied", confidence.cast("decimal(8,7)").alias("vote")
         )
-        return materialize(top_per_key(rules, ["productid"], [F.desc("vote"), "implied"], self._count).drop("position"))
+        return materialize(rules.where(F.col("vote") >= _MIN_CONFIDENCE))
 
     def _charted(self) -> DataFrame:
         """Enough of the chart's top for each customer that `count` of its products are new to them."""

@@ -29,10 +29,6 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The bytes of all files at or under this path; 0 if there is nothing."""
-        return self._system.getContentSummary(self._path).getLength() if self._system.exists(self._path) else 0
-
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._child(name))

@@ -59,10 +59,8 @@ _PARSED = {
     "raw_person": "businessentityid",
     "raw_store": "businessentityid",
 }
-# A compressed table below this size per core may have too few row groups to occupy all cores.
-_SPLIT_BYTES = 32 << 20
-# This much compressed text is enough parsing to be worth a task.
-_TASK_BYTES = 128 << 10
+# Set this to the number of cores if those tables come in too few row groups to occupy them.
+PARSE_TASKS = "spark.tallyhouse.parseTasks"
 
 
 def _stacked_schema(sources: tuple[str, ...]) -> StructType:
@@ -139,13 +137,6 @@ class Inputs:
         return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal a small table out to all cores for parsing. A large one splits by itself and is not shuffled."""
-        if name not in _PARSED:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, f"{self.folder}/{name}.parquet").size()
-        tasks = min(cores, size // _TASK_BYTES)
-        if tasks <= 1 or size >= cores * _SPLIT_BYTES:
-            return rows
-        # A stream may grow far beyond what has landed so far.
-        return rows.repartition(cores if rows.isStreaming else tasks, _PARSED[name])
+        """Deal a table out for parsing if `PARSE_TASKS` says so. Otherwise it is parsed where it is read."""
+        tasks = self.spark.conf.get(PARSE_TASKS, None)
+        return rows.repartition(int(tasks), _PARSED[name]) if tasks and name in _PARSED else rows

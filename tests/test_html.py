@@ -14,6 +14,7 @@ from tests.support import assert_same_rows
 
 CASES = {
     None: [],
+    "<table><tr><td colspan=1500>x": [[["x"] * 1500]],
     "<p>no tables</p><tablet>": [],
     "<table></table><table><tr></table>": [[], [[]]],
     "<TABLE BORDER=1><TR><TH>a<TD ALIGN=right>b\n<TR><TD>c": [[["a", "b"], ["c"]]],

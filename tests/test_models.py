@@ -9,8 +9,10 @@ import pytest
 
 from tallyhouse.plans.models import demand, queries, weather
 from tallyhouse.plans.models.buyers import category_buyers
-from tallyhouse.plans.models.recommender import Recommender
+from tallyhouse.plans.models.classifier import area_under_roc
+from tallyhouse.plans.models.recommender import Recommender, hit_rate, split_purchases
 from tallyhouse.plans.models.segments import assign_segments
+from tallyhouse.sources.inputs import Inputs
 from tests.samples import frame, sources
 from tests.support import assert_same_rows, defined, duck, rows
 
@@ -166,3 +168,18 @@ def test_a_day_s_own_rain_does_not_reach_its_prediction(spark):
         return rows(weather.rain_chances(daily, date(2022, 1, 1)).select("date", "probability"))[-1][1]
 
     assert last_chance(0) == pytest.approx(last_chance(30))
+
+
+def test_the_first_recommendations_do_not_depend_on_how_many_are_asked_for(spark, folder):
+    history, _ = split_purchases(Inputs(spark, folder).source, date(2022, 4, 1))
+    assert_same_rows(Recommender(history, 30).recommend().where("position <= 10"), Recommender(history).recommend())
+
+
+def test_the_reported_figures(spark):
+    shape = "customerid long, productid long"
+    advice, later = frame(spark, [(1, 7), (1, 8), (2, 7), (3, 7)], shape), [(1, 7), (1, 8), (2, 8), (4, 7)]
+    assert hit_rate(advice, frame(spark, later, shape)) == 0.5
+    outcomes = [(True, 0.75, True), (True, 0.5, True), (False, 0.5, True), (False, 0.25, True), (True, 0.0, False)]
+    scored = frame(spark, outcomes, "label boolean, probability double, is_test boolean")
+    assert area_under_roc(scored.where("is_test")) == 0.875
+    assert weather.squared_errors(scored) == (0.15625, 0.5)

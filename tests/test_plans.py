@@ -14,7 +14,7 @@ QUERIES = all_queries()
 
 @pytest.fixture
 def inputs(spark, data_dir, like_a_cluster, configure):
-    """Tables too small to be spread, so that every shuffle in a plan is one that large tables have too."""
+    """Small tables, planned like large ones."""
     configure("spark.sql.maxMetadataStringLength", "1000")
     return Inputs(spark, str(data_dir / "sf0.001"))
 
