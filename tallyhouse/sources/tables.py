@@ -4,7 +4,7 @@ Spark's overwrite mode deletes the old rows before it writes the new ones, so a
 table. Here Spark writes every change to a fresh folder. Only when that has succeeded, a small
 numbered JSON file says which folders now make up the table::
 
-    staging_zone/FactVentas/write=5f0c.../sale_date=2021-11-15/part-....parquet
+    staging_zone/FactVentas/tallyhouse_write=5f0c.../sale_date=2021-11-15/part-....parquet
     staging_zone/FactVentas/versions/0000000002.json
 
 Nothing is ever deleted, so running readers are not disturbed. A table has one writer at a time.
@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.filesystem import Folder
 
+# Spark takes the folder of a write for a partition, so no column may have this name.
+_WRITE = "tallyhouse_write"
+
 
 class Stamp(NamedTuple):
     """Names a job's latest write to a table, so that the job can repeat it without effect."""
@@ -187,7 +190,9 @@ class Table:
     ) -> None:
         if stamp and old.stamps.get(stamp.job) == stamp.step:
             return
-        folder = f"write={uuid.uuid4().hex}"
+        if _WRITE in map(str.lower, rows.columns):
+            raise ValueError(f"the column name {_WRITE} is reserved")
+        folder = f"{_WRITE}={uuid.uuid4().hex}"
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.parquet(f"{self.path}/{folder}")

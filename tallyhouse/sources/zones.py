@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions import typed_text, xml_text
 from tallyhouse.session import apply_defaults, scratch_folder
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.tables import Table, create_database
@@ -49,6 +50,14 @@ class Warehouse:
         for zone in self.zones:
             create_database(self.spark, self.database(zone), f"{self.root}/{zone}")
 
+    def open_for_sql(self) -> None:
+        """Give this session's SQL users all stored tables, `xml_to_json`, and the raw zone's strict parsers."""
+        self.create_zones()
+        for table in self.tables():
+            table.publish()
+        xml_text.register_to_json(self.spark)
+        typed_text.define_parsers(self.spark, self.database(self.raw_zone))
+
     def tables(self) -> list[Table]:
         """All tables that have been written."""
         folders = {zone: Folder(self.spark, f"{self.root}/{zone}").names() for zone in self.zones}

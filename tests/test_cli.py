@@ -55,7 +55,7 @@ def test_changes_are_merged_and_the_table_is_maintained(run, warehouse, tmp_path
     assert run("compact", "raw_zone.CurrentOrders", "--order-by", "salesorderid") == 0
     assert run("unused") == 0
     assert rows(warehouse.source("CurrentOrders").select("salesorderid", "revisionnumber")) == [(1, 2), (2, 1)]
-    assert capsys.readouterr().out.count("CurrentOrders/write=") == 2
+    assert capsys.readouterr().out.count("CurrentOrders/tallyhouse_write=") == 2
 
 
 def test_weather_commands(run, warehouse, tmp_path):

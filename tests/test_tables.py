@@ -130,3 +130,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_column_may_be_named_write_and_a_later_session_finds_it(spark, warehouse, table):
+    table.replace(spark.range(1).selectExpr("'<a>yes</a>' AS write"))
+    with pytest.raises(ValueError, match="reserved"):
+        table.replace(spark.range(1).toDF("tallyhouse_write"))
+    later = Warehouse(spark.newSession(), warehouse.root, database_prefix="later_")
+    later.open_for_sql()
+    assert rows(table.read()) == [("<a>yes</a>",)]
+    assert "yes" in later.spark.sql("SELECT xml_to_json(write) FROM later_raw_zone.numbers").first()[0]
