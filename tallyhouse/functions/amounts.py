@@ -24,12 +24,37 @@ def minus(left: Column, right: Column) -> Column:
     return left.cast(_ONE_DIGIT_SPARE) - right.cast(_ONE_DIGIT_SPARE)
 
 
+def whole_part(amount: Column) -> Column:
+    """The greatest whole number that is not above an amount. It leaves eight digits of room."""
+    return F.floor(amount)
+
+
+def fraction(amount: Column) -> Column:
+    """What an amount has beyond its `whole_part`."""
+    return F.pmod(amount, F.lit(1)).cast("decimal(10,9)")
+
+
 def times(amount: Column, count: Column) -> Column:
     """The exact product of an amount and a whole number, from the amount's whole and fractional part."""
     count = count.cast("decimal(20,0)")
-    whole = (F.floor(amount) * count).cast("decimal(28,0)")
-    fraction = F.pmod(amount, F.lit(1)).cast("decimal(10,9)") * count
-    return whole + fraction
+    return (whole_part(amount) * count).cast("decimal(28,0)") + fraction(amount) * count
+
+
+def is_far_from_midpoint(amount: Column, first: Column, second: Column, distance: int) -> Column:
+    """Whether an amount is more than `distance` from the mean of two others, exactly and for any amounts."""
+    wholes, fractions = (2 * part(amount) - part(first) - part(second) for part in (whole_part, fraction))
+    return (F.abs(wholes) > 2 * distance + 2) | (F.abs(wholes.try_cast("bigint") + fractions) > 2 * distance)
+
+
+def weighted_mean(first: Column, first_weight: Column, second: Column, second_weight: Column, places: int) -> Column:
+    """The mean of any two amounts under whole weights below 100,000, rounded once, half away from zero."""
+    a, b = first_weight.cast("decimal(5,0)"), second_weight.cast("decimal(5,0)")
+    wholes, fractions = (a * part(first) + b * part(second) for part in (whole_part, fraction))
+    remainder = F.pmod(wholes, a + b)
+    quotient = ((wholes - remainder) / (a + b)).cast("decimal(30,0)")
+    # The rest lies below 2. Borrowing that much gives it the sign of the mean, so that it rounds the same way.
+    borrowed = F.greatest(F.least(quotient, F.lit(0)), F.lit(-2)).cast("decimal(1,0)")
+    return (quotient - borrowed + F.round((remainder + fractions) / (a + b) + borrowed, places)).cast(DECIMAL)
 
 
 def array_total(amounts: Column) -> Column:

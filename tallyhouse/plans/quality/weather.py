@@ -50,13 +50,12 @@ def revisions(stored_pages: DataFrame) -> DataFrame:
 def outliers(daily: DataFrame, spike_degrees: int = 10) -> DataFrame:
     """The readings that are impossible, or far from the station's median maximum in that calendar month."""
     highest, lowest, humidity, rain = map(F.col, DAILY.measures)
-    # The median is the mean of the two middle values; doubling both sides keeps the comparison exact.
-    twice_from_median = amounts.minus(amounts.minus(highest, F.col("lower")), amounts.minus(F.col("upper"), highest))
+    is_spike = amounts.is_far_from_midpoint(highest, F.col("lower"), F.col("upper"), spike_degrees)
     offending_values = {
         "min_above_max": F.when(lowest > highest, lowest),
         "humidity_range": F.when(~humidity.between(0, 100), humidity),
         "negative_rain": F.when(rain < 0, rain),
-        "temperature_spike": F.when(F.abs(twice_from_median) > 2 * spike_degrees, highest),
+        "temperature_spike": F.when(is_spike, highest),
     }
     by_rule = F.array(*(F.struct(F.lit(rule), value) for rule, value in offending_values.items()))
     return (

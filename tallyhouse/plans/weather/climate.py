@@ -124,7 +124,4 @@ def fill_gaps(daily: DataFrame, longest_gap: int = 7) -> DataFrame:
 def _interpolate(before: Column, after: Column, day: Column) -> Column:
     """The value on the straight line between two known ones, exact up to the final rounding to four places."""
     elapsed, remaining = F.datediff(day, before["date"]), F.datediff(after["date"], day)
-    # At full precision, the division would keep only six places.
-    from_before = amounts.times(before["value"], remaining).cast("decimal(33,9)")
-    from_after = amounts.times(after["value"], elapsed).cast("decimal(33,9)")
-    return F.round((from_before + from_after) / (elapsed + remaining), 4).cast(amounts.DECIMAL)
+    return amounts.weighted_mean(before["value"], remaining, after["value"], elapsed, places=4)

@@ -304,3 +304,11 @@ def test_gaps_tell_absent_days_from_empty_ones(spark):
 def test_a_spike_is_measured_from_the_exact_median(spark):
     found = quality.outliers(daily(spark, "temperature_max", {1: 0.5, 2: 10, 3: 11, 4: 20.6, 5: None}))
     assert rows(found.select("rule", "value")) == [("temperature_spike", Decimal("20.6"))]
+
+
+def test_absurd_readings_are_flagged_and_interpolated(spark):
+    huge = 10**29 - 2
+    days = daily(spark, "temperature_max", {1: 20, 3: huge, 4: -huge, 6: "-0.0001", 7: 21, 8: 22, 9: "31.000000001"})
+    assert rows(quality.outliers(days).selectExpr("day(date)")) == [(3,), (4,), (6,), (9,)]
+    filled = climate.fill_gaps(days).where("max_filled").selectExpr("day(date)", "temperature_max")
+    assert rows(filled) == [(2, huge // 2 + 10), (5, Decimal(f"-{huge // 2}.0001"))]
