@@ -53,6 +53,23 @@ def tiled_pairs(members: DataFrame, leads: Column | None = None, tile: int = TIL
     )
 
 
+def ordered_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
+    """A row for each `item` and each greater `other` of the same sized basket. Two pieces meet only once."""
+    n_pieces, item, piece, met = F.ceil(F.col("size") / tile), F.col("item"), F.col("piece"), F.col("met")
+    cut = members.withColumn("piece", F.pmod(F.xxhash64(item), n_pieces))
+    meetings = cut.withColumn("met", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    tiles = meetings.groupBy("basket", F.least(piece, met).alias("low"), F.greatest(piece, met).alias("high")).agg(
+        F.collect_list(F.when(piece <= met, item)).alias("items"),
+        F.collect_list(F.when(piece >= met, item)).alias("others"),
+    )
+    return (
+        tiles.selectExpr("low < high AS apart", "explode(items) AS a", "others")
+        .selectExpr("apart", "a", "explode(others) AS b")
+        .where("apart OR a < b")
+        .selectExpr("least(a, b) AS item", "greatest(a, b) AS other")
+    )
+
+
 def frequent_pairs(members: DataFrame, min_shared: int, tile: int = TILE) -> DataFrame:
     """The pairs `item` < `other` that share `n_both` >= `min_shared` of the sized baskets.
 
@@ -62,17 +79,16 @@ def frequent_pairs(members: DataFrame, min_shared: int, tile: int = TILE) -> Dat
     """
 
     def count_pairs(among: DataFrame) -> DataFrame:
-        met = tiled_pairs(among, tile=tile).where("item < other")
-        return met.groupBy("item", "other").agg(F.count("*").alias("n_both"))
+        return ordered_pairs(among, tile).groupBy("item", "other").agg(F.count("*").alias("n_both"))
 
-    small, large = _by_size(members, tile)
+    counts = materialize(members.groupBy("item").count().where(F.col("count") >= min_shared))
+    small, large = _by_size(skew_join(members, counts, "item", "left_semi"), tile)
     if large.isEmpty():
         pairs = count_pairs(small)
     else:
         aside = materialize(_largest_baskets(large, min_shared - 1))
         remaining = small.unionByName(large.join(aside, ["basket", "item"], "left_anti"))
         pairs = _add_shared_aside(count_pairs(remaining), aside, large)
-    counts = members.groupBy("item").count()
     pairs = skew_join(pairs.where(F.col("n_both") >= min_shared), counts.toDF("item", "n_item"), "item")
     return skew_join(pairs, counts.toDF("other", "n_other"), "other")
 
@@ -80,12 +96,13 @@ def frequent_pairs(members: DataFrame, min_shared: int, tile: int = TILE) -> Dat
 def neighbour_counts(members: DataFrame, tile: int = TILE) -> DataFrame:
     """For each `item`, the number `n_neighbours` of other items that it shares a sized basket with.
 
-    If an item's largest basket is large, that one counts by its size. Only the neighbours from its
-    other baskets are listed, and counted unless they are in the largest too.
+    Equal large baskets count once. If an item's largest basket is large, that one counts by its size. Only
+    the neighbours from its other baskets are listed, and counted unless they are in the largest too.
     """
     small, large = _by_size(members, tile)
     listed, counted = tiled_pairs(small, tile=tile), members.select("item", F.lit(0).alias("n"))
     if not large.isEmpty():
+        large = materialize(_without_repeats(large))
         largest = materialize(_largest_baskets(large, 1))
         marked = large.join(largest.withColumnRenamed("size", "counted_size"), ["basket", "item"], "left")
         is_uncounted = F.col("counted_size").isNull()
@@ -142,6 +159,13 @@ def _by_size(members: DataFrame, tile: int) -> tuple[DataFrame, DataFrame]:
     return members.where(~is_large), members.where(is_large)
 
 
+def _without_repeats(members: DataFrame) -> DataFrame:
+    """One of all baskets with the same items, as told by a 128-bit fingerprint."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("left", "right"))
+    prints = members.groupBy("basket").agg(*halves)
+    return skew_join(members, prints.groupBy("left", "right").agg(F.min("basket").alias("basket")), "basket", "semi")
+
+
 def _largest_baskets(large: DataFrame, count: int) -> DataFrame:
     return top_per_key(large, ["item"], [F.desc("size"), F.desc("basket")], count).drop("position")
 

@@ -207,3 +207,9 @@ def test_nearest_neighbours_across_poles_date_line_and_crowds(spark, like_a_clus
     points = frame(spark, [(n, *place) for n, place in enumerate(places)], "id int, latitude double, longitude double")
     found = nearest_neighbours(points, 3).selectExpr("id", "position", "neighbour", "round(distance_km, 6)")
     assert_same_rows(found, expected)
+
+
+def test_equal_huge_baskets_are_not_expanded(spark):
+    equal = spark.range(100_000).selectExpr("id % 5 AS basket", "id DIV 5 AS item")
+    counts = baskets.neighbour_counts(baskets.sized(equal))
+    assert rows(counts.groupBy("n_neighbours").count()) == [(19_999, 20_000)]
