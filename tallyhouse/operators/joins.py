@@ -6,13 +6,15 @@ otherwise shuffles both and splits the partitions of hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ALL_PARTITIONS = (1 << 31) - 1
+# Rows with a null key are dealt into so many groups for a join.
+_NULL_GROUPS = 1024
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -57,3 +59,22 @@ def embed(rows: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
     joined = rows.alias("fact").join(dimension.alias("dim"), F.col(f"fact.{key}") == F.col(f"dim.{key}"), "left")
     kept = (f"fact.{column}" for column in rows.columns if column != key)
     return joined.select(*kept, F.struct("dim.*").alias(name))
+
+
+def embed_all(rows: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: str) -> DataFrame:
+    """Like `embed` for each named dimension, but Spark can also split a key that a dimension repeats very often.
+
+    That takes inner joins, so each dimension first gets a row of nulls for every key that it lacks.
+    Null keys are dealt out by the column `spread_by`. `rows` is read several times and should be cheap.
+    """
+    wide = rows
+    for name, dimension in dimensions.items():
+        key = dimension.columns[0]
+        group = F.when(F.isnull(key), F.pmod(F.xxhash64(spread_by), F.lit(_NULL_GROUPS))).otherwise(-1)
+        link = {"_key": F.zeroifnull(key), "_group": group}
+        wanted = rows.withColumns(link).select(key, *link).distinct()
+        lacking = wanted.join(dimension.select(key).distinct(), key, "left_anti").drop(key)
+        complete = skew_join(wanted, dimension, key).unionByName(lacking, allowMissingColumns=True)
+        packed = complete.select(*link, F.struct(*dimension.columns).alias(name))
+        wide = skew_join(wide.withColumns(link), packed, list(link)).drop(key, *link)
+    return wide

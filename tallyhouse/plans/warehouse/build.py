@@ -116,7 +116,7 @@ class Build:
         wide = self.table(WIDE)
         if days and wide.exists():
             refreshed = self.table(FACT).read(days).drop(facts.DAY)
-            wide.replace_parts(facts.by_day(self._widen(refreshed)), days, facts.DAY)
+            wide.replace_parts(facts.by_day(self.widen(refreshed)), days, facts.DAY)
         return days
 
     def audit(self, name: str) -> Audit:
@@ -144,11 +144,11 @@ class Build:
             TERRITORIES: lambda: dimensions.territories(self.source),
             PRODUCTS: lambda: dimensions.products(self.source),
             FACT: lambda: facts.sales(self.source),
-            WIDE: lambda: self._widen(self.read(FACT)),
+            WIDE: lambda: self.widen(self.read(FACT)),
         }
         return recipes[name]()
 
-    def _widen(self, fact: DataFrame) -> DataFrame:
+    def widen(self, fact: DataFrame) -> DataFrame:
         return facts.widen(fact, self.read(PRODUCTS), {struct: self.read(table) for struct, table in EMBEDDED.items()})
 
     def _write_surveyed(self, table: Table, survey: Survey, build: Callable[[Sources, DataFrame], DataFrame]) -> None:

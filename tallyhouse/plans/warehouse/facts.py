@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
-from tallyhouse.operators.joins import embed
+from tallyhouse.operators.joins import embed, embed_all
 from tallyhouse.operators.merge import parts_of
 from tallyhouse.sources.inputs import Sources
 from tallyhouse.sources.tables import Table
@@ -91,18 +91,22 @@ def flat_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def with_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The fact with the whole product, as the struct `producto`, inside each of its lines."""
-    order = [column for column in fact.columns if column != "detalle"]
-    lines = embed(unnest(fact), products, "producto")
-    element = F.struct("producto", "cantidad", "monto")
-    return lines.groupBy(*order).agg(F.sort_array(F.collect_list(element)).alias("detalle"))
+    return widen(fact, products, {})
 
 
 def widen(fact: DataFrame, products: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The wide table: the fact with a struct in the place of each key, so that readers need no join."""
-    wide = with_products(fact, products)
-    for name, dimension in dimensions.items():
-        wide = embed(wide, dimension, name)
-    return wide
+    """The wide table: the fact with a struct in the place of each key, so that readers need no join.
+
+    The enriched lines are by far the widest part, so they are built under a narrow key and attached last.
+    Rows of one order with the same number of items have the same lines.
+    """
+    key = ["ventaid", "items"]
+    lines = embed(unnest(fact.select(*key, "detalle").dropDuplicates(key)), products, "producto")
+    element = F.struct("producto", "cantidad", "monto")
+    enriched = lines.groupBy(*key).agg(F.sort_array(F.collect_list(element)).alias("detalle"))
+    orders = embed_all(fact.drop("detalle"), dimensions, spread_by="ventaid")
+    plain = (column for column in fact.columns if column in orders.columns)
+    return orders.join(enriched.hint("merge"), key).select(*plain, "detalle", *dimensions)
 
 
 def by_day(fact: DataFrame) -> DataFrame:
@@ -115,6 +119,14 @@ def on_days(days: Collection[str]) -> Column:
     return F.col(DAY).cast("string").isin(sorted(days))
 
 
+def within_days(column: str, days: Collection[str]) -> Column:
+    """Whether a time falls on one of some days, as ranges that reach the Parquet scan."""
+    starts = set(map(date.fromisoformat, days))
+    ends = {day + timedelta(days=1) for day in starts}
+    runs = zip(sorted(starts - ends), sorted(ends - starts))
+    return F.expr(" OR ".join(f"{column} >= TIMESTAMP_NTZ'{a}' AND {column} < TIMESTAMP_NTZ'{b}'" for a, b in runs))
+
+
 def daily_totals(fact: DataFrame) -> DataFrame:
     """The rows, items and amount of each day of the stored fact."""
     return fact.groupBy(DAY).agg(
@@ -142,7 +154,7 @@ def refresh_days(table: Table, source: Sources, since: str) -> set[str]:
     with_new_lines = headers.join(lines.where(is_new).select("salesorderid").distinct(), "salesorderid", "left_semi")
     days = parts_of(headers.where(is_new).unionByName(with_new_lines), DAY)
     if days:
-        headers = headers.where(on_days(days))
+        headers = headers.where(within_days("orderdate", days))
         lines = lines.join(headers.select("salesorderid").distinct(), "salesorderid", "left_semi")
         table.replace_parts(by_day(nest_orders(headers, lines, source("Customer"))), days, DAY)
     return days
