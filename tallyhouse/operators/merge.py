@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.tables import Stamp, Table
 
+_MAX_KEY_RANGES = 32
+
 
 def parts_of(rows: DataFrame, column: str) -> set[str]:
     """The partitions or files that a column names. There are no more of them than a table has."""
@@ -23,6 +27,22 @@ def with_file_name(stored: DataFrame) -> DataFrame:
     return stored.withColumn("file", F.substring_index(F.input_file_name(), "/", -1))
 
 
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that cover a key's values in `rows`. Parquet skips the row groups outside them."""
+    slices = rows.select(key).dropna().repartitionByRange(_MAX_KEY_RANGES, key).groupBy(F.spark_partition_id())
+    bounds = slices.agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False))
+
+
+def append_new(table: Table, rows: DataFrame) -> None:
+    """Add the rows that the table does not hold yet, so that a replay changes nothing."""
+    if table.exists():
+        rows = checkpoint(rows.subtract(table.read()))
+        if rows.isEmpty():
+            return
+    table.append(rows)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per value of `keys`. A failed merge leaves it as it was.
@@ -37,7 +57,7 @@ class KeyedTable:
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The stored rows with the keys of `changes`, which has one row per key."""
-        stored = self.table.read() if self.table.exists() else changes.limit(0)
+        stored = self._stored_near(changes) if self.table.exists() else changes.limit(0)
         return stored.join(changes.select(*self.keys), list(self.keys), "left_semi")
 
     def merge(
@@ -58,21 +78,27 @@ class KeyedTable:
         self.table.replace_parts(merged, touched, self.partition_by, stamp)
 
     def upsert(self, changes: DataFrame, version: Sequence[str]) -> None:
-        """Keep the row with the greatest `version` of each key; a tie keeps the stored row."""
-
-        def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.withColumn("_stored", F.lit(True)).unionByName(new.withColumn("_stored", F.lit(False)))
-            return latest_per_key(both, self.keys, [*version, "_stored"]).drop("_stored")
-
-        self.merge(changes, keep_latest)
+        """Keep the row with the greatest `version` of each key. A tie keeps the stored row and rewrites nothing."""
+        if not self.table.exists():
+            self.merge(changes, lambda _, new: latest_per_key(new, self.keys, version))
+            return
+        new = checkpoint(latest_per_key(changes, self.keys, version))
+        both = self.rows_for(new).withColumn("_stored", F.lit(True)).unionByName(new, allowMissingColumns=True)
+        winners = latest_per_key(both, self.keys, [*version, "_stored"])
+        self.overwrite(winners.where("_stored IS NULL").select(*changes.columns))
 
     def overwrite(self, changes: DataFrame) -> None:
         """Put `changes`, which has one row per key, in the place of the stored rows of those keys."""
         self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(self.keys), "left_anti")))
 
+    def _stored_near(self, changes: DataFrame) -> DataFrame:
+        if self.partition_by:
+            return self.table.read(parts_of(changes, self.partition_by))
+        return self.table.read().where(key_ranges(changes, self.keys[0]))
+
     def _parts_touched(self, changes: DataFrame) -> set[str]:
         if self.partition_by:
             return parts_of(changes, self.partition_by)
-        stored_keys = with_file_name(self.table.read().select(*self.keys))
+        stored_keys = with_file_name(self._stored_near(changes).select(*self.keys))
         changed_keys = changes.select(*self.keys).distinct()
         return parts_of(stored_keys.join(changed_keys, list(self.keys), "left_semi"), "file")

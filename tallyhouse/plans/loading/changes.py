@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.typed_text import parse
 from tallyhouse.operators.keyed import latest_per_key
-from tallyhouse.operators.merge import KeyedTable
+from tallyhouse.operators.merge import KeyedTable, append_new
 from tallyhouse.operators.ordered import validity_ranges
 from tallyhouse.session import checkpoint, materialize
 from tallyhouse.sources.csv_files import bad_records, check_records, typed_rows
@@ -23,7 +23,7 @@ from tallyhouse.sources.zones import Warehouse
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """A raw table with one row per `key` of a source: the one with the greatest `version`."""
+    """A raw table in which a source's change takes the place of its `key`'s rows if its `version` is greater."""
 
     name: str
     source: str
@@ -35,7 +35,9 @@ class CurrentTable:
 
 
 ORDERS = CurrentTable("CurrentOrders", "SalesOrderHeader", "salesorderid", "revisionnumber")
-PERSONS = CurrentTable("CurrentPersons", "Person", "businessentityid", "modifieddate")
+PERSONS = CurrentTable("Person", "Person", "businessentityid", "modifieddate")
+PRODUCTS = CurrentTable("Product", "Product", "productid", "modifieddate")
+HEADERS = CurrentTable("SalesOrderHeader", "SalesOrderHeader", "salesorderid", "revisionnumber")
 
 # Of two records with the same version, the one delivered later counts.
 _DELIVERY = ("file_id", "record_no")
@@ -45,7 +47,7 @@ def good_changes(records: DataFrame, source: str, warehouse: Warehouse) -> DataF
     """The typed good records of one source, with `file_id` and `record_no`. Bad ones are quarantined."""
     schema = SOURCE_SCHEMAS[source]
     checked = checkpoint(check_records(records, {source: schema}))
-    warehouse.quarantine(f"{source}_changes").append(bad_records(checked))
+    append_new(warehouse.quarantine(f"{source}_changes"), bad_records(checked))
     return typed_rows(checked, schema, keep=_DELIVERY)
 
 
@@ -56,15 +58,21 @@ def merge_rows(current: CurrentTable, rows: DataFrame, warehouse: Warehouse) ->
     return stored.table
 
 
+def latest_changes(current: CurrentTable, records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The one good change record that counts for each key. Bad ones are quarantined."""
+    changes = good_changes(records, current.source, warehouse)
+    return materialize(latest_per_key(changes, [current.key], [current.version, *_DELIVERY]).drop(*_DELIVERY))
+
+
 def merge_changes(current: CurrentTable, records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge change records into the table, and give its rows afterwards with what happened to each.
 
     `action` is `inserted`, `updated` or `kept`. `changed_columns` names the columns of an updated
     row that have another value now, except for the version.
     """
-    changes = good_changes(records, current.source, warehouse)
-    changes = materialize(latest_per_key(changes, [current.key], [current.version, *_DELIVERY]).drop(*_DELIVERY))
-    effects = _effects(current, changes, current.stored_in(warehouse).rows_for(changes))
+    changes = latest_changes(current, records, warehouse)
+    before = latest_per_key(current.stored_in(warehouse).rows_for(changes), [current.key], [current.version])
+    effects = _effects(current, changes, before)
     merged = merge_rows(current, changes, warehouse).read()
     return merged.join(effects, current.key, "left").withColumns(
         {"action": F.coalesce("action", F.lit("kept")), "changed_columns": F.coalesce("changed_columns", F.array())}

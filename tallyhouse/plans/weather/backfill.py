@@ -16,7 +16,7 @@ from tallyhouse.operators.merge import parts_of, with_file_name
 from tallyhouse.plans.weather import ingest, pages
 from tallyhouse.plans.weather.crawl import Crawl, requests
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, NO_DATA, TRACE
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.zones import Warehouse
 
@@ -38,13 +38,14 @@ def _daily_requests(stations: DataFrame, crawl: Crawl) -> DataFrame:
 def _answer(wanted: DataFrame, stored_pages: DataFrame) -> DataFrame:
     """Each request with its latest page, checked; its reason is `missing` if there is none.
 
-    Only those pages are parsed. An older fetch never stands in for a bad one.
+    The pages are chosen without their html, and only the chosen ones are parsed. Their ids are stored, so
+    that Spark sends them to the scan whenever they are few enough. An older fetch never stands in for a bad one.
     """
-    latest = latest_per_key(stored_pages.select("url", *FETCH_ORDER, "html"), ["url"], FETCH_ORDER)
-    # Html compresses so well that Spark would take far too much of it for small enough to broadcast.
-    checked = pages.check(wanted.join(latest.hint("merge"), "url", "left"), DAILY)
-    reason = F.when(F.isnull("page_id"), "missing").otherwise(F.col("reason"))
-    return checkpoint(checked.withColumn("reason", reason))
+    latest = latest_per_key(stored_pages.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
+    chosen = materialize(wanted.join(latest, "url", "left"))
+    checked = pages.check(stored_pages.select("page_id", "html").join(chosen, "page_id"), DAILY)
+    missing = chosen.where("page_id IS NULL").withColumn("reason", F.lit("missing"))
+    return checkpoint(checked.unionByName(missing, allowMissingColumns=True))
 
 
 def backfill(
@@ -62,6 +63,7 @@ def backfill(
     warehouse.quarantine(GAPS).replace(gaps)
     table = warehouse.raw(BACKFILL_FEED.table)
     table.append(ingest.readings(BACKFILL_FEED, answered))
+    table.publish()
     return table
 
 
@@ -112,6 +114,7 @@ class StagedBackfill:
             if on_written:
                 on_written(years)
             self.ledger.append(_ledger_entries(answered))
+        self.readings.publish()
 
     def progress(self) -> DataFrame:
         """Per station and year, the finished requests by status, and the rows that are stored."""

@@ -74,7 +74,7 @@ def partial_months(spark: SparkSession, folder: str) -> DataFrame:
 def daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The daily readings of every listed conventional station from January 2017 to June 2022."""
     inputs = Inputs(spark, folder)
-    return backfill.backfill(inputs.table("stations"), inputs.table("station_pages"), Warehouse.scratch(spark)).read()
+    return backfill.backfill(inputs.table("stations"), inputs.pages(), Warehouse.scratch(spark)).read()
 
 
 def monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:

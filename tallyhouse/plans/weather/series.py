@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import html_text
 from tallyhouse.functions.amounts import DECIMAL
-from tallyhouse.functions.months import month_start
+from tallyhouse.functions.months import month_label
 from tallyhouse.functions.typed_text import parse
 from tallyhouse.operators.evaluation import compute_once
 from tallyhouse.operators.keyed import latest_per_key
-from tallyhouse.operators.merge import KeyedTable
+from tallyhouse.operators.merge import KeyedTable, append_new
 from tallyhouse.plans.weather import pages
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, HOURLY, NO_DATA, TRACE, Layout
 from tallyhouse.session import checkpoint, run_together
@@ -27,6 +27,11 @@ MARKS = {NO_DATA: None, TRACE: 0.1}
 # Of the readings of one time, the last row of the latest page counts.
 PRECEDENCE = (*FETCH_ORDER, "row_no")
 
+# Each month of a stored series is cut into so many buckets of stations. Set it before the first merge.
+STATION_BUCKETS = "spark.tallyhouse.stationBuckets"
+_DEFAULT_BUCKETS = 4
+_PART = "month_and_bucket_of_"
+
 
 @dataclass(frozen=True)
 class Series:
@@ -79,9 +84,24 @@ def from_pages(series: Series, stored_pages: DataFrame) -> DataFrame:
     return with_measures(series, latest_per_key(rows, series.key, PRECEDENCE)).drop("fetched_at", "row_no")
 
 
+def with_part(rows: DataFrame, time: str) -> tuple[DataFrame, str]:
+    """Add the column that names a row's month and bucket of stations, and give its name.
+
+    The name holds the number of buckets, so that a table refuses rows that were dealt differently.
+    """
+    n_buckets = int(rows.sparkSession.conf.get(STATION_BUCKETS, None) or _DEFAULT_BUCKETS)
+    part = F.concat_ws("_", month_label(time), F.pmod(F.xxhash64("station_id"), F.lit(n_buckets)))
+    return rows.withColumn(f"{_PART}{n_buckets}", part), f"{_PART}{n_buckets}"
+
+
+def without_part(rows: DataFrame) -> DataFrame:
+    """Drop the column that `with_part` added."""
+    return rows.drop(*(column for column in rows.columns if column.startswith(_PART)))
+
+
 def read_stored(series: Series, warehouse: Warehouse) -> DataFrame:
     """The series as `merge_pages` has stored it, with the same columns as `from_pages`."""
-    return warehouse.staging(series.table).read().drop("fetched_at", "row_no", "month")
+    return without_part(warehouse.staging(series.table).read()).drop("fetched_at", "row_no")
 
 
 def current_series(series: Series, inputs: Inputs) -> DataFrame:
@@ -92,7 +112,7 @@ def current_series(series: Series, inputs: Inputs) -> DataFrame:
 
 
 def merge_pages(series: Series, new_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge pages into the stored series, rewriting only the months they touch, and give its rows.
+    """Merge pages into the stored series, rewriting only the months and buckets that they change, and give its rows.
 
     Pages may come in any batches, in any order and more than once. Bad pages and rows without a real
     time are quarantined.
@@ -101,11 +121,12 @@ def merge_pages(series: Series, new_pages: DataFrame, warehouse: Warehouse) -> D
 
     def merge() -> None:
         latest = latest_per_key(timed_rows(series, checked), series.key, PRECEDENCE)
-        readings = with_measures(series, latest).withColumn("month", month_start(series.time))
-        KeyedTable(warehouse.staging(series.table), series.key, "month").upsert(readings, PRECEDENCE)
+        readings, part = with_part(with_measures(series, latest), series.time)
+        KeyedTable(warehouse.staging(series.table), series.key, part).upsert(readings, PRECEDENCE)
 
     def quarantine() -> None:
-        warehouse.quarantine(series.table).append(pages.refused(checked).unionByName(_untimed_rows(series, checked)))
+        refusals = pages.refused(checked).unionByName(_untimed_rows(series, checked))
+        append_new(warehouse.quarantine(series.table), refusals)
 
     run_together(warehouse.spark, [merge, quarantine])
     return read_stored(series, warehouse)

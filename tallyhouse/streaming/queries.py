@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.weather.series import without_part
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.zones import Warehouse
 from tallyhouse.streaming import sales, weather
@@ -35,7 +36,7 @@ def stream_rain_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The six-hour windows with at least 15 mm of rain, raised as hourly pages arrive."""
     warehouse = Warehouse.scratch(spark)
     weather.raise_rain_alerts(Inputs(spark, folder).stream("station_pages"), warehouse).awaitTermination()
-    return warehouse.analytics(weather.ALERTS).read().drop("month")
+    return without_part(warehouse.analytics(weather.ALERTS).read())
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,28 +68,31 @@ def assemble_orders(
 ) -> StreamingQuery:
     """Keep a table of nested orders: the highest revision of each header with its distinct lines.
 
-    Both streams feed one state per order, so neither has to come first. An order is stored as soon as
-    it has a header, and again whenever more of it arrives.
+    Headers and lines are merged into a table each, so neither has to come first and the stream needs no
+    state. A batch rebuilds the orders that it touches, as soon as they have a header. Every step can be repeated.
     """
+    key = "salesorderid"
     table = KeyedTable(warehouse.staging(ORDERS), ["ventaid"])
-    header = F.struct("revisionnumber", "orderdate", "status", "customerid").alias("header")
-    line = F.struct(line_element().alias("element"), "salesorderdetailid").alias("line")
-    states = (
-        headers.select("salesorderid", header)
-        .unionByName(lines.select("salesorderid", line), allowMissingColumns=True)
-        .groupBy("salesorderid")
-        .agg(F.max("header").alias("header"), F.collect_set("line").alias("lines"))
-    )
-
-    def write(changed: DataFrame, _: Stamp) -> None:
-        # Every further pass over a batch would update the stream's state again.
-        table.overwrite(_nested_orders(checkpoint(changed.where("header IS NOT NULL")), customers))
-
-    return runner.start(states, warehouse, "nested_orders", write, every, "update")
-
-
-def _nested_orders(states: DataFrame, customers: DataFrame) -> DataFrame:
-    orders = states.select("salesorderid", "header.*", F.sort_array("lines.element").alias("detalle"))
+    known_headers = KeyedTable(warehouse.staging("StreamedHeaders"), [key])
+    known_lines = KeyedTable(warehouse.staging("StreamedLines"), [key])
+    header = F.struct(key, "revisionnumber", "orderdate", "status", "customerid").alias("header")
+    line = F.struct(key, "salesorderdetailid", line_element().alias("element")).alias("line")
+    arrivals = headers.select(key, header).unionByName(lines.select(key, line), allowMissingColumns=True)
+
+    def write(batch: DataFrame, _: Stamp) -> None:
+        batch = checkpoint(batch)
+        new_headers, new_lines = (batch.dropna(subset=name).select(f"{name}.*") for name in ("header", "line"))
+        known_headers.upsert(new_headers, ["revisionnumber"])
+        known_lines.merge(new_lines, lambda stored, new: stored.unionByName(new).distinct())
+        touched = checkpoint(batch.select(key).distinct())
+        nested = known_lines.rows_for(touched).groupBy(key).agg(F.collect_list("element").alias("detalle"))
+        table.overwrite(_nested_orders(known_headers.rows_for(touched).join(nested, key, "left"), customers))
+
+    return runner.start(arrivals, warehouse, "nested_orders", write, every)
+
+
+def _nested_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    orders = orders.withColumn("detalle", F.sort_array(F.coalesce("detalle", F.array())))
     return orders.join(customers.select("customerid", "storeid"), "customerid", "left").select(
         F.col("salesorderid").alias("ventaid"),
         F.col("orderdate").alias("fechaventa"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import html_text
-from tallyhouse.functions.months import month_label, month_start
+from tallyhouse.functions.months import month_label
 from tallyhouse.operators.merge import KeyedTable, parts_of
 from tallyhouse.plans.weather import ingest, pages, series
 from tallyhouse.plans.weather.pages import DAILY, FETCH_ORDER, HOURLY, NO_DATA, Layout
@@ -84,10 +84,9 @@ def raise_rain_alerts(
     """Keep the sliding windows in which a station's rain reaches `millimetres`.
 
     The rain at a time is the most that any page reports for it. It is stored with each of its windows,
-    by the month in which the window starts, and a batch renews the alerts of the months it touches.
+    by the window's first month and the station's bucket. A batch renews the alerts of the parts it touches.
     """
-    rain = KeyedTable(warehouse.staging("WindowedRain"), ["station_id", "window_start", "observed_at"], "month")
-    alerts = warehouse.analytics(ALERTS)
+    rain, alerts = warehouse.staging("WindowedRain"), warehouse.analytics(ALERTS)
     rows = series.timed_rows(HOURLY_SERIES, pages.of_kind(new_pages, HOURLY))
     readings = (
         series.with_measures(HOURLY_SERIES, rows)
@@ -96,19 +95,16 @@ def raise_rain_alerts(
     )
 
     def write(batch: DataFrame, _: Stamp) -> None:
-        windowed = (
-            checkpoint(batch)
-            .withColumn("window_start", F.window("observed_at", length, step)["start"])
-            .withColumn("month", month_start("window_start"))
-        )
-        months = parts_of(windowed, "month")
-        rain.upsert(windowed, ["precipitation"])
-        windows = rain.table.read(months).groupBy("station_id", "window_start", "month")
+        windowed = checkpoint(batch).withColumn("window_start", F.window("observed_at", length, step)["start"])
+        windowed, part = series.with_part(windowed, "window_start")
+        touched = parts_of(windowed, part)
+        KeyedTable(rain, ["station_id", "window_start", "observed_at"], part).upsert(windowed, ["precipitation"])
+        windows = rain.read(touched).groupBy("station_id", "window_start", part)
         totals = windows.agg(
             F.count("*").alias("n_readings"),
             F.sum("precipitation").alias("total"),
             F.max("precipitation").alias("peak"),
         )
-        alerts.replace_parts(totals.where(F.col("total") >= millimetres), months, "month")
+        alerts.replace_parts(totals.where(F.col("total") >= millimetres), touched, part)
 
     return runner.start(readings, warehouse, "rain_alerts", write, every)

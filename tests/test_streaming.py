@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.plans.weather.series import without_part
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming import sales, weather
@@ -76,7 +77,7 @@ def test_station_board(folder, warehouse, landing, feed):
 
 def test_rain_alerts(folder, warehouse, landing, feed):
     feed(lambda: weather.raise_rain_alerts(landing.stream("station_pages"), warehouse), "station_pages")
-    assert_same_rows(warehouse.analytics(weather.ALERTS).read().drop("month"), defined(folder, "stream_rain_alerts"))
+    assert_same_rows(without_part(warehouse.analytics(weather.ALERTS).read()), defined(folder, "stream_rain_alerts"))
 
 
 def test_daily_revenue(folder, warehouse, landing, feed):
@@ -88,6 +89,7 @@ def test_nested_orders(spark, folder, warehouse, landing, feed):
     tables, customers = ("raw_order_header", "raw_order_detail"), Inputs(spark, folder).source("Customer")
     feed(lambda: sales.assemble_orders(*map(landing.stream, tables), customers, warehouse), *tables)
     assert_same_rows(warehouse.staging(sales.ORDERS).read(), defined(folder, "stream_fact_sales"))
+    assert "state" not in Folder(spark, f"{warehouse.root}/streams/nested_orders").names()
 
 
 def test_a_late_refetch_adds_only_its_revised_readings(warehouse, landing, tmp_path):
