@@ -12,29 +12,33 @@ from tallyhouse.functions.months import month_label, month_starts
 from tallyhouse.functions.typed_text import define_parsers
 from tallyhouse.operators import joins, keyed
 from tallyhouse.operators.audits import key_counts
-from tallyhouse.plans.warehouse import dimensions, facts
+from tallyhouse.plans.loading import changes, raw_zone
+from tallyhouse.plans.warehouse import build, dimensions, facts
 from tallyhouse.plans.warehouse.orders import current_orders
 from tallyhouse.plans.warehouse.surveys import PERSON_SURVEY, STORE_SURVEY, with_answers
 from tallyhouse.plans.weather import ingest, pages, series
 from tallyhouse.plans.weather.crawl import Crawl
+from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS, conform
 from tallyhouse.sources.zones import Warehouse
 
 
 def products_reloaded(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw product table after the good records of the full export have taken its place."""
-    inputs, table = Inputs(spark, folder), Warehouse.scratch(spark).raw("Product")
-    table.replace(inputs.source("Product"))
-    table.replace(conform(inputs.csv_rows("Product", "full"), SOURCE_SCHEMAS["Product"]))
-    return table.read()
+    """The raw product table after a load of the full export, which is refused if it has a bad record or no file."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    warehouse.raw("Product").replace(inputs.source("Product"))
+    export = raw_zone.Export(inputs.csv_records("full"), {"Product": SOURCE_SCHEMAS["Product"]})
+    raw_zone.load_raw_zone(export, warehouse)
+    return warehouse.source("Product")
 
 
 def headers_with_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw order headers with the delivered changes appended under the declared schema, repeats and all."""
+    """The raw order headers with the delivered changes appended, repeats and all. Bad records are quarantined."""
     source = "SalesOrderHeader"
-    inputs, table = Inputs(spark, folder), Warehouse.scratch(spark).raw(source)
-    for batch in (inputs.source(source), inputs.csv_rows(source, "delta")):
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    table = warehouse.raw(source)
+    for batch in (inputs.source(source), changes.good_changes(inputs.csv_records("delta"), source, warehouse)):
         table.append(conform(batch, SOURCE_SCHEMAS[source]))
     return table.read()
 
@@ -68,15 +72,20 @@ def product_change_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows beside distinct keys for the tables that can repeat a key, without storing them first."""
+    """Rows beside distinct keys for the eight tables of the star, without storing them in a warehouse first."""
     source = Inputs(spark, folder).source
-    persons = dimensions.persons(source)
+    persons = materialize(dimensions.persons(source))
     tables = {
-        "DimPersona": persons,
-        "DimCliente": dimensions.customers(source, persons),
-        "DimDistribuidor": dimensions.stores(source),
-        "FactVentas": facts.sales(source),
+        build.PERSONS: persons,
+        build.CUSTOMERS: dimensions.customers(source, persons),
+        build.SALESPERSONS: dimensions.salespersons(source, persons),
+        build.STORES: dimensions.stores(source),
+        build.TERRITORIES: dimensions.territories(source),
+        build.PRODUCTS: dimensions.products(source),
+        build.FACT: materialize(facts.sales(source)),
     }
+    embedded = {struct: tables[name] for struct, name in build.EMBEDDED.items()}
+    tables[build.WIDE] = facts.widen(tables[build.FACT], tables[build.PRODUCTS], embedded)
     return joins.union_all(
         key_counts(rows, rows.columns[0]).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
     )

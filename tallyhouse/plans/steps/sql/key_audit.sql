@@ -1,3 +1,2 @@
 -- uses: table_audits
 SELECT table_name, n_rows, n_keys FROM table_audits
-WHERE table_name IN ('DimPersona', 'DimCliente', 'DimDistribuidor', 'FactVentas')
