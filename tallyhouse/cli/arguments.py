@@ -54,7 +54,7 @@ def _add_sales_commands(add: AddCommand) -> None:
     refresh.add_argument("--since", required=True, metavar="YYYY-MM-DD")
 
     merge = add(Commands.merge, _warehouse, _input)
-    merge.add_argument("target", choices=("orders", "persons", "prices"))
+    merge.add_argument("target", choices=("orders", "persons", "prices", "star"))
 
 
 def _add_weather_commands(add: AddCommand) -> None:

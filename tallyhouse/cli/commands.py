@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.errors import BadInputError
-from tallyhouse.functions import typed_text, xml_text
 from tallyhouse.plans.loading import changes, raw_zone
-from tallyhouse.plans.warehouse import build
+from tallyhouse.plans.warehouse import build, refresh
 from tallyhouse.plans.weather import backfill, crawl, export, ingest, pages, series, stations
 from tallyhouse.sources import web
 from tallyhouse.sources.filesystem import Folder
@@ -88,11 +87,7 @@ class Commands:
 
     def sql(self) -> None:
         """Run a SQL statement over the warehouse's tables, named `zone.table`."""
-        for table in self.warehouse.tables():
-            table.publish()
-        xml_text.register_to_json(self.spark)
-        self.warehouse.create_zones()
-        typed_text.define_parsers(self.spark, self.warehouse.raw_zone)
+        self.warehouse.open_for_sql()
         self._deliver(self.spark.sql(self.args.statement))
 
     def check_csv(self) -> None:
@@ -130,8 +125,11 @@ class Commands:
         print(f"{len(days)} days rewritten")
 
     def merge(self) -> None:
-        """Merge the change files of the delta feed into current orders, persons or the price history."""
+        """Merge the change files of the delta feed into current orders, persons, the price history or the star."""
         records = self.inputs.csv_records("delta")
+        if self.args.target == "star":
+            print(*refresh.apply_changes(records, self.warehouse), sep="\n")
+            return
         if self.args.target == "prices":
             changes.update_price_history(self.source("Product"), records, self.warehouse)
             return

@@ -16,6 +16,19 @@ def key_counts(rows: DataFrame, key: str, *more: Column) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_keys"), *more)
 
 
+def column_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column of the named tables with its position and type, the table's rows and the column's nulls."""
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        counts = rows.agg(F.count("*").alias("n"), F.array(*map(F.count, rows.columns)).alias("filled"))
+        names, types = (F.split(F.lit("\n".join(texts)), "\n")[F.col("pos")] for texts in zip(*rows.dtypes))
+        described = F.lit(name), F.col("pos") + 1, names, types, "n", F.col("n") - F.col("col")
+        columns = counts.select("n", F.posexplode("filled")).select(*described)
+        return columns.toDF("table_name", "position", "column_name", "data_type", "n_rows", "n_null")
+
+    return union_all(describe(name, rows) for name, rows in tables.items())
+
+
 def key_profiles(keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """For each named (table, key): how often the key is null or repeated, and whether repeats differ.
 

@@ -6,7 +6,10 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.loading import changes, raw_zone
+from tallyhouse.operators.audits import column_catalog
+from tallyhouse.plans.loading import changes, inference, raw_zone
+from tallyhouse.plans.weather import backfill, ingest
+from tallyhouse.session import materialize, scratch_folder
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
@@ -49,6 +52,23 @@ def raw_zone_load(spark: SparkSession, folder: str) -> DataFrame:
     return literal_table(spark, map(asdict, loads), schema)
 
 
+def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Draft a schema file for each CSV source from all its records, and list the drafted fields."""
+    fields = materialize(inference.infer_fields(Inputs(spark, folder).csv_records()))
+    inference.write_schemas(fields, scratch_folder(spark, "schemas"))
+    return fields
+
+
+def raw_zone_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export and the weather feeds, and list the raw zone's columns as SQL users find them."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    loads = raw_zone.load_raw_zone(raw_zone.Export(inputs.csv_records("full"), SOURCE_SCHEMAS), warehouse)
+    tables = {load.source_table: warehouse.raw(load.source_table) for load in loads if load.replaced}
+    tables |= {kind: ingest.ingest(feed, inputs.pages(), warehouse) for kind, feed in ingest.FEEDS.items()}
+    backfill.backfill(inputs.table("stations"), inputs.pages(), warehouse)
+    return column_catalog({name: spark.table(table.view) for name, table in tables.items()})
+
+
 def order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current orders after the delivered changes, each marked as inserted, updated or kept."""
     return _merge(spark, folder, changes.ORDERS).drop("changed_columns")

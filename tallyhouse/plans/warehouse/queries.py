@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import xml_text
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.loading.raw_zone import Export
-from tallyhouse.plans.warehouse import addresses, build, dimensions, facts
+from tallyhouse.plans.warehouse import addresses, build, dimensions, facts, refresh
 from tallyhouse.plans.warehouse.surveys import SURVEYS
-from tallyhouse.sources.inputs import Inputs
+from tallyhouse.session import run_together
+from tallyhouse.sources.inputs import TABLE_OF_SOURCE, Inputs
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 from tallyhouse.sources.zones import Warehouse
@@ -87,6 +89,16 @@ def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return literal_table(spark, map(asdict, audits), schema)
 
 
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star, carry the delivered changes through to the wide table, and say what each table gained."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    run_together(spark, (partial(warehouse.raw(name).replace, inputs.source(name)) for name in TABLE_OF_SOURCE))
+    build.Build(warehouse, warehouse.source).rebuild_all()
+    differences = refresh.apply_changes(inputs.csv_records("delta"), warehouse)
+    counts = "n_before bigint, n_after bigint, n_added bigint, n_removed bigint"
+    return literal_table(spark, map(asdict, differences), f"table_name string, {counts}, amount decimal(38,9)")
+
+
 def sales_range_read(
     spark: SparkSession,
     folder: str,

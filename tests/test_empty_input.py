@@ -16,7 +16,9 @@ FIXED_ROWS = {
     "raw_key_audit": 7,
     "foreign_key_audit": 12,
     "approx_column_profile": 50,
-    "key_audit": 4,
+    "key_audit": 8,
+    "warehouse_refresh": 8,
+    "raw_zone_catalog": 13,
     "pages_per_month": 66,
 }
 

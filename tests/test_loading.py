@@ -1,13 +1,18 @@
 """Full loads and merges. The records here, bad ones included, are made up for the tests."""
 
+import gzip
 import json
+from codecs import BOM_UTF8
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans.loading import changes, raw_zone
-from tests.samples import csv_records, csv_text, sources
+from tallyhouse.errors import BadInputError
+from tallyhouse.plans.loading import changes, inference, raw_zone
+from tallyhouse.sources.csv_files import split_records
+from tallyhouse.sources.schemas import read_schema
+from tests.samples import csv_records, csv_text, frame, sources
 from tests.support import rows
 
 
@@ -117,3 +122,39 @@ def test_a_late_price_change_lands_at_its_own_time(spark, warehouse):
     for _ in range(2):
         assert history([version(20, 7)]) == [(10, 20, 5, False), (20, 30, 7, False), (30, None, 5, True)]
     assert warehouse.staging("ProductPriceHistory").read().first().valid_from >= datetime(2021, 1, 10)
+
+
+def test_compression_and_byte_order_marks_change_nothing(spark, warehouse, tmp_path):
+    manifest, text = write_export(tmp_path), b'Id,Note\r\n1,"a\r\nb"\r\n'
+    variants = {"a.csv.gz": gzip.compress(text), "b.csv": BOM_UTF8 + text, "c.csv": BOM_UTF8 + b"\n" + text}
+    for name, content in variants.items():
+        (tmp_path / "Notes" / name).write_bytes(content)
+    export = raw_zone.read_manifest(spark, manifest)
+    raw_zone.load_raw_zone(export, warehouse)
+    assert rows(raw_zone.header_variants(export).select("verdict", "n_files")) == [("matches", 3)]
+
+    (tmp_path / "Notes" / "misnamed.csv").write_bytes(gzip.compress(text, mtime=0))
+    export = raw_zone.read_manifest(spark, manifest)
+    assert raw_zone.load_raw_zone(export, warehouse)[0].first_bad.endswith("misnamed.csv record 0: encoding")
+    with pytest.raises(BadInputError, match="misnamed.csv"):
+        raw_zone.load_good_records(export, warehouse)
+    assert rows(spark.table("raw_zone.Notes")) == [(1, "a\r\nb")] * 3
+
+
+def test_a_schema_is_drafted_from_the_records_under_the_commonest_header(spark, tmp_path):
+    header = "Id,Zip,Price,Flag,Day,\n"
+    texts = ["Other\n1", header + "1,007,-0.5,TRUE,2020-02-29,\n" * 19, header + 'x,1,2,0,"",\nshort\n"open']
+    files = [*((n, "T", text) for n, text in enumerate(texts)), (7, "U", "b"), (8, "U", "a"), (9, "V", '"open')]
+    records = split_records(frame(spark, files, "file_id bigint, source_table string, content string"))
+    fields = inference.infer_fields(records)
+    assert rows(fields) == [
+        ("T", 1, "Id", "INTEGER", "REQUIRED", 20, 0, 1),
+        ("T", 2, "Zip", "STRING", "REQUIRED", 20, 0, 0),
+        ("T", 3, "Price", "NUMERIC", "REQUIRED", 20, 0, 0),
+        ("T", 4, "Flag", "BOOLEAN", "REQUIRED", 20, 0, 0),
+        ("T", 5, "Day", "DATE", "NULLABLE", 20, 1, 0),
+        ("T", 6, "", "STRING", "NULLABLE", 20, 20, 0),
+        ("U", 1, "b", "STRING", "NULLABLE", 0, 0, 0),
+    ]
+    assert inference.write_schemas(fields, str(tmp_path / "new drafts")) == 2
+    assert read_schema(tmp_path / "new drafts" / "T.json").names == ["id", "zip", "price", "flag", "day", ""]
