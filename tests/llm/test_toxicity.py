@@ -80,7 +80,8 @@ def test_whole_texts_are_read_and_odd_rows_stay(spark, model):
 @pytest.mark.parametrize("labels", [[], [(9005, 0)]])
 def test_without_toxic_examples_nothing_is_dropped(spark, labels):
     docs = documents(spark, ODD_ROWS)
-    assert toxicity.drop_toxic(docs, toxicity.train(docs, spark.createDataFrame(labels, LABELS))).count() == docs.count()
+    model = toxicity.train(docs, spark.createDataFrame(labels, LABELS))
+    assert toxicity.drop_toxic(docs, model).count() == docs.count()
 
 
 def test_the_sample_keeps_its_bounds_and_leaves_out_held_out_labels(spark, tmp_path, monkeypatch):
