@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import amounts
 from tallyhouse.operators.joins import embed, embed_all
 from tallyhouse.operators.merge import parts_of
+from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import Sources
 from tallyhouse.sources.tables import Table
 
@@ -104,7 +105,10 @@ def widen(fact: DataFrame, products: DataFrame, dimensions: Mapping[str, DataFra
     lines = embed(unnest(fact.select(*key, "detalle").dropDuplicates(key)), products, "producto")
     element = F.struct("producto", "cantidad", "monto")
     enriched = lines.groupBy(*key).agg(F.sort_array(F.collect_list(element)).alias("detalle"))
-    orders = embed_all(fact.drop("detalle"), dimensions, spread_by="ventaid")
+    orders = fact.drop("detalle")
+    if dimensions:
+        # Each dimension reads the keys again, and should not have to open every day of the fact for that.
+        orders = embed_all(materialize(orders), dimensions, spread_by="ventaid")
     plain = (column for column in fact.columns if column in orders.columns)
     return orders.join(enriched.hint("merge"), key).select(*plain, "detalle", *dimensions)
 
