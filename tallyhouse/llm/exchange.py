@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import distinct, offsets_of, sum_by
-from tallyhouse.llm.corpus import ROW_BYTES
+from tallyhouse.llm.corpus import ROW_BYTES, stored
 
 BLOCK_BYTES = 4 << 20
 MESSAGE = "topic bigint, shard bigint, block bigint, payload binary"
@@ -28,12 +28,36 @@ NO_BLOCK = -1
 
 # Among the million keys of a shard, a key of this width meets another by chance once in 70 million.
 _BITS_WITHIN_SHARD = 46
-
-
-def count_blocks(rows: DataFrame, block_bytes: int) -> int:
-    """How many blocks the column `text` fills; one at least."""
-    total = rows.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0]
-    return (total or 0) // block_bytes + 1
+# The repeats of one row crowd a block if they take more than this share of it.
+_CROWDING_SHARE = 0.25
+_COPIES_AT_ONCE = 4096
+
+
+def fold_repeats(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with the number of `copies` that each stands for, and how many blocks their `text` fills.
+
+    No hash can deal out rows that agree in every column. Those whose repeats would crowd a block are
+    therefore counted where they are read, and go on as one row. All others stay as they are, unshuffled.
+    """
+    key, size = F.xxhash64(*rows.columns), F.octet_length("text").cast("bigint") + ROW_BYTES
+    tally = rows.groupBy(key.alias("repeated"), size.alias("size")).count()
+    tally = tally.withColumn("crowds", F.expr("(count - 1) * size") > block_bytes * _CROWDING_SHARE)
+    total, n_crowding = tally.selectExpr("sum(size * if(crowds, 1, count))", "count_if(crowds)").first()
+    folded = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    if n_crowding:
+        crowding, is_listed = stored(tally.where("crowds").select("repeated")), key == F.col("repeated")
+        counted = rows.join(crowding, is_listed, "left_semi").groupBy(*rows.columns).count()
+        folded = folded.join(crowding, is_listed, "left_anti").union(counted)
+    return folded, (total or 0) // block_bytes + 1
+
+
+def unfold_repeats(rows: DataFrame) -> DataFrame:
+    """Each row as often as its `copies` say, with large numbers shared among tasks. `rows` is read twice."""
+    runs = rows.where("copies > 1").withColumn("done", F.expr(f"explode(sequence(1L, copies - 1, {_COPIES_AT_ONCE}L))"))
+    repeats = runs.repartition("done", "copies").selectExpr(
+        "*", f"explode(array_repeat(true, int(least(copies - done, {_COPIES_AT_ONCE})))) AS is_repeat"
+    )
+    return rows.union(repeats.select(*rows.columns)).drop("copies")
 
 
 def in_blocks(rows: DataFrame, n_blocks: int, identity: Sequence[str] = ("doc_id", "text")) -> DataFrame:

@@ -37,7 +37,9 @@ _MATRIX_CELLS = 1 << 22
 # A node is a set of one block. Its number holds its centrality, its block and its place there, in that order.
 _BLOCK_BITS, _PLACE_BITS = 28, 27
 
-_SIGNED = "doc_id bigint, row_key bigint, n_shingles bigint, node bigint, buckets array<bigint>, text string"
+_SIGNED = (
+    "doc_id bigint, row_key bigint, copies bigint, n_shingles bigint, node bigint, buckets array<bigint>, text string"
+)
 
 
 @dataclass(frozen=True)
@@ -65,13 +67,13 @@ def near_duplicates(
     """
     if not 1 <= percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be from 1 to 100, and a shingle at least one word")
-    rows = texts(docs).withColumn("row_key", row_key())
-    n_blocks = exchange.count_blocks(rows, block_bytes)
+    rows, n_blocks = exchange.fold_repeats(texts(docs).withColumn("row_key", row_key()), block_bytes)
     join = _Join(shingle_words, percent, KeySpace.for_blocks(n_blocks), tile_shingles)
     blocks = exchange.in_blocks(rows, n_blocks, ["row_key"])
     replies = exchange.per_shard(exchange.per_block(blocks, partial(_send_signatures, join)), partial(_count, join))
     signed = stored(exchange.with_replies(blocks, replies, partial(_choose_buckets, join), _SIGNED))
-    return _name_components(signed.drop("buckets", "text"), connected_components(_link_buckets(join, signed)))
+    components = connected_components(_link_buckets(join, signed))
+    return _name_components(exchange.unfold_repeats(signed.drop("buckets", "text")), components)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,6 +216,7 @@ def _choose_buckets(join: _Join, block: pa.Table, replies: pa.Table) -> pa.Table
         {
             "doc_id": sets.rows["doc_id"],
             "row_key": sets.rows["row_key"],
+            "copies": sets.rows["copies"],
             "n_shingles": sets.sizes[sets.set_of_row],
             "node": nodes[sets.set_of_row],
             "buckets": pa.ListArray.from_arrays(offsets_of(n_buckets), buckets[order]),

@@ -35,7 +35,9 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _START, _END = np.uint64(1), np.uint64(2)
 _DESCRIPTION = "model.json"
 _WITH_TALLY = f"{exchange.MESSAGE}, tally array<bigint>"
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_log10 double, log10_probability double"
+_SCORES = (
+    "doc_id bigint, copies bigint, n_tokens bigint, n_known bigint, unigram_log10 double, log10_probability double"
+)
 
 
 @dataclass(frozen=True)
@@ -82,12 +84,12 @@ def train(
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    spark, rows = docs.sparkSession, texts(docs)
+    spark = docs.sparkSession
     place = Folder(spark, folder or scratch_folder(spark, "language-model"))
     if place.names():
         raise FileExistsError(f"{place.uri()} is not empty")
-    layout = Layout(place.uri(), order, exchange.count_blocks(rows, block_bytes))
-    blocks = exchange.in_blocks(rows, layout.n_blocks)
+    rows, n_blocks = exchange.fold_repeats(texts(docs), block_bytes)
+    layout, blocks = Layout(place.uri(), order, n_blocks), exchange.in_blocks(rows, n_blocks)
 
     replies, discounts = None, []
     for n in range(order, 0, -1):
@@ -120,15 +122,15 @@ def score(docs: DataFrame, model: Model, waves: int = 3, block_bytes: int = exch
     `perplexity`, and as a yardstick the `unigram_log10` probability under add-one smoothing. The blocks
     are scored in `waves` one after the other, which divides the disk that the shuffles take at a time.
     """
-    rows = texts(docs)
-    n_blocks = exchange.count_blocks(rows, block_bytes)
+    rows, n_blocks = exchange.fold_repeats(texts(docs), block_bytes)
     results = []
     for wave in range(min(waves, n_blocks)):
         blocks = exchange.in_blocks(rows, n_blocks).where(F.col("block") % waves == wave)
         questions = exchange.per_block(blocks, partial(_ask_counts, model.layout))
         replies = exchange.per_shard(questions, partial(_look_up_counts, model.layout))
         results.append(stored(exchange.with_replies(blocks, replies, partial(_score_block, model), _SCORES)))
-    return union_all(results).withColumn("perplexity", F.pow(10, -F.col("log10_probability") / F.col("n_tokens")))
+    scores = exchange.unfold_repeats(union_all(results))
+    return scores.withColumn("perplexity", F.pow(10, -F.col("log10_probability") / F.col("n_tokens")))
 
 
 def estimate_discounts(*counts_of_counts: int) -> list[float]:
@@ -145,7 +147,7 @@ class _Tokens:
 
     def __init__(self, block: pa.Table, layout: Layout):
         words = split_words(block["text"], WHITE_SPACE)
-        self.layout, self.lengths = layout, words.counts + 2
+        self.layout, self.lengths, self.copies = layout, words.counts + 2, block["copies"].to_numpy()
         bounds = offsets_of(self.lengths)
         self.starts = bounds[:-1]
         self.hashes = np.full(bounds[-1], _END)
@@ -161,8 +163,8 @@ class _Tokens:
         return distinct(self.layout.space(n).keys(mix(hashes)))
 
     def frequencies(self, ending_at: np.ndarray) -> np.ndarray:
-        frequencies = np.bincount(ending_at)
-        frequencies[ending_at[0]] -= len(self.starts)
+        frequencies = sum_by(ending_at, np.repeat(self.copies, self.lengths), ending_at.max() + 1)
+        frequencies[ending_at[0]] -= self.copies.sum()
         return frequencies
 
 
@@ -232,6 +234,7 @@ def _score_block(model: Model, block: pa.Table, replies: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": block["doc_id"],
+            "copies": tokens.copies,
             "n_tokens": tokens.lengths - 1,
             "n_known": per_text(np.minimum(frequencies, 1)),
             "unigram_log10": per_text(np.log10((frequencies + 1) / (model.n_tokens + model.n_distinct + 1))),

@@ -81,8 +81,9 @@ def remove_repeats(
 
 def _judge(pieces: DataFrame, window: int, anchor: int, crowd: int, block_bytes: int) -> DataFrame:
     """The spans of the pieces that repeat, and with their `text` those that a crowd left undecided."""
-    plan = _Pass(window, anchor, crowd, exchange.count_blocks(pieces, block_bytes))
-    blocks = exchange.in_blocks(pieces, plan.n_blocks, ["doc_id"])
+    pieces, n_blocks = exchange.fold_repeats(pieces, block_bytes)
+    plan = _Pass(window, anchor, crowd, n_blocks)
+    blocks = exchange.in_blocks(pieces.drop("copies"), n_blocks, ["doc_id"])
     anchors = exchange.per_block(blocks, partial(_report_anchors, plan))
     homes = exchange.per_shard(anchors, partial(_choose_homes, plan))
     regions = exchange.with_replies(blocks, homes, partial(_cut_regions, plan), _REGION)

@@ -50,6 +50,13 @@ ODD_ROWS = [
     (-(2**63), "smallest id"),
     (2**63 - 1, prose(30, "repeated row")),
 ]
+# Two rows whose repeats alone would overfill a block of 20 kB, among copies and variants of their text.
+HOT_ROWS = [
+    *[(5, prose(60, "hot"))] * 300,
+    *[(None, None)] * 900,
+    *((number, edited(prose(60, "hot"), number % 4, number)) for number in range(12)),
+    *((number, prose(60, number)) for number in range(20, 100)),
+]
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import jaccard_join, partenum, queries
-from tests.llm.samples import ODD_ROWS, assert_columns_kept, delivered, documents, edited, prose, words
+from tests.llm.samples import HOT_ROWS, ODD_ROWS, assert_columns_kept, delivered, documents, edited, prose, words
 from tests.support import assert_same_rows
 
 
@@ -61,6 +61,11 @@ def test_families_chains_and_boilerplate_match_brute_force(spark, like_a_cluster
     assert_same_rows(result.drop("row_key", "leads"), brute_force(rows, length, percent))
 
 
+def test_every_repeat_of_a_hot_row_is_in_its_component(spark):
+    result = jaccard_join.near_duplicates(documents(spark, HOT_ROWS), block_bytes=20_000)
+    assert_same_rows(result.drop("row_key", "leads"), brute_force(HOT_ROWS, 5, 80))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(200, "family")
     docs = documents(spark, [(2, text), (1, edited(text, 1, 0)), (3, edited(text, 40, 0)), *ODD_ROWS, (9002, "")])

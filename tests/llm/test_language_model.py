@@ -7,7 +7,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from tallyhouse.llm import hash_arrays, language_model, queries
-from tests.llm.samples import ODD_ROWS, delivered, documents, edited, prose
+from tests.llm.samples import HOT_ROWS, ODD_ROWS, delivered, documents, edited, prose
 from tests.support import assert_same_rows
 
 
@@ -72,6 +72,12 @@ def test_scores_match_the_definition_also_after_loading(spark, tmp_path, order):
         language_model.train(documents(spark, []), order, str(tmp_path))
 
 
+def test_every_repeat_of_a_hot_row_is_counted_and_scored(spark):
+    docs, textbook = documents(spark, HOT_ROWS), Textbook([text for _, text in HOT_ROWS], 2)
+    result = language_model.score(docs, language_model.train(docs, 2, block_bytes=20_000), 1, 20_000)
+    assert_same_rows(result, [(doc_id, *textbook.score(text)) for doc_id, text in HOT_ROWS])
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     model = language_model.train(documents(spark, []))
     assert_same_rows(language_model.score(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])

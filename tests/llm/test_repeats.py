@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import bwt, queries, repeats
-from tests.llm.samples import ODD_ROWS, delivered, documents, edited, prose
+from tests.llm.samples import HOT_ROWS, ODD_ROWS, delivered, documents, edited, prose
 from tests.support import assert_same_rows
 
 
@@ -55,6 +55,11 @@ def test_copies_crowds_and_odd_rows_match_brute_force(spark, like_a_cluster):
     assert_same_rows(result, list(brute_force(rows, 50)))
 
 
+def test_every_repeat_of_a_hot_row_loses_the_same_bytes(spark):
+    result = repeats.remove_repeats(documents(spark, HOT_ROWS), block_bytes=20_000)
+    assert_same_rows(result, list(brute_force(HOT_ROWS, 50)))
+
+
 @pytest.mark.parametrize("size", [1, 9, 17])
 def test_other_lengths_match_brute_force_on_two_letters(spark, size):
     dice = random.Random(size)
