@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -25,12 +26,21 @@ from tallyhouse.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node in a task's edges, the node of least hash in its component of those edges."""
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
+def _propose_leaders(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take a task's edges a bounded number at a time. Whatever that leaves apart, a later pass joins."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= edges_at_once:
+            yield _local_leaders(pa.Table.from_batches(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _local_leaders(pa.Table.from_batches(held))
+
+
+def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
+    """For each node in some edges, the node of least hash in its component of those edges."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     hashes = np.concatenate([edges["hash_a"].to_numpy(), edges["hash_b"].to_numpy()])
     nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
@@ -43,7 +53,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
         while (leader[leader] != leader).any():
             leader = leader[leader]
-    yield pa.record_batch({"node": nodes, "leader": nodes[leader], "hash": hashes[leader]})
+    return pa.record_batch({"node": nodes, "leader": nodes[leader], "hash": hashes[leader]})
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -51,12 +61,13 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 1 << 20) -> DataFrame:
     """A `component` label for each `node` of the edges between the bigint columns `a` and `b`.
 
     The label is one of the component's nodes. Nodes without an edge to another one are left out.
+    A task holds about `edges_at_once` edges in memory, however large its partition is.
     """
-    passes = []
+    passes, propose = [], partial(_propose_leaders, edges_at_once)
     for seed in count():
         undirected = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = materialize(undirected.distinct())
@@ -65,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Rebalancing brings a node's edges together, but bounds a task's share and splits a hub.
         both_ways = edges.union(edges.select("b", "a")).hint("rebalance", "a")
         hashed = both_ways.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        proposals = hashed.mapInArrow(_local_leaders, "node bigint, leader bigint, hash bigint")
+        proposals = hashed.mapInArrow(propose, "node bigint, leader bigint, hash bigint")
         leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("component")))
         edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
         passes.append(leaders)

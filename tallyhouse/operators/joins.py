@@ -65,6 +65,7 @@ def embed_all(rows: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: s
     """Like `embed` for each named dimension, but Spark can also split a key that a dimension repeats very often.
 
     That takes inner joins, so each dimension first gets a row of nulls for every key that it lacks.
+    One aggregation of the bare keys finds those, and the dimension's rows cross a single shuffle.
     Null keys are dealt out by the column `spread_by`. `rows` is read several times and should be cheap.
     """
     wide = rows
@@ -72,9 +73,10 @@ def embed_all(rows: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: s
         key = dimension.columns[0]
         group = F.when(F.isnull(key), F.pmod(F.xxhash64(spread_by), F.lit(_NULL_GROUPS))).otherwise(-1)
         link = {"_key": F.zeroifnull(key), "_group": group}
-        wanted = rows.withColumns(link).select(key, *link).distinct()
-        lacking = wanted.join(dimension.select(key).distinct(), key, "left_anti").drop(key)
-        complete = skew_join(wanted, dimension, key).unionByName(lacking, allowMissingColumns=True)
+        held = dimension.dropna(subset=key).withColumns({"_key": F.col(key), "_group": F.lit(-1), "_held": F.lit(1)})
+        mentions = held.select(*link, "_held").unionByName(rows.withColumns(link).select(*link), True)
+        lacking = mentions.groupBy(*link).agg(F.max("_held").alias("_held")).where("_held IS NULL")
+        complete = held.unionByName(lacking, allowMissingColumns=True)
         packed = complete.select(*link, F.struct(*dimension.columns).alias(name))
         wide = skew_join(wide.withColumns(link), packed, list(link)).drop(key, *link)
     return wide

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import baskets
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import fan_out, skew_join
+from tallyhouse.operators.joins import embed, embed_all, fan_out, skew_join
 from tallyhouse.operators.nearest import nearest_neighbours
 from tallyhouse.operators.ordered import as_of_join, count_smaller, scan_in_order
 from tallyhouse.operators.pagerank import basket_pagerank
@@ -168,6 +168,24 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, like_a_cluster):
     assert sorted(groups.values(), key=min) == [{-1, *range(2000, 2600)}, set(range(1001)), {5000, 5001}]
 
 
+def test_components_are_whole_although_a_task_sees_few_edges_at_a_time(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    edges = frame(spark, [(n, n + 2) for n in range(120)], "a bigint, b bigint")
+    groups = defaultdict(set)
+    for node, component in rows(connected_components(edges, edges_at_once=40)):
+        groups[component].add(node)
+    assert sorted(groups.values(), key=min) == [set(range(0, 122, 2)), set(range(1, 122, 2))]
+
+
+def test_embedding_by_inner_joins_equals_the_left_join_and_shuffles_a_dimension_once(spark, like_a_cluster):
+    sales = frame(spark, [*enumerate([None, None, 0, 1, 1, 2, 2, 7, 7])], "sale bigint, shop_id bigint")
+    named = [(None, "no id"), (0, "zero"), (1, "old name"), (1, "new name"), (2, None), (9, "no sales")]
+    shops = frame(spark, named, "shop_id bigint, name string")
+    wide = embed_all(sales, {"shop": shops}, spread_by="sale")
+    assert plan(wide).count("Join ") == 1
+    assert_same_rows(wide, embed(sales, shops, "shop"))
+
+
 def test_similar_pairs_are_all_found(spark, like_a_cluster, dice):
     def retyped(text):
         cut = dice.randrange(len(text))
