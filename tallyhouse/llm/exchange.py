@@ -23,6 +23,7 @@ from tallyhouse.llm.arrays import distinct, offsets_of, sum_by
 from tallyhouse.llm.corpus import ROW_BYTES, stored
 
 BLOCK_BYTES = 4 << 20
+BLOCK_BYTES_SETTING = "spark.tallyhouse.blockBytes"
 MESSAGE = "topic bigint, shard bigint, block bigint, payload binary"
 NO_BLOCK = -1
 
@@ -33,6 +34,14 @@ _CROWDING_SHARE = 0.25
 _COPIES_AT_ONCE = 4096
 
 
+def configured_block_bytes(spark: SparkSession) -> int:
+    """The bytes of text per block where a caller names none: `BLOCK_BYTES_SETTING`, or else `BLOCK_BYTES`."""
+    given = spark.conf.get(BLOCK_BYTES_SETTING, str(BLOCK_BYTES))
+    if not given.isdecimal() or not int(given):
+        raise ValueError(f"{BLOCK_BYTES_SETTING} must be a positive number of bytes, not {given!r}")
+    return int(given)
+
+
 def fold_repeats(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The rows with the number of `copies` that each stands for, and how many blocks their `text` fills.
 

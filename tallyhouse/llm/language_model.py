@@ -74,9 +74,7 @@ class Model:
     n_distinct: int
 
 
-def train(
-    docs: DataFrame, order: int = 3, folder: str | None = None, block_bytes: int = exchange.BLOCK_BYTES
-) -> Model:
+def train(docs: DataFrame, order: int = 3, folder: str | None = None, block_bytes: int | None = None) -> Model:
     """Count all n-grams up to `order` and store the model in `folder`, by default a new one in the shared folder.
 
     Every row counts, also a repeated one or one without an id. An empty text is just its end mark, and
@@ -88,7 +86,7 @@ def train(
     place = Folder(spark, folder or scratch_folder(spark, "language-model"))
     if place.names():
         raise FileExistsError(f"{place.uri()} is not empty")
-    rows, n_blocks = exchange.fold_repeats(texts(docs), block_bytes)
+    rows, n_blocks = exchange.fold_repeats(texts(docs), block_bytes or exchange.configured_block_bytes(spark))
     layout, blocks = Layout(place.uri(), order, n_blocks), exchange.in_blocks(rows, n_blocks)
 
     replies, discounts = None, []
@@ -115,13 +113,14 @@ def load(spark: SparkSession, folder: str) -> Model:
     return Model(**saved | {"layout": Layout(**saved["layout"] | {"folder": place.uri()})})
 
 
-def score(docs: DataFrame, model: Model, waves: int = 3, block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
+def score(docs: DataFrame, model: Model, waves: int = 3, block_bytes: int | None = None) -> DataFrame:
     """One row for each row of `docs`, also for an empty text, a repeat or a row without an id.
 
     It has `doc_id`, `n_tokens`, `n_known` (those seen in training), the model's `log10_probability` and
     `perplexity`, and as a yardstick the `unigram_log10` probability under add-one smoothing. The blocks
     are scored in `waves` one after the other, which divides the disk that the shuffles take at a time.
     """
+    block_bytes = block_bytes or exchange.configured_block_bytes(docs.sparkSession)
     rows, n_blocks = exchange.fold_repeats(texts(docs), block_bytes)
     results = []
     for wave in range(min(waves, n_blocks)):

@@ -54,9 +54,7 @@ class _Pass:
         return KeySpace.for_blocks(self.n_blocks)
 
 
-def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, crowd: int = 512, block_bytes: int = exchange.BLOCK_BYTES
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 512, block_bytes: int | None = None) -> DataFrame:
     """Cut out every byte covered by `min_bytes` bytes that also stand in a document with a smaller `doc_id`.
 
     Returns a row for each row of `docs`: `doc_id`, the `n_bytes` of its text in UTF-8, the maximal
@@ -67,7 +65,7 @@ def remove_repeats(
     """
     if not 1 <= min_bytes <= _STRETCH or crowd < 4:
         raise ValueError(f"min_bytes must be from 1 to {_STRETCH}, and crowd at least 4")
-    rows = texts(docs)
+    rows, block_bytes = texts(docs), block_bytes or exchange.configured_block_bytes(docs.sparkSession)
     pieces = rows.where("doc_id IS NOT NULL").select(
         "doc_id", row_key().alias("row_key"), F.lit(0).cast("bigint").alias("start"), F.col("text").cast("binary")
     )
