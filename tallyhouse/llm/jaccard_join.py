@@ -9,12 +9,15 @@
    are compared with all others, in tiles of bounded size.
 
 No link that could change a component is skipped, and no pair is listed that adds nothing to one.
+Where the links themselves are wanted, `similar_pairs` follows the first step and compares whole buckets, in tiles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +25,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import exchange, partenum
-from tallyhouse.llm.arrays import changes, distinct, mix, offsets_of, owners, ranges, sort_with_order, sum_by
+from tallyhouse.llm.arrays import changes, distinct, mix, offsets_of, ranges, sum_by
 from tallyhouse.llm.corpus import join_rows, row_key, stored, texts
 from tallyhouse.llm.exchange import Inbox, KeySpace
-from tallyhouse.llm.words import WHITE_SPACE, gram_hashes, split_words
+from tallyhouse.llm.shingles import intersections, shingle_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.keyed import latest_per_key, top_per_key
 from tallyhouse.session import cached
 
+TILE_SHINGLES = 1 << 18
+
 # In a tile, a set weighs at least as much as this many shingles, which bounds the sets in it too.
 _LEAST_WEIGHT = 512
-_MATRIX_CELLS = 1 << 22
 # A node is a set of one block. Its number holds its centrality, its block and its place there, in that order.
 _BLOCK_BITS, _PLACE_BITS = 28, 27
 
+_EDGE = "a bigint, b bigint"
 _SIGNED = (
     "doc_id bigint, row_key bigint, copies bigint, n_shingles bigint, node bigint, buckets array<bigint>, text string"
 )
@@ -50,12 +55,19 @@ class _Join:
     tile_shingles: int
 
 
+class Matches(NamedTuple):
+    """The result of `similar_pairs`."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
-    tile_shingles: int = 1 << 18,
-    block_bytes: int = exchange.BLOCK_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, `row_key`, `n_shingles`, `component_id`, `component_size` and `leads`.
 
@@ -65,13 +77,7 @@ def near_duplicates(
     `leads` it; a row without an id leads only where none has one. A text without words links to nothing.
     Rows are told apart by id and text, so the repeats of a row get the same result.
     """
-    if not 1 <= percent <= 100 or shingle_words < 1:
-        raise ValueError("percent must be from 1 to 100, and a shingle at least one word")
-    rows, n_blocks = exchange.fold_repeats(texts(docs).withColumn("row_key", row_key()), block_bytes)
-    join = _Join(shingle_words, percent, KeySpace.for_blocks(n_blocks), tile_shingles)
-    blocks = exchange.in_blocks(rows, n_blocks, ["row_key"])
-    replies = exchange.per_shard(exchange.per_block(blocks, partial(_send_signatures, join)), partial(_count, join))
-    signed = stored(exchange.with_replies(blocks, replies, partial(_choose_buckets, join), _SIGNED))
+    join, signed = _sign(docs, shingle_words, percent, tile_shingles, block_bytes)
     components = connected_components(_link_buckets(join, signed))
     return _name_components(exchange.unfold_repeats(signed.drop("buckets", "text")), components)
 
@@ -85,13 +91,68 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return join_rows(docs, surplus, "left_anti").union(once)
 
 
-def _link_buckets(join: _Join, signed: DataFrame) -> DataFrame:
-    """Edges between nodes that connect them just as all their links do."""
-    contents = signed.where("text IS NOT NULL").select("node", "text")
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    tile_shingles: int = TILE_SHINGLES,
+    block_bytes: int | None = None,
+) -> Matches:
+    """Every link between different texts, and for every row its text and its number of links.
+
+    Sets and links are those of `near_duplicates`. Identical texts are represented by their row with the
+    smallest id, as a struct of `doc_id` and `row_key`; by a row without an id only where none has one.
+    `pairs` has each linked pair of representatives once, as `a` before `b`, with their `jaccard`
+    similarity. `members` has a row for each row of `docs`: `doc_id`, `row_key`, its `representative` and
+    `n_links`, the other rows that it links to, copies and repeats included; none without words.
+
+    Copies cost nothing, but a family of different texts that all link has quadratically many pairs.
+    """
+    rows = texts(docs).withColumns({"row_key": row_key(), "digest": F.unhex(F.sha2("text", 256))})
+    firsts = stored(top_per_key(rows, ["digest"], [F.asc_nulls_last("doc_id")], 1))
+    join, signed = _sign(firsts, shingle_words, percent, tile_shingles, block_bytes)
+    candidates = _bucket_members(signed).selectExpr("*", "node AS star", "node <> arena AS probes")
+    links = _in_tiles(join, candidates, signed, _list_links, f"{_EDGE}, jaccard double").distinct()
+
+    representative = F.struct("doc_id", "row_key").alias("representative")
+    for end in ("a", "b"):
+        named = skew_join(links, signed.select(F.col("node").alias(end), representative), end)
+        links = named.drop(end).withColumnRenamed("representative", end)
+    pairs = stored(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard"))
+
+    keys = stored(rows.drop("text"))
+    classes = firsts.select("digest", representative).join(keys.groupBy("digest").count(), "digest")
+    classes = stored(classes.join(signed.select(representative, "n_shingles"), "representative"))
+    members = skew_join(keys, _count_links(classes, pairs), "digest")
+    return Matches(pairs, members.select("doc_id", "row_key", "representative", "n_links"))
+
+
+def _sign(
+    docs: DataFrame, shingle_words: int, percent: int, tile_shingles: int, block_bytes: int | None
+) -> tuple[_Join, DataFrame]:
+    """The first step: the terms of the join, and each row with its node and buckets."""
+    if not 1 <= percent <= 100 or shingle_words < 1:
+        raise ValueError("percent must be from 1 to 100, and a shingle at least one word")
+    block_bytes = block_bytes or exchange.configured_block_bytes(docs.sparkSession)
+    rows, n_blocks = exchange.fold_repeats(texts(docs).withColumn("row_key", row_key()), block_bytes)
+    join = _Join(shingle_words, percent, KeySpace.for_blocks(n_blocks), tile_shingles)
+    blocks = exchange.in_blocks(rows, n_blocks, ["row_key"])
+    replies = exchange.per_shard(exchange.per_block(blocks, partial(_send_signatures, join)), partial(_count, join))
+    return join, stored(exchange.with_replies(blocks, replies, partial(_choose_buckets, join), _SIGNED))
+
+
+def _bucket_members(signed: DataFrame) -> DataFrame:
+    """The members of the buckets that have several, each with its bucket's most central node as its `arena`."""
     entries = signed.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     centres = entries.groupBy("bucket").agg(F.max("node").alias("arena"), F.count("*").alias("n_members"))
-    with cached(skew_join(entries, centres.where("n_members > 1"), "bucket")) as members:
-        spokes = _links(join, members.selectExpr("*", "node AS star", "node = arena AS probes"), contents)
+    return skew_join(entries, centres.where("n_members > 1"), "bucket")
+
+
+def _link_buckets(join: _Join, signed: DataFrame) -> DataFrame:
+    """Edges between nodes that connect them just as all their links do."""
+    link = partial(_in_tiles, join, signed=signed, compare=_join_stars, schema=_EDGE)
+    with cached(_bucket_members(signed)) as members:
+        spokes = link(members.selectExpr("*", "node AS star", "node = arena AS probes"))
 
         # In a bucket of two, the one pair has been compared.
         stars = spokes.groupBy(F.col("a").alias("node")).agg(F.max("b").alias("star"))
@@ -100,11 +161,14 @@ def _link_buckets(join: _Join, signed: DataFrame) -> DataFrame:
             shares = starred.groupBy("bucket", "star").count().groupBy("bucket")
             largest = shares.agg(F.max(F.struct("count", "star"))["star"].alias("arena"), F.count("*").alias("n_stars"))
             unsettled = skew_join(starred, largest.where("n_stars > 1"), "bucket")
-            return spokes.union(_links(join, unsettled.selectExpr("*", "star <> arena AS probes"), contents))
+            return spokes.union(link(unsettled.selectExpr("*", "star <> arena AS probes")))
 
 
-def _links(join: _Join, members: DataFrame, contents: DataFrame) -> DataFrame:
-    """Compare each member that `probes` with all others of its `arena`; edges from stars `a` to the probes' `b`."""
+def _in_tiles(
+    join: _Join, members: DataFrame, signed: DataFrame, compare: Callable[[_Join, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Let each member that `probes` meet all others of its `arena`, two tiles at a time, and `compare` them."""
+    contents = signed.where("text IS NOT NULL").select("node", "text")
     with cached(members.select("arena", "node", "star", "probes", "n_shingles").distinct()) as members:
         weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
         tiles = members.groupBy("arena").agg(
@@ -125,7 +189,16 @@ def _links(join: _Join, members: DataFrame, contents: DataFrame) -> DataFrame:
             .withColumns({"tile": F.least("tile", "partner"), "partner": F.greatest("tile", "partner")})
             .groupBy("arena", "tile", "partner")
         )
-        return stored(meetings.applyInArrow(lambda meeting: _compare(join, meeting), "a bigint, b bigint"))
+        return stored(meetings.applyInArrow(lambda meeting: compare(join, meeting), schema))
+
+
+def _count_links(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add to each class of `count` identical texts the `n_links` of any one of them."""
+    both_ways = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("representative", "partner")
+    partners = skew_join(both_ways, classes.selectExpr("representative AS partner", "count"), "partner")
+    linked = partners.groupBy("representative").agg(F.sum("count").alias("n_others"))
+    n_links = F.expr("if(n_shingles > 0, count - 1, 0) + zeroifnull(n_others)")
+    return classes.join(linked, "representative", "left").withColumn("n_links", n_links)
 
 
 def _name_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -145,22 +218,6 @@ def _name_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _shingle_sets(contents: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed shingle sets of some texts end to end, and their sizes."""
-    words = split_words(contents, WHITE_SPACE)
-    # Zeros after each text complete the one shingle of a short text.
-    firsts = offsets_of(words.counts + length)
-    padded = np.zeros(firsts[-1], np.uint64)
-    padded[ranges(firsts[:-1], words.counts)] = words.hashes()
-    counts = np.where(words.counts > 0, np.maximum(words.counts - length + 1, 1), 0)
-    shingles, bounds = gram_hashes(padded, length)[ranges(firsts[:-1], counts)], offsets_of(counts)
-    for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
-        shingles[start:stop].sort()
-    is_new = changes(shingles)
-    is_new[bounds[:-1][counts > 0]] = True
-    return shingles[is_new], np.diff(offsets_of(is_new)[bounds])
-
-
 class _Sets:
     """The shingle sets of a block's different texts, and their signatures."""
 
@@ -168,7 +225,7 @@ class _Sets:
         self.rows = block.sort_by("row_key")
         encoded = self.rows["text"].combine_chunks().dictionary_encode()
         _, self.example_row, self.set_of_row = distinct(encoded.indices.to_numpy())
-        features, self.sizes = _shingle_sets(encoded.dictionary, join.shingle_words)
+        features, self.sizes = shingle_sets(encoded.dictionary, join.shingle_words)
         self.signatures = partenum.sign(features, self.sizes, join.percent)
         self.holder = self.signatures.set_of_visit[self.signatures.visit]
         self.keys, self.first_with_key, self.key = distinct(join.space.keys(self.signatures.hashes))
@@ -225,30 +282,31 @@ def _choose_buckets(join: _Join, block: pa.Table, replies: pa.Table) -> pa.Table
     )
 
 
-def _compare(join: _Join, meeting: pa.Table) -> pa.Table:
-    """Edges that join the stars in two tiles just as all similar pairs with a probe in them do."""
+def _similar(join: _Join, meeting: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The stars in two tiles, and for each link of a probe the places there of both ends' stars and its similarity."""
     meeting = meeting.select(["probes", "star", "text"]).sort_by([("probes", "descending"), ("star", "ascending")])
-    features, sizes = _shingle_sets(meeting["text"], join.shingle_words)
+    features, sizes = shingle_sets(meeting["text"], join.shingle_words)
     n_probes, starts_star = meeting["probes"].to_numpy().sum(), changes(meeting["star"].to_numpy())
     stars, star = meeting["star"].to_numpy()[starts_star], np.cumsum(starts_star) - 1
 
-    # Only the shingles of more than one star count, and each becomes a column of a matrix of zeros and ones.
-    features, order = sort_with_order(features)
-    holder, is_new = owners(sizes)[order], changes(features)
-    shingle = np.cumsum(is_new) - 1
-    is_mixed = np.zeros(len(order), bool)
-    is_mixed[shingle[changes(star[holder]) & ~is_new]] = True
-    holder, column = holder[is_mixed[shingle]], np.cumsum(is_new[is_mixed[shingle]]) - 1
-
-    common, width = np.zeros((n_probes, len(sizes))), _MATRIX_CELLS // len(sizes)
-    bounds = np.append(np.flatnonzero(changes(column // width)), len(column))
-    for start, stop in zip(bounds, bounds[1:]):
-        matrix = np.zeros((len(sizes), column[stop - 1] % width + 1), np.float32)
-        matrix[holder[start:stop], column[start:stop] % width] = 1
-        common += matrix[:n_probes] @ matrix.T
+    common = intersections(features, sizes, star, n_probes)
     probe, other = np.nonzero((100 + join.percent) * common >= join.percent * np.add.outer(sizes[:n_probes], sizes))
+    shared = common[probe, other]
+    return stars, star[probe], star[other], shared / (sizes[probe] + sizes[other] - shared)
+
+
+def _list_links(join: _Join, meeting: pa.Table) -> pa.Table:
+    """The links of the probes in two tiles whose stars are single nodes, with the smaller node as `a`."""
+    nodes, probe, other, similarity = _similar(join, meeting)
+    once = probe < other
+    a, b = np.sort([nodes[probe[once]], nodes[other[once]]], axis=0)
+    return pa.table({"a": a, "b": b, "jaccard": similarity[once]})
+
 
-    leader = _first_connected(star[probe], star[other], len(stars))
+def _join_stars(join: _Join, meeting: pa.Table) -> pa.Table:
+    """Edges from stars `a` to the probes' `b` that join the stars in two tiles just as all links of the probes do."""
+    stars, probe, other, _ = _similar(join, meeting)
+    leader = _first_connected(probe, other, len(stars))
     joined = leader != np.arange(len(stars))
     return pa.table({"a": stars[joined], "b": stars[leader[joined]]})
 

@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import exchange
+from tallyhouse.llm import exchange, jaccard_join, language_model, repeats
 from tallyhouse.llm.corpus import texts
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
@@ -22,3 +23,24 @@ def test_rows_with_few_repeats_stay_as_they_are(spark):
     folded, n_blocks = exchange.fold_repeats(rows, exchange.BLOCK_BYTES)
     assert n_blocks == 1
     assert_same_rows(folded, rows.withColumn("copies", F.lit(1)))
+
+
+@pytest.fixture
+def set_block_bytes(spark):
+    yield lambda value: spark.conf.set(exchange.BLOCK_BYTES_SETTING, value)
+    spark.conf.unset(exchange.BLOCK_BYTES_SETTING)
+
+
+def test_the_session_sets_the_size_of_blocks(spark, set_block_bytes):
+    assert exchange.configured_block_bytes(spark) == exchange.BLOCK_BYTES
+    set_block_bytes("1000")
+    docs = documents(spark, [(number, "x" * 68) for number in range(45)])
+    assert language_model.train(docs, order=1).layout.n_blocks == 5
+
+
+@pytest.mark.parametrize("operator", [jaccard_join.drop_near_duplicates, language_model.train, repeats.remove_repeats])
+@pytest.mark.parametrize("value", ["0", "-1", "8m"])
+def test_an_unfit_block_size_is_refused(spark, set_block_bytes, operator, value):
+    set_block_bytes(value)
+    with pytest.raises(ValueError, match="positive number of bytes"):
+        operator(documents(spark, []))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,12 +10,16 @@ from tests.llm.samples import HOT_ROWS, ODD_ROWS, assert_columns_kept, delivered
 from tests.support import assert_same_rows
 
 
+def shingles(text, length):
+    tokens = (text or "").encode().lower().split()
+    return {tuple(tokens[place : place + length]) for place in range(max(len(tokens) - length + 1, 1))} - {()}
+
+
 def brute_force(rows, length, percent):
     """Each row's id, set size, component id and component size."""
     sets, holders, component = [], defaultdict(list), [{number} for number in range(len(rows))]
     for number, (_, text) in enumerate(rows):
-        tokens = (text or "").encode().lower().split()
-        sets.append({tuple(tokens[place : place + length]) for place in range(max(len(tokens) - length + 1, 1))} - {()})
+        sets.append(shingles(text, length))
         for other, common in Counter(other for shingle in sets[number] for other in holders[shingle]).items():
             if 100 * common >= percent * (len(sets[number]) + len(sets[other]) - common):
                 merged = component[number] | component[other]
@@ -26,6 +31,35 @@ def brute_force(rows, length, percent):
     return [(row[0], len(sets[n]), min(ids[n], default=None), len(component[n])) for n, row in enumerate(rows)]
 
 
+def every_link(rows, length, percent):
+    """The linked pairs of representatives' ids, and each row's id, representative's id and number of links."""
+    ids = defaultdict(list)
+    for doc_id, text in rows:
+        ids[text or ""].append(doc_id)
+    sets = {text: shingles(text, length) for text in ids}
+    first = {text: min(set(ids[text]) - {None}, default=None) for text in ids}
+    pairs, n_links = [], {text: len(ids[text]) - 1 if sets[text] else 0 for text in ids}
+    for a, b in combinations(filter(sets.get, ids), 2):
+        common = len(sets[a] & sets[b])
+        union = len(sets[a]) + len(sets[b]) - common
+        if 100 * common >= percent * union:
+            ends = sorted([first[a], first[b]], key=lambda doc_id: (doc_id is not None, doc_id or 0))
+            pairs.append((*ends, common / union))
+            n_links[a] += len(ids[b])
+            n_links[b] += len(ids[a])
+    return pairs, [(doc_id, first[text or ""], n_links[text or ""]) for doc_id, text in rows]
+
+
+def families_chains_and_boilerplate():
+    dice, chain, few = random.Random(1), words(400, "chain"), words(14, "few")
+    texts = [edited(prose(120, number % 3), number % 7, number) for number in range(240)]
+    texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 7)]
+    texts += [f"{prose(60, 'boilerplate')} {prose(number % 25, number)}" for number in range(100)]
+    texts += [" ".join(dice.sample(few, dice.randint(1, 6))) for _ in range(120)]
+    dice.shuffle(texts)
+    return [*enumerate(texts), *ODD_ROWS]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_sets_at_the_threshold_differ_in_fewer_signatures_than_each_keeps(percent):
     dice = np.random.default_rng(percent)
@@ -50,17 +84,29 @@ def test_the_threshold_itself_links(spark):
 
 @pytest.mark.parametrize(("length", "percent"), [(4, 85), (1, 60)])
 def test_families_chains_and_boilerplate_match_brute_force(spark, like_a_cluster, length, percent):
-    dice, chain, few = random.Random(1), words(400, "chain"), words(14, "few")
-    texts = [edited(prose(120, number % 3), number % 7, number) for number in range(240)]
-    texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 7)]
-    texts += [f"{prose(60, 'boilerplate')} {prose(number % 25, number)}" for number in range(100)]
-    texts += [" ".join(dice.sample(few, dice.randint(1, 6))) for _ in range(120)]
-    dice.shuffle(texts)
-    rows = [*enumerate(texts), *ODD_ROWS]
+    rows = families_chains_and_boilerplate()
     result = jaccard_join.near_duplicates(documents(spark, rows), length, percent, 4000, 60_000)
     assert_same_rows(result.drop("row_key", "leads"), brute_force(rows, length, percent))
 
 
+@pytest.mark.parametrize(("length", "percent"), [(4, 85), (1, 60)])
+def test_pairs_and_link_counts_match_brute_force(spark, like_a_cluster, length, percent):
+    rows = families_chains_and_boilerplate() + HOT_ROWS + [(None, prose(120, 0).upper())]
+    rows += [(number, edited(prose(200, "clique"), 1, number)) for number in range(1000, 1030)]
+    pairs, members = jaccard_join.similar_pairs(documents(spark, rows), length, percent, 4000, 60_000)
+    expected_pairs, expected_members = every_link(rows, length, percent)
+    assert len(expected_pairs) > 1000
+    assert_same_rows(pairs.selectExpr("a.doc_id AS a", "b.doc_id AS b", "jaccard"), expected_pairs)
+    assert_same_rows(members.selectExpr("doc_id", "representative.doc_id AS first", "n_links"), expected_members)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "alone")]])
+def test_no_pairs_without_similar_words(spark, rows):
+    pairs, members = jaccard_join.similar_pairs(documents(spark, rows))
+    assert pairs.isEmpty()
+    assert_same_rows(members.select("doc_id", "n_links"), [(doc_id, 0) for doc_id, _ in rows])
+
+
 def test_every_repeat_of_a_hot_row_is_in_its_component(spark):
     result = jaccard_join.near_duplicates(documents(spark, HOT_ROWS), block_bytes=20_000)
     assert_same_rows(result.drop("row_key", "leads"), brute_force(HOT_ROWS, 5, 80))
