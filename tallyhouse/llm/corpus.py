@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,12 +59,18 @@ def map_batches(
     return rows.mapInArrow(in_batches, schema)
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action inside the block as soon as it has finished."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and let Spark drop the shuffle files that it took to make them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with dropping_shuffle_files(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
