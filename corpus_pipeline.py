@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import Table, Warehouse, build_session
 from tallyhouse.llm import stages
-from tallyhouse.llm.corpus import stored
+from tallyhouse.llm.corpus import dropping_shuffle_files, stored
 from tallyhouse.llm.tables import read_table
+from tallyhouse.sources.tables import Stamp
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -15,6 +20,7 @@ STAGES = [
     ("decontamination", stages.drop_benchmark_leaks),
     ("packing", stages.pack_batches),
 ]
+ZONE = "corpus_zone"
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,3 +29,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(warehouse: Warehouse, sf_dir: str, run_id: str) -> dict[str, Table]:
+    """Like `run`, but each stage's result is kept as a table of its name in `ZONE`, replaced whole or not at all.
+
+    Started again with the same `run_id` after a stop, it goes on with the first stage that was not
+    finished. Other documents, labels or benchmark items need a new `run_id`.
+    """
+    spark, stamp = warehouse.spark, Stamp("corpus_pipeline", run_id)
+    docs, tables = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = tables[name] = warehouse.table(ZONE, name)
+        if not table.has(stamp):
+            result = stage(spark, docs, sf_dir)
+            with dropping_shuffle_files(spark):
+                table.replace(result, stamp=stamp)
+        docs = table.read()
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run `build` from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--warehouse", required=True, help="the folder that keeps the result of each stage")
+    parser.add_argument("--run-id", required=True, help="names the run; the same id resumes it")
+    parser.add_argument("--master", help="the Spark master, where spark-submit does not name it")
+    args = parser.parse_args(argv)
+    for name, table in build(Warehouse(build_session(args.master), args.warehouse), args.input, args.run_id).items():
+        print(f"{ZONE}.{name}: {table.read().count()} rows")
+
+
+if __name__ == "__main__":
+    main()
