@@ -37,3 +37,24 @@ def test_each_filter_drops_just_its_own_cases(spark, tmp_path):
 @pytest.mark.parametrize(("rows", "packed"), [([], set()), (ODD_ROWS, {row[0] for row in ODD_ROWS} - {9001, 9005})])
 def test_the_whole_run_packs_what_is_left(spark, tmp_path, rows, packed):
     assert {row.doc_id for row in corpus_pipeline.run(spark, corpus(spark, tmp_path, rows)).collect()} == packed
+
+
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, warehouse, tmp_path, monkeypatch, capsys):
+    def stop(spark, docs, folder):
+        raise InterruptedError
+
+    folder, real = corpus(spark, tmp_path, CLEAN + sum(PLANTED.values(), [])), corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in real]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", real[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(warehouse, folder, "first")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + real[2:])
+    corpus_pipeline.main(["--input", folder, "--warehouse", warehouse.root, "--run-id", "first"])
+    assert f"corpus_zone.decontamination: {len(CLEAN)} rows" in capsys.readouterr().out
+
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(warehouse, folder, "second")
+    tables = corpus_pipeline.build(warehouse, folder, "first")
+    assert sorted(tables["decontamination"].read().select("doc_id", "text").collect()) == CLEAN
+    assert {row.doc_id for row in tables["packing"].read().collect()} == dict(CLEAN).keys()
