@@ -40,6 +40,12 @@ class Index:
         self.block_max = np.maximum.reduceat(self.weights, np.flatnonzero(starts_block))
         self.block_ends = self.postings[np.roll(starts_block, -1)]
 
+    def score(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The score of each given entry, however low, for one query of places in `terms`."""
+        wanted = np.unique(terms).astype(np.int64)[:, None] << 32 | entries
+        at = np.searchsorted(self.postings, wanted)
+        return (self.weights[at] * (self.postings[at] == wanted)).sum(axis=0)
+
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """Every query, entry and score of at least `threshold`, for queries given as pairs with places in `terms`."""
         pairs = np.sort(queries << 32 | terms)

@@ -2,8 +2,11 @@
 
 Items are indexed in fragments, and documents are read in passages that overlap by a fragment's length,
 so a copied fragment lies whole in some passage. Every passage is a query. BM25 ignores the order of
-words; for each item that it retrieves, runs of words then tell how much of the question and of the
-answer the document really holds. Words are runs of letters and digits, in any case.
+words; runs of words tell how much of the question and of the answer the document really holds.
+Words are runs of letters and digits, in any case.
+
+A partial or scattered quote can leak an item at any BM25 score, but not without sharing a run with it.
+So all runs are indexed too, and every item that shares one with a document is checked.
 
 The index goes to the documents, which are not shuffled. A benchmark too large for one index is dealt
 over several, each of which takes one pass.
@@ -12,6 +15,7 @@ over several, each of which takes one pass.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bm25
-from tallyhouse.llm.arrays import changes, distinct, locate, owners, ranges
+from tallyhouse.llm.arrays import changes, distinct, offsets_of, owners, ranges
 from tallyhouse.llm.corpus import ROW_BYTES, join_rows, map_batches, row_key, stored, texts
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, split_words
 from tallyhouse.operators.joins import union_all
@@ -58,7 +62,7 @@ _MATCHES = (
 class Criteria:
     """When an item is retrieved, and when it counts as leaked."""
 
-    # The least share of a fragment's BM25 weight that a passage must hold.
+    # The share of a fragment's BM25 weight at which a passage matches an item even if that has not leaked.
     threshold: float = 0.6
     # A word of the item overlaps if it lies in a run of so many words that the document has too.
     run_words: int = 5
@@ -70,11 +74,12 @@ class Criteria:
 def find_matches(
     docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_bytes: int = 8 << 20
 ) -> DataFrame:
-    """One row for each document and item that some passage retrieves.
+    """One row for each document and item that it leaks, or that one of its passages retrieves by BM25.
 
     It has `item_id`, the `passage_start` in words and `score` of the best passage, `question_overlap`,
-    `answer_overlap`, whether that makes the item `leaked`, `doc_id` and `row_key`. Repeats of a document
-    or of an item count once, and texts without words match nothing.
+    `answer_overlap`, whether that makes the item `leaked`, `doc_id` and `row_key`. Below the threshold,
+    the best passage is chosen among those that quote the item. Repeats of a document or of an item count
+    once, and texts without words match nothing.
 
     `items` have an `item_id`, and a `question` and an `answer` or else just a `text`. A text's answer is
     what follows its last question mark or "Answer:", or without that its last third. Each index is built
@@ -92,7 +97,7 @@ def find_matches(
     rows, found = texts(docs).select("doc_id", row_key().alias("row_key"), F.make_valid_utf8("text").alias("text")), []
     for number in range(n_indexes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_indexes)) == number)
-        benchmark = _Benchmark(share.coalesce(1).sortWithinPartitions(*items.columns).collect())
+        benchmark = _Benchmark(share.coalesce(1).sortWithinPartitions(*items.columns).collect(), criteria.run_words)
         found.append(stored(map_batches(rows, partial(_match_batch, benchmark, criteria), _MATCHES).distinct()))
     return union_all(found)
 
@@ -129,10 +134,46 @@ def _without_stop_words(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndar
     return words[stays], np.bincount(fragment[stays], minlength=len(lengths))
 
 
+class _Runs:
+    """Every run of `run_words` words in some items. A shorter item is one run."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, run_words: int):
+        counts = np.diff(offsets)
+        lengths = np.minimum(counts, run_words)
+        n_runs = (counts - lengths + 1) * (counts > 0)
+        starts, lengths = ranges(offsets[:-1], n_runs), np.repeat(lengths, n_runs)
+        self.different_lengths, hashes = np.unique(lengths).tolist(), np.zeros(len(starts), np.uint64)
+        for length in self.different_lengths:
+            hashes[lengths == length] = gram_hashes(words, length)[starts[lengths == length]]
+        self.hashes, examples, run = distinct(hashes)
+        self.lengths, self.starts = lengths[examples], starts[np.argsort(run)]
+        self.offsets = offsets_of(np.bincount(run))
+        self.starting_at = np.full(len(words), -1, np.int32)
+        self.starting_at[starts] = run
+
+    def find(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in some texts where a run starts, in order, and which run it is."""
+        found = [np.zeros((2, 0), np.int64)]
+        for length in self.different_lengths:
+            runs = pc.index_in(gram_hashes(words, length), pa.array(self.hashes)).fill_null(-1).to_numpy()
+            places = np.flatnonzero(runs >= 0)
+            places = places[places + length <= offsets[np.searchsorted(offsets, places, "right")]]
+            found.append(np.stack([places, runs[places]]))
+        places, runs = np.hstack(found)
+        order = np.argsort(places)
+        return places[order], runs[order]
+
+    def covered(self, runs: np.ndarray) -> np.ndarray:
+        """The places of the items' words that lie in any of the given runs."""
+        runs = np.unique(runs)
+        counts = self.offsets[runs + 1] - self.offsets[runs]
+        return np.unique(ranges(self.starts[ranges(self.offsets[runs], counts)], np.repeat(self.lengths[runs], counts)))
+
+
 class _Benchmark:
-    """Some items as hashed words, with the index of their fragments."""
+    """Some items as hashed words, with the indexes of their fragments and of their runs."""
 
-    def __init__(self, items: list[Row]):
+    def __init__(self, items: list[Row], run_words: int):
         words = _words(pa.array([item.text for item in items], pa.string()))
         self.ids, self.words, self.offsets = [item.item_id for item in items], words.hashes(), words.offsets
         asked = _words(pa.array(list(map(self._question, items)), pa.string())).counts
@@ -148,6 +189,7 @@ class _Benchmark:
         self.item_of_fragment = part // 2
         lengths = (parts[part] + ranges(0, n_fragments)) // n_fragments[part]
         self.index = bm25.Index(*_without_stop_words(self.words, lengths))
+        self.runs = _Runs(self.words, self.offsets, run_words)
 
     @staticmethod
     def _question(item: Row) -> str:
@@ -156,16 +198,30 @@ class _Benchmark:
         marked = _ANSWER_MARK.match(item.text)
         return marked[0] if marked else ""
 
-    def verify(self, item: int, document: np.ndarray, criteria: Criteria) -> dict:
-        """How much of an item's question and answer stands in a document."""
-        words = self.words[self.offsets[item] : self.offsets[item + 1]]
-        length = min(criteria.run_words, len(words))
-        is_found = locate(np.sort(gram_hashes(document, length)), gram_hashes(words, length)) >= 0
-        overlaps = np.convolve(is_found, np.ones(length, bool))
-        question, answer = (part.sum() / max(len(part), 1) for part in np.split(overlaps, [self.question_words[item]]))
-        is_long = overlaps.sum() >= min(criteria.min_words, len(words))
-        leaked = bool(is_long and max(question, answer) >= criteria.min_overlap)
-        return {"item_id": self.ids[item], "question_overlap": question, "answer_overlap": answer, "leaked": leaked}
+    def verify(self, retrieved: np.ndarray, runs: np.ndarray, criteria: Criteria) -> Iterator[tuple[int, dict]]:
+        """How much of question and answer a document with these runs holds, for each item retrieved or leaked."""
+        covered = self.runs.covered(runs)
+        owner = np.searchsorted(self.offsets, covered, "right") - 1
+        items, is_asked = np.union1d(owner, retrieved), covered < self.offsets[owner] + self.question_words[owner]
+        in_question, in_answer = (
+            np.bincount(np.searchsorted(items, owner[part]), minlength=len(items)) for part in (is_asked, ~is_asked)
+        )
+        n_words, n_asked = self.offsets[items + 1] - self.offsets[items], self.question_words[items]
+        question, answer = in_question / np.maximum(n_asked, 1), in_answer / np.maximum(n_words - n_asked, 1)
+        is_long = in_question + in_answer >= np.minimum(criteria.min_words, n_words)
+        leaked = is_long & (np.maximum(question, answer) >= criteria.min_overlap)
+        for at in np.flatnonzero(leaked | np.isin(items, retrieved)):
+            overlaps = {"question_overlap": question[at], "answer_overlap": answer[at]}
+            yield items[at], {"item_id": self.ids[items[at]], "leaked": bool(leaked[at])} | overlaps
+
+    def best_quote(self, item: int, terms: np.ndarray, places: np.ndarray, runs: np.ndarray) -> tuple[int, float]:
+        """The start and score of the best passage that quotes an item, in a document with `runs` at `places`."""
+        places = places[np.isin(runs, self.runs.starting_at[self.offsets[item] : self.offsets[item + 1]])]
+        starts = np.unique(places - places % FRAGMENT_WORDS)
+        fragments = np.arange(*np.searchsorted(self.item_of_fragment, [item, item + 1]))
+        passages = (terms[start : start + 2 * FRAGMENT_WORDS] for start in starts)
+        scores = np.round([self.index.score(passage[passage >= 0], fragments).max() for passage in passages], 9)
+        return starts[scores.argmax()], scores.max()
 
 
 def _match_batch(benchmark: _Benchmark, criteria: Criteria, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -183,10 +239,19 @@ def _match_batch(benchmark: _Benchmark, criteria: Criteria, batch: pa.RecordBatc
     scores = scores.round(9)
     best = np.lexsort((passages, -scores, items, rows))
     best = best[changes(rows[best], items[best])]
-    matches = [
-        {"passage_start": passages[hit] - words.offsets[row], "score": scores[hit]}
-        | benchmark.verify(items[hit], hashes[words.offsets[row] : words.offsets[row + 1]], criteria)
-        for hit, row in zip(best, rows[best])
-    ]
+    passages, scores, items, rows = passages[best], scores[best], items[best], rows[best]
+
+    run_places, runs = benchmark.runs.find(hashes, words.offsets)
+    run_offsets, matches, matched_rows = np.searchsorted(run_places, words.offsets), [], []
+    for row in np.union1d(rows, np.flatnonzero(np.diff(run_offsets))):
+        first, end = words.offsets[row : row + 2]
+        hits, shared = slice(*np.searchsorted(rows, [row, row + 1])), slice(*run_offsets[row : row + 2])
+        retrieved = dict(zip(items[hits], zip(passages[hits] - first, scores[hits])))
+        document = terms[first:end], run_places[shared] - first, runs[shared]
+        for item, match in benchmark.verify(items[hits], runs[shared], criteria):
+            start, score = retrieved.get(item) or benchmark.best_quote(item, *document)
+            matches.append(match | {"passage_start": start, "score": score})
+            matched_rows.append(row)
     columns = dict(zip(_MATCH.names, pa.RecordBatch.from_pylist(matches, _MATCH).columns))
-    return pa.record_batch(columns | {name: batch[name].take(rows[best]) for name in ("doc_id", "row_key")})
+    keys = {name: batch[name].take(pa.array(matched_rows, pa.int64())) for name in ("doc_id", "row_key")}
+    return pa.record_batch(columns | keys)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import bm25, decontamination, queries
-from tests.llm.samples import ODD_ROWS, assert_columns_kept, delivered, documents, edited, prose
+from tests.llm.samples import ODD_ROWS, assert_columns_kept, delivered, documents, edited, prose, words
 from tests.support import assert_same_rows
 
 # The benchmark items are made up.
@@ -58,6 +58,43 @@ def test_leaks_are_found_wherever_they_stand(spark, index_bytes):
     assert_same_rows(matches.select("doc_id", "item_id", "question_overlap", "answer_overlap", "leaked"), expected)
 
 
+def leaks_by_definition(rows, items, criteria):
+    for doc_id, text in rows:
+        for item_id, question, answer in items:
+            item, n_asked = f"{question} {answer}".split(), len(question.split())
+            length, covered = min(criteria.run_words, len(item)), np.zeros(len(item), bool)
+            for start in range(len(item) - length + 1):
+                covered[start : start + length] |= f" {' '.join(item[start : start + length])} " in f" {text} "
+            overlaps = [float(part.sum() / max(len(part), 1)) for part in np.split(covered, [n_asked])]
+            if covered.sum() >= min(criteria.min_words, len(item)) and max(overlaps) >= criteria.min_overlap:
+                yield doc_id, item_id, *overlaps
+
+
+@pytest.mark.parametrize("criteria", [decontamination.Criteria(), decontamination.Criteria(1.0, 3, 0.3, 6)])
+def test_partial_and_scattered_quotes_leak_as_if_every_item_were_verified(spark, criteria):
+    items, quotes = [], []
+    for size in (1, 4, *range(15, 61)):
+        item, cut = words(size, f"item {size}"), size - size // 3
+        items.append((size, " ".join(item[:cut]), " ".join(item[cut:])))
+        scattered = [word for start in range(0, size, 5) for word in item[start : start + 5] + words(70, start)]
+        quotes += [item[:cut], item[cut:], item[size // 4 : -size // 4], item[-10:], item[-9:], scattered]
+    rows = [(number, " ".join(words(number % 50, number) + quote)) for number, quote in enumerate(quotes)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, question string, answer string")
+    leaks = decontamination.find_matches(documents(spark, rows), benchmark, criteria).where("leaked")
+    expected = list(leaks_by_definition(rows, items, criteria))
+    assert_same_rows(leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap"), expected)
+
+
+def test_a_quote_of_stop_words_leaks_but_no_run_spans_two_documents(spark):
+    common = words(10, "common answer")
+    items = [(number, f"{prose(12, number)}? {' '.join(common)}") for number in range(8)]
+    rows = [(1, " ".join(["x"] * 70 + common)), (2, " ".join(common[:9])), (3, common[9])]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    matches = decontamination.find_matches(documents(spark, rows).coalesce(1), benchmark)
+    expected = [(1, number, 64, 0.0, True) for number in range(8)]
+    assert_same_rows(matches.select("doc_id", "item_id", "passage_start", "score", "leaked"), expected)
+
+
 def test_only_leaking_rows_go_even_where_they_share_an_id(spark):
     rows = [(1, QUESTION, "yes"), (None, None, ANSWER)]
     items = spark.createDataFrame(rows, "item_id bigint, question string, answer string")
