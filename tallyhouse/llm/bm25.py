@@ -6,6 +6,8 @@ share of the entry that a query holds, with rare terms counting most, and one th
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from tallyhouse.llm.arrays import changes, distinct, offsets_of, owners, ranges, sum_by
@@ -17,11 +19,23 @@ _QUERIES_AT_ONCE = 2048
 _ROUNDING = 1e-9
 
 
+class Statistics(NamedTuple):
+    """Of a whole collection: its entries, their words, and how many entries hold each of some ascending terms."""
+
+    n_entries: int
+    n_words: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+
 class Index:
     """Posting lists by term, each cut into blocks and closed by a posting for the entry after the last."""
 
-    def __init__(self, words: np.ndarray, lengths: np.ndarray, block_size: int = 8):
-        """Index consecutive entries of the given `lengths`, from the hashes of their words."""
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, block_size: int = 8, whole: Statistics | None = None):
+        """Index consecutive entries of the given `lengths`, from the hashes of their words.
+
+        If they are only a share of a collection, they are weighted by the statistics of the `whole`.
+        """
         self.n_entries = len(lengths)
         self.terms, _, term = distinct(words)
         closing = np.arange(len(self.terms)) << 32 | self.n_entries
@@ -30,8 +44,9 @@ class Index:
         is_closing, list_sizes = self.entries == self.n_entries, np.bincount(term)
         self.list_starts = offsets_of(list_sizes)[:-1]
 
-        rarity = np.log((self.n_entries + 1) / (list_sizes - 0.5))
-        relative_length = np.append(lengths, 0)[self.entries] * self.n_entries / max(len(words), 1)
+        whole = whole or Statistics(self.n_entries, len(words), self.terms, list_sizes - 1)
+        rarity = np.log((whole.n_entries + 1) / (whole.holders[np.searchsorted(whole.terms, self.terms)] + 0.5))
+        relative_length = np.append(lengths, 0)[self.entries] * whole.n_entries / max(whole.n_words, 1)
         weights = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
         self.weights = weights / sum_by(self.entries, weights, self.n_entries + 1)[self.entries] * ~is_closing
         self.list_max = np.maximum.reduceat(self.weights, self.list_starts)[term] * ~is_closing

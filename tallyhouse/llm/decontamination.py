@@ -9,7 +9,8 @@ A partial or scattered quote can leak an item at any BM25 score, but not without
 So all runs are indexed too, and every item that shares one with a document is checked.
 
 The index goes to the documents, which are not shuffled. A benchmark too large for one index is dealt
-over several, each of which takes one pass.
+over several, each of which takes one pass. Stop words, rarities and the mean length are counted over the
+whole benchmark, so the matches and their scores do not depend on how it is dealt.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bm25
-from tallyhouse.llm.arrays import changes, distinct, offsets_of, owners, ranges
+from tallyhouse.llm.arrays import changes, distinct, offsets_of, owners, ranges, sort_with_order
 from tallyhouse.llm.corpus import ROW_BYTES, join_rows, map_batches, row_key, stored, texts
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, split_words
 from tallyhouse.operators.joins import union_all
@@ -42,6 +43,7 @@ _MIN_TERMS = 5
 _WIDE_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _ANSWER_MARK = re.compile(r"(?s:.*)(?:\?|(?=\b(?:answer|solution)\s*:))", re.IGNORECASE)
 
+_ITEMS = "item_id bigint, key bigint, question_words bigint, fragments array<array<bigint>>"
 _MATCH = pa.schema(
     {
         "item_id": pa.int64(),
@@ -93,11 +95,18 @@ def find_matches(
         text, question = F.concat_ws(" ", "text"), F.lit(None).cast("string")
     items = items.select(F.col("item_id").cast("bigint"), text.alias("text"), question.alias("question")).distinct()
     n_indexes = (items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // index_bytes + 1
+    items = _with_terms(stored(map_batches(items.withColumn("key", F.xxhash64("item_id", "text")), _cut_items, _ITEMS)))
+    fragments = items.select(F.explode("terms").alias("terms"))
+    totals = fragments.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
+    holders = stored(_holders(fragments))
 
     rows, found = texts(docs).select("doc_id", row_key().alias("row_key"), F.make_valid_utf8("text").alias("text")), []
     for number in range(n_indexes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_indexes)) == number)
-        benchmark = _Benchmark(share.coalesce(1).sortWithinPartitions(*items.columns).collect(), criteria.run_words)
+        share = items.where(F.pmod("key", F.lit(n_indexes)) == number)
+        own = holders.join(share.select(F.explode(F.flatten("terms")).alias("term")), "term", "left_semi").toArrow()
+        terms, order = sort_with_order(own["term"].to_numpy().view(np.uint64))
+        whole = bm25.Statistics(*totals, terms, own["count"].to_numpy()[order])
+        benchmark = _Benchmark(share.toArrow().sort_by("key"), whole, criteria.run_words)
         found.append(stored(map_batches(rows, partial(_match_batch, benchmark, criteria), _MATCHES).distinct()))
     return union_all(found)
 
@@ -124,14 +133,64 @@ def _words(contents: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(pc.utf8_lower(contents), _WIDE_SEPARATORS, " "), NOT_ALPHANUMERIC)
 
 
-def _without_stop_words(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Stop words say little about a match, but every passage would have to walk their long posting lists."""
-    term, fragment = distinct(words)[2], owners(lengths)
-    postings = distinct(term << 32 | fragment)[1]
-    is_stop = (np.bincount(term[postings]) > max(_STOP_SHARE * len(lengths), _STOP_FRAGMENTS))[term]
-    n_others = np.bincount(fragment[postings[~is_stop[postings]]], minlength=len(lengths))
-    stays = ~is_stop | (n_others < _MIN_TERMS)[fragment]
-    return words[stays], np.bincount(fragment[stays], minlength=len(lengths))
+def _question(item: dict) -> str:
+    if item["question"] is not None:
+        return item["question"]
+    marked = _ANSWER_MARK.match(item["text"])
+    return marked[0] if marked else ""
+
+
+def _cut_items(items: pa.RecordBatch) -> pa.RecordBatch:
+    """Each item as `fragments` of hashed words, and how many of those words are its question."""
+    words = _words(items["text"])
+    asked = _words(pa.array(list(map(_question, items.to_pylist())), pa.string())).counts
+    is_given = items["question"].is_valid().to_numpy(zero_copy_only=False)
+    is_marked = is_given | (asked > 0) & (asked < words.counts)
+    question_words = np.where(is_marked, asked, words.counts - words.counts // 3)
+
+    apart = np.minimum(question_words, words.counts - question_words) >= _STANDS_ALONE_WORDS
+    first_part = np.where(apart, question_words, words.counts)
+    parts = np.column_stack([first_part, words.counts - first_part]).ravel()
+    n_fragments = -(-parts // FRAGMENT_WORDS)
+    part = np.repeat(np.arange(len(parts)), n_fragments)
+    lengths = (parts[part] + ranges(0, n_fragments)) // n_fragments[part]
+    fragments = pa.ListArray.from_arrays(offsets_of(lengths), words.hashes().view(np.int64))
+    return pa.record_batch(
+        {
+            "item_id": items["item_id"],
+            "key": items["key"],
+            "question_words": question_words,
+            "fragments": pa.ListArray.from_arrays(offsets_of(n_fragments)[::2], fragments),
+        }
+    )
+
+
+def _holders(fragments: DataFrame) -> DataFrame:
+    """Each `term`, with the `count` of the fragments that hold it."""
+    return fragments.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+
+
+def _with_terms(items: DataFrame) -> DataFrame:
+    """Add the `terms` of each fragment, which are its words without the stop words.
+
+    Stop words say little about a match, but every passage would have to walk their long posting lists.
+    There are fewer than `FRAGMENT_WORDS / _STOP_SHARE` of them, however large the benchmark is.
+    """
+    fragments = items.select(F.explode("fragments").alias("terms"))
+    common = _holders(fragments).where(F.col("count") > max(_STOP_SHARE * fragments.count(), _STOP_FRAGMENTS))
+    stop_words = [row.term for row in common.collect()]
+
+    def terms(fragment: Column) -> Column:
+        others = F.filter(fragment, lambda word: ~word.isin(stop_words))
+        return F.when(F.size(F.array_distinct(others)) < _MIN_TERMS, fragment).otherwise(others)
+
+    return items.withColumn("terms", F.transform("fragments", terms))
+
+
+def _flattened(items: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in some items' fragments end to end, and how many each fragment has."""
+    fragments = items.combine_chunks().flatten()
+    return fragments.flatten().to_numpy().view(np.uint64), fragments.value_lengths().to_numpy().astype(np.int64)
 
 
 class _Runs:
@@ -173,30 +232,13 @@ class _Runs:
 class _Benchmark:
     """Some items as hashed words, with the indexes of their fragments and of their runs."""
 
-    def __init__(self, items: list[Row], run_words: int):
-        words = _words(pa.array([item.text for item in items], pa.string()))
-        self.ids, self.words, self.offsets = [item.item_id for item in items], words.hashes(), words.offsets
-        asked = _words(pa.array(list(map(self._question, items)), pa.string())).counts
-        is_given = np.array([item.question is not None for item in items], bool)
-        is_marked = is_given | (asked > 0) & (asked < words.counts)
-        self.question_words = np.where(is_marked, asked, words.counts - words.counts // 3)
-
-        apart = np.minimum(self.question_words, words.counts - self.question_words) >= _STANDS_ALONE_WORDS
-        first_part = np.where(apart, self.question_words, words.counts)
-        parts = np.column_stack([first_part, words.counts - first_part]).ravel()
-        n_fragments = -(-parts // FRAGMENT_WORDS)
-        part = np.repeat(np.arange(len(parts)), n_fragments)
-        self.item_of_fragment = part // 2
-        lengths = (parts[part] + ranges(0, n_fragments)) // n_fragments[part]
-        self.index = bm25.Index(*_without_stop_words(self.words, lengths))
-        self.runs = _Runs(self.words, self.offsets, run_words)
-
-    @staticmethod
-    def _question(item: Row) -> str:
-        if item.question is not None:
-            return item.question
-        marked = _ANSWER_MARK.match(item.text)
-        return marked[0] if marked else ""
+    def __init__(self, items: pa.Table, whole: bm25.Statistics, run_words: int):
+        words, lengths = _flattened(items["fragments"])
+        n_fragments = pc.list_value_length(items["fragments"]).to_numpy()
+        self.ids, self.question_words = items["item_id"].to_pylist(), items["question_words"].to_numpy()
+        self.offsets, self.item_of_fragment = offsets_of(lengths)[offsets_of(n_fragments)], owners(n_fragments)
+        self.index = bm25.Index(*_flattened(items["terms"]), whole=whole)
+        self.runs = _Runs(words, self.offsets, run_words)
 
     def verify(self, retrieved: np.ndarray, runs: np.ndarray, criteria: Criteria) -> Iterator[tuple[int, dict]]:
         """How much of question and answer a document with these runs holds, for each item retrieved or leaked."""

@@ -95,6 +95,15 @@ def test_a_quote_of_stop_words_leaks_but_no_run_spans_two_documents(spark):
     assert_same_rows(matches.select("doc_id", "item_id", "passage_start", "score", "leaked"), expected)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    items = [(number, f"{prose(4, number % 2)} {prose(12 + 2 * number, f'item {number}')}") for number in range(14)]
+    docs = documents(spark, [(number, edited(text, 1 + number // 2, number)) for number, text in items])
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    in_one = decontamination.find_matches(docs, benchmark).collect()
+    assert any(0.6 < match.score < 1 for match in in_one)
+    assert_same_rows(decontamination.find_matches(docs, benchmark, index_bytes=1200), list(map(tuple, in_one)))
+
+
 def test_only_leaking_rows_go_even_where_they_share_an_id(spark):
     rows = [(1, QUESTION, "yes"), (None, None, ANSWER)]
     items = spark.createDataFrame(rows, "item_id bigint, question string, answer string")
