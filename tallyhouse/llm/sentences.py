@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import binary_array, changes, cut_long, offsets_of, text_bytes
+from tallyhouse.llm.arrays import binary_array, changes, cut_long, offsets_of, sort_with_order, text_bytes
 
 # A longer run of letters, as in a script without blanks, is read as several words.
 _MAX_WORD_BYTES = 32
@@ -33,6 +33,25 @@ class Sentences:
     sentence_of_word: np.ndarray
     offsets: np.ndarray
 
+    def neighbours(self) -> Pairs:
+        """Each word joined with the next one in its sentence."""
+        places = np.flatnonzero(np.diff(self.sentence_of_word) == 0).astype(np.int32)
+        keys, order = sort_with_order(self.words[places] * np.int64(len(self.vocabulary)) + self.words[places + 1])
+        is_new, pairs = changes(keys), np.empty(len(keys), np.int32)
+        pairs[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        examples = places[order[is_new]]
+        halves = (self.vocabulary.take(self.words[examples + step]) for step in (0, 1))
+        return Pairs(pc.binary_join_element_wise(*halves, b""), pairs, places)
+
+
+@dataclass(frozen=True)
+class Pairs:
+    """The word at `places[i]` and the next one read `vocabulary[pairs[i]]` without the blank between them."""
+
+    vocabulary: pa.Array
+    pairs: np.ndarray
+    places: np.ndarray
+
 
 def read_sentences(texts: pa.Array) -> Sentences:
     """A sentence ends with its line, or at a full stop, question mark or exclamation mark before a blank."""

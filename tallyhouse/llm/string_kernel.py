@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,15 @@ N_FEATURES = 1 << _FEATURE_BITS
 _GAP_BITS = 4
 _CHUNK_BYTES = 1 << 13
 _NEWTON_STEPS = 25
+_ROUNDING = 1e-4
+
+
+def _marked(words: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(b"\x02", words.cast(pa.binary()), b"\x03", b"").view(pa.string())
+
+
+def _characters(words: pa.Array) -> np.ndarray:
+    return np.frombuffer(text_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
 
 
 @dataclass(frozen=True)
@@ -32,16 +43,21 @@ class SubsequenceKernel:
     decay: float = 0.7
     max_gaps: int = 2
 
+    def _patterns(self) -> list[tuple[int, ...]]:
+        return [(0, *rest) for rest in combinations(range(1, self.length + self.max_gaps), self.length - 1)]
+
+    def _codes(self, characters: np.ndarray) -> list[np.ndarray]:
+        """For each rank in a subsequence, what the characters contribute to its feature by exclusive or."""
+        hashes = (mix(characters.astype(np.uint64) + np.uint64(rank + 1 << 32)) for rank in range(self.length))
+        return [hashed.view(np.int64) & N_FEATURES - 1 for hashed in hashes]
+
     def features(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """The words' feature vectors of unit length, some words at a time: which ones, then word, feature, value."""
-        patterns = [(0, *rest) for rest in combinations(range(1, self.length + self.max_gaps), self.length - 1)]
-        marked = pc.binary_join_element_wise(b"\x02", words.cast(pa.binary()), b"\x03", b"").view(pa.string())
+        patterns, marked = self._patterns(), _marked(words)
         for part in bounded_slices(pc.binary_length(marked).to_numpy(), _CHUNK_BYTES):
             lengths = pc.utf8_length(marked[part]).to_numpy()
-            characters = np.frombuffer(text_bytes(marked[part])[0].tobytes().decode().encode("utf-32-le"), "<u4")
-            characters = np.append(characters, np.zeros(self.length + self.max_gaps, np.uint32)).astype(np.uint64)
-            hashes = (mix(characters + np.uint64(rank + 1 << 32)) for rank in range(self.length))
-            codes = [(hashed.view(np.int64) & N_FEATURES - 1) << _GAP_BITS for hashed in hashes]
+            characters = np.append(_characters(marked[part]), np.zeros(self.length + self.max_gaps, np.uint32))
+            codes = [code << _GAP_BITS for code in self._codes(characters)]
             word, room = owners(lengths) << _FEATURE_BITS + _GAP_BITS, -ranges(-lengths, lengths)
             fitting = {span: np.flatnonzero(room > span) for span in {pattern[-1] for pattern in patterns}}
             occurrences = []
@@ -59,6 +75,25 @@ class SubsequenceKernel:
             word = keys >> _FEATURE_BITS
             yield part, word, keys & N_FEATURES - 1, values / np.sqrt(np.bincount(word, values**2))[word]
 
+    def upper_bounds(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """At least the product of each word's feature vector with `weights`, at a fraction of its cost.
+
+        Only the vector's length needs the occurrences sorted, and it is least if no subsequence repeats.
+        """
+        lengths, bounds = pc.utf8_length(words.view(pa.string())).to_numpy() + 2, np.zeros(len(words), np.float32)
+        for length in np.unique(lengths[lengths >= self.length]).tolist():
+            same, patterns = np.flatnonzero(lengths == length), [at for at in self._patterns() if at[-1] < length]
+            for part in np.array_split(same, min(len(same) * length // (8 * _CHUNK_BYTES) + 1, len(same))):
+                characters = _characters(_marked(words.take(part))).reshape(-1, length).T.ravel()
+                codes = [code.astype(np.int32).reshape(length, -1) for code in self._codes(characters)]
+                total, squares = 0, 0
+                for pattern in patterns:
+                    count, value = length - pattern[-1], self.decay ** (pattern[-1] + 1 - self.length)
+                    feature = reduce(xor, (code[offset : offset + count] for code, offset in zip(codes, pattern)))
+                    total, squares = total + value * weights.take(feature).sum(axis=0), squares + count * value**2
+                bounds[part] = np.maximum(total, 0) / np.sqrt(squares)
+        return bounds
+
     def by_feature(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All of `features` for a few words, sorted by feature: word, feature, value."""
         chunks = [(word + part.start, feature, value) for part, word, feature, value in self.features(words)]
@@ -93,13 +128,25 @@ class KernelMachine:
         margins = np.full(len(words), self.bias)
         if not self.landmarks:
             return margins
-        landmark, feature, value = self.kernel.by_feature(pa.array(self.landmarks))
-        weights = np.zeros(N_FEATURES, np.float32)
-        np.add.at(weights, feature, (value * np.array(self.coefficients)[landmark]).astype(np.float32))
+        weights = self._weights()
         for part, word, feature, value in self.kernel.features(words):
             margins[part] += np.bincount(word, value * weights[feature], part.stop - part.start)
         return margins
 
+    def positive_margins(self, words: pa.Array) -> np.ndarray:
+        """Those of `margins` that are positive, and minus infinity for the others. Faster where few are positive."""
+        bounds = self.kernel.upper_bounds(words, self._weights()) if self.landmarks else np.zeros(len(words))
+        possible, margins = np.flatnonzero(self.bias + bounds > -_ROUNDING), np.full(len(words), -np.inf)
+        exact = self.margins(words.take(possible))
+        margins[possible[exact > 0]] = exact[exact > 0]
+        return margins
+
+    def _weights(self) -> np.ndarray:
+        landmark, feature, value = self.kernel.by_feature(pa.array(self.landmarks))
+        weights = np.zeros(N_FEATURES, np.float32)
+        np.add.at(weights, feature, (value * np.array(self.coefficients)[landmark]).astype(np.float32))
+        return weights
+
 
 def fit_machine(
     kernel: SubsequenceKernel, landmarks: pa.Array, words: pa.Array, is_positive: np.ndarray, costs: np.ndarray

@@ -4,6 +4,9 @@ A sentence is as toxic as its worst word. So all words of a clean sentence are c
 a *witness*. Training alternates between fitting the machine to the witnesses and the hardest clean words,
 and choosing both anew. A logistic curve then turns a text's worst margins into a probability.
 
+Every two neighbours in a sentence are also read as one word, which counts where its margin is positive and
+above both of theirs. That finds an insult split by a blank, and one made of two harmless words.
+
 Labels may be given for single sentences or for longer texts. The toxic sentences of a toxic text are
 those with a *suspect* word: one that, like the words it resembles, is hardly ever seen in clean texts.
 """
@@ -17,7 +20,7 @@ import pyarrow as pa
 
 from tallyhouse.llm.arrays import changes, owners, ranges
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
-from tallyhouse.llm.sentences import Sentences, read_sentences
+from tallyhouse.llm.sentences import Pairs, Sentences, read_sentences
 from tallyhouse.llm.string_kernel import N_FEATURES, KernelMachine, SubsequenceKernel, fit_machine
 
 _ALTERNATIONS = 4
@@ -39,11 +42,13 @@ class ToxicityModel:
     curve: list[float]
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The probability that each text is toxic, and its worst word if that has a positive margin."""
+        """The probability that each text is toxic, and its worst word or joined pair if that has a positive margin."""
         sentences = read_sentences(texts)
-        features, worst = _pool(sentences, self.machine.margins(sentences.vocabulary))
+        joined = sentences.neighbours()
+        vocabulary = pa.concat_arrays([sentences.vocabulary, joined.vocabulary])
+        features, worst = _pool(sentences, joined, _margins(self.machine, sentences, joined))
         scores = sigmoid(features @ self.curve) * (np.diff(sentences.offsets) > 0)
-        return scores, sentences.vocabulary.take(pa.array(worst, mask=features[:, 0] <= 0)).cast(pa.string())
+        return scores, vocabulary.take(pa.array(worst, mask=features[:, 0] <= 0)).cast(pa.string())
 
 
 def fit_model(
@@ -51,28 +56,38 @@ def fit_model(
 ) -> ToxicityModel:
     """Fit a sample in which each text stands for its weight in others. If no word tells, all get the toxic share."""
     sentences = read_sentences(texts)
-    vocabulary, text = sentences.vocabulary, owners(np.diff(sentences.offsets))
-    pairs = np.sort(text << 32 | sentences.words)
-    pairs = pairs[changes(pairs)]
-    in_all = np.bincount(pairs & 0xFFFFFFFF)
-    in_toxic = np.bincount(pairs[is_toxic[pairs >> 32]] & 0xFFFFFFFF, minlength=len(vocabulary))
+    joined, text = sentences.neighbours(), owners(np.diff(sentences.offsets)).astype(np.int32)
+    in_toxic, in_all = _count_texts(text, sentences.words, is_toxic)
     is_clean = in_toxic < _CLEAN_SHARE * in_all
-    if is_clean.all() or not is_clean.any():
+    pair_in_toxic, pair_in_all = _count_texts(text[joined.places], joined.pairs, is_toxic)
+    is_clean_pair = pair_in_toxic < _CLEAN_SHARE * pair_in_all
+    # Most pairs are rare, so they lean on the toxic share of all pairs.
+    leaning = pair_in_toxic.sum() / max(pair_in_all.sum(), 1)
+    is_suspect_pair = pair_in_toxic + 2 * leaning >= _SUSPECT_SHARE * (pair_in_all + 2)
+    if (is_clean.all() and not is_suspect_pair.any()) or not is_clean.any():
         log_odds = float(np.log((weights @ is_toxic + 1) / (weights @ ~is_toxic + 2)))
         return ToxicityModel(KernelMachine(kernel, [], [], -1.0), [0.0, 0.0, 0.0, 0.0, log_odds])
 
-    suspicion = _suspicion(vocabulary, in_toxic, in_all, kernel.length)
+    suspicion = _suspicion(sentences.vocabulary, in_toxic, in_all, kernel.length)
+    # A suspect pair testifies unless one of its words is suspect itself.
+    phrases = np.flatnonzero(is_suspect_pair[joined.pairs])
+    phrases = phrases[_greater_half(sentences, joined.places[phrases], suspicion) < _SUSPECT_SHARE]
+    has_phrase = np.isin(np.arange(len(texts)), text[joined.places[phrases]])
+    phrases = joined.pairs[phrases] + len(sentences.vocabulary)
     places = np.flatnonzero(is_toxic[text] & ~is_clean[sentences.words])
     words, sentence = sentences.words[places], sentences.sentence_of_word[places]
     is_suspect = suspicion[words] >= _SUSPECT_SHARE
-    in_toxic_sentence = np.isin(sentence, sentence[is_suspect | _is_greatest(text[places], suspicion[words])])
+    is_likeliest = _is_greatest(text[places], suspicion[words]) & ~has_phrase[text[places]]
+    in_toxic_sentence = np.isin(sentence, sentence[is_suspect | is_likeliest])
 
     clean, margins = np.flatnonzero(is_clean), suspicion
     negatives = np.union1d(_top(clean, in_all, _MAX_WORDS // 2), clean[:: 2 * len(clean) // _MAX_WORDS + 1])
+    vocabulary = pa.concat_arrays([sentences.vocabulary, joined.vocabulary])
+    is_clean, in_all = np.append(is_clean, is_clean_pair), np.append(in_all, pair_in_all)
     for _ in range(_ALTERNATIONS):
         negatives = np.append(negatives, _top(clean[~np.isin(clean, negatives)], margins, _MAX_WORDS))
         testifies = in_toxic_sentence & (is_suspect | _is_greatest(sentence, margins[words]))
-        times = np.bincount(words[testifies], minlength=len(vocabulary))
+        times = np.bincount(np.append(words[testifies], phrases))
         witnesses = _top(np.flatnonzero(times), times, _MAX_WORDS)
         landmarks = np.append(witnesses[: n_landmarks // 2], _top(negatives, margins, n_landmarks))[:n_landmarks]
         disguised = _disguise(vocabulary.take(witnesses[times[witnesses] >= _WELL_ATTESTED]))
@@ -80,12 +95,31 @@ def fit_model(
         costs = _COST * np.sqrt(np.concatenate([in_all[negatives], times[witnesses], np.full(len(disguised), 0.25)]))
         is_positive = np.arange(len(examples)) >= len(negatives)
         machine = fit_machine(kernel, vocabulary.take(landmarks), examples, is_positive, costs)
-        margins = machine.margins(vocabulary)
+        margins = _margins(machine, sentences, joined)
+        clean = np.flatnonzero(is_clean & np.isfinite(margins))
 
-    curve = fit_logistic(_pool(sentences, margins)[0], is_toxic, weights / weights.mean(), _PRIOR_CURVE)
+    curve = fit_logistic(_pool(sentences, joined, margins)[0], is_toxic, weights / weights.mean(), _PRIOR_CURVE)
     return ToxicityModel(machine, curve.tolist())
 
 
+def _count_texts(text: np.ndarray, words: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In how many toxic texts each word occurs, and in how many of all."""
+    keys = text.astype(np.int64) << 32 | words
+    keys.sort()
+    keys = keys[changes(keys)]
+    in_all = np.bincount(keys & 0xFFFFFFFF).astype(np.int32)
+    return np.bincount(keys[is_toxic[keys >> 32]] & 0xFFFFFFFF, minlength=len(in_all)).astype(np.int32), in_all
+
+
+def _margins(machine: KernelMachine, sentences: Sentences, joined: Pairs) -> np.ndarray:
+    """The margins of the different words, followed by those of the different pairs."""
+    return np.append(machine.margins(sentences.vocabulary), machine.positive_margins(joined.vocabulary))
+
+
+def _greater_half(sentences: Sentences, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.maximum(values[sentences.words[places]], values[sentences.words[places + 1]])
+
+
 def _suspicion(vocabulary: pa.Array, in_toxic: np.ndarray, in_all: np.ndarray, length: int) -> np.ndarray:
     """The toxic share of each word's texts. A rare word leans on its substring with the greatest such share."""
     substrings = SubsequenceKernel(length, max_gaps=0)
@@ -115,12 +149,17 @@ def _disguise(witnesses: pa.Array) -> pa.Array:
     return pa.array(disguised[:_MAX_DISGUISES], pa.binary())
 
 
-def _pool(sentences: Sentences, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pool(sentences: Sentences, joined: Pairs, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text, what the curve takes, and its worst word. A long text has more chances of a high margin."""
     n_words = np.diff(sentences.offsets)
     places = np.flatnonzero((margins > -1)[sentences.words])
-    text, words = np.searchsorted(sentences.offsets, places, "right") - 1, sentences.words[places]
-    words, rank = words[np.lexsort((-margins[words], text))], ranges(0, np.bincount(text))
+    toxic = np.flatnonzero((margins[len(sentences.vocabulary) :] > 0)[joined.pairs])
+    pairs, starts = joined.pairs[toxic] + len(sentences.vocabulary), joined.places[toxic]
+    is_worse = margins[pairs] > _greater_half(sentences, starts, margins)
+    text = np.searchsorted(sentences.offsets, np.append(places, starts[is_worse]), "right") - 1
+    words = np.append(sentences.words[places], pairs[is_worse])
+    order = np.lexsort((-margins[words], text))
+    text, words, rank = text[order], words[order], ranges(0, np.bincount(text))
     greatest, worst = np.full((len(n_words), 3), -1.0), np.zeros(len(n_words), np.int64)
     greatest[text[rank < 3], rank[rank < 3]] = np.minimum(margins[words[rank < 3]], 1)
     worst[text[rank == 0]] = words[rank == 0]

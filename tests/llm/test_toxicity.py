@@ -66,6 +66,31 @@ def test_unseen_spellings_with_gaps_and_insertions_are_caught(spark, model):
     assert_same_rows(verdicts, [(label, label) for label, _ in rows])
 
 
+def test_insults_split_by_a_blank_are_caught_within_a_sentence(model):
+    halves = [(insult[:cut], insult[cut:]) for insult in INSULTS for cut in range(1, len(insult))]
+    scores, worst = model.judge(pa.array([f"{prose(5, head)} {head} {tail} {prose(3, 1)}" for head, tail in halves]))
+    assert (scores >= 0.5).all()
+    assert worst.to_pylist() == [head + tail for head, tail in halves]
+    assert (model.judge(pa.array(["stu. pid", "stu\npid", "stu", "", "pid"]))[0] < 0.5).all()
+
+
+def test_an_insult_of_two_harmless_words_is_learned(spark):
+    phrases = ["pond life", "pond water", "long life", "life pond"]
+    rows = [(number, f"{prose(4, number)} {phrases[number % 4]} {prose(4, -number)}.") for number in range(440)]
+    labels = spark.createDataFrame([(number, int(number % 4 == 0)) for number in range(400)], LABELS)
+    model = toxicity.train(documents(spark, rows), labels, n_landmarks=128)
+    scores, _ = model.judge(pa.array([text for _, text in rows[400:]]))
+    assert (scores >= 0.5).tolist() == [True, False, False, False] * 10
+
+
+def test_the_bound_loses_no_positive_margin():
+    machine = KernelMachine(SubsequenceKernel(), prose(80, "landmarks").split(), np.linspace(-2, 4, 80).tolist(), -0.3)
+    asked = pa.array([*prose(3000, "asked").split(), "", "kakakakakakaka"])
+    margins = machine.margins(asked)
+    assert (margins > 0).any()
+    assert machine.positive_margins(asked) == pytest.approx(np.where(margins > 0, margins, -np.inf))
+
+
 def test_whole_texts_are_read_and_odd_rows_stay(spark, model):
     toxic = [(9009, f"{prose(40_000, 5)} stupid worthless idiot"), (None, "pathetic idiot")]
     docs = documents(spark, ODD_ROWS + toxic)
