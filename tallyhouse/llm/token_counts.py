@@ -4,13 +4,15 @@ A text gets a blank in front and is cut into *pre-tokens*, each some blanks and
 next blank. A task puts the distinct pre-tokens of a batch into a trie. The forward score of a prefix,
 the cost of its best segmentation, depends on the prefix alone, so it is computed once per trie node.
 The node where a pre-token ends holds its token count, which every occurrence reuses. Nothing is shuffled.
+A very long pre-token has little to share, and gets the same search on its own, from end to end.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,14 +22,14 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import binary_array, cut_long, distinct, locate, offsets_of, text_bytes
+from tallyhouse.llm.arrays import binary_array, distinct, locate, offsets_of, text_bytes
 from tallyhouse.llm.corpus import map_batches, texts
 from tallyhouse.llm.words import BLANK
 
-# A longer pre-token is cut into several, between characters, which bounds the depth of the trie.
-MAX_PRE_TOKEN_BYTES = 256
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# A longer pre-token is searched outside the trie, which bounds the trie's depth.
+_MAX_TRIE_BYTES = 256
 # A forward score is a cost in millionths of a nat, followed by bits that count tokens and so break ties.
 _COST_UNITS = 1_000_000
 _COUNT_BITS = 9
@@ -87,7 +89,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, `n_bytes`, `n_pre_tokens`, `n_tokens` and `log_probability`.
 
     The tokens are those of the likeliest segmentation, and the fewest if several are equally likely.
-    A null or empty text has zeros throughout.
+    No token spans two pre-tokens, which may be of any length. A null or empty text has zeros throughout.
     """
     return map_batches(texts(docs), partial(_count_batch, vocabulary), _COUNTS, batch_bytes=8 << 20)
 
@@ -123,6 +125,40 @@ def forward_scores(vocabulary: Vocabulary, pre_tokens: pa.Array) -> tuple[np.nda
     return scores[:n_nodes], terminals
 
 
+def _search_each(vocabulary: Vocabulary, pre_tokens: pa.Array) -> Iterator[tuple[int, int]]:
+    """The cost and the token count of the best segmentation of each pre-token, however long."""
+    # These scores are Python integers, which leaves room for any count.
+    costs = [cost >> _COUNT_BITS << 64 | 1 if cost else 0 for cost in vocabulary.costs.tolist()]
+    steps, depths = {}, [0]
+    for edge, cost in zip(vocabulary.edges.tolist(), costs):
+        steps[edge] = len(depths) * 256, cost
+        depths.append(depths[edge // 256] + 1)
+    longest = max(depths)
+    for pre_token in pre_tokens:
+        # The latest bytes from last to first, each with the forward score before it.
+        recent, score = deque(maxlen=longest), 0
+        for byte in pre_token.as_py():
+            recent.appendleft((byte, score))
+            node, score = 0, math.inf
+            for earlier, before in recent:
+                if (step := steps.get(node + earlier)) is None:
+                    break
+                node, cost = step
+                if cost and before + cost < score:
+                    score = before + cost
+        yield divmod(score, 1 << 64)
+
+
+def _best_segmentations(vocabulary: Vocabulary, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The cost and the token count of each pre-token."""
+    is_long = pc.binary_length(pre_tokens).to_numpy() > _MAX_TRIE_BYTES
+    scores, terminals = forward_scores(vocabulary, pc.if_else(is_long, b"", pre_tokens))
+    costs, counts = np.divmod(scores[terminals], 1 << _COUNT_BITS)
+    if is_long.any():
+        costs[is_long], counts[is_long] = zip(*_search_each(vocabulary, pre_tokens.filter(is_long)))
+    return costs, counts
+
+
 def _count_batch(vocabulary: Vocabulary, batch: pa.RecordBatch) -> pa.RecordBatch:
     content = batch["text"].cast(pa.binary())
     n_bytes = pc.binary_length(content).to_numpy().astype(np.int64)
@@ -130,17 +166,17 @@ def _count_batch(vocabulary: Vocabulary, batch: pa.RecordBatch) -> pa.RecordBatc
     is_blank, is_start = data == BLANK, np.zeros(len(data) + 1, bool)
     is_start[1:-1] = is_blank[1:] & ~is_blank[:-1]
     is_start[bounds] = True
-    offsets = cut_long(data, np.flatnonzero(is_start), MAX_PRE_TOKEN_BYTES)
+    offsets = np.flatnonzero(is_start)
 
     encoded = binary_array(data, offsets).dictionary_encode()
-    scores, terminals = forward_scores(vocabulary, encoded.dictionary)
-    scores, firsts = scores[terminals][encoded.indices.to_numpy()], np.searchsorted(offsets, bounds)
+    costs, counts = _best_segmentations(vocabulary, encoded.dictionary)
+    occurrences, firsts = encoded.indices.to_numpy(), np.searchsorted(offsets, bounds)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_bytes": n_bytes,
             "n_pre_tokens": np.diff(firsts),
-            "n_tokens": np.diff(offsets_of(scores & (1 << _COUNT_BITS) - 1)[firsts]),
-            "log_probability": -np.diff(offsets_of(scores >> _COUNT_BITS)[firsts]) / _COST_UNITS,
+            "n_tokens": np.diff(offsets_of(counts[occurrences])[firsts]),
+            "log_probability": -np.diff(offsets_of(costs[occurrences])[firsts]) / _COST_UNITS,
         }
     )

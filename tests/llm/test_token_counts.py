@@ -11,10 +11,7 @@ from tests.support import assert_same_rows, plan
 
 
 def pre_tokens(text):
-    limit = token_counts.MAX_PRE_TOKEN_BYTES
-    for run in re.findall(rb" +[^ ]*", f" {text}".encode()) if text else []:
-        cuts = [len(run[:cut].decode(errors="ignore").encode()) for cut in range(0, len(run), limit)]
-        yield from (run[start:stop] for start, stop in zip(cuts, [*cuts[1:], len(run)]))
+    return re.findall(rb" +[^ ]*", f" {text}".encode()) if text else []
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +43,13 @@ def test_the_likeliest_segmentation_wins_and_then_the_shortest(spark):
     assert_same_rows(result, [(1, 3, 1, 2, -2.0), (2, 2, 1, 1, -2.0), (3, 5, 2, 4, -40.0)])
 
 
+def test_long_runs_without_a_blank_are_segmented_whole(spark, brute_force):
+    rows = list(enumerate(("information" * 1000)[:size] for size in (254, 255, 256, 257, 264, 11_000)))
+    rows += [(10, f"a {'日本語' * 300} b {'x=f(y);' * 300}")]
+    result = token_counts.count_tokens(documents(spark, rows), token_counts.load_vocabulary())
+    assert_same_rows(result, [(doc_id, *brute_force(text)) for doc_id, text in rows])
+
+
 def test_a_shared_prefix_is_scored_once():
     scores, terminals = token_counts.forward_scores(Vocabulary.from_scores({}), pa.array([b"tea", b"team", b"ten"]))
     assert len(scores) == len(["", "t", "te", "tea", "ten", "team"]) and len(set(terminals)) == 3
