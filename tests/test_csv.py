@@ -13,7 +13,7 @@ from tallyhouse.sources.csv_files import bad_records, check_records, read_record
 from tallyhouse.sources.schemas import conform, declare
 from tests.brute_force import read_csv
 from tests.samples import frame
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan, rows
 
 SCHEMA = declare(
     [
@@ -129,3 +129,25 @@ def test_unknown_types_and_modes_are_refused():
     for field in ({"name": "a", "type": "RECORD"}, {"name": "a", "type": "STRING", "mode": "REPEATED"}):
         with pytest.raises(ValueError, match="field a"):
             declare([field])
+
+
+def test_small_files_are_cut_into_records_without_sorting_or_shuffling_their_lines(spark, tmp_path):
+    for number in range(5):
+        (tmp_path / f"{number}.csv").write_text('h\n1,"a\nb"\n')
+    records = read_records(spark, [str(tmp_path)])
+    assert rows(records.drop("file_path")) == [(0, "h")] * 5 + [(1, '1,"a\nb"')] * 5
+    assert "Sort" not in plan(records) and "Exchange" not in plan(records)
+
+
+def test_odd_files_read_the_same_whole_and_by_lines(spark, tmp_path, monkeypatch):
+    mark = b"\xef\xbb\xbf"
+    contents = [b"", mark, mark + b"\n", mark + b"h\r\n1", b"\r\n\n", b"h\n\xff", b'h\n"open\n', "h\nÅ…\r\n".encode()]
+    for number, content in enumerate(contents):
+        (tmp_path / f"a b%2F{number}.csv").write_bytes(content)
+
+    def read():
+        return rows(read_records(spark, [str(tmp_path)]).withColumn("record", F.col("record").cast("binary")))
+
+    whole = read()
+    monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 0)
+    assert whole == read()
