@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from html import unescape
 
@@ -35,7 +35,7 @@ CELL_END = r"(?![^\t\n])"
 # Marks that stand for tags while a table is read. The page's own white space is only spaces by then.
 _CELL, _ROW, _TABLE_END, _CLOSED, _SPAN = "\t", "\t\n", "\t\n\n", "\r", "\f"
 _CLOSING_TAGS = {"/td", "/th", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
-_PAGES_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 19
 _TO_THE_END = 1 << 30
 
 # These two run in Arrow, whose patterns take linear time. Besides comments, scripts and styles, the
@@ -116,6 +116,17 @@ def _rewrite_pieces(texts: pa.Array, separator: str, rewrite: Callable[[str], st
     return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, rewritten), "")
 
 
+def _few_at_a_time(pages: pa.Array) -> Iterator[pa.Array]:
+    """The pages in runs of at most `_BYTES_AT_ONCE`, because reading copies them often. A larger page stands alone."""
+    start, held = 0, 0
+    for index, size in enumerate(pc.binary_length(pages).fill_null(0).to_pylist()):
+        if held and held + size > _BYTES_AT_ONCE:
+            yield pages[start:index]
+            start, held = index, 0
+        held += size
+    yield pages[start:]
+
+
 def grids(html: Column | str, first: int = 0, last: int | None = None) -> Column:
     """The grids of a page's tables from `first` to `last`, counted from 0, as an array.
 
@@ -126,12 +137,14 @@ def grids(html: Column | str, first: int = 0, last: int | None = None) -> Column
 
     def read_tables(pages: pa.Array) -> pa.Array:
         mark_tag, clean_cell, found = cache(_mark_tag), cache(_clean_cell), []
-        for start in range(0, max(len(pages), 1), _PAGES_AT_ONCE):
-            visible = pc.replace_substring_regex(pages.slice(start, _PAGES_AT_ONCE).fill_null(""), _HIDDEN, r"\1")
+        for some in _few_at_a_time(pages):
+            visible = pc.replace_substring_regex(some.fill_null(""), _HIDDEN, r"\1")
             tables = pc.list_slice(pc.split_pattern_regex(visible, _TABLE_START, max_splits=stop), first + 1, stop)
             flat = _rewrite_pieces(_rewrite_pieces(tables.flatten(), "<", mark_tag), "\t", clean_cell)
             filled = pa.array(map(_fill_spans, flat.to_pylist()), pa.string())
             found.append(pa.ListArray.from_arrays(tables.offsets, filled))
+        # Arrow's allocator would keep what it has freed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(found)
 
     return F.arrow_udf(read_tables, ArrayType(StringType()))(html)

@@ -61,6 +61,8 @@ _PARSED = {
 }
 # Set this to the number of cores if those tables come in too few row groups to occupy them.
 PARSE_TASKS = "spark.tallyhouse.parseTasks"
+# Spark would hand a Python worker 10,000 of their texts at once, and the worker holds several copies of a batch.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def _stacked_schema(sources: tuple[str, ...]) -> StructType:
@@ -89,6 +91,8 @@ class Inputs:
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
+        if self.spark.conf.get(_BATCH_SETTING, None) is None:
+            self.spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     @cached_property
     def warehouse(self) -> Warehouse | None:

@@ -3,13 +3,15 @@
 import random
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import html_text
 from tallyhouse.plans.weather.queries import html_table_scan
+from tallyhouse.sources.inputs import Inputs
 from tests.brute_force import read_html
-from tests.samples import frame
+from tests.samples import frame, input_folder
 from tests.support import assert_same_rows
 
 CASES = {
@@ -91,3 +93,17 @@ def test_stored_pages_read_as_a_tokenising_parser_reads_them(spark, folder):
         for row_idx, cells in enumerate(grid)
     ]
     assert_same_rows(html_table_scan(spark, folder), expected)
+
+
+def test_a_worker_is_handed_few_megabytes_of_pages_at_once(spark, tmp_path):
+    stored = [{"page_id": number, "html": "x" * 100_000} for number in range(200)]
+    pages = Inputs(spark.newSession(), input_folder(tmp_path, station_pages=stored)).pages()
+    batch_bytes = F.arrow_udf(lambda html: pa.array([html.nbytes] * len(html)), "bigint")
+    sizes = [size for (size,) in pages.select(batch_bytes("html")).collect()]
+    assert len(sizes) == 200 and max(sizes) < 5_000_000
+
+
+def test_pages_are_read_in_runs_of_bounded_size_and_none_is_cut():
+    pages = ["a" * 200_000, None, "b" * 200_000, "c" * 200_000, "d" * 900_000, "e", ""]
+    runs = [run.to_pylist() for run in html_text._few_at_a_time(pa.array(pages))]
+    assert runs == [pages[:3], pages[3:4], pages[4:5], pages[5:]]
