@@ -1,15 +1,17 @@
 """Scoring and dropping toxic documents with a string-kernel support vector machine (see `toxicity_model`).
 
-The model is fitted on a bounded sample of the labelled texts. It is a few kilobytes of landmark words,
+An executor fits the model on a bounded sample of the labelled texts. It is a few kilobytes of landmark words,
 travels with the tasks, and scores every word of every document in one scan without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from tallyhouse.operators.joins import union_all
 # A batch evaluates each of its different words once, so larger ones save work.
 _BATCH_BYTES = 8 << 20
 
+_SAMPLE = pa.schema({"key": pa.int64(), "toxic": pa.bool_(), "text": pa.string()})
+
 
 def train(
     docs: DataFrame,
@@ -54,11 +58,12 @@ def train(
             if row["size"] <= room:
                 room -= row["size"]
                 chosen.append(f"{row.key}L")
-    sample = drawn.where(f"key IN ({', '.join(chosen) or 'NULL'})").dropDuplicates(["key"]).toArrow().sort_by("key")
+    sample = drawn.where(f"key IN ({', '.join(chosen) or 'NULL'})").dropDuplicates(["key"])
 
-    is_toxic = np.array(sample["toxic"].to_pylist(), bool)
-    stands_for = [n_labelled.get(toxic, 0) / max((is_toxic == toxic).sum(), 1) for toxic in (True, False)]
-    return fit_model(sample["text"].combine_chunks(), is_toxic, np.where(is_toxic, *stands_for), kernel, n_landmarks)
+    # Fitting takes many times the sample's size in memory, so only the finished model leaves the executors.
+    fit = partial(_fit_sample, n_labelled, kernel, n_landmarks)
+    (fitted,) = sample.repartition(1).mapInArrow(fit, "model binary").collect() if chosen else next(fit([])).to_pylist()
+    return cloudpickle.loads(fitted["model"])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -78,6 +83,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return map_batches(rows, keep, rows.select("row").schema, batch_bytes=_BATCH_BYTES).select("row.*")
 
 
+def _fit_sample(
+    n_labelled: Mapping[bool, int], kernel: SubsequenceKernel, n_landmarks: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sample = pa.Table.from_batches([batch.cast(_SAMPLE) for batch in batches], _SAMPLE).sort_by("key")
+    is_toxic = np.array(sample["toxic"].to_pylist(), bool)
+    stands_for = [n_labelled.get(toxic, 0) / max((is_toxic == toxic).sum(), 1) for toxic in (True, False)]
+    model = fit_model(sample["text"].combine_chunks(), is_toxic, np.where(is_toxic, *stands_for), kernel, n_landmarks)
+    # The worker lives on and runs other tasks.
+    pa.default_memory_pool().release_unused()
+    yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+
+
 def _score_batch(model: ToxicityModel, batch: pa.RecordBatch) -> pa.RecordBatch:
     scores, worst = model.judge(batch["text"])
     return pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "worst_word": worst})

@@ -1,5 +1,6 @@
 """The insulting sentences are made up for the tests."""
 
+import os
 import random
 import zlib
 from collections import Counter
@@ -12,6 +13,7 @@ import pytest
 from tallyhouse.llm import queries, stages, toxicity
 from tallyhouse.llm.sentences import read_sentences
 from tallyhouse.llm.string_kernel import KernelMachine, SubsequenceKernel
+from tallyhouse.llm.toxicity_model import ToxicityModel
 from tests.llm.samples import ODD_ROWS, assert_columns_kept, delivered, documents, prose
 from tests.support import assert_same_rows, plan
 
@@ -127,3 +129,14 @@ def test_the_query_predicts_held_out_labels(spark, data_dir):
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in scores if row.held_out and row.doc_id in labels)
     assert len(scores) == len(delivered(folder))
     assert outcomes[1, 1] > 9 * outcomes[1, 0] and outcomes[0, 0] > 99 * outcomes[0, 1]
+
+
+def test_the_sample_is_fitted_outside_the_calling_process(spark, monkeypatch):
+    def name_process(texts, is_toxic, weights, kernel, n_landmarks):
+        return ToxicityModel(KernelMachine(kernel, sorted(texts.to_pylist()), [1.0, 2.0], 0.5), [float(os.getpid())])
+
+    monkeypatch.setattr(toxicity, "fit_model", name_process)
+    labels = spark.createDataFrame([(1, 1), (2, 0)], LABELS)
+    fitted = toxicity.train(documents(spark, [(1, "idiot"), (2, "friend")]), labels)
+    assert fitted.machine == KernelMachine(SubsequenceKernel(), ["friend", "idiot"], [1.0, 2.0], 0.5)
+    assert fitted.curve != [os.getpid()]
