@@ -77,6 +77,29 @@ def orphan_counts(foreign_keys: Mapping[str, tuple[DataFrame, DataFrame]]) -> Da
     return _row_per_audit(counts, foreign_keys)
 
 
+def row_changes(old: DataFrame, new: DataFrame, by: str) -> DataFrame:
+    """For each value of `by` under which the frames differ, the rows gained and lost: `n_added` and `n_removed`.
+
+    Rows compare whole, null equals null and repeats count. Only their SHA-256 digests are shuffled.
+    """
+    signed = union_all(
+        rows.select(by, _digest(rows.select(*old.columns)), F.lit(sign).alias("n"))
+        for rows, sign in ((old, -1), (new, 1))
+    )
+    n = F.col("n")
+    differing = signed.groupBy(by, "digest").agg(F.sum(n).alias("n")).where(n != 0)
+    gained, lost = (F.sum(F.greatest(count, F.lit(0))) for count in (n, -n))
+    return differing.groupBy(by).agg(gained.alias("n_added"), lost.alias("n_removed"))
+
+
+def _digest(rows: DataFrame) -> Column:
+    # By default JSON rounds times to milliseconds. It also blurs bytes that are not UTF-8, unlike the fingerprint.
+    exact_time = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    formats = {"timestampNTZFormat": exact_time, "timestampFormat": f"{exact_time}XXX"}
+    text = F.to_json(F.struct(*rows.columns, _fingerprint(rows)), formats)
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
+
 def _fingerprint(rows: DataFrame) -> Column:
     # The hash skips nulls, so each column also says whether it is one.
     return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("fingerprint")

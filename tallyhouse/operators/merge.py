@@ -15,6 +15,8 @@ from tallyhouse.session import checkpoint
 from tallyhouse.sources.tables import Stamp, Table
 
 _MAX_KEY_RANGES = 32
+# So many ids take an executor some 100 MB.
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def parts_of(rows: DataFrame, column: str) -> set[str]:
@@ -34,6 +36,17 @@ def key_ranges(rows: DataFrame, key: str) -> Column:
     return reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False))
 
 
+def keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of rows that are cheap to count, for a semi or anti join with a table.
+
+    Spark weighs only the smaller side of a join, but shuffling a table's whole rows costs far more than
+    sending ids to every executor. So a bounded number of ids is broadcast; other keys are left to Spark.
+    """
+    found = rows.select(*keys)
+    are_ids = [data_type for _, data_type in found.dtypes] == ["bigint"]
+    return F.broadcast(found) if are_ids and found.count() <= _MAX_BROADCAST_IDS else found
+
+
 def append_new(table: Table, rows: DataFrame) -> None:
     """Add the rows that the table does not hold yet, so that a replay changes nothing."""
     if table.exists():
@@ -58,7 +71,7 @@ class KeyedTable:
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The stored rows with the keys of `changes`, which has one row per key."""
         stored = self._stored_near(changes) if self.table.exists() else changes.limit(0)
-        return stored.join(changes.select(*self.keys), list(self.keys), "left_semi")
+        return stored.join(keys_of(changes, self.keys), list(self.keys), "left_semi")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], stamp: Stamp | None = None
@@ -89,7 +102,8 @@ class KeyedTable:
 
     def overwrite(self, changes: DataFrame) -> None:
         """Put `changes`, which has one row per key, in the place of the stored rows of those keys."""
-        self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(self.keys), "left_anti")))
+        keys = list(self.keys)
+        self.merge(changes, lambda stored, new: new.unionByName(stored.join(keys_of(new, keys), keys, "left_anti")))
 
     def _stored_near(self, changes: DataFrame) -> DataFrame:
         if self.partition_by:

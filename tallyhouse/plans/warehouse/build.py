@@ -89,7 +89,7 @@ class Build:
             elif name == STORES:
                 self._write_surveyed(table, STORE_SURVEY, dimensions.stores)
             elif name in (FACT, WIDE):
-                table.replace(facts.by_day(self._rows(name)), facts.DAY, self.stamp)
+                table.replace(facts.by_day(self._rows(name)), facts.DAY, self.stamp, rebalance=name != WIDE)
             else:
                 table.replace(self._rows(name), stamp=self.stamp)
             if self.on_table:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import amounts
 from tallyhouse.operators.joins import embed, embed_all
 from tallyhouse.operators.merge import parts_of
+from tallyhouse.operators.slices import SLICE, slice_by
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import Sources
 from tallyhouse.sources.tables import Table
@@ -18,6 +20,8 @@ from tallyhouse.sources.tables import Table
 DAY = "sale_date"
 
 _LINE_TYPE = f"struct<productoid: bigint, cantidad: bigint, monto: {amounts.DECIMAL}>"
+# The wide rows of so many order lines take a few hundred megabytes, which a task sorts in memory.
+_LINES_PER_TASK = 300_000
 
 
 def line_element() -> Column:
@@ -92,23 +96,31 @@ def flat_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def with_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The fact with the whole product, as the struct `producto`, inside each of its lines."""
-    return widen(fact, products, {})
+    return widen(materialize(fact), products, {})
 
 
 def widen(fact: DataFrame, products: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The wide table: the fact with a struct in the place of each key, so that readers need no join.
 
-    The enriched lines are by far the widest part, so they are built under a narrow key and attached last.
-    Rows of one order with the same number of items have the same lines.
+    No wide row is shuffled: the fact is dealt out by day first, and the result can be stored by day as it
+    is. Rows of one order with the same number of items have the same lines, which are enriched once and
+    attached last. `fact` is read several times and should be cheap.
     """
-    key = ["ventaid", "items"]
-    lines = embed(unnest(fact.select(*key, "detalle").dropDuplicates(key)), products, "producto")
+    key = [SLICE, "ventaid", "items"]
+    sliced, slices = slice_by(fact, F.to_date("fechaventa"), "items", "ventaid", _LINES_PER_TASK)
+    lines = slices.attach(
+        unnest(slices.deal(sliced.select(*key, "detalle")).dropDuplicates(key)),
+        unnest(sliced).select(SLICE, "productoid"),
+        partial(embed, dimension=products, name="producto"),
+    )
     element = F.struct("producto", "cantidad", "monto")
     enriched = lines.groupBy(*key).agg(F.sort_array(F.collect_list(element)).alias("detalle"))
-    orders = fact.drop("detalle")
-    if dimensions:
-        # Each dimension reads the keys again, and should not have to open every day of the fact for that.
-        orders = embed_all(materialize(orders), dimensions, spread_by="ventaid")
+    # Each dimension reads the keys again, and should not have to open every day of the fact for that.
+    bare = materialize(sliced.drop("detalle")) if dimensions else sliced.drop("detalle")
+    orders = slices.deal(bare)
+    for name, dimension in dimensions.items():
+        look_up = partial(embed_all, dimensions={name: dimension}, spread_by=SLICE)
+        orders = slices.attach(orders, bare.select(SLICE, dimension.columns[0]), look_up)
     plain = (column for column in fact.columns if column in orders.columns)
     return orders.join(enriched.hint("merge"), key).select(*plain, "detalle", *dimensions)
 

@@ -1,8 +1,8 @@
 """Carrying delivered changes through the raw zone into a star that is already built.
 
-Each table is built anew for just the keys that the delivery names, and compared with what it holds for
-them. Only the files or days with a difference are rewritten. Nothing depends on what an earlier attempt
-had got to, so the same delivery can be applied again after a stop.
+Each table is built anew for just the keys that the delivery names, the wide table for the days that those
+keys reach, and compared with what it holds for them. Only the files or days with a difference are replaced.
+Nothing depends on what an earlier attempt had got to, so the same delivery can be applied again after a stop.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.audits import row_changes
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.merge import KeyedTable, key_ranges
+from tallyhouse.operators.merge import KeyedTable, key_ranges, keys_of, parts_of
 from tallyhouse.plans.loading import changes
 from tallyhouse.plans.warehouse import build, dimensions, facts
 from tallyhouse.session import materialize, run_together
@@ -73,26 +74,54 @@ def apply_changes(records: DataFrame, warehouse: Warehouse) -> list[Difference]:
         return Difference(name, audit.n_rows - added + removed, audit.n_rows, added, removed, audit.amount)
 
     roles, products, orders = run_together(spark, [carry_persons, carry_products, carry_orders])
-    fact = star.read(build.FACT)
-    reaching = [orders, _only(facts.unnest(fact), products), *(_only(fact, keys) for keys in roles)]
-    reached = materialize(union_all(rows.select("ventaid") for rows in reaching).distinct())
-    patch(build.WIDE, reached, star.widen(materialize(_only(fact, reached))))
+    fact, wide = (star.table(name).read() for name in (build.FACT, build.WIDE))
+    # An order that has moved to another day still stands on its old one in the wide table.
+    reaching = [(wide, orders), (facts.unnest(fact), products), *((fact, keys) for keys in (orders, *roles))]
+    days = parts_of(union_all(_only(rows, keys).select(facts.DAY) for rows, keys in reaching), facts.DAY)
+    if days:
+        counts[build.WIDE] = _renew_wide(star, days)
     return run_together(spark, (partial(difference, name) for name in build.TABLES))
 
 
 def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the given values in the one column of `keys`."""
     (key,) = keys.columns
-    return rows.where(key_ranges(keys, key)).join(keys, key, "left_semi").select(*rows.columns)
+    return rows.where(key_ranges(keys, key)).join(keys_of(keys, [key]), key, "left_semi").select(*rows.columns)
 
 
 def _patch(star: build.Build, name: str, keys: DataFrame, rows: DataFrame) -> tuple[int, int]:
     """Make a table hold what `rows` has for the given keys; the numbers of rows added and removed."""
     new, old = (materialize(_only(side, keys)) for side in (rows, star.read(name)))
-    day = facts.DAY if name in (build.FACT, build.WIDE) else None
+    day = facts.DAY if name == build.FACT else None
     if day:
         new, old = facts.by_day(new), facts.by_day(old)
-    added, removed = materialize(new.exceptAll(old)), materialize(old.exceptAll(new))
-    table = KeyedTable(star.table(name), keys.columns, day)
-    table.merge(added.union(removed), lambda stored, _: stored.exceptAll(removed).union(added))
+    place = [*keys.columns, day] if day else keys.columns
+    added, removed = (materialize(one.exceptAll(other).select(*place)) for one, other in ((new, old), (old, new)))
+    changed = added.union(removed)
+
+    def combine(stored: DataFrame, _: DataFrame) -> DataFrame:
+        ids = keys_of(changed.dropDuplicates(keys.columns), keys.columns)
+        kept, renewed = stored.join(ids, keys.columns, "left_anti"), new.join(ids, keys.columns, "left_semi")
+        if day:
+            # An order may have further rows on days that are not rewritten.
+            renewed = renewed.where(facts.on_days(parts_of(changed, day)))
+        return kept.unionByName(renewed).select(*stored.columns)
+
+    KeyedTable(star.table(name), keys.columns, day).merge(changed, combine)
     return added.count(), removed.count()
+
+
+def _renew_wide(star: build.Build, days: set[str]) -> tuple[int, int]:
+    """Make some days of the wide table follow the fact and the dimensions; the numbers of rows added and removed.
+
+    A day is stored whole in any case. Assembling it from narrow rows moves far less than patching its wide ones.
+    """
+    table, differences = star.table(build.WIDE), []
+
+    def differing_days(new: DataFrame) -> set[str]:
+        differences.extend(row_changes(table.read(days), new, facts.DAY).collect())
+        return {str(found[facts.DAY]) for found in differences}
+
+    rows = star.widen(star.table(build.FACT).read(days).drop(facts.DAY))
+    table.replace_chosen_parts(facts.by_day(rows), differing_days, facts.DAY, rebalance=False)
+    return sum(found.n_added for found in differences), sum(found.n_removed for found in differences)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Container, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -26,6 +26,8 @@ from tallyhouse.sources.filesystem import Folder
 
 # Spark takes the folder of a write for a partition, so no column may have this name.
 _WRITE = "tallyhouse_write"
+# Superseded writes stay on disk, so tables are packed tightly unless the session names a codec.
+_CODEC_SETTING, _CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
 
 class Stamp(NamedTuple):
@@ -62,6 +64,9 @@ class _Version:
     writes: list[_Write] = field(default_factory=list)
     stamps: dict[str, str] = field(default_factory=dict)
 
+    def without(self, parts: set[str]) -> list[_Write]:
+        return [write.only(set(write.parts()) - parts) for write in self.writes]
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -105,17 +110,14 @@ class Table:
     def read(self, parts: Container[str] | None = None) -> DataFrame:
         """The current rows, or those of the given parts. Other parts are not even listed."""
         version = self._current()
-        schema = self._schema(version)
         writes = version.writes if parts is None else [write.only(parts) for write in version.writes]
-        paths = [f"{self.path}/{path}" for write in writes for path in write.paths()]
-        if not paths:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._read(writes, self._schema(version))
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, stamp: Stamp | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._commit(self._current(), [], rows, partition_by, stamp)
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, stamp: Stamp | None = None, rebalance: bool = True
+    ) -> None:
+        """Make `rows` the whole table. Rows that are dealt out by partition already need no `rebalance`."""
+        self._commit(self._current(), [], rows, partition_by, stamp, rebalance)
 
     def append(self, rows: DataFrame, partition_by: str | None = None, stamp: Stamp | None = None) -> None:
         """Add `rows`, which must have the table's columns and types."""
@@ -125,14 +127,17 @@ class Table:
         self, rows: DataFrame, parts: Iterable[str], partition_by: str | None = None, stamp: Stamp | None = None
     ) -> None:
         """Put `rows` in the place of the given parts. The files of all others stay as they are."""
-        old, replaced = self._current(), set(parts)
-        if old.schema:
-            stored = self._schema(old).simpleString(), old.partition_by
-            given = rows.schema.simpleString(), partition_by
-            if stored != given:
-                raise ValueError(f"{self.zone}.{self.name} holds {stored}, not {given}")
-        kept = [write.only(set(write.parts()) - replaced) for write in old.writes]
-        self._commit(old, kept, rows, partition_by, stamp)
+        old = self._current_like(rows, partition_by)
+        self._commit(old, old.without(set(parts)), rows, partition_by, stamp)
+
+    def replace_chosen_parts(
+        self, rows: DataFrame, choose: Callable[[DataFrame], set[str]], partition_by: str, rebalance: bool = True
+    ) -> None:
+        """Write `rows`, show them to `choose` as written, and let them replace the partitions that it names."""
+        old = self._current_like(rows, partition_by)
+        written = self._write(rows, partition_by, rebalance)
+        if parts := choose(self._read([written], rows.schema.toNullable())):
+            self._add_version(old, [*old.without(parts), written.only(parts)], rows.schema, partition_by, None)
 
     def compact(self, order_by: str | None = None) -> None:
         """Rewrite the table in files of a good size, after many small changes.
@@ -185,23 +190,55 @@ class Table:
             raise FileNotFoundError(f"table {self.zone}.{self.name} does not exist in {self.root}")
         return StructType.fromJson(version.schema)
 
+    def _current_like(self, rows: DataFrame, partition_by: str | None) -> _Version:
+        """The current version, which must have the columns and types of `rows` and the same partitioning."""
+        old = self._current()
+        if old.schema:
+            stored = self._schema(old).simpleString(), old.partition_by
+            given = rows.schema.simpleString(), partition_by
+            if stored != given:
+                raise ValueError(f"{self.zone}.{self.name} holds {stored}, not {given}")
+        return old
+
+    def _read(self, writes: list[_Write], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{path}" for write in writes for path in write.paths()]
+        if not paths:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _commit(
-        self, old: _Version, kept: list[_Write], rows: DataFrame, partition_by: str | None, stamp: Stamp | None
+        self,
+        old: _Version,
+        kept: list[_Write],
+        rows: DataFrame,
+        partition_by: str | None,
+        stamp: Stamp | None,
+        rebalance: bool = True,
     ) -> None:
         if stamp and old.stamps.get(stamp.job) == stamp.step:
             return
+        self._add_version(old, [*kept, self._write(rows, partition_by, rebalance)], rows.schema, partition_by, stamp)
+
+    def _write(self, rows: DataFrame, partition_by: str | None, rebalance: bool) -> _Write:
         if _WRITE in map(str.lower, rows.columns):
             raise ValueError(f"the column name {_WRITE} is reserved")
         folder = f"{_WRITE}={uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(f"{self.path}/{folder}")
-        written = _Write(folder, Folder(self.spark, f"{self.path}/{folder}").names())
+        if partition_by and rebalance:
+            # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+            rows = rows.hint("rebalance", partition_by)
+        codec = self.spark.conf.get(_CODEC_SETTING, None) or _CODEC
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by, compression=codec)
+        return _Write(folder, Folder(self.spark, f"{self.path}/{folder}").names())
+
+    def _add_version(
+        self, old: _Version, writes: list[_Write], schema: StructType, partition_by: str | None, stamp: Stamp | None
+    ) -> None:
         new = _Version(
             number=old.number + 1,
-            schema=rows.schema.toNullable().jsonValue(),
+            schema=schema.toNullable().jsonValue(),
             partition_by=partition_by,
-            writes=[write for write in (*kept, written) if write.entries],
+            writes=[write for write in writes if write.entries],
             stamps=old.stamps | ({stamp.job: stamp.step} if stamp else {}),
         )
         self._versions().create(f"{new.number:010}.json", json.dumps(asdict(new)))

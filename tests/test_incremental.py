@@ -1,18 +1,21 @@
 """Changes reach the warehouse, and cost what they change. The records and pages are made up for the tests."""
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
 from tallyhouse.errors import JobStopped
+from tallyhouse.operators import audits
 from tallyhouse.operators.merge import KeyedTable
 from tallyhouse.plans.loading import changes
 from tallyhouse.plans.warehouse import build, dimensions, facts, refresh
 from tallyhouse.plans.weather import backfill, crawl, series
 from tallyhouse.sources.inputs import TABLE_OF_SOURCE, Inputs
-from tests.samples import csv_records, page, pages, sources
-from tests.support import assert_same_rows, plan
+from tests.samples import csv_records, frame, page, pages, sources
+from tests.support import assert_same_rows, plan, rows
 
 LATER = "2022-01-01 00:00:00"
 
@@ -101,3 +104,48 @@ def test_the_enriched_lines_are_shuffled_once_and_dimensions_join_inner(spark, f
     text = plan(facts.widen(facts.sales(source), dimensions.products(source), embedded))
     assert re.search(r"\n {6}\+- Sort .*\n +\+- ObjectHashAggregate.*collect_list\(struct\(producto", text)
     assert len(re.findall(r"Join \[_key#.*Inner", text)) == len(embedded)
+
+
+def test_a_refresh_compares_no_wide_rows_and_keeps_the_days_without_a_difference(spark, warehouse, monkeypatch):
+    headers = [{"salesorderid": n, "orderdate": datetime(2021, 1, n)} for n in (1, 2, 3, 4)]
+    lines = [{"salesorderid": n, "productid": n} for n in (1, 2, 3, 4)]
+    source = sources(spark, Product=[{}, {"productid": 2}], SalesOrderHeader=headers, SalesOrderDetail=lines)
+    for name in TABLE_OF_SOURCE:
+        warehouse.raw(name).replace(source(name))
+    star = build.Build(warehouse, warehouse.source)
+    star.rebuild_all()
+    before, frames, compared = set(star.read(build.WIDE).inputFiles()), type(spark.range(0)), set()
+    subtract = frames.exceptAll
+    monkeypatch.setattr(frames, "exceptAll", lambda one, other: compared.update(one.columns) or subtract(one, other))
+    moved = csv_records(spark, "SalesOrderHeader", [{"salesorderid": 3, "revisionnumber": 2, "orderdate": LATER}])
+    renamed = csv_records(spark, "Product", [{"name": "New", "modifieddate": LATER}, {"productid": 2, "name": "Tie"}])
+
+    assert refresh.apply_changes(moved.union(renamed), warehouse)[-1] == refresh.Difference(build.WIDE, 4, 4, 2, 2, 4)
+    assert "cliente" not in compared
+    kept = before.intersection(star.read(build.WIDE).inputFiles())
+    assert {re.search("sale_date=(.*)/", path)[1] for path in kept} == {"2021-01-02", "2021-01-04"}
+    assert_same_rows(star.read(build.WIDE), star.widen(star.read(build.FACT)))
+
+
+def test_wide_rows_are_assembled_by_day_and_a_hot_day_is_spread(spark, like_a_cluster, monkeypatch):
+    headers = [{"salesorderid": n, "orderdate": datetime(2021, 1, min(n // 3 + 1, 5))} for n in range(60)]
+    lines = [{"salesorderid": n, "productid": n % 3} for n in range(50)]
+    source = sources(spark, Product=[{}], SalesOrderHeader=headers, SalesOrderDetail=lines)
+    given = facts.sales(source), dimensions.products(source), {"territorio": dimensions.territories(source)}
+    whole_days = rows(facts.widen(*given))
+    monkeypatch.setattr(facts, "_LINES_PER_TASK", 10)
+    wide = facts.widen(*given)
+    assert len(whole_days) == 60 and rows(wide) == whole_days
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(items|_wanted)", plan(wide))
+    places = {(row.fechaventa.day, row.task) for row in wide.withColumn("task", F.spark_partition_id()).collect()}
+    days = sorted(day for day, _ in places)
+    assert days[:4] == [1, 2, 3, 4] and days.count(5) >= 4
+
+
+def test_row_changes_count_repeats_and_tell_apart_nulls_and_microseconds(spark):
+    schema = "part int, at timestamp_ntz, parts array<struct<a: string, b: string>>"
+    moment, later = datetime(2021, 1, 1), datetime(2021, 1, 1, microsecond=1)
+    old = [(1, None, None)] * 3 + [(2, moment, []), (3, None, [("x", None)]), (4, None, [None]), (5, moment, [])]
+    new = [(1, None, None), (2, later, []), (3, None, [(None, "x")]), (4, None, [(None, None)]), (5, moment, [])]
+    found = audits.row_changes(frame(spark, old, schema), frame(spark, new, schema), "part")
+    assert rows(found) == [(1, 0, 2), (2, 1, 1), (3, 1, 1), (4, 1, 1)]
